@@ -17,6 +17,6 @@ def draw(key: Column, seed: int, purpose: str) -> Column:
     return surrogate_key(F.lit(seed), F.lit(purpose), key)
 
 
-def uniform_draw(key: Column, seed: int, purpose: str) -> Column:
-    """`draw` as a number from 0 up to, but not including, 1."""
-    return F.conv(F.substring(draw(key, seed, purpose), 1, 12), 16, 10).cast("double") / 16**12
+def draw_below(limit: int, key: Column, seed: int, purpose: str) -> Column:
+    """`draw` as a whole number from 0 to `limit - 1`, all equally likely."""
+    return F.conv(F.substring(draw(key, seed, purpose), 1, 15), 16, 10).cast("bigint") % limit

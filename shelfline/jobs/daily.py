@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,16 @@ class DayResult:
             raise QualityError(self.problem)
 
 
-def open_location(spark: SparkSession, location: str) -> tuple[Database, Backups]:
-    """The tables and the backups that the daily job keeps under a location."""
-    return Database(spark, f"{location}/tables"), Backups(spark, f"{location}/backups")
+class Location(NamedTuple):
+    """What the daily job keeps under one folder."""
+
+    database: Database
+    backups: Backups
+
+
+def open_location(spark: SparkSession, location: str) -> Location:
+    """The tables and the backups under a folder, which need not exist yet."""
+    return Location(Database(spark, f"{location}/tables"), Backups(spark, f"{location}/backups"))
 
 
 def run_day(

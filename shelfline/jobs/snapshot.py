@@ -31,10 +31,17 @@ def merge_loads(changes: Transaction, latest: DataFrame, run_times: Sequence[dat
 
 
 def merge_raw_table(changes: Transaction, raw: DataFrame) -> None:
-    """Apply a whole raw table as one load, run at its greatest `loaded_at`. An empty table is no load."""
-    if run_time := last_load_time(raw):
-        latest = staging.latest_rows(staging.stage(raw))
-        merge_loads(changes, latest.withColumn("loaded_at", instant(run_time)), [run_time])
+    """Apply a whole raw table as one load."""
+    latest, run_times = as_one_load(raw)
+    if run_times:
+        merge_loads(changes, latest, run_times)
+
+
+def as_one_load(raw: DataFrame) -> tuple[DataFrame, list[datetime]]:
+    """A raw table's latest rows and their one run time, its greatest `loaded_at`. An empty table has none."""
+    run_time = last_load_time(raw)
+    latest = staging.latest_rows(staging.stage(raw))
+    return latest.withColumn("loaded_at", instant(run_time)), [run_time] if run_time else []
 
 
 def catch_up(database: Database, raw: DataFrame, loads_per_pass: int = backlog.LOADS_PER_PASS) -> None:

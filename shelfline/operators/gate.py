@@ -1,6 +1,8 @@
 """The quality gate: eight checks on a dimension that decide whether a run may be published."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,17 @@ from shelfline.operators.checks import PASS, SingleCurrent
 
 WARN, ERROR = "WARN", "ERROR"
 
+CHECK_NAMES = (
+    "row_count",
+    "current_count",
+    "historical_count",
+    "invalid_price",
+    "required_fields",
+    "duplicate_current",
+    "unclosed_history",
+    "freshness",
+)
+
 
 @dataclass(frozen=True)
 class Gate:
@@ -29,40 +42,46 @@ class Gate:
     warn_below: int = 100
 
 
-def gate_report(dimension: DataFrame, gate: Gate) -> DataFrame:
+def gate_report(dimension: DataFrame, gate: Gate, names: Collection[str] = CHECK_NAMES) -> DataFrame:
     """One row per check: `check_name`, `status`, the `observed` count and, for freshness, `latest_valid_from`.
 
     Seven checks share one scan; only the search for doubled current rows needs a shuffle.
     """
+    if unknown := set(names) - set(CHECK_NAMES):
+        raise ValueError(f"the gate has no check {', '.join(sorted(unknown))}")
+    sources = [
+        (dimension, _row_checks(gate)),
+        (SingleCurrent(gate.key).violations(dimension), {"duplicate_current": _must_be_zero(F.count("*"))}),
+    ]
+    reports = []
+    for rows, checks in sources:
+        lines = [F.struct(F.lit(name).alias("check_name"), *checks[name]) for name in checks if name in names]
+        if lines:
+            reports.append(rows.agg(F.array(*lines).alias("lines")))
+    return reduce(DataFrame.union, reports).select(F.inline("lines"))
+
+
+def _row_checks(gate: Gate) -> dict[str, list[Column]]:
     is_current = F.col("is_current")
     n_rows, n_current = F.count("*"), F.count_if(is_current)
-    checks = [
-        _line("row_count", n_rows, {ERROR: n_rows == 0, WARN: n_rows < gate.warn_below}),
-        _line("current_count", n_current, {ERROR: n_current == 0}),
-        _line("historical_count", F.count_if(~is_current)),
-        _must_be_zero("invalid_price", F.count_if(~is_true(F.col(gate.price) > 0))),
-        _must_be_zero("required_fields", F.count_if(any_of(F.isnull(name) for name in gate.required))),
-        _must_be_zero("unclosed_history", F.count_if(~is_current & F.isnull("valid_to"))),
-        _line("freshness", F.lit(None).cast("bigint"), latest=F.max("valid_from")),
-    ]
-    doubled = _must_be_zero("duplicate_current", F.count("*"))
-    return (
-        dimension.agg(F.array(*checks).alias("lines"))
-        .union(SingleCurrent(gate.key).violations(dimension).agg(F.array(doubled)))
-        .select(F.inline("lines"))
-    )
+    return {
+        "row_count": _outcome(n_rows, {ERROR: n_rows == 0, WARN: n_rows < gate.warn_below}),
+        "current_count": _outcome(n_current, {ERROR: n_current == 0}),
+        "historical_count": _outcome(F.count_if(~is_current)),
+        "invalid_price": _must_be_zero(F.count_if(~is_true(F.col(gate.price) > 0))),
+        "required_fields": _must_be_zero(F.count_if(any_of(F.isnull(name) for name in gate.required))),
+        "unclosed_history": _must_be_zero(F.count_if(~is_current & F.isnull("valid_to"))),
+        "freshness": _outcome(F.lit(None).cast("bigint"), latest=F.max("valid_from")),
+    }
 
 
-def _must_be_zero(name: str, observed: Column) -> Column:
-    return _line(name, observed, {ERROR: observed > 0})
+def _must_be_zero(observed: Column) -> list[Column]:
+    return _outcome(observed, {ERROR: observed > 0})
 
 
-def _line(
-    name: str, observed: Column, statuses: dict[str, Column] | None = None, latest: Column | None = None
-) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"),
+def _outcome(observed: Column, statuses: dict[str, Column] | None = None, latest: Column | None = None) -> list[Column]:
+    return [
         (first_label(statuses, otherwise=PASS) if statuses else F.lit(PASS)).alias("status"),
         observed.alias("observed"),
         (instant(None) if latest is None else latest).alias("latest_valid_from"),
-    )
+    ]

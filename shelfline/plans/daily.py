@@ -77,7 +77,7 @@ def _kill_after_dimension(step: str) -> None:
 
 def _published_histories(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """The dimension and the snapshot; both are empty as long as no day has succeeded."""
-    state = open_location(spark, location)[0].state()
+    state = open_location(spark, location).database.state()
     no_load = stage(report_frame(spark, [], RAW_SCHEMA))
     return (
         state.read_or_empty(DIMENSION_TABLE, like=initial_versions(no_load, DIMENSION)),

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.functions.instants import instant
 from shelfline.jobs import dimension
 from shelfline.operators import history, scd2
 from shelfline.operators.scd2 import Dimension
@@ -16,6 +17,7 @@ from shelfline.sources.parquet import read_table
 from shelfline.sources.scratch import materialize
 
 ROLLBACK_INSTANT = datetime(2024, 2, 15)
+AUDIT_INSTANT = datetime(2024, 3, 6)
 
 
 def scd2_initial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,11 @@ def scd2_bitemporal(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.state().read_or_empty(DIMENSION_TABLE, like=scd2.initial_versions(stage(raw), spec))
 
 
+def scd2_as_stored(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_INSTANT) -> DataFrame:
+    """That dimension as a reader would have found it at an instant, before later loads corrected it."""
+    return scd2.as_stored_after(scd2_bitemporal(spark, data_dir), instant(moment))
+
+
 def scd2_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension rebuilt from scratch out of all loads, in load order."""
     database = empty_database(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs import dimension
 from shelfline.operators.as_of import look_up
 from shelfline.operators.scd2 import current_versions
+from shelfline.plans.staging import SAMPLE_SEED, SAMPLE_SIZE, sample_exact_n
 from shelfline.plans.workbench import empty_database, latest_load, staged_load
 from shelfline.products import loads, pricing
 from shelfline.products.model import DIMENSION_TABLE, KEY
@@ -36,6 +37,13 @@ def reprice_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(DIMENSION_TABLE)
 
 
+def reprice_trial(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A rehearsal of a price rise: repeatable random rises for a sample of products, and what they come to."""
+    sample = materialize(sample_exact_n(spark, data_dir, size, seed))
+    edited = pricing.reprice(sample, pricing.draw_requests(sample, seed))
+    return pricing.price_changes(sample, edited).join(edited.select(KEY, "title", "updated_at"), KEY)
+
+
 def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose price in the waiting load differs from the dimension's, with the percentage."""
     current = current_versions(read_table(spark, data_dir, "dim_products"))

@@ -9,13 +9,14 @@ from shelfline.products import loads, staging
 from shelfline.products.model import KEY
 from shelfline.sources.parquet import read_table
 
+RAW_VIEW, STAGED_VIEW = "staging_raw_products", "staged_products"
 SAMPLE_SIZE, SAMPLE_SEED = 20, 42
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rows, published as the session view `staged_products` over `staging_raw_products`."""
-    read_table(spark, data_dir, "raw_products").createOrReplaceTempView("staging_raw_products")
-    return staging.publish_view(spark, "staging_raw_products", "staged_products")
+    """The cleaned rows, published as a session view that follows the raw table."""
+    read_table(spark, data_dir, "raw_products").createOrReplaceTempView(RAW_VIEW)
+    return staging.publish_view(spark, RAW_VIEW, STAGED_VIEW)
 
 
 def stage_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant, seconds_between
-from shelfline.functions.keys import uniform_draw
+from shelfline.functions.keys import draw_below
 from shelfline.functions.money import percent_change, scale_price
 from shelfline.operators.dedupe import greatest_row
 from shelfline.operators.scd2 import current_versions
@@ -18,17 +18,20 @@ from shelfline.products.model import KEY
 MIN_FACTOR, MAX_FACTOR = Decimal("1.10"), Decimal("1.30")
 RETITLE_PREFIX = "Updated - "
 
+_FACTOR_STEP = Decimal("0.0001")
 
-def draw_requests(products: DataFrame, seed: int, requested_at: datetime) -> DataFrame:
-    """A repeatable random request for each product, for trying a price change out: about half are retitled."""
+
+def draw_requests(products: DataFrame, seed: int) -> DataFrame:
+    """A repeatable random request for each product, made at its `loaded_at`. About half ask for a new title."""
     key = F.col(KEY)
-    factor = MIN_FACTOR + uniform_draw(key, seed, "factor") * (MAX_FACTOR - MIN_FACTOR)
+    n_factors = int((MAX_FACTOR - MIN_FACTOR) / _FACTOR_STEP) + 1
+    factor = draw_below(n_factors, key, seed, "factor") * _FACTOR_STEP + MIN_FACTOR
     return products.select(
         key.alias("request_id"),
         key,
         factor.cast("decimal(6,4)").alias("factor"),
-        (uniform_draw(key, seed, "retitle") < 0.5).alias("retitle"),
-        instant(requested_at).alias("requested_at"),
+        (draw_below(2, key, seed, "retitle") == 1).alias("retitle"),
+        F.col("loaded_at").alias("requested_at"),
     )
 
 

@@ -3,6 +3,8 @@
 The rules are SQL fragments, so that one definition serves both the DataFrame and the published view.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,14 +101,11 @@ def latest_per_load(staged: DataFrame) -> DataFrame:
     return greatest_row(staged, [KEY, "loaded_at"], LATEST_ORDER)
 
 
-def cleaning_effects(raw: DataFrame, sources: dict[str, str]) -> DataFrame:
-    """What staging makes of the values that it alters, for staged columns mapped to their raw column.
-
-    One row per `column_name`, `raw_value` and `staged_value`, with the `n_rows` affected.
-    """
+def cleaning_effects(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of some text columns that staging alters: `raw_value`, `staged_value` and `n_rows`."""
     pairs = [
-        F.struct(F.lit(name).alias("column_name"), F.col(source).alias("raw_value"), staged_value(name).alias("staged_value"))
-        for name, source in sources.items()
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), staged_value(name).alias("staged_value"))
+        for name in columns
     ]
     altered = usable_rows(raw).select(F.inline(F.array(*pairs))).where("raw_value IS DISTINCT FROM staged_value")
     return altered.groupBy(*altered.columns).agg(F.count("*").alias("n_rows"))
