@@ -1,10 +1,15 @@
 """Strict conversion of feed text to typed values.
 
-Spark's casts accept more than a feed may contain ('1d' is a double, '2024' a timestamp) and less than
-it does contain ('123.0' is no integer). Each parser therefore checks the form of the text first, and
-gives null for text that does not fit.
+Spark's casts accept more than a feed may contain ('1d' is a double, '2024' a timestamp) and less than it does
+contain ('123.0' is no integer). So each type has a *form* that its text must match and a conversion of its own.
+They are kept apart so that a record's costly pattern matches run once, however a plan uses the values.
+
+The rules are SQL templates over a column `{0}`. A feed has many columns, and Spark parses one string for each
+far faster than Python could assemble the same tree call by call.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
@@ -31,60 +36,62 @@ MISSING_MARKERS = (
     "null",
 )
 
-_PLAIN_NUMBER = r"\A *+[+-]?+\d++(?:\.\d*+)?+ *+\z"
-_NUMBER = r"\A *+([+-]?+)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
-_TIMESTAMP = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?+)?+ *+\z"
-_MAX_LONG_DIGITS = 19
+_IS_MISSING = "coalesce({0}, '') IN ('', " + ", ".join(f"'{marker}'" for marker in MISSING_MARKERS) + ")"
 
+# The groups are the sign, the digits before and after the point, and the exponent.
+_NUMBER = r"\A(?> *([+-]?)(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))? *)\z"
+_TIMESTAMP = r"\A *(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
 
-def is_missing(text: Column) -> Column:
-    """True for null, empty text and the exact missing markers; never null."""
-    return text.isNull() | (F.find_in_set(text, F.lit(",".join(["", *MISSING_MARKERS]))) > 0)
+# The digits before the point once the exponent is applied: the significant digits, cut or padded with zeros.
+# Twenty are enough to overflow a long, however large the exponent is. The lambda names the parts, and also makes
+# Spark compile a record's conversions as several small methods instead of one that is too long for the JIT.
+_PARTS = f"split(regexp_replace({{0}}, r'{_NUMBER}', '$1;$2$3;$3;$4'), ';')"
+_DIGITS = "trim(LEADING '0' FROM get(part, 1))"
+_WIDTH = f"length({_DIGITS}) - length(get(part, 2)) + coalesce(try_cast(get(part, 3) AS double), 0)"
+_WHOLE_DIGITS = (
+    f"transform(array({_PARTS}), part -> part[0] || '0' || rpad({_DIGITS}, int(greatest(0, least({_WIDTH}, 20))), '0'))[0]"
+)
 
 
-def null_if_missing(text: Column) -> Column:
-    """The text itself, untrimmed, unless it stands for a missing value."""
-    return F.when(~is_missing(text), text)
+class _TypeRule(NamedTuple):
+    form: str | None
+    conversion: str
 
 
-def parse_double(text: Column) -> Column:
-    """The nearest double to a decimal number, which must be finite."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+_RULES = {
+    StringType(): _TypeRule(None, f"if({_IS_MISSING}, NULL, {{0}})"),
+    # Integers are cut toward zero on their digits, so that ids beyond 2**53 stay exact.
+    LongType(): _TypeRule(_NUMBER, f"coalesce(try_cast({{0}} AS bigint), try_cast({_WHOLE_DIGITS} AS bigint))"),
+    DoubleType(): _TypeRule(
+        _NUMBER, "if(abs(try_cast({0} AS double)) < double('Infinity'), try_cast({0} AS double), NULL)"
+    ),
+    TimestampNTZType(): _TypeRule(_TIMESTAMP, "try_cast({0} AS timestamp_ntz)"),
+}
 
 
-def parse_integer(text: Column) -> Column:
-    """A decimal number cut toward zero. It works on the digits, so ids beyond 2**53 stay exact."""
-    plain = F.substring_index(text, ".", 1)
-    digits = F.when(text.rlike(_PLAIN_NUMBER), plain).when(text.rlike(_NUMBER), _whole_digits(text))
-    return digits.try_cast("bigint")
+def is_missing(column: str) -> Column:
+    """True for null, empty text and the exact missing markers; never null."""
+    return _apply(_IS_MISSING, column)
 
 
-def _whole_digits(number: Column) -> Column:
-    """The sign and the digits before the point of a number, once its exponent is applied."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3, 4))
-    significant = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    width = F.length(significant) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    # One digit more than a long can hold is enough to overflow, however large the exponent is.
-    width = F.greatest(F.lit(0), F.least(width, F.lit(_MAX_LONG_DIGITS + 1))).cast("int")
-    return F.concat(sign, F.lit("0"), F.rpad(significant, width, "0"))
+def fits_type(column: str, data_type: DataType) -> Column:
+    """Whether a text is missing or is a value of the type; never null."""
+    form, conversion = _rule(data_type)
+    if form is None:
+        return F.lit(True)
+    return is_missing(column) | (F.rlike(column, F.lit(form)) & _apply(f"{conversion} IS NOT NULL", column))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A real date, alone or with a time of day to the microsecond, as a timestamp without zone."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def convert(column: str, data_type: DataType) -> Column:
+    """The typed value of a text that `fits_type`; null if it is missing. Other text gives no reliable value."""
+    return _apply(_rule(data_type).conversion, column)
 
 
-_PARSERS = {
-    StringType(): null_if_missing,
-    LongType(): parse_integer,
-    DoubleType(): parse_double,
-    TimestampNTZType(): parse_timestamp,
-}
+def _rule(data_type: DataType) -> _TypeRule:
+    if data_type not in _RULES:
+        raise ValueError(f"feed columns cannot have the type {data_type.simpleString()}")
+    return _RULES[data_type]
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """Convert text to `data_type`; null if the value is missing or does not fit."""
-    if data_type not in _PARSERS:
-        raise ValueError(f"feed columns cannot have the type {data_type.simpleString()}")
-    return _PARSERS[data_type](text)
+def _apply(template: str, column: str) -> Column:
+    return F.expr(template.format(f"`{column}`"))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant, instants
 from shelfline.products.loads import load_times
+from shelfline.products.staging import MAX_LOADS_AT_ONCE
 from shelfline.sources.database import State, Transaction
-from shelfline.sources.parquet import write_split
+from shelfline.sources.parquet import read_folders, write_split
 from shelfline.sources.scratch import scratch_folder
 
 # A pass folds at most this many rows per product, and a stop loses at most one pass.
-LOADS_PER_PASS = 31
+LOADS_PER_PASS = MAX_LOADS_AT_ONCE
 
 _log = logging.getLogger(__name__)
 
@@ -25,9 +26,9 @@ def last_applied(state: State, table: str) -> datetime | None:
     return marker and datetime.fromisoformat(marker)
 
 
-def mark_applied(changes: Transaction, table: str, load: datetime) -> None:
-    """Record that the table holds everything up to this load."""
-    changes.progress[table] = load.isoformat()
+def mark_applied(changes: Transaction, table: str, load: datetime | None) -> None:
+    """Record that the table holds everything up to this load, or no load at all."""
+    changes.progress[table] = load and load.isoformat()
 
 
 def pending_loads(state: State, table: str, raw: DataFrame) -> list[datetime]:
@@ -60,5 +61,5 @@ def each_load(rows: DataFrame, loads: Sequence[datetime]) -> Iterator[tuple[date
     parts = write_split(rows.where(number > 0), number.cast("string"), folder)
     for position, load in enumerate(loads, start=1):
         paths = [f"{folder.path}/{parts[str(position)]}"] if str(position) in parts else []
-        yield load, spark.read.schema(rows.schema).parquet(*paths)
+        yield load, read_folders(spark, paths, rows.schema)
     folder.remove()

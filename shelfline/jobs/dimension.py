@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant
@@ -11,10 +11,11 @@ from shelfline.operators import scd2
 from shelfline.operators.scd2 import Dimension
 from shelfline.operators.scd2_backlog import plan_backlog
 from shelfline.products import rebuild, staging
-from shelfline.products.loads import last_load_time
+from shelfline.products.loads import load_times
 from shelfline.products.model import DIMENSION, DIMENSION_TABLE
+from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.database import Database, Transaction
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import scratch_table
 
 WITHHELD_TABLE = "quarantine.withheld_versions"
 SET_ASIDE_TABLE = "quarantine.damaged_versions"
@@ -46,7 +47,7 @@ def catch_up(
             backlog.mark_applied(changes, DIMENSION_TABLE, first)
 
     for loads in backlog.in_passes(pending, loads_per_pass):
-        latest = staging.latest_per_load(staging.stage(backlog.rows_of(raw, loads)))
+        latest = staging.latest_per_load(staging.stage(backlog.rows_of(raw, loads)), loads)
         with database.transaction() as changes:
             _carry_out(changes, plan_backlog(changes.read(DIMENSION_TABLE), latest, spec), spec)
             backlog.mark_applied(changes, DIMENSION_TABLE, loads[-1])
@@ -55,10 +56,9 @@ def catch_up(
 
 def rebuild_dimension(changes: Transaction, raw: DataFrame) -> None:
     """Replace the dimension with one built from all of the given loads."""
-    changes.replace(DIMENSION_TABLE, rebuild.from_loads(raw))
-    changes.progress.pop(DIMENSION_TABLE, None)
-    if last_load := last_load_time(raw):
-        backlog.mark_applied(changes, DIMENSION_TABLE, last_load)
+    loads = load_times(raw)
+    changes.replace(DIMENSION_TABLE, rebuild.from_loads(raw, loads))
+    backlog.mark_applied(changes, DIMENSION_TABLE, max(loads, default=None))
 
 
 def roll_back(changes: Transaction, moment: datetime) -> None:
@@ -77,9 +77,13 @@ def repair(changes: Transaction) -> None:
 
 def _carry_out(changes: Transaction, plan: DataFrame, spec: Dimension, label: str | None = None) -> int:
     """Rewrite only the live part of the table; versions closed by earlier runs stay where they are."""
-    plan = materialize(plan)
-    withheld = scd2.withheld_versions(plan)
-    changes.append(WITHHELD_TABLE, withheld, label)
-    merged = scd2.apply_plan(changes.read_live(DIMENSION_TABLE), plan, spec)
-    changes.replace_live(DIMENSION_TABLE, merged, stays_live=F.col("is_current"))
-    return withheld.count()
+    tally = Observation()
+    with scratch_table(plan) as stored_plan:
+        withheld = scd2.withheld_versions(stored_plan).observe(tally, F.count("*").alias("n_withheld"))
+        merged = scd2.apply_plan(changes.read_live(DIMENSION_TABLE), stored_plan, spec)
+        side_by_side(
+            changes.spark,
+            lambda: changes.append(WITHHELD_TABLE, withheld, label),
+            lambda: changes.replace_live(DIMENSION_TABLE, merged, stays_live=F.col("is_current")),
+        )
+    return tally.get["n_withheld"]

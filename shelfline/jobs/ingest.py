@@ -12,6 +12,7 @@ from shelfline.operators.coercion import UNTYPABLE, typable_rows, untypable_reco
 from shelfline.products import feed, staging
 from shelfline.products.model import FEED_ALIASES, FEED_COLUMNS, RAW_COLUMNS, RAW_TABLE
 from shelfline.sources import csv_text
+from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.copying import write_verified
 from shelfline.sources.csv_folders import csv_writer, read_csv
 from shelfline.sources.csv_text import PROBLEM
@@ -79,8 +80,11 @@ def load_screened(changes: Transaction, screened: DataFrame, label: str | None =
 
 def store_screened(changes: Transaction, screened: DataFrame) -> None:
     """Store the outcome of screening any number of days: the admitted rows, staged, and the refused records."""
-    changes.replace(ADMITTED_TABLE, staging.stage(feed.admitted_rows(screened)))
-    changes.replace(REFUSED_TABLE, feed.refused_records(screened))
+    side_by_side(
+        changes.spark,
+        lambda: changes.replace(ADMITTED_TABLE, staging.stage(feed.admitted_rows(screened))),
+        lambda: changes.replace(REFUSED_TABLE, feed.refused_records(screened)),
+    )
 
 
 def type_records(changes: Transaction, records: DataFrame) -> DataFrame:
@@ -102,9 +106,12 @@ def extract_files(changes: Transaction, files: DataFrame, output: Folder) -> Dat
     """
     extracted = csv_text.extract_records(files.select("file_id", csv_text.TEXT), FEED_COLUMNS)
     extracted = materialize(extracted.withColumn("record_text", F.when(F.isnotnull(PROBLEM), F.col("record_text"))))
-    _quarantine_unreadable(changes, extracted, ["file_id"])
     records = extracted.where(F.isnull(PROBLEM)).select("file_id", *FEED_COLUMNS)
-    csv_writer(records).save(output.path)
+    side_by_side(
+        changes.spark,
+        lambda: csv_writer(records).save(output.path),
+        lambda: _quarantine_unreadable(changes, extracted, ["file_id"]),
+    )
     return records
 
 
@@ -115,8 +122,11 @@ def archive_files(changes: Transaction, files: DataFrame) -> DataFrame:
     """
     origin = ["file_name", "feed_date"]
     records = materialize(feed.read_files(files.select(*origin, csv_text.TEXT)))
-    changes.append(ARCHIVE_TABLE, records.where(F.isnull(PROBLEM)).select("file_name", *RAW_COLUMNS))
-    _quarantine_unreadable(changes, records, origin)
+    side_by_side(
+        changes.spark,
+        lambda: changes.append(ARCHIVE_TABLE, records.where(F.isnull(PROBLEM)).select("file_name", *RAW_COLUMNS)),
+        lambda: _quarantine_unreadable(changes, records, origin),
+    )
     return records
 
 

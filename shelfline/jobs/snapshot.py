@@ -14,34 +14,33 @@ from shelfline.products import staging
 from shelfline.products.loads import last_load_time
 from shelfline.products.model import ATTRIBUTES, KEY, SNAPSHOT, SNAPSHOT_TABLE
 from shelfline.sources.database import Database, Transaction
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import scratch_table
 
 COMPACT_TABLE = "snapshots.product_snapshot_compact"
 
 
-def merge_loads(changes: Transaction, latest: DataFrame, run_times: Sequence[datetime]) -> None:
-    """Apply full loads, with one row per product and `loaded_at`, to the snapshot. It starts empty if need be."""
+def merge_loads(changes: Transaction, staged: DataFrame, run_times: Sequence[datetime]) -> None:
+    """Apply the full loads with the given `loaded_at` to the snapshot, which starts empty if need be."""
     if SNAPSHOT_TABLE in changes:
         stored, live = changes.read(SNAPSHOT_TABLE), changes.read_live(SNAPSHOT_TABLE)
     else:
-        stored = live = snapshot.empty_snapshot(latest, SNAPSHOT)
-    plan = materialize(snapshot.plan_loads(stored, latest, run_times, SNAPSHOT))
-    changes.replace_live(SNAPSHOT_TABLE, snapshot.apply_plan(live, plan, SNAPSHOT), stays_live=F.isnull("valid_to"))
+        stored = live = snapshot.empty_snapshot(staged, SNAPSHOT)
+    with scratch_table(snapshot.plan_loads(stored, staged, run_times, SNAPSHOT)) as plan:
+        changes.replace_live(SNAPSHOT_TABLE, snapshot.apply_plan(live, plan, SNAPSHOT), stays_live=F.isnull("valid_to"))
     backlog.mark_applied(changes, SNAPSHOT_TABLE, max(run_times))
 
 
 def merge_raw_table(changes: Transaction, raw: DataFrame) -> None:
     """Apply a whole raw table as one load."""
-    latest, run_times = as_one_load(raw)
+    staged, run_times = as_one_load(raw)
     if run_times:
-        merge_loads(changes, latest, run_times)
+        merge_loads(changes, staged, run_times)
 
 
 def as_one_load(raw: DataFrame) -> tuple[DataFrame, list[datetime]]:
-    """A raw table's latest rows and their one run time, its greatest `loaded_at`. An empty table has none."""
+    """A raw table's staged rows and their one run time, its greatest `loaded_at`. An empty table has none."""
     run_time = last_load_time(raw)
-    latest = staging.latest_rows(staging.stage(raw))
-    return latest.withColumn("loaded_at", instant(run_time)), [run_time] if run_time else []
+    return staging.stage(raw).withColumn("loaded_at", instant(run_time)), [run_time] if run_time else []
 
 
 def catch_up(database: Database, raw: DataFrame, loads_per_pass: int = backlog.LOADS_PER_PASS) -> None:
@@ -49,7 +48,7 @@ def catch_up(database: Database, raw: DataFrame, loads_per_pass: int = backlog.L
     pending = backlog.pending_loads(database.state(), SNAPSHOT_TABLE, raw)
     for loads in backlog.in_passes(pending, loads_per_pass):
         with database.transaction() as changes:
-            merge_loads(changes, staging.latest_per_load(staging.stage(backlog.rows_of(raw, loads))), loads)
+            merge_loads(changes, staging.stage(backlog.rows_of(raw, loads)), loads)
         database.reclaim()
 
 

@@ -26,8 +26,9 @@ def backtest(raw: DataFrame) -> DataFrame:
 
     One row per product of the second-last load. `changed` is null if the product is missing from the last.
     """
-    second_last, last = [None, None, *load_times(raw)][-2:]
-    sightings = staging.latest_per_load(staging.stage(raw))
+    loads = load_times(raw)
+    second_last, last = [None, None, *loads][-2:]
+    sightings = staging.latest_per_load(staging.stage(raw), loads)
     sightings = materialize(sightings.select(KEY, "loaded_at", "price", "created_at", "updated_at"))
     outcomes = sightings.where(F.col("loaded_at") == instant(last)).select(KEY, F.col("price").alias("next_price"))
     changed = F.col("next_price") != F.col("price")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant, start_of_day, valid_at
 from shelfline.operators.dedupe import greatest_row
-from shelfline.operators.intervals import boundaries, closed_intervals, passing_blocks
+from shelfline.operators.intervals import boundaries, closed_intervals, number_points, passing_blocks
 from shelfline.operators.rank_ranges import BLOCK
+from shelfline.operators.skew import find_hot_keys, salted_join
 from shelfline.operators.timeline import Timeline, max_before
 from shelfline.sources.scratch import materialize
 
@@ -40,27 +41,22 @@ def look_up(questions: DataFrame, history: DataFrame, key: str, time: str, prefe
     the greatest by `prefer`. A version that has ended is never carried forward.
 
     Questions are never joined to the versions of their key. The history is flattened into stretches with one
-    answer each, and the distinct questions are sorted in among those stretches.
+    answer each, and the questions are sorted in among those stretches.
     """
     intervals = closed_intervals(history, key).select(key, "valid_from", "valid_to", *prefer)
-    asked = questions.select(key, F.col(time).alias("at")).dropna()
-    timeline = Timeline.of(asked.union(intervals.select(key, "valid_from")), key, "at")
-
-    stretches = _flatten(intervals, timeline, F.struct("valid_from", *prefer))
-    instants = (
-        stretches.select(key, "at", F.struct("at", "n_valid", "version").alias("stretch"))
-        .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
-        .groupBy(key, "at")
-        .agg(F.max("stretch").alias("stretch"), F.max("is_asked").alias("is_asked"))
-    )
-    answers = (
-        timeline.scan(instants, "at", earlier=max_before(F.col("stretch")))
-        .where("is_asked")
-        .select(key, F.col("at").alias(time), F.coalesce("stretch", "earlier").alias("_answer"))
-    )
-    # Questions without key or time were not measured, so they stay out of the join.
     answerable = F.isnotnull(key) & F.isnotnull(time)
-    answered = timeline.join(questions.where(answerable), answers, [time])
+    asked = questions.where(answerable)
+    timeline = Timeline.of(asked.select(key, time).union(intervals.select(key, "valid_from")), key, time)
+    # A key can be hot through its questions alone, and then its history needs no cutting.
+    of_history = Timeline.of(intervals, key, "valid_from") if timeline.hot else timeline
+    stretches = _flatten(intervals, of_history, F.struct("valid_from", *prefer))
+
+    if timeline.hot and (floods := find_hot_keys(asked, [key, time])):
+        # Cuts in time cannot divide the questions about a single instant, so each is answered only once.
+        answers = _sort_in(asked.select(key, time).distinct(), time, stretches, timeline)
+        answered = salted_join(asked, answers, [key, time], "left", floods)
+    else:
+        answered = _sort_in(asked, time, stretches, timeline)
     return answered.unionByName(questions.where(~answerable), allowMissingColumns=True).select(
         *questions.columns, F.coalesce("_answer.n_valid", F.lit(0)).alias("n_matches"), "_answer.version.*"
     )
@@ -68,17 +64,24 @@ def look_up(questions: DataFrame, history: DataFrame, key: str, time: str, prefe
 
 def _flatten(intervals: DataFrame, timeline: Timeline, version: Column) -> DataFrame:
     """Per boundary: `n_valid` and the greatest valid `version`, which both hold until the next boundary."""
-    key = timeline.key
-    edges = materialize(boundaries(intervals, timeline, starter=version))
-
+    stretch = [timeline.key, "at", "n_valid"]
     # Where an interval starts, it wins. Only where one ends inside an older one must the winner be sought.
     uncovers = (F.col("n_starting") == 0) & (F.col("n_valid") > 0)
-    ranges, points = passing_blocks(intervals, edges, uncovers, timeline)
-    best_per_block = ranges.groupBy(key, BLOCK).agg(F.max(version).alias("older"))
-    uncovered = timeline.join(points, best_per_block, [BLOCK]).groupBy(key, "at").agg(F.max("older").alias("older"))
-    return edges.join(uncovered, [key, "at"], "left").select(
-        key, "at", "n_valid", F.coalesce("starter", "older").alias("version")
-    )
+    edges = materialize(number_points(boundaries(intervals, timeline, version=version), uncovers, timeline))
+
+    ranges, points = passing_blocks(intervals, edges.drop("version"), timeline)
+    best_per_block = ranges.groupBy(timeline.key, BLOCK).agg(F.max(version).alias("version"))
+    uncovered = timeline.join(points, best_per_block, [BLOCK]).groupBy(*stretch).agg(F.max("version"))
+    return edges.where("not is_point").select(*stretch, "version").union(uncovered)
+
+
+def _sort_in(questions: DataFrame, time: str, stretches: DataFrame, timeline: Timeline) -> DataFrame:
+    """Give each question, as `_answer`, the last stretch that begins at or before its time."""
+    stretch = F.struct("at", "n_valid", "version").alias("_stretch")
+    both = questions.unionByName(stretches.select(timeline.key, F.col("at").alias(time), stretch), allowMissingColumns=True)
+    is_question = F.isnull("_stretch")
+    answered = timeline.scan(both, time, then_by=[is_question], _answer=max_before(F.col("_stretch")))
+    return answered.where(is_question).drop("_stretch")
 
 
 def daily_counts(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfline.functions.logic import any_of
-from shelfline.functions.parsing import is_missing, parse_as
+from shelfline.functions.parsing import convert, fits_type
 
 ORIGINAL = "original"
 UNTYPABLE = "untypable"
@@ -17,11 +17,11 @@ def coerce(records: DataFrame, schema: StructType) -> DataFrame:
     """Give the text columns named in `schema` their types; other columns pass through.
 
     Adds `original`, a struct of those columns as they came, and `untypable`, which is true if a value is
-    neither missing nor of its column's type. Such a value is null in the typed column.
+    neither missing nor of its column's type. The typed values of such a record mean nothing.
     """
-    typed = {field.name: parse_as(records[field.name], field.dataType) for field in schema}
-    coerced = records.withColumns({**typed, ORIGINAL: F.struct(*schema.names)})
-    return coerced.withColumn(UNTYPABLE, any_of(_misfits(schema).values()))
+    typed = {field.name: convert(field.name, field.dataType) for field in schema}
+    untypable = any_of(_misfits(schema).values())
+    return records.withColumns({**typed, ORIGINAL: F.struct(*schema.names), UNTYPABLE: untypable})
 
 
 def typable_rows(coerced: DataFrame) -> DataFrame:
@@ -43,12 +43,11 @@ def untypable_records(coerced: DataFrame) -> DataFrame:
 def bad_values(records: DataFrame, schema: StructType, by: Sequence[str]) -> DataFrame:
     """Per group, `column_name` and `bad_value`, the `n_records` that hold a value which fits no type."""
     findings = [
-        F.struct(F.lit(name).alias("column_name"), F.when(misfit, F.col(ORIGINAL)[name]).alias("bad_value"))
+        F.struct(F.lit(name).alias("column_name"), F.when(misfit, records[name]).alias("bad_value"))
         for name, misfit in _misfits(schema).items()
     ]
     return (
-        coerce(records, schema)
-        .select(*by, F.inline(F.array(*findings)))
+        records.select(*by, F.inline(F.array(*findings)))
         .where(F.isnotnull("bad_value"))
         .groupBy(*by, "column_name", "bad_value")
         .agg(F.count("*").alias("n_records"))
@@ -56,6 +55,5 @@ def bad_values(records: DataFrame, schema: StructType, by: Sequence[str]) -> Dat
 
 
 def _misfits(schema: StructType) -> dict[str, Column]:
-    """For each column that is not text: whether a coerced row lost its value."""
-    names = [field.name for field in schema if field.dataType != StringType()]
-    return {name: F.isnull(name) & ~is_missing(F.col(ORIGINAL)[name]) for name in names}
+    """For each column that is not to stay text: whether its value fits no type."""
+    return {field.name: ~fits_type(field.name, field.dataType) for field in schema if field.dataType != StringType()}

@@ -1,10 +1,12 @@
 """Choosing one whole row per key, and measuring repeats."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.instants import instants
 from shelfline.functions.logic import is_true
 from shelfline.sources.scratch import materialize
 
@@ -22,6 +24,24 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
     return winners.select(*[name if name in keys else f"_winner.{name}" for name in columns], *extra_names)
 
 
+def greatest_by_load(
+    rows: DataFrame, key: str, loaded_at: str, loads: Sequence[datetime], order: Sequence[str]
+) -> DataFrame:
+    """Per key, `rows`: an array with its `greatest_row` in each of a few loads, or null where it has none.
+
+    Grouping by key and load and then by key would shuffle all rows twice. One aggregate per load gets by with
+    one shuffle, and still shrinks hot keys before it.
+    """
+    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name != key]
+    slot = F.array_position(instants(loads), F.col(loaded_at))
+    winners = [F.expr(f"max(_row) FILTER (WHERE _slot = {number})") for number in range(1, len(loads) + 1)]
+    return (
+        rows.select(key, F.struct(*ranked).alias("_row"), slot.alias("_slot"))
+        .groupBy(key)
+        .agg(F.array(*winners or [F.expr("max(_row) FILTER (WHERE false)")]).alias("rows"))
+    )
+
+
 def flag_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], among: Column) -> DataFrame:
     """Keep all rows, and add `is_greatest` for exactly one per key of the rows where `among` holds.
 

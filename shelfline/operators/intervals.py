@@ -14,6 +14,9 @@ from shelfline.operators.rank_ranges import BLOCK, blocks_of_points, blocks_of_r
 from shelfline.operators.timeline import Timeline, following, max_before, sum_before
 from shelfline.sources.scratch import materialize
 
+# Boundaries before a key's first point need no number: ranges that start there start at 1.
+_FROM_FIRST_POINT = "is_point OR n_points_before > 0"
+
 
 def closed_intervals(history: DataFrame, key: str) -> DataFrame:
     """The rows that have a key and cover some time, with the end of time in place of an open end."""
@@ -47,25 +50,25 @@ def boundaries(intervals: DataFrame, timeline: Timeline, **of_starting: Column)
     )
 
 
-def passing_blocks(
-    intervals: DataFrame, edges: DataFrame, is_point: Column, timeline: Timeline
-) -> tuple[DataFrame, DataFrame]:
-    """Prepare a join of intervals with the chosen `boundaries` that lie strictly inside them.
+def number_points(edges: DataFrame, is_point: Column, timeline: Timeline) -> DataFrame:
+    """Single out some `boundaries` as points: add `is_point`, and `n_points_before` it on the key's timeline."""
+    marked = edges.withColumn("is_point", is_point)
+    return timeline.scan(marked, "at", n_points_before=sum_before(F.col("is_point").cast("int")))
 
-    Returns the intervals and the points (key and `at`), each with a `block` column. Joined on key and block,
-    they give every such pair once and no other. The points of a key are numbered in time order, which turns
-    an interval into a range of numbers; intervals that hold no point, as in a healthy history, drop out.
-    """
-    key, flag = timeline.key, F.col("_is_point")
-    marked = edges.select(key, "at", is_point.cast("int").alias("_is_point"))
-    counted = timeline.scan(marked, "at", _n_points=sum_before(flag))
-    number = F.col("_n_points") + 1
-    ranks = materialize(counted.where(F.col("_n_points") + flag > 0))
 
+def passing_blocks(intervals: DataFrame, numbered: DataFrame, timeline: Timeline) -> tuple[DataFrame, DataFrame]:
+    """Prepare a join of intervals with the points, from `number_points`, that lie strictly inside them.
+
+    Returns the intervals and the points, each with a `block` column. Joined on key and block, they give every
+    such pair once and no other. Numbering the points turns an interval into a range of numbers; intervals that
+    hold no point, as in a healthy history, drop out.
+    """
+    key, number = timeline.key, F.col("n_points_before") + 1
+    ranks = numbered.where(_FROM_FIRST_POINT)
     ends = ranks.select(key, F.col("at").alias("valid_to"), number.alias("_high"))
-    starts = ranks.select(key, F.col("at").alias("valid_from"), (number + flag).alias("_low"))
+    starts = ranks.select(key, F.col("at").alias("valid_from"), (number + F.col("is_point").cast("int")).alias("_low"))
     ranges = timeline.join(timeline.join(intervals, ends, ["valid_to"]), starts, ["valid_from"], "left")
-    points = ranks.where(flag == 1).select(key, "at", number.alias("_number"))
+    points = numbered.where("is_point").withColumn("_number", number)
     return blocks_of_ranges(ranges.fillna({"_low": 1}), "_low", "_high"), blocks_of_points(points, "_number")
 
 
@@ -77,7 +80,8 @@ def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     """
     intervals, timeline = _dated_intervals(history, key)
     overrun = (F.col("n_starting") > 0) & (F.col("n_passing") > 0)
-    firsts, starts = passing_blocks(intervals, boundaries(intervals, timeline), overrun, timeline)
+    numbered = number_points(boundaries(intervals, timeline), overrun, timeline)
+    firsts, starts = passing_blocks(intervals, materialize(numbered.where(_FROM_FIRST_POINT)), timeline)
     seconds = timeline.join(intervals.toDF(key, "at", "range2_end"), starts, ["at"])
     return timeline.join(seconds, firsts, [BLOCK]).select(
         key,

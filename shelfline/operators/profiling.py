@@ -22,7 +22,7 @@ def missing_values(records: DataFrame, by: str, columns: Sequence[str]) -> DataF
             F.lit(name).alias("column_name"),
             F.lit(position).alias("column_position"),
             F.count("*").alias("n_rows"),
-            F.count_if(is_missing(records[name])).alias("n_null"),
+            F.count_if(is_missing(name)).alias("n_null"),
         )
         for position, name in enumerate(columns, start=1)
     ]

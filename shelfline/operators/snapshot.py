@@ -1,8 +1,8 @@
 """Timestamp snapshots: a new version whenever the source's update time advances, whatever its values.
 
 Every load must be a full extract, because a key that is missing from one is closed at that load's run time.
-As with dimensions, `plan_loads` yields the few changes and `apply_plan` carries them out. Any number of
-loads is planned in one pass, by folding each key's rows (at most one per load) in load order.
+As with dimensions, `plan_loads` yields the few changes and `apply_plan` carries them out. Several
+loads are planned in one pass, by folding each key's rows (one per load) in load order.
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.instants import instant, instants
 from shelfline.functions.keys import surrogate_key
 from shelfline.functions.logic import is_true
+from shelfline.operators.dedupe import greatest_by_load
 from shelfline.operators.skew import salted_join
 
-_EVENTS_TYPE = "array<struct<at: timestamp_ntz, run_time: timestamp_ntz>>"
+_EVENTS_TYPE = "array<struct<at: timestamp_ntz, run: int>>"
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,7 @@ class Snapshot:
         columns: The incoming columns that a version stores, among them the key and the update time.
         updated_at: The only column that is compared.
         loaded_at: The run time of the load that a row belongs to.
+        tie_break: Of a key's rows in one load, the last updated counts, and then the greatest by these.
         close_missing: Whether a key that is missing from a load is closed.
     """
 
@@ -36,6 +38,7 @@ class Snapshot:
     columns: tuple[str, ...]
     updated_at: str = "updated_at"
     loaded_at: str = "loaded_at"
+    tie_break: tuple[str, ...] = ()
     close_missing: bool = True
 
 
@@ -45,24 +48,20 @@ def empty_snapshot(incoming: DataFrame, spec: Snapshot) -> DataFrame:
 
 
 def plan_loads(snapshot: DataFrame, loads: DataFrame, run_times: Sequence[datetime], spec: Snapshot) -> DataFrame:
-    """What the loads with the given run times do to a snapshot. `loads` is unique by key and run time.
+    """What the loads with the given run times do to a snapshot.
 
     A run time without rows is a load from which every key is missing. The plan has one row per event, at
     `valid_from`: a new version if `opens`, else the disappearance of a key. `supersedes` marks the event
     that closes the key's stored open rows.
     """
-    values = [name for name in spec.columns if name != spec.key]
-    incoming = loads.groupBy(spec.key).agg(
-        F.map_from_entries(F.collect_list(F.struct(spec.loaded_at, F.struct(*values)))).alias("rows")
-    )
-    rows, events = F.col("rows"), F.col("events")
-    state = F.struct(
+    run_times = sorted(run_times)
+    incoming = greatest_by_load(loads, spec.key, spec.loaded_at, run_times, [spec.updated_at, *spec.tie_break])
+    rows, events, position = F.col("rows"), F.col("events"), F.col("position")
+    runs = F.transform(instants(run_times), lambda time, number: F.struct(time.alias("time"), number.alias("number")))
+    stored = F.struct(
         is_true("is_open").alias("is_open"), "newest", "last_end", F.array().cast(_EVENTS_TYPE).alias("events")
     )
-    folded = F.aggregate(instants(sorted(run_times)), state, lambda before, time: _step(before, rows, time, spec))
-
-    position = F.col("position")
-    row = F.try_element_at(rows, F.col("event.run_time"))
+    folded = F.aggregate(runs, stored, lambda state, run: _step(state, F.get(rows, run["number"]), run, spec))
     return (
         incoming.join(_stored_state(snapshot, spec), spec.key, "full")
         .select(spec.key, "is_open", rows, folded["events"].alias("events"))
@@ -71,7 +70,7 @@ def plan_loads(snapshot: DataFrame, loads: DataFrame, run_times: Sequence[dateti
         .where(position.isNotNull())
         .select(
             spec.key,
-            row.alias("_row"),
+            F.get(rows, F.col("event.run")).alias("_row"),
             F.col("event.at").alias("_start"),
             F.get(events, position + 1)["at"].alias("_end"),
             (is_true("is_open") & (position == 0)).alias("supersedes"),
@@ -122,19 +121,18 @@ def _stored_state(snapshot: DataFrame, spec: Snapshot) -> DataFrame:
     )
 
 
-def _step(state: Column, rows: Column, run_time: Column, spec: Snapshot) -> Column:
-    """A key's state after one more load."""
-    row = F.try_element_at(rows, run_time)
+def _step(state: Column, row: Column, run: Column, spec: Snapshot) -> Column:
+    """A key's state after one more load, in which it has `row` or is missing."""
     present, updated_at = row.isNotNull(), row[spec.updated_at]
     is_open, last_end = state["is_open"], state["last_end"]
 
     # A returning key never starts before its last version ended, so that versions cannot overlap.
-    at = F.when(~present, run_time).when(is_open, updated_at).otherwise(F.greatest(updated_at, last_end))
+    at = F.when(~present, run["time"]).when(is_open, updated_at).otherwise(F.greatest(updated_at, last_end))
     after_event = F.struct(
         present.alias("is_open"),
         updated_at.alias("newest"),
         F.greatest(last_end, F.when(is_open, at)).alias("last_end"),
-        F.concat(state["events"], F.array(F.struct(at.alias("at"), run_time.alias("run_time")))).alias("events"),
+        F.concat(state["events"], F.array(F.struct(at.alias("at"), run["number"].alias("run")))).alias("events"),
     )
     happens = F.when(present, ~is_open | (updated_at > state["newest"])).otherwise(is_open & spec.close_missing)
     return F.when(happens, after_event).otherwise(state)

@@ -87,15 +87,17 @@ class Timeline:
         cuts = seconds.approxQuantile("seconds", shares, relativeError=0.25 / hot.pieces)
         return cls(key, hot, tuple(sorted(set(cuts))))
 
-    def scan(self, rows: DataFrame, time: str, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
-        """Add one column per measure, taken over the rows of each key in the order of `time`.
+    def scan(
+        self, rows: DataFrame, time: str, within: Sequence[str] = (), then_by: Sequence[Column] = (), **measures: Measure
+    ) -> DataFrame:
+        """Add one column per measure, taken over the rows of each key in the order of `time` and `then_by`.
 
-        `within` names further columns that separate timelines. Key, time and those columns must be
-        non-null and, taken together, unique: aggregate first, which also removes floods of copies.
+        `within` names further columns that separate timelines. Key, time and those columns must not be null.
+        Rows of one instant stay in one task, and `previous` and `following` need a single one: aggregate first.
         """
         group = [self.key, *within]
         if not self.cuts:
-            window = Window.partitionBy(*group).orderBy(time)
+            window = Window.partitionBy(*group).orderBy(time, *then_by)
             return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
         sliced = self._with_slice(rows, time)
@@ -110,7 +112,7 @@ class Timeline:
             "_slice",
             F.struct(*[m.over(F.col(name), across).alias(name) for name, m in measures.items()]).alias("_carry"),
         )
-        inside = Window.partitionBy(*group, "_slice").orderBy(time)
+        inside = Window.partitionBy(*group, "_slice").orderBy(time, *then_by)
         return (
             sliced.withColumns({name: m.over(m.value, inside) for name, m in measures.items()})
             .join(carried, [*group, "_slice"], "left")

@@ -8,8 +8,8 @@ from shelfline.functions.logic import differs, first_label, true_labels
 from shelfline.operators import scd2
 from shelfline.operators.dedupe import greatest_row
 from shelfline.operators.skew import salted_join
-from shelfline.products.model import ATTRIBUTES, DIMENSION, KEY
-from shelfline.products.staging import LATEST_ORDER, latest_rows
+from shelfline.products.model import ATTRIBUTES, DIMENSION, KEY, LATEST_ORDER
+from shelfline.products.staging import latest_rows
 
 
 def merge_conflicts(dimension: DataFrame, staged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfline.operators.coercion import ORIGINAL, UNTYPABLE, coerce, original_r
 from shelfline.operators.dedupe import flag_greatest
 from shelfline.operators.skew import salted_join
 from shelfline.products import staging
-from shelfline.products.model import FEED_COLUMNS, FEED_SCHEMA, KEY, LOAD_HOUR, RAW_COLUMNS
+from shelfline.products.model import FEED_COLUMNS, FEED_SCHEMA, KEY, LATEST_ORDER, LOAD_HOUR, RAW_COLUMNS
 from shelfline.sources.csv_text import PROBLEM, TEXT, extract_records, header_names
 
 ADMITTED = "admitted"
@@ -53,7 +53,7 @@ def screen(records: DataFrame) -> DataFrame:
     The result is read with `admitted_rows` and `refused_records`.
     """
     judged = coerce_feed(records).withColumn("verdict", _fault())
-    order = [staging.staged_value(name) for name in staging.LATEST_ORDER]
+    order = [staging.staged_value(name) for name in LATEST_ORDER]
     ranked = flag_greatest(judged, ["feed_date", KEY], order, among=F.isnull("verdict"))
     rank = F.when(F.col("is_greatest"), ADMITTED).otherwise("superseded")
     return ranked.withColumn("verdict", F.coalesce("verdict", rank)).drop("is_greatest")

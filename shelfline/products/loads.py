@@ -42,7 +42,7 @@ def churn(raw: DataFrame) -> DataFrame:
     )
     number, row, before = F.col("load_number"), F.struct("load_number", "updated_at", *TRACKED), F.col("before")
     neighbours = (
-        staging.latest_per_load(staging.stage(raw))
+        staging.latest_per_load(staging.stage(raw), times)
         .join(calendar, "loaded_at")
         .withColumns({"before": F.lag(row).over(in_load_order()), "next_seen": F.lead(number).over(in_load_order())})
     )
@@ -87,7 +87,7 @@ def top_price_moves(raw: DataFrame, per_category: int) -> DataFrame:
     """The largest relative price changes from one sighting of a product to the next, in each category."""
     old, new = F.col("before.price"), F.col("price")
     moves = (
-        staging.latest_per_load(staging.stage(raw))
+        staging.latest_per_load(staging.stage(raw), load_times(raw))
         .where(new > 0)
         .withColumn("before", F.lag(F.struct("price", "currency")).over(in_load_order()))
         .where((old != new) & F.col("before.currency").eqNullSafe(F.col("currency")))

@@ -52,6 +52,23 @@ RAW_COLUMNS = tuple(RAW_SCHEMA.names)
 # Extracts that come straight from the crawler call the record number `index`.
 FEED_ALIASES = {"row_index": "index"}
 
+# Which of a product's staged rows is its latest: the greatest by these columns.
+LATEST_ORDER = (
+    "updated_at",
+    "uniq_id",
+    "sku",
+    "gtin13",
+    "title",
+    "brand",
+    "description",
+    "url",
+    "price",
+    "currency",
+    "availability",
+    "created_at",
+    "loaded_at",
+)
+
 DIMENSION = Dimension(
     key=KEY,
     tracked=TRACKED,
@@ -90,6 +107,7 @@ SNAPSHOT = Snapshot(
         "updated_at",
         "uniq_id",
     ),
+    tie_break=LATEST_ORDER,
 )
 
 # What both history tables say about a product, apart from times.

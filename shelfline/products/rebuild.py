@@ -1,15 +1,19 @@
 """Making a whole product dimension anew: from archived loads, or from a damaged dimension."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.instants import instant
 from shelfline.functions.keys import surrogate_key
 from shelfline.functions.logic import any_of, first_label
 from shelfline.operators.dedupe import flag_greatest
 from shelfline.operators.history import chain_versions, drop_unchanged, history_by_time
 from shelfline.operators.timeline import Timeline
 from shelfline.products import staging
-from shelfline.products.model import CURRENCIES, DIMENSION, KEY, POSITIVE_PRICE, TRACKED
+from shelfline.products.model import CURRENCIES, DIMENSION, KEY, LATEST_ORDER, POSITIVE_PRICE, TRACKED
 
 # A version without one of these cannot be mended.
 _IRREPLACEABLE = (KEY, "title", "category", "price", "valid_from")
@@ -33,22 +37,22 @@ _SURVIVOR_ORDER = (
 )
 
 
-def from_loads(raw: DataFrame) -> DataFrame:
-    """Versions in the order in which the loads arrived. A value that turns null is a change.
+def from_loads(raw: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    """Versions in the order in which the `loads` of `raw` arrived. A value that turns null is a change.
 
     As in daily runs, the first load's versions start at `created_at` and all others at `updated_at`.
     """
-    in_first_load = F.col("loaded_at") == raw.agg(F.min("loaded_at")).scalar()
+    in_first_load = F.col("loaded_at") == instant(min(loads, default=None))
     start = F.when(in_first_load, F.col("created_at")).otherwise(F.col("updated_at"))
     # With one row per load, no product can be hot any more.
     timeline = Timeline(KEY)
-    starts = drop_unchanged(staging.latest_per_load(staging.stage(raw)), timeline, "loaded_at", TRACKED)
+    starts = drop_unchanged(staging.latest_per_load(staging.stage(raw), loads), timeline, "loaded_at", TRACKED)
     return _as_dimension(chain_versions(starts.withColumn("valid_from", start), timeline, "loaded_at"))
 
 
 def by_update_time(staged: DataFrame) -> DataFrame:
     """Versions in the order of `updated_at`, so that late rows and several changes a day fall into place."""
-    return _as_dimension(history_by_time(staged, KEY, "updated_at", TRACKED, staging.LATEST_ORDER))
+    return _as_dimension(history_by_time(staged, KEY, "updated_at", TRACKED, LATEST_ORDER))
 
 
 def repair(dimension: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,17 +4,21 @@ The rules are SQL fragments, so that one definition serves both the DataFrame an
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.logic import first_label, is_true
 from shelfline.functions.money import PRICE_OVERFLOW, PRICE_TYPE
-from shelfline.operators.dedupe import greatest_row
-from shelfline.products.model import CURRENCIES, DEFAULT_BRAND, KEY
+from shelfline.operators.dedupe import greatest_by_load, greatest_row
+from shelfline.products.model import CURRENCIES, DEFAULT_BRAND, KEY, LATEST_ORDER
 
 PRICE_TOO_LARGE = "price_too_large"
 
+# The most loads whose rows are gathered per product.
+MAX_LOADS_AT_ONCE = 31
+
 # The feed has no category, so the brand stands in for it. An all-space brand is not empty and becomes ''.
 _BRAND = f"if(brand != '', trim(brand), '{DEFAULT_BRAND}')"
 
@@ -36,7 +40,6 @@ _STAGED = {
     "updated_at": "updated_at",
     "loaded_at": "loaded_at",
 }
-STAGED_COLUMNS = tuple(_STAGED)
 
 # What a raw row must meet to be staged, under the reason for dropping it otherwise. The price is tested
 # before it is rounded, so 0.004 is staged as 0.00 and left for the tests to find.
@@ -51,9 +54,6 @@ _REQUIREMENTS = {
 _SELECT_LIST = [f"{expression} AS {name}" for name, expression in _STAGED.items()]
 _IS_USABLE = " AND ".join(_REQUIREMENTS.values())
 
-# Which of a product's rows is its latest: by update time, then by every other column in staged order.
-LATEST_ORDER = ("updated_at", *(name for name in STAGED_COLUMNS if name not in (KEY, "updated_at")))
-
 
 def stage(raw: DataFrame) -> DataFrame:
     """Drop unusable rows, trim text, default the brand, derive the category and round the price."""
@@ -96,9 +96,15 @@ def latest_rows(staged: DataFrame) -> DataFrame:
     return greatest_row(staged, [KEY], LATEST_ORDER)
 
 
-def latest_per_load(staged: DataFrame) -> DataFrame:
-    """`latest_rows` of each of several stacked loads."""
-    return greatest_row(staged, [KEY, "loaded_at"], LATEST_ORDER)
+def latest_per_load(staged: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+    """`latest_rows` of each of the stacked loads, whose `loaded_at` values are given.
+
+    Up to a month of loads comes out partitioned by product, so that work along the loads needs no further shuffle.
+    """
+    if len(loads) > MAX_LOADS_AT_ONCE:
+        return greatest_row(staged, [KEY, "loaded_at"], LATEST_ORDER)
+    by_product = greatest_by_load(staged, KEY, "loaded_at", loads, LATEST_ORDER)
+    return by_product.select(KEY, F.inline_outer("rows")).where(F.isnotnull("loaded_at")).select(*staged.columns)
 
 
 def cleaning_effects(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

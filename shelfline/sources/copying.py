@@ -1,17 +1,15 @@
 """Writes that prove they are complete by reading their result back."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.errors import LoadError
+from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.database import Transaction
 
-_CONCURRENT_COPIES = 4
-
 
 def write_verified(changes: Transaction, name: str, rows: DataFrame, *, checksum: bool = False) -> int:
     """Replace a table, and fail unless the stored rows match the delivered ones. Returns their number.
@@ -32,12 +30,8 @@ def copy_tables(
     changes: Transaction, tables: Mapping[str, DataFrame], *, checksum: bool = False
 ) -> dict[str, int]:
     """Write and verify several tables side by side. Returns the row count of each copy."""
-    with ThreadPoolExecutor(_CONCURRENT_COPIES) as pool:
-        copies = {}
-        for name, rows in tables.items():
-            write = inheritable_thread_target(rows.sparkSession)(write_verified)
-            copies[name] = pool.submit(write, changes, name, rows, checksum=checksum)
-    return {name: copy.result() for name, copy in copies.items()}
+    copies = [partial(write_verified, changes, name, rows, checksum=checksum) for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(changes.spark, *copies), strict=True))
 
 
 def _checksum(rows: DataFrame) -> Column:

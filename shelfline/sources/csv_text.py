@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfline.functions.logic import first_label
-from shelfline.functions.parsing import null_if_missing
+from shelfline.functions.parsing import convert
 
 TEXT = "csv_text"
 PROBLEM = "problem"
@@ -23,12 +24,13 @@ MISSING_COLUMNS = "missing_columns"
 FILE_PROBLEMS = (EMPTY_FILE, UNCLOSED_QUOTE, MISSING_COLUMNS)
 TOO_MANY_FIELDS = "too_many_fields"
 
-# All repetition is possessive: matching takes linear time and no stack, however long a field is.
-_QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_QUOTED_CONTENT}"?+)?+{_BARE}'
+# No repetition ever gives characters back, so matching takes linear time and no stack, however long a field
+# is. Runs of characters are atomic groups because Java scans those several times faster than `[...]*+`.
+_QUOTED_CONTENT = r'(?>[^"]*)(?:""[^"]*)*+'
+_QUOTED_START = rf'(?:"{_QUOTED_CONTENT}"?+)?+'
+_FIELD = rf"{_QUOTED_START}(?>[^,\r\n]*)(?:\r(?!\n)[^,\r\n]*)*+"
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_CONTENT}"?+)?+[^,]*+)'
+_FIELD_AFTER_COMMA = rf",({_QUOTED_START}[^,]*)"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_CONTENT}\z'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_CONTENT})"?+(.*)'
 
@@ -64,17 +66,16 @@ def extract_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     run = F.floor(F.col("record_number") / _RECORDS_PER_RUN)
     split = records.repartition(*passed_on, run).withColumn("fields", _raw_fields(F.col("record_text")))
 
-    places = F.col("places")
     overlong = F.when(F.size("fields") > F.col("header_size"), TOO_MANY_FIELDS)
-    bound = split.select(
+    values = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquote)
+    bound = split.withColumns({PROBLEM: F.coalesce(PROBLEM, overlong), "values": values}).selectExpr(
         *passed_on,
         "record_number",
         "record_text",
-        F.coalesce(PROBLEM, overlong).alias(PROBLEM),
-        *[F.get("fields", places[index]).alias(name) for index, name in enumerate(columns)],
+        PROBLEM,
+        *[f"values[{index}] AS `{name}`" for index, name in enumerate(columns)],
     )
-    unquoted = bound.withColumns({name: _unquote(bound[name]) for name in columns})
-    return unquoted.withColumns({name: null_if_missing(unquoted[name]) for name in columns})
+    return bound.withColumns({name: convert(name, StringType()) for name in columns})
 
 
 def _cut_into_records(files: DataFrame, columns: Sequence[str], passed_on: Sequence[str]) -> DataFrame:
@@ -109,6 +110,12 @@ def _names(header: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """A field's value. Stray text after a closing quote is kept."""
-    content, rest = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    value = F.concat(F.replace(content, F.lit('""'), F.lit('"')), rest)
-    return F.when(field.startswith('"'), value).otherwise(field)
+    quote, doubled = F.lit('"'), F.lit('""')
+    inner = F.substring(field, 2, F.length(field) - 2)
+    ends_at_its_quote = field.endswith(quote) & ~F.replace(inner, doubled).contains(quote)
+    content, stray = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    return (
+        F.when(~field.startswith(quote), field)
+        .when(ends_at_its_quote, F.replace(inner, doubled, quote))
+        .otherwise(F.concat(F.replace(content, doubled, quote), stray))
+    )

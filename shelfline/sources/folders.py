@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,29 +10,41 @@ from pyspark.sql import SparkSession
 from shelfline.errors import StorageError
 
 
+class _FileSystem:
+    """Handles on Hadoop's client for one file system. They are slow to look up, so subfolders share them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self.to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self.streams = getattr(context._jvm, "org.apache.commons.io.IOUtils")
+        self.client = self.to_path(path).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def move(self, source: str, target: str) -> None:
+        if self.client.exists(self.to_path(target)) or not self.client.rename(*map(self.to_path, (source, target))):
+            raise StorageError(f"{target} could not be created; did another run get there first?")
+
+
 class Folder:
     """A folder that may be listed and written to, but never removed."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, files: _FileSystem | None = None):
         self.spark = spark
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        location = self._to_path(path)
-        self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._location = self._files.makeQualified(location)
+        self._files = files or _FileSystem(spark, path)
+        self._location = self._files.client.makeQualified(self._files.to_path(path))
         self.path: str = self._location.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self._files)
 
     def exists(self) -> bool:
         """Whether the folder is there."""
-        return self._files.exists(self._location)
+        return self._files.client.exists(self._location)
 
     def names(self) -> list[str]:
         """The sorted names of its entries, without the hidden ones that Spark's readers skip too."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        names = (status.getPath().getName() for status in self._files.client.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create_child(self, label: str) -> OwnFolder:
@@ -40,25 +53,15 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in the folder."""
-        stream = self._files.open(self._to_path(self._location, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(self._files.client.open(self._files.to_path(f"{self.path}/{name}"))) as stream:
+            return self._files.streams.toString(stream, "UTF-8")
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._to_path(self._location, f"_draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        draft = f"{self.path}/_draft-{uuid4().hex}"
+        with closing(self._files.client.create(self._files.to_path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        self._rename(draft, self._to_path(self._location, name))
-
-    def _rename(self, source, target) -> None:
-        if self._files.exists(target) or not self._files.rename(source, target):
-            raise StorageError(f"{target.toString()} could not be created; did another run get there first?")
+        self._files.move(draft, f"{self.path}/{name}")
 
 
 class OwnFolder(Folder):
@@ -66,13 +69,13 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, label: str):
         self.name = f"{label}-{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
-        self._files.mkdirs(self._location)
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent._files)
+        self._files.client.mkdirs(self._location)
 
     def hand_over(self, name: str, target: Folder) -> None:
         """Move one of its entries into `target` under the same name, in one step."""
-        self._rename(self._to_path(self._location, name), self._to_path(f"{target.path}/{name}"))
+        self._files.move(f"{self.path}/{name}", f"{target.path}/{name}")
 
     def remove(self) -> None:
         """Remove the folder and its content."""
-        self._files.delete(self._location, True)
+        self._files.client.delete(self._location, True)

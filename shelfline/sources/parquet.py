@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read any number of folders as one table. Columns that older files lack are null."""
+    return spark.read.schema(schema).parquet(*paths) if paths else report_frame(spark, [], schema.toNullable())
+
+
 def write_split(rows: DataFrame, label: Column, folder: OwnFolder) -> dict[str, str]:
     """Write rows, in one pass, into one subfolder per label. Returns each label's subfolder name.
 

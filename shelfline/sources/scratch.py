@@ -1,11 +1,14 @@
 """Working space that survives the loss of executors: the shared folder in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.errors import StorageError
 from shelfline.sources.folders import Folder, OwnFolder
+from shelfline.sources.parquet import read_folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +35,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for a result that is read repeatedly or iterated on."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once into a table that lasts for the block.
+
+    Unlike with a checkpoint, Spark knows the true size of the result. If it is small, a join with it leaves the
+    other side unshuffled.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    try:
+        rows.write.mode("append").parquet(folder.path)
+        yield read_folders(rows.sparkSession, [folder.path], rows.schema)
+    finally:
+        folder.remove()

@@ -8,8 +8,8 @@ from shelfline.jobs import dimension, latest, snapshot
 from shelfline.operators.dedupe import greatest_row
 from shelfline.operators.skew import salted_join
 from shelfline.products import rebuild
-from shelfline.products.model import KEY
-from shelfline.products.staging import LATEST_ORDER, stage
+from shelfline.products.model import KEY, LATEST_ORDER
+from shelfline.products.staging import stage
 from shelfline.sources.database import Database, Transaction
 from shelfline.streaming.sink import commit_each_batch, for_each_batch
 

@@ -43,17 +43,19 @@ def test_parsers_agree_with_parsing_by_hand(spark, column, texts):
 
     def by_hand(value):
         try:
-            return parse_value(column, value)
+            return (parse_value(column, value),)
         except ValueError:
             return None
 
-    parsed = evaluate(spark, "v string", texts, lambda v: parsing.parse_as(v, FEED_SCHEMA[column].dataType))
+    data_type = FEED_SCHEMA[column].dataType
+    boxed = F.when(parsing.fits_type("v", data_type), F.struct(parsing.convert("v", data_type)))
+    parsed = evaluate(spark, "v string", texts, lambda _: boxed)
     assert dict(zip(texts, parsed, strict=True)) == {value: by_hand(value) for value in texts}
 
 
 def test_unsupported_feed_type_is_refused(spark):
     with pytest.raises(ValueError, match="boolean"):
-        parsing.parse_as(F.col("v"), BooleanType())
+        parsing.convert("v", BooleanType())
 
 
 def test_prices_round_half_up_by_their_decimal_form(spark):
