@@ -15,7 +15,7 @@ LAST_UPDATED_TABLE = "core.products_last_updated"
 def merge_each_load(database: Database, raw: DataFrame) -> None:
     """Merge the loads that the table has not seen, one commit each. A later load always wins."""
     pending = backlog.pending_loads(database.state(), LAST_LOADED_TABLE, raw)
-    latest = staging.latest_per_load(staging.stage(raw))
+    latest = staging.latest_per_load(staging.stage(raw), pending)
     for load, rows in backlog.each_load(latest, pending):
         with database.transaction() as changes:
             if LAST_LOADED_TABLE in changes:

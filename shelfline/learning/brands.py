@@ -33,16 +33,16 @@ def suggest_brands(latest: DataFrame) -> DataFrame:
         )
     )
     is_train = F.col("data_role") == TRAIN
-    mentions = products.select("*", F.posexplode("fields").alias("field", "words")).withColumn("word", F.explode("words"))
-    clue = ["field", "word"]
+    product, clue = [KEY, "brand", "data_role"], ["field", "word"]
+    mentions = products.select(*product, F.posexplode("fields").alias("field", "words")).select(
+        *product, "field", F.explode_outer("words").alias("word")
+    )
 
     rules = _commonest_brand(mentions.where(is_train), clue)
-    strongest = salted_join(mentions.select(KEY, *clue), rules, clue).groupBy(KEY).agg(F.max("guess").alias("guess"))
-    guess = F.greatest("guess", _commonest_brand(products.where(is_train), []).scalar())
-    return (
-        products.join(strongest, KEY, "left")
-        .withColumn("guess", guess)
-        .select(KEY, "brand", "data_role", F.col("guess.brand").alias("suggested_brand"), "guess.confidence")
+    strongest = salted_join(mentions, rules, clue, "left").groupBy(*product).agg(F.max("guess").alias("guess"))
+    without_clues = _commonest_brand(products.where(is_train), []).scalar()
+    return strongest.withColumn("guess", F.greatest("guess", without_clues)).select(
+        *product, F.col("guess.brand").alias("suggested_brand"), "guess.confidence"
     )
 
 

@@ -31,12 +31,8 @@ def discover_categories(latest: DataFrame) -> DataFrame:
     )
     phrased = products.withColumns({name: phrases(F.col(name), _MAX_NAME_WORDS) for name in ("in_title", "in_description")})
     candidates = phrased.select(KEY, F.explode_outer("in_title").alias("name"))
-    n_words = F.size(F.split("name", " "))
-    chosen = (
-        salted_join(candidates, _category_names(phrased), ["name"])
-        .groupBy(KEY)
-        .agg(F.max(F.struct(n_words, "confidence", "name")).alias("best"))
-    )
+    rank = F.when(F.isnotnull("confidence"), F.struct(F.size(F.split("name", " ")), "confidence", "name"))
+    chosen = salted_join(candidates, _category_names(phrased), ["name"], "left").groupBy(KEY).agg(F.max(rank).alias("best"))
     return products.join(chosen, KEY, "left").select(
         KEY,
         "title",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.logic import differs
 from shelfline.operators.dedupe import greatest_row
-from shelfline.operators.timeline import Timeline, following, previous
+from shelfline.operators.timeline import SLICE, Timeline, following, previous
 
 
 def drop_unchanged(rows: DataFrame, timeline: Timeline, order: str, tracked: Sequence[str]) -> DataFrame:
@@ -31,9 +31,7 @@ def history_by_time(
     A version has the values of the row that starts it, and `valid_from`, `valid_to` and `is_current`.
     """
     usable = rows.dropna(subset=[key, time])
-    timeline = Timeline.of(usable, key, time)
-    starts = drop_unchanged(greatest_row(usable, [key, time], tie_break), timeline, time, tracked)
-    return chain_versions(starts.withColumn("valid_from", F.col(time)), timeline, time)
+    return _versions(greatest_row(usable, [key, time], tie_break), Timeline.of(usable, key, time), time, tracked)
 
 
 def daily_history(
@@ -43,9 +41,12 @@ def daily_history(
     dated = rows.dropna(subset=[key, time]).withColumn("_day", F.col(time).cast("date"))
     last_of_day = greatest_row(dated, [key, "_day"], [time, *tie_break]).drop("_day")
     # With one row per day, no key can be hot any more.
-    timeline = Timeline(key)
-    starts = drop_unchanged(last_of_day, timeline, time, tracked)
-    return chain_versions(starts.withColumn("valid_from", F.col(time)), timeline, time)
+    return _versions(last_of_day, Timeline(key), time, tracked)
+
+
+def _versions(observations: DataFrame, timeline: Timeline, time: str, tracked: Sequence[str]) -> DataFrame:
+    starts = drop_unchanged(timeline.sliced(observations, time), timeline, time, tracked)
+    return chain_versions(starts.withColumn("valid_from", F.col(time)), timeline, time).drop(SLICE)
 
 
 def change_log(versions: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -45,9 +45,9 @@ def boundaries(intervals: DataFrame, timeline: Timeline, **of_starting: Column)
     )
     opening, closing = F.col("_n_opening"), F.col("_n_closing")
     passing = F.col("_n_before") - closing
-    return timeline.scan(steps, "at", _n_before=sum_before(opening - closing)).select(
-        timeline.key, "at", "n_starting", passing.alias("n_passing"), (passing + opening).alias("n_valid"), *of_starting
-    )
+    counted = timeline.scan(timeline.sliced(steps, "at"), "at", _n_before=sum_before(opening - closing))
+    with_counts = counted.withColumns({"n_passing": passing, "n_valid": passing + opening})
+    return with_counts.drop("_n_opening", "_n_closing", "_n_before")
 
 
 def number_points(edges: DataFrame, is_point: Column, timeline: Timeline) -> DataFrame:
@@ -72,6 +72,11 @@ def passing_blocks(intervals: DataFrame, numbered: DataFrame, timeline: Timeline
     return blocks_of_ranges(ranges.fillna({"_low": 1}), "_low", "_high"), blocks_of_points(points, "_number")
 
 
+def join_blocks(points: DataFrame, ranges: DataFrame, timeline: Timeline) -> DataFrame:
+    """Join the two sides from `passing_blocks`. Size estimates miss their growth, so neither is broadcast."""
+    return timeline.join(points, ranges.hint("merge"), [BLOCK])
+
+
 def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     """Every pair of a key's rows in which the second starts strictly inside the first.
 
@@ -83,7 +88,7 @@ def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     numbered = number_points(boundaries(intervals, timeline), overrun, timeline)
     firsts, starts = passing_blocks(intervals, materialize(numbered.where(_FROM_FIRST_POINT)), timeline)
     seconds = timeline.join(intervals.toDF(key, "at", "range2_end"), starts, ["at"])
-    return timeline.join(seconds, firsts, [BLOCK]).select(
+    return join_blocks(seconds, firsts, timeline).select(
         key,
         F.col("valid_from").alias("range1_start"),
         F.col("valid_to").alias("range1_end"),
@@ -126,19 +131,19 @@ def merge_intervals(history: DataFrame, key: str, alike: Sequence[str] = ()) ->
 
     One row per unbroken run, with its `valid_from`, `valid_to` and `n_versions`, the number of rows in it.
     """
-    intervals = closed_intervals(history, key)
-    timeline = Timeline.of(intervals, key, "valid_from")
-    # A struct is never null itself, so it can separate timelines even where its fields are null.
-    values = [F.struct(*alike).alias("_alike")] if alike else []
-    within = ["_alike"] if alike else []
+    intervals, within = closed_intervals(history, key), ()
+    if alike:
+        # A struct is never null itself, so it can separate timelines even where its fields are null.
+        intervals, within = intervals.withColumn("_alike", F.struct(*alike)), ("_alike",)
+    timeline = Timeline.of(intervals, key, "valid_from", within)
 
     start = F.col("valid_from")
-    longest = intervals.groupBy(key, *values, start).agg(
+    longest = intervals.groupBy(key, *within, start).agg(
         F.max("valid_to").alias("valid_to"), F.count("*").alias("n_versions")
     )
-    reached = timeline.scan(longest, "valid_from", within, _reach=max_before(F.col("valid_to")))
+    reached = timeline.scan(timeline.sliced(longest, "valid_from"), "valid_from", _reach=max_before(F.col("valid_to")))
     new_run = F.when(F.isnull("_reach") | (F.col("_reach") < start), start)
-    runs = timeline.scan(reached, "valid_from", within, _earlier_run=max_before(new_run))
+    runs = timeline.scan(reached, "valid_from", _earlier_run=max_before(new_run))
     merged = runs.groupBy(key, *within, F.coalesce(new_run, "_earlier_run").alias("_run")).agg(
         F.max("valid_to").alias("valid_to"), F.sum("n_versions").alias("n_versions")
     )

@@ -11,6 +11,8 @@ _HLL_LOG_REGISTERS = 14
 _QUANTILE_ACCURACY = 2_000
 # Counts are off by at most 3.5 / 4096 of the rows, the size of the map that tracks this many items.
 _TRACKED_ITEMS = 3_000
+# The tasks' sketches are first merged in this many groups, so that no single task has to read them all.
+_MERGE_GROUPS = 1_024
 
 
 def distinct_counts(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
@@ -47,14 +49,18 @@ def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float)
     """
     if share < 0.004:
         raise ValueError("the sketch is too coarse for shares below 0.004")
-    most_that_qualify = F.lit(int(2 / share))
-    tops = [
-        F.call_function("approx_top_k", value.cast("string"), most_that_qualify, F.lit(_TRACKED_ITEMS)).alias(name)
+    sketches = [
+        F.call_function("approx_top_k_accumulate", value.cast("string"), F.lit(_TRACKED_ITEMS)).alias(name)
         for name, value in values.items()
     ]
+    most_that_qualify = int(2 / share)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_ITEMS}), {most_that_qualify})")
     return (
-        rows.agg(F.count("*").alias("_n_rows"), *tops)
-        .unpivot("_n_rows", list(values), "column_name", "top")
+        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("_n_rows"), *sketches)
+        .unpivot("_n_rows", list(values), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_n_rows").alias("_n_rows"), top.alias("top"))
         .select("*", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("_n_rows")))
         .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))

@@ -19,7 +19,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key beyond the heaviest 512 holds under 0.2% of the rows, and is joined in the ordinary way.
 _MAX_HOT_KEYS = 512
 _MAX_PIECES = 16_384
-_PIECES_PER_LIMIT = 4
+# Many small pieces spread evenly over the tasks where a few large ones would not.
+_PIECES_PER_LIMIT = 16
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class HotKeys:
 
     fields: tuple[StructField, ...] = ()
     hashes: tuple[int, ...] = ()
+    n_rows: int = 0
     pieces: int = 1
 
     def __bool__(self) -> bool:
@@ -49,8 +51,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     heaviest = dict(sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())
     if not heaviest:
         return HotKeys()
-    pieces = math.ceil(_PIECES_PER_LIMIT * sum(heaviest.values()) / limit)
-    return HotKeys(tuple(rows.schema[name] for name in keys), tuple(heaviest), min(pieces, _MAX_PIECES))
+    n_rows = sum(heaviest.values())
+    pieces = min(math.ceil(_PIECES_PER_LIMIT * n_rows / limit), _MAX_PIECES)
+    return HotKeys(tuple(rows.schema[name] for name in keys), tuple(heaviest), n_rows, pieces)
 
 
 def salted_join(

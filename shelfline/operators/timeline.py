@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.instants import epoch_seconds
 from shelfline.operators.skew import HotKeys, find_hot_keys, salted_join
 
+SLICE = "_slice"
+
+_PROBES_PER_SLICE = 100
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -69,65 +73,69 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 class Timeline:
     """Where to cut the hot keys of a table. `Timeline(key)` cuts nothing, for keys of bounded size.
 
-    The cuts only affect speed. One measurement of a table therefore serves everything derived from it.
+    `within` names further columns that separate one timeline from another. The cuts only decide which task gets
+    a row, never the result. One measurement of a table therefore serves everything that is derived from it.
     """
 
     key: str
+    within: tuple[str, ...] = ()
     hot: HotKeys = HotKeys()
     cuts: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str) -> Timeline:
-        """Find the hot keys of `rows` and, if there are any, the quantiles of their times."""
+    def of(cls, rows: DataFrame, key: str, time: str, within: tuple[str, ...] = ()) -> Timeline:
+        """Find the hot timelines of `rows` and, if there are any, the quantiles of their times."""
         hot = find_hot_keys(rows, [key])
+        if hot and within:
+            hot = find_hot_keys(rows.where(hot.matches()), [key, *within])
         if not hot:
-            return cls(key)
+            return cls(key, within)
+        # As in Spark's own range partitioning, a bounded number of times is enough to place the cuts.
         seconds = rows.where(hot.matches()).select(epoch_seconds(F.col(time)).alias("seconds"))
+        probes = seconds.sample(fraction=min(1.0, _PROBES_PER_SLICE * hot.pieces / hot.n_rows), seed=0)
         shares = [piece / hot.pieces for piece in range(1, hot.pieces)]
-        cuts = seconds.approxQuantile("seconds", shares, relativeError=0.25 / hot.pieces)
-        return cls(key, hot, tuple(sorted(set(cuts))))
+        cuts = probes.approxQuantile("seconds", shares, relativeError=0.25 / hot.pieces)
+        return cls(key, within, hot, tuple(sorted(set(cuts))))
 
-    def scan(
-        self, rows: DataFrame, time: str, within: Sequence[str] = (), then_by: Sequence[Column] = (), **measures: Measure
-    ) -> DataFrame:
-        """Add one column per measure, taken over the rows of each key in the order of `time` and `then_by`.
+    def scan(self, rows: DataFrame, time: str, then_by: Sequence[Column] = (), **measures: Measure) -> DataFrame:
+        """Add one column per measure, taken over the rows of each timeline in the order of `time` and `then_by`.
 
-        `within` names further columns that separate timelines. Key, time and those columns must not be null.
-        Rows of one instant stay in one task, and `previous` and `following` need a single one: aggregate first.
+        The time and the columns that name the timeline must not be null. Rows of one instant stay in one task,
+        and `previous` and `following` need a single one, so aggregate by instant first.
         """
-        group = [self.key, *within]
+        group = [self.key, *self.within]
         if not self.cuts:
             window = Window.partitionBy(*group).orderBy(time, *then_by)
             return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
-        sliced = self._with_slice(rows, time)
+        sliced = rows if SLICE in rows.columns else self.sliced(rows, time)
         summaries = (
             sliced.where(self.hot.matches())
-            .groupBy(*group, "_slice")
+            .groupBy(*group, SLICE)
             .agg(*[m.summarise(m.value, F.col(time)).alias(name) for name, m in measures.items()])
         )
-        across = Window.partitionBy(*group).orderBy("_slice")
-        carried = summaries.select(
-            *group,
-            "_slice",
-            F.struct(*[m.over(F.col(name), across).alias(name) for name, m in measures.items()]).alias("_carry"),
-        )
-        inside = Window.partitionBy(*group, "_slice").orderBy(time, *then_by)
+        across = Window.partitionBy(*group).orderBy(SLICE)
+        carry = F.struct(*[m.over(F.col(name), across).alias(name) for name, m in measures.items()])
+        inside = Window.partitionBy(*group, SLICE).orderBy(time, *then_by)
         return (
             sliced.withColumns({name: m.over(m.value, inside) for name, m in measures.items()})
-            .join(carried, [*group, "_slice"], "left")
+            .join(summaries.select(*group, SLICE, carry.alias("_carry")), [*group, SLICE], "left")
             .withColumns({name: m.combine(F.col(name), F.col("_carry")[name]) for name, m in measures.items()})
             .select(*rows.columns, *measures)
         )
 
-    def join(self, many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join on the key and the columns `on`. Such a finer key can only be hot if some key is."""
-        return salted_join(many, other, [self.key, *on], how, hot=None if self.hot else self.hot)
+    def sliced(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the `SLICE` of each row, if there are cuts. Scans of rows that keep it share one shuffle.
 
-    def _with_slice(self, rows: DataFrame, time: str) -> DataFrame:
-        """Number the slices of hot keys in time order. Every other key lies in slice 0 as a whole."""
+        Slices are numbered in time order, and a key that is not hot lies in slice 0 as a whole.
+        """
+        if not self.cuts:
+            return rows
         position = F.when(self.hot.matches(), epoch_seconds(F.col(time))).otherwise(float("-inf"))
-        splits = [float("-inf"), *self.cuts, float("inf")]
-        slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
+        slicer = Bucketizer(splits=[float("-inf"), *self.cuts, float("inf")], inputCol="_position", outputCol=SLICE)
         sliced = slicer.transform(rows.withColumn("_position", position))
-        return sliced.select(*rows.columns, F.col("_slice").cast("int").alias("_slice", metadata={}))
+        return sliced.select(*rows.columns, F.col(SLICE).cast("int").alias(SLICE, metadata={}))
+
+    def join(self, many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join on the timeline and the columns `on`. Such a finer key can only be hot if some timeline is."""
+        return salted_join(many, other, [self.key, *self.within, *on], how, hot=None if self.hot else self.hot)

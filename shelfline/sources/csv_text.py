@@ -8,8 +8,9 @@ with doubled quotes inside. Backslashes, and quotes inside an unquoted field, ar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType
 
 from shelfline.functions.logic import first_label
@@ -38,11 +39,15 @@ _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_CONTENT})"?+(.*)'
 _RECORDS_PER_RUN = 256
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as rows of `file_name`, `arrived_at` and `csv_text`. A file must be under 2 GB."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
+def read_landed_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The files of a feed folder as rows of `file_name`, `feed_date`, `arrived_at` and `csv_text`.
+
+    `reader` is `spark.read` or `spark.readStream`. Files lie in `feed_date=yyyy-MM-dd`, and are under 2 GB each.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary, feed_date date"
+    return reader.load(path, format="binaryFile", schema=schema).select(
         F.substring_index("path", "/", -1).alias("file_name"),
+        "feed_date",
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("content").cast("string").alias(TEXT),
     )

@@ -15,6 +15,7 @@ from shelfline.sources import csv_text
 from shelfline.sources.csv_folders import csv_writer, read_csv, read_typed_csv
 from shelfline.sources.folders import Folder
 from shelfline.sources.parquet import read_table, report_frame
+from shelfline.streaming.files import ingest_files
 from tests.support.by_hand import read_file, split_csv, type_record
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, read_rows
@@ -119,11 +120,16 @@ def test_reconciliation_names_each_day_with_a_mismatch(spark, database):
     assert ingest.reconcile_archive(files, records, database.read(ingest.ARCHIVE_TABLE)).failures == ("2024-03-02",)
 
 
-def test_landed_files_are_bound_by_their_own_headers(spark, tmp_path):
-    (tmp_path / "one.csv").write_bytes("﻿x,y\r\n1,é\r\n".encode())
-    (tmp_path / "two.csv").write_text("y,z,x\n4,0,3")
-    records = csv_text.extract_records(csv_text.read_landed_files(spark, str(tmp_path)), ["x", "y"])
-    assert_same_rows(records.select("file_name", "x", "y"), [("one.csv", "1", "é"), ("two.csv", "3", "4")])
+def test_files_that_land_in_a_folder_are_streamed_by_their_own_headers(spark, database, tmp_path):
+    day = tmp_path / "feed" / "feed_date=2024-03-01"
+    day.mkdir(parents=True)
+    (day / "one.csv").write_bytes(f"\ufeff{HEADER}\r\n1,é\r\n".encode())
+    (day / "two.csv").write_text(f"url,{HEADER}\nu,2")
+    landed = csv_text.read_landed_files(spark.readStream, str(day.parent))
+    ingest_files(landed, database).trigger(availableNow=True).start().awaitTermination()
+
+    archive = database.read(ingest.ARCHIVE_TABLE).where("loaded_at = '2024-03-01 12:00:00'")
+    assert_same_rows(archive.select("file_name", "row_index", "url"), [("one.csv", 1, "é"), ("two.csv", 2, "u")])
 
 
 def test_every_short_text_survives_export(spark, tmp_path):

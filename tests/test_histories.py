@@ -1,7 +1,7 @@
 """The two history tables on hand-made cases, and their jobs when run twice or in pieces."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -19,7 +19,7 @@ from shelfline.plans.workbench import latest_load, working_copy
 from shelfline.products import rebuild
 from shelfline.products.loads import load_times
 from shelfline.products.model import DIMENSION, DIMENSION_TABLE, SNAPSHOT, SNAPSHOT_TABLE
-from shelfline.products.staging import latest_rows, stage
+from shelfline.products.staging import MAX_LOADS_AT_ONCE, latest_rows, stage
 from shelfline.sources.database import Database
 from shelfline.sources.parquet import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -158,3 +158,10 @@ def test_lookup_falls_back_to_an_older_version_that_is_still_valid(spark):
 def test_daily_counts_over_a_period_longer_than_one_mask(spark, awkward_dir):
     sql = history_sql.DAILY_ASSORTMENT.replace("2024-01-01", "2023-05-30").replace("2024-02-29", "2024-04-01")
     assert_matches_sql(daily_assortment(spark, awkward_dir, date(2023, 5, 30), date(2024, 4, 1)), sql, awkward_dir)
+
+
+def test_rebuild_from_more_loads_than_are_gathered_at_once(spark):
+    loads = [T1 + timedelta(days=number) for number in range(MAX_LOADS_AT_ONCE + 1)]
+    rows = [raw_row(price=1 + (load > T2), updated_at=load, loaded_at=load) for load in loads]
+    rebuilt = rebuild.from_loads(frame(spark, "raw_loads", rows + rows), loads)
+    assert_same_rows(intervals(rebuilt), [(T0, datetime(2024, 3, 2)), (datetime(2024, 3, 2), None)])

@@ -13,18 +13,7 @@ from shelfline.operators.intervals import count_overlaps
 from shelfline.operators.skew import find_hot_keys, many_to_many_left_join, salted_join
 from shelfline.operators.timeline import Timeline, following, max_before, previous, sum_before
 from tests.support.compare import assert_same_rows
-from tests.support.tables import T0
-
-
-@pytest.fixture
-def fixed_shuffles(spark):
-    """Keep Spark from merging or broadcasting small data, so that tasks get what they would at scale."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+from tests.support.tables import T0, T2, frame, version
 
 
 def largest_task_share(rows):
@@ -76,8 +65,8 @@ def test_sliced_timeline_equals_the_plain_window(spark, small_tasks):
         microseconds(number * number).alias("at"),
         F.when(number % 100 > 30, F.hash(number) % 9).alias("value"),
     )
-    timeline = Timeline.of(rows, "key", "at")
-    scanned = timeline.scan(rows, "at", ["part"], a=previous(value), b=following(value), c=max_before(value), d=sum_before(value))
+    timeline = Timeline.of(rows, "key", "at", within=("part",))
+    scanned = timeline.scan(rows, "at", a=previous(value), b=following(value), c=max_before(value), d=sum_before(value))
 
     window = Window.partitionBy("key", "part").orderBy("at")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -111,3 +100,10 @@ def test_billions_of_overlaps_are_counted_and_searched_without_forming_them(spar
     questions = spark.range(2 * size).select(key, microseconds(number).alias("as_of"), F.least(number, 2 * size - 1 - number).alias("innermost"))
     answers = look_up(questions, nested, "key", "as_of", prefer=["id"])
     assert answers.where("id = innermost AND n_matches = innermost + 1").count() == 2 * size
+
+
+def test_flood_of_equal_questions_is_answered_in_several_tasks(spark, small_tasks, fixed_shuffles):
+    questions = spark.range(500).select("id", F.lit(1).cast("bigint").alias("product_id"), instant(T2).alias("as_of"))
+    answers = look_up(questions, frame(spark, "dim_products", [version()]), "product_id", "as_of", prefer=["price"])
+    assert_same_rows(answers.select("id", "n_matches", "price"), [(number, 1, 10) for number in range(500)])
+    assert largest_task_share(answers) < 0.3
