@@ -1,4 +1,6 @@
-"""Hash keys that are the same in every run, session and engine."""
+"""Hash keys that are the same in every run and session."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws("-", *texts))
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. Spark's own hash skips nulls, so their places go in as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def draw(key: Column, seed: int, purpose: str) -> Column:
     """A repeatable random draw for a key, as 32 hex digits. Draws for different purposes are independent."""
     return surrogate_key(F.lit(seed), F.lit(purpose), key)

@@ -42,15 +42,15 @@ _IS_MISSING = "coalesce({0}, '') IN ('', " + ", ".join(f"'{marker}'" for marker
 _NUMBER = r"\A(?> *([+-]?)(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))? *)\z"
 _TIMESTAMP = r"\A *(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
 
-# The digits before the point once the exponent is applied: the significant digits, cut or padded with zeros.
-# Twenty are enough to overflow a long, however large the exponent is. The lambda names the parts, and also makes
-# Spark compile a record's conversions as several small methods instead of one that is too long for the JIT.
+# A number's whole part as text: its significant digits, cut or padded with zeros to where the exponent puts the
+# point. Twenty are enough to overflow a long, however large the exponent is. The lambda names the parts (sign, all
+# digits, fraction, exponent). It also makes Spark compile a record's conversions as several small methods instead
+# of one that is too long for the JIT.
 _PARTS = f"split(regexp_replace({{0}}, r'{_NUMBER}', '$1;$2$3;$3;$4'), ';')"
 _DIGITS = "trim(LEADING '0' FROM get(part, 1))"
-_WIDTH = f"length({_DIGITS}) - length(get(part, 2)) + coalesce(try_cast(get(part, 3) AS double), 0)"
-_WHOLE_DIGITS = (
-    f"transform(array({_PARTS}), part -> part[0] || '0' || rpad({_DIGITS}, int(greatest(0, least({_WIDTH}, 20))), '0'))[0]"
-)
+_POINT = f"length({_DIGITS}) - length(get(part, 2)) + coalesce(try_cast(get(part, 3) AS double), 0)"
+_WIDTH = f"int(greatest(0, least({_POINT}, 20)))"
+_WHOLE_PART = f"transform(array({_PARTS}), part -> part[0] || '0' || rpad({_DIGITS}, {_WIDTH}, '0'))[0]"
 
 
 class _TypeRule(NamedTuple):
@@ -61,7 +61,7 @@ class _TypeRule(NamedTuple):
 _RULES = {
     StringType(): _TypeRule(None, f"if({_IS_MISSING}, NULL, {{0}})"),
     # Integers are cut toward zero on their digits, so that ids beyond 2**53 stay exact.
-    LongType(): _TypeRule(_NUMBER, f"coalesce(try_cast({{0}} AS bigint), try_cast({_WHOLE_DIGITS} AS bigint))"),
+    LongType(): _TypeRule(_NUMBER, f"coalesce(try_cast({{0}} AS bigint), try_cast({_WHOLE_PART} AS bigint))"),
     DoubleType(): _TypeRule(
         _NUMBER, "if(abs(try_cast({0} AS double)) < double('Infinity'), try_cast({0} AS double), NULL)"
     ),

@@ -47,7 +47,7 @@ def copy_environment(source: Database, target: Database, layers: Collection[str]
 
 
 def copy_points_in_time(changes: Transaction, points: DataFrame) -> None:
-    """Store the dimension as it stood at each `as_of`, as `points.dim_products_<point_id>`, in place of earlier copies."""
+    """Replace the tables `points.dim_products_<point_id>` with the dimension as it stood at each `as_of`."""
     dimension = changes.read(DIMENSION_TABLE)
     changes.clear(prefix=f"{POINTS_LAYER}.")
     # Each point is a table of its own, so their list is configuration rather than data.

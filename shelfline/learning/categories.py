@@ -29,10 +29,13 @@ def discover_categories(latest: DataFrame) -> DataFrame:
     products = materialize(
         latest.select(KEY, "title", words("title").alias("in_title"), words("description").alias("in_description"))
     )
-    phrased = products.withColumns({name: phrases(F.col(name), _MAX_NAME_WORDS) for name in ("in_title", "in_description")})
+    phrased = products.withColumns(
+        {name: phrases(F.col(name), _MAX_NAME_WORDS) for name in ("in_title", "in_description")}
+    )
     candidates = phrased.select(KEY, F.explode_outer("in_title").alias("name"))
     rank = F.when(F.isnotnull("confidence"), F.struct(F.size(F.split("name", " ")), "confidence", "name"))
-    chosen = salted_join(candidates, _category_names(phrased), ["name"], "left").groupBy(KEY).agg(F.max(rank).alias("best"))
+    rated = salted_join(candidates, _category_names(phrased), ["name"], "left")
+    chosen = rated.groupBy(KEY).agg(F.max(rank).alias("best"))
     return products.join(chosen, KEY, "left").select(
         KEY,
         "title",

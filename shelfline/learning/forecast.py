@@ -32,7 +32,8 @@ def backtest(raw: DataFrame) -> DataFrame:
     sightings = materialize(sightings.select(KEY, "loaded_at", "price", "created_at", "updated_at"))
     outcomes = sightings.where(F.col("loaded_at") == instant(last)).select(KEY, F.col("price").alias("next_price"))
     changed = F.col("next_price") != F.col("price")
-    return forecast(sightings, second_last).join(outcomes, KEY, "left").select(KEY, changed.alias("changed"), "probability")
+    compared = forecast(sightings, second_last).join(outcomes, KEY, "left")
+    return compared.select(KEY, changed.alias("changed"), "probability")
 
 
 def forecast(sightings: DataFrame, load: datetime | None) -> DataFrame:

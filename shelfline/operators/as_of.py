@@ -78,7 +78,8 @@ def _flatten(intervals: DataFrame, timeline: Timeline, version: Column) -> DataF
 def _sort_in(questions: DataFrame, time: str, stretches: DataFrame, timeline: Timeline) -> DataFrame:
     """Give each question, as `_answer`, the last stretch that begins at or before its time."""
     stretch = F.struct("at", "n_valid", "version").alias("_stretch")
-    both = questions.unionByName(stretches.select(timeline.key, F.col("at").alias(time), stretch), allowMissingColumns=True)
+    answers = stretches.select(timeline.key, F.col("at").alias(time), stretch)
+    both = questions.unionByName(answers, allowMissingColumns=True)
     is_question = F.isnull("_stretch")
     answered = timeline.scan(both, time, then_by=[is_question], _answer=max_before(F.col("_stretch")))
     return answered.where(is_question).drop("_stretch")

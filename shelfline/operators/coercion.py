@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from shelfline.functions.logic import any_of
 from shelfline.functions.parsing import convert, fits_type
+from shelfline.functions.reshape import row_per_column
 
 ORIGINAL = "original"
 UNTYPABLE = "untypable"
@@ -42,12 +43,10 @@ def untypable_records(coerced: DataFrame) -> DataFrame:
 
 def bad_values(records: DataFrame, schema: StructType, by: Sequence[str]) -> DataFrame:
     """Per group, `column_name` and `bad_value`, the `n_records` that hold a value which fits no type."""
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), F.when(misfit, records[name]).alias("bad_value"))
-        for name, misfit in _misfits(schema).items()
-    ]
+    misfits = _misfits(schema)
+    findings = row_per_column(misfits, bad_value=lambda name: F.when(misfits[name], records[name]))
     return (
-        records.select(*by, F.inline(F.array(*findings)))
+        records.select(*by, findings)
         .where(F.isnotnull("bad_value"))
         .groupBy(*by, "column_name", "bad_value")
         .agg(F.count("*").alias("n_records"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.logic import differs
+from shelfline.functions.reshape import row_per_column
 from shelfline.operators.dedupe import greatest_row
 from shelfline.operators.timeline import SLICE, Timeline, following, previous
 
@@ -57,16 +58,13 @@ def change_log(versions: DataFrame, key: str, attributes: Sequence[str]) -> Data
     usable = versions.dropna(subset=[key, "valid_from"]).select(key, "valid_from", *attributes)
     distinct = greatest_row(usable, [key, "valid_from"], attributes)
     pairs = Timeline.of(usable, key, "valid_from").scan(distinct, "valid_from", _old=previous(*attributes))
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("_old")[name].cast("string").alias("old_value"),
-            F.col(name).cast("string").alias("new_value"),
-        )
-        for name in attributes
-    ]
+    entries = row_per_column(
+        attributes,
+        old_value=lambda name: F.col("_old")[name].cast("string"),
+        new_value=lambda name: F.col(name).cast("string"),
+    )
     return (
         pairs.where(F.isnotnull("_old"))
-        .select(key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*entries)))
+        .select(key, F.col("valid_from").alias("changed_at"), entries)
         .where(differs(F.col("old_value"), F.col("new_value")))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.parsing import is_missing
+from shelfline.functions.reshape import row_per_column
 
 
 def shape(records: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
@@ -17,16 +18,13 @@ def shape(records: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
 
 def missing_values(records: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Per group and text column: its `column_position`, `n_rows`, and `n_null` missing values. One scan."""
-    lines = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.count("*").alias("n_rows"),
-            F.count_if(is_missing(name)).alias("n_null"),
-        )
-        for position, name in enumerate(columns, start=1)
-    ]
-    return records.groupBy(by).agg(F.array(*lines).alias("lines")).select(by, F.inline("lines"))
+    lines = row_per_column(
+        columns,
+        column_position=lambda name: F.lit(columns.index(name) + 1),
+        n_rows=lambda _: F.count("*"),
+        n_null=lambda name: F.count_if(is_missing(name)),
+    )
+    return records.groupBy(by).agg(lines)
 
 
 def repeats(rows: DataFrame, by: str, key: str) -> DataFrame:

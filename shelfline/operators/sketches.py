@@ -25,7 +25,10 @@ def distinct_counts(rows: DataFrame, period: str, columns: Sequence[str]) -> Dat
     # The window holds one sketch per period.
     so_far = F.hll_union_agg("in_load").over(Window.partitionBy("column_name").orderBy(period))
     return per_period.withColumn("so_far", so_far).select(
-        period, "column_name", _estimate("in_load").alias("distinct_in_load"), _estimate("so_far").alias("distinct_so_far")
+        period,
+        "column_name",
+        _estimate("in_load").alias("distinct_in_load"),
+        _estimate("so_far").alias("distinct_so_far"),
     )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from shelfline.functions.keys import row_hash
+
 HOT_KEY_ROWS_SETTING = "spark.shelfline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -85,12 +87,15 @@ def many_to_many_left_join(left: DataFrame, right: DataFrame, on: Sequence[str])
 
 
 def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    """Give each hot row one piece. A retried task gives it the same piece again, unlike with `rand`.
+    """Deal the hot rows out to the pieces by their position, which spreads even exact copies.
 
-    The partition number goes into the hash so that exact copies of a row are spread as well.
+    They are first put in a fixed order within their partition. A task that is run again after the loss of an
+    executor then deals the same way, which it would not with `rand` or with rows in order of arrival.
     """
-    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(hot.pieces))
-    return rows.withColumn(salt, F.when(hot.matches(), piece).otherwise(0))
+    is_hot = hot.matches()
+    ordered = rows.sortWithinPartitions(F.when(is_hot, row_hash(rows.columns)))
+    piece = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(hot.pieces))
+    return ordered.withColumn(salt, F.when(is_hot, piece).otherwise(0))
 
 
 def _copy(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:

@@ -17,7 +17,9 @@ from shelfline.sources.database import Database
 from shelfline.sources.parquet import read_table, report_frame
 from shelfline.sources.scratch import scratch_folder
 
-_GATED_BACKUPS = "candidate string, table_name string, n_errors bigint, n_warnings bigint, backup_name string, n_rows bigint"
+_GATED_BACKUPS = (
+    "candidate string, table_name string, n_errors bigint, n_warnings bigint, backup_name string, n_rows bigint"
+)
 
 # Names the backup of a database whose raw table is empty, and so has no load to be named after.
 _NO_LOAD_DATE = date(1970, 1, 1)
@@ -62,14 +64,11 @@ def backup_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every backup that the daily loads gave, and the day on which it was dropped for its age."""
     raw = read_table(spark, data_dir, "raw_loads")
     last_of_each_day = {load.date(): load for load in load_times(raw)}
-    database, backups = empty_database(spark), _empty_backups(spark)
-    n_rows, dropped_on = {}, {}
+    backups, n_rows, dropped_on = _empty_backups(spark), {}, {}
     for load, rows in backlog.each_load(raw, list(last_of_each_day.values())):
-        with database.transaction() as changes:
-            changes.replace(RAW_TABLE, rows)
-        database.reclaim()
-        n_rows[backup_name(load.date())] = backups.take(database, load.date())[RAW_TABLE]
-        dropped_on |= dict.fromkeys(backups.rotate(load.date()), load.date())
+        day = load.date()
+        n_rows[backup_name(day)] = backups.write(day, {RAW_TABLE: rows})[RAW_TABLE]
+        dropped_on |= dict.fromkeys(backups.rotate(day), day)
     lines = [(name, count, dropped_on.get(name)) for name, count in n_rows.items()]
     return report_frame(spark, lines, "backup_name string, n_rows bigint, dropped_on date")
 

@@ -8,7 +8,8 @@ from shelfline.plans.snapshots_sql import SNAPSHOT_TIMESTAMP
 def _gated_backup(candidate: str, dimension: str) -> str:
     return f"""
         SELECT '{candidate}' AS candidate, table_name, n_errors, n_warnings,
-            CASE WHEN n_errors = 0 THEN (SELECT strftime(max(loaded_at), '%Y%m%d') FROM raw_products) END AS backup_name,
+            CASE WHEN n_errors = 0 THEN (SELECT strftime(max(loaded_at), '%Y%m%d') FROM raw_products) END
+                AS backup_name,
             CASE WHEN n_errors = 0 THEN size END AS n_rows
         FROM (
             SELECT count(*) FILTER (status = 'ERROR') AS n_errors, count(*) FILTER (status = 'WARN') AS n_warnings

@@ -10,7 +10,8 @@ _LOAD_COLUMNS = "loaded_at AS opened_by, NULL::TIMESTAMP AS closed_by"
 
 def _changes_only(rows: str, order: str) -> str:
     values = f"row({', '.join(rules.TRACKED)})"
-    return f"(FROM {rows} QUALIFY {values} IS DISTINCT FROM lag({values}) OVER (PARTITION BY product_id ORDER BY {order}))"
+    before = f"lag({values}) OVER (PARTITION BY product_id ORDER BY {order})"
+    return f"(FROM {rows} QUALIFY {values} IS DISTINCT FROM {before})"
 
 
 SCD2_INITIAL = f"SELECT * FROM {rules.versions(STAGED_LOAD, 'created_at')}"

@@ -33,7 +33,8 @@ FEED_SCREEN = f"""
             row_number() OVER (PARTITION BY feed_date, product_id, fault) AS place,
             coalesce(fault, if(place = 1, 'admitted', 'superseded')) AS verdict
         FROM {screened("product_feed")})
-    SELECT feed_date, verdict, count(*) AS n_records, count(DISTINCT product) AS n_products FROM verdicts GROUP BY ALL"""
+    SELECT feed_date, verdict, count(*) AS n_records, count(DISTINCT product) AS n_products
+    FROM verdicts GROUP BY ALL"""
 
 PROFILE_SHAPE = f"""
     SELECT feed_date, count(*) AS n_rows, {len(_COLUMNS)} AS n_columns, '{",".join(_COLUMNS)}' AS "columns"

@@ -58,7 +58,8 @@ TOP_PRICE_MOVES = f"""
         FROM {LATEST_PER_LOAD} WHERE price > 0 WINDOW loads AS (PARTITION BY product_id ORDER BY loaded_at)
         QUALIFY old_price <> new_price AND currency IS NOT DISTINCT FROM lag(currency) OVER loads),
     sized AS (
-        SELECT *, (abs(new_price - old_price) * 100)::HUGEINT * {10**24} // (old_price * 100)::HUGEINT AS size FROM moves)
+        SELECT *, (abs(new_price - old_price) * 100)::HUGEINT * {10**24} // (old_price * 100)::HUGEINT AS size
+        FROM moves)
     SELECT category,
         (row_number() OVER (PARTITION BY category ORDER BY size DESC, product_id, loaded_at))::INT AS move_rank,
         product_id, loaded_at, old_price, new_price, (new_price - old_price) / old_price * 100 AS change_pct

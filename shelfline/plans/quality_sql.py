@@ -34,7 +34,8 @@ INTERVAL_OVERLAPS = f"SELECT * FROM {overlaps('dim_products')}"
 HISTORY_GAPS = """
     WITH covers AS (FROM dim_products WHERE product_id IS NOT NULL AND valid_from < coalesce(valid_to, 'infinity'))
     SELECT DISTINCT product_id, valid_to AS gap_start,
-        (SELECT min(valid_from) FROM covers c WHERE c.product_id = e.product_id AND c.valid_from > e.valid_to) AS gap_end
+        (SELECT min(valid_from) FROM covers c WHERE c.product_id = e.product_id AND c.valid_from > e.valid_to)
+            AS gap_end
     FROM covers e
     WHERE valid_to IS NOT NULL AND NOT EXISTS (
         FROM covers c WHERE c.product_id = e.product_id AND c.valid_from <= e.valid_to

@@ -9,8 +9,12 @@ FEED_COLUMNS = (
     "row_index, url, title, images, description, product_id, sku, gtin13, brand, price, currency, "
     "availability, uniq_id, scraped_at, created_at, updated_at"
 )
-VERSION_VALUES = "product_id, title, category, brand, price, description, url, availability, currency, created_at, updated_at"
-SNAPSHOT_VALUES = "product_id, title, brand, category, price, currency, description, url, availability, updated_at, uniq_id"
+VERSION_VALUES = (
+    "product_id, title, category, brand, price, description, url, availability, currency, created_at, updated_at"
+)
+SNAPSHOT_VALUES = (
+    "product_id, title, brand, category, price, currency, description, url, availability, updated_at, uniq_id"
+)
 TRACKED = ("title", "price", "description", "category")
 CURRENCIES = "('USD', 'EUR', 'GBP', 'CAD')"
 MISSING = (
@@ -171,7 +175,9 @@ def gate(dimension: str) -> str:
         "required_fields": "list_count([product_id::TEXT, title, price::TEXT, valid_from::TEXT]) < 4",
         "unclosed_history": "NOT is_current AND valid_to IS NULL",
     }
-    counts = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {dimension} WHERE {test}" for name, test in conditions.items())
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}', count(*) FROM {dimension} WHERE {condition}" for name, condition in conditions.items()
+    )
     return f"""(
         SELECT check_name, CASE
                 WHEN check_name IN ('row_count', 'current_count') AND observed = 0 THEN 'ERROR'
@@ -181,7 +187,8 @@ def gate(dimension: str) -> str:
             observed, NULL::TIMESTAMP AS latest_valid_from
         FROM ({counts} UNION ALL
             SELECT 'duplicate_current', count(*) FILTER (n > 1)
-            FROM (SELECT count(*) FILTER (is_current) AS n FROM {dimension} GROUP BY product_id)) t(check_name, observed)
+            FROM (SELECT count(*) FILTER (is_current) AS n FROM {dimension} GROUP BY product_id)
+        ) t(check_name, observed)
         UNION ALL SELECT 'freshness', 'PASS', NULL, max(valid_from) FROM {dimension})"""
 
 
@@ -197,6 +204,10 @@ def overlaps(dimension: str) -> str:
 
 def suite(raw: str, dimension: str) -> str:
     """The failures of all declared tests."""
+
+    def outside(column: str, values: str) -> str:
+        return f"SELECT DISTINCT {column} FROM {dimension} WHERE {column} NOT IN {values}"
+
     layers = {"raw": raw, "staged": staged(raw), "dim": dimension}
     required = {
         "raw": "product_id price",
@@ -210,10 +221,10 @@ def suite(raw: str, dimension: str) -> str:
     } | {
         "staged.unique.product_id": f"SELECT 1 FROM {staged(raw)} GROUP BY product_id HAVING count(product_id) > 1",
         "dim.unique.surrogate_key": f"SELECT 1 FROM {dimension} GROUP BY surrogate_key HAVING count(surrogate_key) > 1",
-        "dim.accepted_values.is_current": f"SELECT DISTINCT is_current FROM {dimension} WHERE is_current NOT IN (true, false)",
-        "dim.accepted_values.currency": f"SELECT DISTINCT currency FROM {dimension} WHERE currency NOT IN {CURRENCIES}",
+        "dim.accepted_values.is_current": outside("is_current", "(true, false)"),
+        "dim.accepted_values.currency": outside("currency", CURRENCIES),
         "dim.accepted_range.price": f"FROM {dimension} WHERE price <= 0",
-        "dim.multiple_current": f"SELECT 1 FROM {dimension} GROUP BY product_id HAVING count(*) FILTER (is_current) > 1",
+        "dim.multiple_current": f"SELECT 1 FROM {dimension} GROUP BY product_id HAVING count_if(is_current) > 1",
         "dim.interval_overlaps": f"FROM {overlaps(dimension)}",
     }
     counts = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM ({rows})" for name, rows in violations.items())

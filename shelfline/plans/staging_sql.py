@@ -25,7 +25,8 @@ LOAD_DIFF = f"""
         SELECT loaded_at, lag(loaded_at) OVER (ORDER BY loaded_at) AS previous_loaded_at
         FROM raw_loads GROUP BY loaded_at),
     shifted AS (
-        SELECT r.* REPLACE (c.loaded_at AS loaded_at) FROM rows r JOIN calendar c ON c.previous_loaded_at = r.loaded_at),
+        SELECT r.* REPLACE (c.loaded_at AS loaded_at)
+        FROM rows r JOIN calendar c ON c.previous_loaded_at = r.loaded_at),
     fates AS (
         SELECT loaded_at, CASE
             WHEN b.product_id IS NULL THEN 'added'

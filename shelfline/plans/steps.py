@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.instants import end_or_sentinel
+from shelfline.functions.instants import end_or_sentinel, instant
 from shelfline.functions.money import percent_change
 from shelfline.jobs.copies import layer_of
 from shelfline.jobs.snapshot import as_one_load
@@ -15,6 +15,7 @@ from shelfline.plans.dimension import scd2_change_set
 from shelfline.plans.staging import RAW_VIEW, STAGED_VIEW, stage_products
 from shelfline.plans.workbench import latest_load, short_name, staged_load, working_copy
 from shelfline.products import audits, pricing, staging
+from shelfline.products.loads import last_load_time
 from shelfline.products.model import DEFAULT_BRAND, GATE, KEY, MAIN_TABLES, RAW_TABLE, SNAPSHOT
 from shelfline.sources.copying import write_verified
 from shelfline.sources.parquet import read_table
@@ -35,8 +36,9 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after its content was replaced by the last archived load, and the row count verified."""
     database, archive = working_copy(spark, data_dir, RAW_TABLE), read_table(spark, data_dir, "raw_loads")
+    last_load = archive.where(F.col("loaded_at") == instant(last_load_time(archive)))
     with database.transaction() as changes:
-        write_verified(changes, RAW_TABLE, archive.where(F.col("loaded_at") == archive.agg(F.max("loaded_at")).scalar()))
+        write_verified(changes, RAW_TABLE, last_load)
     return database.read(RAW_TABLE)
 
 

@@ -52,7 +52,9 @@ def changes_between(snapshot: DataFrame, earlier: datetime, later: datetime) ->
         return chosen.select(KEY, F.struct(*TRACKED_BY_PRECEDENCE).alias(name))
 
     old, new = F.col("old"), F.col("new")
-    shown = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("title", "category", "price") for side in ("old", "new")]
+    shown = [
+        F.col(side)[name].alias(f"{side}_{name}") for name in ("title", "category", "price") for side in ("old", "new")
+    ]
     change_type = first_label({"ADDED": old.isNull(), "REMOVED": new.isNull()}, otherwise="CHANGED")
     both = state(earlier, "old").join(state(later, "new"), KEY, "full")
     return both.where(differs(old, new)).select(KEY, change_type.alias("change_type"), *shown)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.keys import surrogate_key
 from shelfline.functions.logic import differs, first_label, true_labels
+from shelfline.functions.reshape import row_per_column
 from shelfline.operators import scd2
 from shelfline.operators.dedupe import greatest_row
 from shelfline.operators.skew import salted_join
@@ -35,17 +36,10 @@ def untracked_drift(dimension: DataFrame, staged: DataFrame) -> DataFrame:
     columns = [name for name in ATTRIBUTES if name != "price"]
     compared = scd2.compare_with_current(dimension, latest_rows(staged), DIMENSION)
     unchanged = compared.where(F.col("change_type") == scd2.NO_CHANGE).select(KEY, F.struct(*columns).alias("incoming"))
-    pairs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("stored_value"),
-            F.col("incoming")[name].alias("incoming_value"),
-        )
-        for name in columns
-    ]
+    pairs = row_per_column(columns, stored_value=F.col, incoming_value=lambda name: F.col("incoming")[name])
     return (
         salted_join(scd2.current_versions(dimension), unchanged, [KEY])
-        .select(KEY, F.inline(F.array(*pairs)))
+        .select(KEY, pairs)
         .where(differs(F.col("stored_value"), F.col("incoming_value")))
         .distinct()
     )
@@ -56,7 +50,8 @@ def reconcile_histories(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     def present_state(rows: DataFrame, count: str, values: str) -> DataFrame:
         # The values are only looked at where there is a single row.
-        return rows.dropna(subset=[KEY]).groupBy(KEY).agg(F.count("*").alias(count), F.max(F.struct(*ATTRIBUTES)).alias(values))
+        per_product = rows.dropna(subset=[KEY]).groupBy(KEY)
+        return per_product.agg(F.count("*").alias(count), F.max(F.struct(*ATTRIBUTES)).alias(values))
 
     current = present_state(scd2.current_versions(dimension), "n_current", "in_dimension")
     still_open = present_state(snapshot.where(F.isnull("valid_to")), "n_open", "in_snapshot")
@@ -75,7 +70,8 @@ def reconcile_histories(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
         .fillna({"n_current": 0, "n_open": 0})
         .withColumn("finding", finding)
         .where(F.isnotnull("finding"))
-        .select(KEY, "finding", n_current, n_open, F.when(F.col("finding") == "differs", differing).alias("differing_columns"))
+        .withColumn("differing_columns", F.when(F.col("finding") == "differs", differing))
+        .select(KEY, "finding", n_current, n_open, "differing_columns")
     )
 
 

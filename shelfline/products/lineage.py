@@ -26,7 +26,7 @@ def identity_groups(raw: DataFrame) -> DataFrame:
         listed.select(KEY)
         .distinct()
         .join(groups.withColumnRenamed("node", KEY), KEY, "left")
-        .select(KEY, F.coalesce("group_id", KEY).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        .withColumns({"group_id": F.coalesce("group_id", KEY), "group_size": F.coalesce("group_size", F.lit(1))})
     )
 
 

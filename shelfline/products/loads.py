@@ -16,6 +16,8 @@ from shelfline.products import staging
 from shelfline.products.model import KEY, TRACKED
 from shelfline.sources.parquet import report_frame
 
+_FATES = ("added", "removed", "changed", "restamped", "same")
+
 
 def load_times(raw: DataFrame) -> list[datetime]:
     """The `loaded_at` of every load, in order: one value per run of the loader, however large the loads are."""
@@ -59,7 +61,7 @@ def churn(raw: DataFrame) -> DataFrame:
     counts = (
         neighbours.select(number, F.posexplode(F.array(on_arrival, on_departure)).alias("ahead", "fate"))
         .groupBy((number + F.col("ahead")).alias("load_number"))
-        .agg(*[F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("added", "removed", "changed", "restamped", "same")])
+        .agg(*[F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in _FATES])
     )
     return calendar.join(counts, "load_number", "left").fillna(0).drop("load_number")
 

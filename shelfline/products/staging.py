@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.logic import first_label, is_true
 from shelfline.functions.money import PRICE_OVERFLOW, PRICE_TYPE
+from shelfline.functions.reshape import row_per_column
 from shelfline.operators.dedupe import greatest_by_load, greatest_row
 from shelfline.products.model import CURRENCIES, DEFAULT_BRAND, KEY, LATEST_ORDER
 
@@ -62,7 +63,8 @@ def stage(raw: DataFrame) -> DataFrame:
 
 def publish_view(spark: SparkSession, raw_table: str, view: str) -> DataFrame:
     """Create a session view of the staged rows. It looks `raw_table` up anew on every use, so it follows it."""
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {', '.join(_SELECT_LIST)} FROM {raw_table} WHERE {_IS_USABLE}")
+    query = f"SELECT {', '.join(_SELECT_LIST)} FROM {raw_table} WHERE {_IS_USABLE}"
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}")
     return spark.table(view)
 
 
@@ -109,9 +111,6 @@ def latest_per_load(staged: DataFrame, loads: Sequence[datetime]) -> DataFrame:
 
 def cleaning_effects(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of some text columns that staging alters: `raw_value`, `staged_value` and `n_rows`."""
-    pairs = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), staged_value(name).alias("staged_value"))
-        for name in columns
-    ]
-    altered = usable_rows(raw).select(F.inline(F.array(*pairs))).where("raw_value IS DISTINCT FROM staged_value")
+    pairs = row_per_column(columns, raw_value=F.col, staged_value=staged_value)
+    altered = usable_rows(raw).select(pairs).where("raw_value IS DISTINCT FROM staged_value")
     return altered.groupBy(*altered.columns).agg(F.count("*").alias("n_rows"))

@@ -1,5 +1,6 @@
 """Dated copies of a whole database."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +35,19 @@ class Backups:
         return {table.removeprefix(f"{name}."): stored.read(table) for table in stored.names(f"{name}.")}
 
     def take(self, database: Database, day: date) -> dict[str, int]:
-        """Copy every table, replacing that day's backup once the new one is whole. Returns the row counts."""
-        source, name = database.state(), backup_name(day)
+        """Back up every table of a database, with the progress of its jobs. Returns the row counts."""
+        source = database.state()
+        return self.write(day, {table: source.read(table) for table in source.names()}, source.progress)
+
+    def write(self, day: date, tables: Mapping[str, DataFrame], progress: dict | None = None) -> dict[str, int]:
+        """Copy tables, replacing that day's backup once the new one is whole. Returns the rows read back."""
+        name = backup_name(day)
         with self.store.transaction() as changes:
             _drop_backup(changes, name)
-            n_rows = copy_tables(changes, {f"{name}.{table}": source.read(table) for table in source.names()})
-            changes.progress[name] = source.progress
+            n_rows = copy_tables(changes, {f"{name}.{table}": rows for table, rows in tables.items()})
+            changes.progress[name] = progress or {}
         self.store.reclaim()
-        return {table: n_rows[f"{name}.{table}"] for table in source.names()}
+        return {table: n_rows[f"{name}.{table}"] for table in tables}
 
     def restore(self, day: date, database: Database) -> dict[str, int]:
         """Put a database back to a backup, with the progress of its jobs. Returns the row counts.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.errors import LoadError
+from shelfline.functions.keys import row_hash
 from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.database import Transaction
 
@@ -35,6 +36,5 @@ def copy_tables(
 
 
 def _checksum(rows: DataFrame) -> Column:
-    """A sum of row hashes, which ignores the order of rows. The hash skips nulls, so their places go in too."""
-    row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
-    return F.sum(row_hash.cast("decimal(28,0)")).cast("string")
+    """A sum of row hashes, which ignores the order of rows."""
+    return F.sum(row_hash(rows.columns).cast("decimal(28,0)")).cast("string")

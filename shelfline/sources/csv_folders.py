@@ -12,6 +12,9 @@ from shelfline.sources.folders import Folder
 # Quotes are escaped by doubling, and no other character is special. Spark's default is the backslash.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
+# A file with line breaks inside fields cannot be split, so its size bounds the work of the task that reads it.
+_RECORDS_PER_FILE = 50_000
+
 # Whole doubles in this range are exact as integers, but Spark would print them with an exponent.
 _LONG_CODES = (1e7, 1e15)
 
@@ -53,7 +56,11 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """
     text = rows.select(*[_as_text(rows[column.name], column) for column in rows.schema])
     return text.write.format("csv").options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue=""
+        **_DIALECT,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        emptyValue="",
+        maxRecordsPerFile=_RECORDS_PER_FILE,
     )
 
 

@@ -15,12 +15,13 @@ HOT_PRODUCT = 7_000_000_001
 
 _NAN, _INFINITY = float("nan"), float("inf")
 # The last two order differently by code point than by UTF-16 unit.
-_TITLES = ["Saw", "Saw", "Saw", " Saw ", "saw", "", "  ", "\tSaw", "～", "\U0001f527"]
+_TITLES = ["Saw", "Saw", "Saw", " Saw ", "saw", "", "  ", "\tSaw", "\uff5e", "\U0001f527"]
 _DESCRIPTIONS = [None, "a", "a", "a", "b", "", 'a "b", c\\\r\nd', "NA"]
 _BRANDS = ["Acme", "Acme", "Acme", " Acme", "Bolt", "Bolt", "Cog", "", " ", None]
 _CURRENCIES = ["USD", "USD", "USD", "EUR", " usd ", "ß", "", None]
 _AVAILABILITIES = ["InStock", "InStock", "OutOfStock", "OutOfStock", " InStock ", None]
-_RAW_PRICES = [10.0] * 12 + [13.0, 13.01, 7.0, 1.005, 0.004, 0.0, -1.0, 99999999.994, 99999999.995, _NAN, _INFINITY, None]
+_UNUSABLE_PRICES = [0.0, -1.0, 99999999.995, _NAN, _INFINITY, None]
+_RAW_PRICES = [10.0] * 12 + [13.0, 13.01, 7.0, 1.005, 0.004, 99999999.994, *_UNUSABLE_PRICES]
 _PRICES = [Decimal(text) for text in ["10.00"] * 8 + ["13.00", "0.50", "0.00", "-1.00"]]
 _LOADS = [datetime(2024, 3, day, hour) for day, hour in [(1, 12), (2, 6), (2, 12), (4, 12), (9, 12), (10, 2), (12, 12)]]
 _INSTANTS = [
@@ -117,7 +118,10 @@ class _Draw(random.Random):
 
     def files(self, count: int) -> list[dict]:
         days = [date(2024, 3, self.randint(10, 12)) for _ in range(count)]
-        files = [{"file_name": f"{self.randint(0, 30)}.csv", "feed_date": day, "csv_text": self.csv_text(day)} for day in days]
+        files = [
+            {"file_name": f"{self.randint(0, 30)}.csv", "feed_date": day, "csv_text": self.csv_text(day)}
+            for day in days
+        ]
         deliveries = files + self.choices(files, k=count // 4)
         return [{"file_id": number, "arrived_at": self.instant(), **file} for number, file in enumerate(deliveries)]
 
@@ -132,8 +136,8 @@ class _Draw(random.Random):
         rows = [self.choice([row, row, row, row[:-3], [*row, ""], []]) for row in rows]
         lines = [",".join(map(self.csv_field, row)) for row in [header, *rows]]
         end = self.choice(["\n", "\r\n"])
-        text = self.choice(["", "﻿", end]) + end.join(lines) + self.choice(["", end, end, end, f'{end}1,"open'])
-        return self.choice([text] * 12 + ["", "﻿", end])
+        text = self.choice(["", "\ufeff", end]) + end.join(lines) + self.choice(["", end, end, end, f'{end}1,"open'])
+        return self.choice([text] * 12 + ["", "\ufeff", end])
 
     def csv_field(self, value: str) -> str:
         needs_quotes = any(character in value for character in ',"\r\n')
@@ -141,7 +145,9 @@ class _Draw(random.Random):
 
     def interval(self, product: int) -> dict:
         start = self.instant(product)
-        end = self.choice([None, self.instant(product), self.instant(product), start + timedelta(days=self.randint(0, 3))])
+        end = self.choice(
+            [None, self.instant(product), self.instant(product), start + timedelta(days=self.randint(0, 3))]
+        )
         if product == HOT_PRODUCT and self.random() < 0.8:
             end = start + timedelta(days=self.randint(0, 3))
         return {"valid_from": self.maybe(start), "valid_to": end}
@@ -175,7 +181,10 @@ class _Draw(random.Random):
 
     def question(self) -> dict:
         product = self.product()
-        return {"product_id": self.maybe(product), "as_of": self.maybe(self.instant(product) + timedelta(hours=self.choice([0, 5])))}
+        return {
+            "product_id": self.maybe(product),
+            "as_of": self.maybe(self.instant(product) + timedelta(hours=self.choice([0, 5]))),
+        }
 
     def request(self, number: int) -> dict:
         return {

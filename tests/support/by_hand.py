@@ -15,7 +15,7 @@ _TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6
 def split_csv(text: str) -> tuple[list[list[str]], bool]:
     """The records of a file, and whether it ends inside a quoted field."""
     records, fields, value, state = [], [], "", "start"
-    for token in re.findall(r"\r\n|.", text.removeprefix("﻿"), re.DOTALL):
+    for token in re.findall(r"\r\n|.", text.removeprefix("\ufeff"), re.DOTALL):
         if state == "quoted":
             state, value = ("after_quote", value) if token == '"' else (state, value + token)
         elif token == '"' and state != "bare":

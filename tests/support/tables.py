@@ -28,7 +28,9 @@ _TYPES = {
 
 def _schema(*names: str, **types: pa.DataType) -> pa.Schema:
     known = _TYPES | types
-    return pa.schema((name, known.get(name, pa.timestamp("us") if name.endswith("_at") else pa.string())) for name in names)
+    return pa.schema(
+        (name, known.get(name, pa.timestamp("us") if name.endswith("_at") else pa.string())) for name in names
+    )
 
 
 SCHEMAS = {
@@ -65,7 +67,8 @@ def raw_row(product_id: int | None = 1, **values) -> dict:
 def version(product_id: int | None = 1, **values) -> dict:
     """A current row of either history table with the values of `raw_row`, valid from `T1`."""
     keys = {"surrogate_key": f"stored-{product_id}", "scd_id": f"stored-{product_id}", "product_id": product_id}
-    return {**_PRODUCT, **keys, "category": "Acme", "price": Decimal(10), "valid_from": T1, "is_current": True, **values}
+    stored = {"category": "Acme", "price": Decimal(10), "valid_from": T1, "is_current": True}
+    return _PRODUCT | keys | stored | values
 
 
 def feed_record(day: date, product_id: int | str | None = 1, **values) -> dict:

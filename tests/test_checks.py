@@ -45,7 +45,8 @@ def test_untypable_records_are_quarantined_unchanged(spark, database):
 
 def test_screening_admits_the_latest_record_and_keeps_every_other(spark, database):
     day = date(2024, 3, 1)
-    newest, older, unsound = feed_record(day, updated_at=T2), feed_record(day), feed_record(day, updated_at=T3, price=0.004)
+    newest, older = feed_record(day, updated_at=T2), feed_record(day)
+    unsound = feed_record(day, updated_at=T3, price=0.004)
     with database.transaction() as changes:
         ingest.store_screened(changes, feed.screen(frame(spark, "product_feed", [older, newest, newest, unsound])))
     assert_same_rows(database.read(ingest.ADMITTED_TABLE).select("category", "updated_at"), [("Acme", T2)])

@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter, defaultdict
 from datetime import date
+from operator import itemgetter
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -24,7 +25,9 @@ HEADER = ",".join(FEED_COLUMNS)
 
 
 def all_strings(alphabet, max_length):
-    return ["".join(letters) for size in range(1, max_length + 1) for letters in itertools.product(alphabet, repeat=size)]
+    return [
+        "".join(letters) for size in range(1, max_length + 1) for letters in itertools.product(alphabet, repeat=size)
+    ]
 
 
 def test_every_short_text_is_cut_as_by_hand(spark):
@@ -67,7 +70,9 @@ def test_header_audit_matches_reading_by_hand(spark, data_dir):
         places = [names.index(name) for name in FEED_COLUMNS if name in names]
         missing = ",".join(name for name in FEED_COLUMNS if name not in names)
         extra = ",".join(name for name in names if name not in FEED_COLUMNS)
-        expected.append((file["file_id"], len(names), missing, extra, places != sorted(places), file["file_name"] in seen))
+        expected.append(
+            (file["file_id"], len(names), missing, extra, places != sorted(places), file["file_name"] in seen)
+        )
         seen.add(file["file_name"])
     assert_same_rows(feeds.feed_header_audit(spark, data_dir), expected)
 
@@ -76,13 +81,12 @@ def test_reconciliation_matches_counting_by_hand(spark, data_dir):
     days = defaultdict(Counter)
     for file in read_rows(data_dir, "feed_files"):
         records = read_file(file["csv_text"])
-        fates = ["overlong" if not record else "stored" if type_record(record) else "untypable" for record in records or []]
+        fates = [
+            "overlong" if not record else "stored" if type_record(record) else "untypable" for record in records or []
+        ]
         days[file["feed_date"]].update(fates, files=1, refused=int(records is None), expected=len(fates))
-    expected = [
-        (day, *map(n.__getitem__, ["files", "refused", "expected", "overlong", "untypable", "stored"]),
-         not n["refused"] and n["stored"] == n["expected"])
-        for day, n in days.items()
-    ]
+    counts = itemgetter("files", "refused", "expected", "overlong", "untypable", "stored")
+    expected = [(day, *counts(n), not n["refused"] and n["stored"] == n["expected"]) for day, n in days.items()]
     assert_same_rows(feeds.load_reconcile(spark, data_dir), expected)
 
 
@@ -107,7 +111,12 @@ def test_extract_reports_what_it_refuses_and_hands_on_the_rest(spark, database,
 
     assert_same_rows(
         database.read(ingest.UNREADABLE_TABLE),
-        [(0, None, "empty_file", None), (1, None, "missing_columns", None), (2, None, "unclosed_quote", None), (3, 1, "too_many_fields", overlong)],
+        [
+            (0, None, "empty_file", None),
+            (1, None, "missing_columns", None),
+            (2, None, "unclosed_quote", None),
+            (3, 1, "too_many_fields", overlong),
+        ],
     )
     assert_same_rows(read_csv(spark, output.path, ["file_id", "row_index", "url"]), [("3", "2", "u")])
 
@@ -145,14 +154,15 @@ def test_export_writes_codes_in_plain_digits_and_nothing_for_missing_values(spar
 
 
 def test_second_export_replaces_the_first(spark, awkward_dir, tmp_path):
-    ids, folder = read_table(spark, awkward_dir, "raw_products").select("row_index", "product_id"), str(tmp_path / "out")
+    ids = read_table(spark, awkward_dir, "raw_products").select("row_index", "product_id")
+    folder = str(tmp_path / "out")
     for rows in (ids, ids.where("product_id = 1")):
         csv_writer(rows).mode("overwrite").save(folder)
         assert_same_rows(read_typed_csv(spark, folder, ids.schema), rows)
 
 
 def test_folder_is_read_by_header_name(spark, tmp_path):
-    (tmp_path / "feed.csv").write_bytes('﻿y,extra,index\r\n"a,\r\n""b""",0, 1 \r\n'.encode())
+    (tmp_path / "feed.csv").write_bytes('\ufeffy,extra,index\r\n"a,\r\n""b""",0, 1 \r\n'.encode())
     assert_same_rows(read_csv(spark, str(tmp_path), ["x", "y"], aliases={"x": "index"}), [(" 1 ", 'a,\n"b"')])
 
 

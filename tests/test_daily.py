@@ -36,7 +36,9 @@ def run_days_in_sql(data_dir, screen):
 
     log = []
     for day, n_records in db.sql("SELECT feed_date, count(*) FROM records GROUP BY 1 ORDER BY 1").fetchall():
-        db.sql(f"CREATE OR REPLACE TABLE raw AS FROM records WHERE feed_date = '{day}' AND (fault IS NULL OR {not screen})")
+        db.sql(
+            f"CREATE OR REPLACE TABLE raw AS FROM records WHERE feed_date = '{day}' AND (fault IS NULL OR {not screen})"
+        )
         db.sql(f"CREATE OR REPLACE TABLE load AS FROM {rules.latest('raw')}")
         if one("SELECT count(*) FROM dim") == (0,):
             new_dim = rules.versions("load" if screen else rules.staged("raw"), "created_at")
@@ -49,10 +51,16 @@ def run_days_in_sql(data_dir, screen):
             f"FROM {rules.suite('raw', 'new_dim')} WHERE failures > 0",
             f"FROM {rules.gate('new_dim')} WHERE status = 'ERROR'",
         ]
-        status = LOAD_FAILED if one("FROM raw WHERE untypable") else CHECK_FAILED if not screen and any(map(one, faults)) else OK
-        if status == OK:
+        if one("FROM raw WHERE untypable"):
+            status = LOAD_FAILED
+        elif not screen and any(map(one, faults)):
+            status = CHECK_FAILED
+        else:
+            status = OK
             db.sql("CREATE OR REPLACE TABLE dim AS FROM new_dim")
-            db.sql("CREATE OR REPLACE TABLE snap AS FROM " + rules.advanced("snap", "load", f"TIMESTAMP '{run_time(day)}'"))
+            db.sql(
+                "CREATE OR REPLACE TABLE snap AS FROM " + rules.advanced("snap", "load", f"TIMESTAMP '{run_time(day)}'")
+            )
         dim_sizes = one("SELECT count(*), count(*) FILTER (is_current) FROM dim")
         snap_sizes = one("SELECT count(*), count(*) FILTER (valid_to IS NULL) FROM snap")
         log.append((day, n_records, status, *dim_sizes, *snap_sizes, f"{day:%Y%m%d}" if status == OK else None))
@@ -80,7 +88,9 @@ def test_run_log_matches_the_days_replayed_in_sql(spark, sample_dir):
 def test_killed_and_repeated_days_leave_the_history_of_undisturbed_runs(spark, sample_dir):
     _, db = run_days_in_sql(sample_dir, screen=False)
     columns = f"{rules.SNAPSHOT_VALUES}, valid_from, valid_to"
-    expected = db.sql(f"SELECT 'dim', surrogate_key, {columns} FROM dim UNION ALL SELECT 'snapshot', scd_id, {columns} FROM snap")
+    expected = db.sql(
+        f"SELECT 'dim', surrogate_key, {columns} FROM dim UNION ALL SELECT 'snapshot', scd_id, {columns} FROM snap"
+    )
     assert_same_rows(daily_plans.daily_run_restart(spark, sample_dir), expected.fetchall())
 
 
@@ -166,7 +176,9 @@ def test_screening_quarantines_once_and_skips_a_day_without_good_records(spark,
 
     state = shop.database.state()
     assert_same_rows(state.read(DIMENSION_TABLE).select("product_id", "price"), [(1, Decimal(10)), (2, Decimal(20))])
-    assert_same_rows(state.read(REFUSED_TABLE).select("product_id", "verdict"), [("2", "superseded"), ("1", "bad_currency")])
+    assert_same_rows(
+        state.read(REFUSED_TABLE).select("product_id", "verdict"), [("2", "superseded"), ("1", "bad_currency")]
+    )
     assert_same_rows(state.read(WITHHELD_TABLE).select("product_id", "reason"), [(1, "not_later")])
     assert state.read(RAW_TABLE).count() == 2
     assert shop.backups.names() == ["20240601", "20240602"]

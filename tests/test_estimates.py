@@ -38,14 +38,17 @@ def test_distinct_estimates_are_within_five_percent(spark, any_dir):
     assert len(estimates) == 6 * db.sql("SELECT count(DISTINCT loaded_at) FROM raw_loads").fetchall()[0][0]
     for load, column, *counts in estimates:
         for estimate, relation in zip(counts, ("=", "<="), strict=True):
-            (true,) = db.sql(f"SELECT count(DISTINCT {column}) FROM raw_loads WHERE loaded_at {relation} '{load}'").fetchall()[0]
+            exact = db.sql(f"SELECT count(DISTINCT {column}) FROM raw_loads WHERE loaded_at {relation} '{load}'")
+            ((true,),) = exact.fetchall()
             assert abs(estimate - true) <= 0.05 * true
 
 
 def test_distinct_estimates_ignore_repeats_and_order(spark):
     rows = spark.range(0, 50_000, 1, 1).selectExpr("id % 2 AS period", "id")
     shuffled = rows.union(rows).repartition(5)
-    assert_same_rows(sketches.distinct_counts(shuffled, "period", ["id"]), sketches.distinct_counts(rows, "period", ["id"]))
+    assert_same_rows(
+        sketches.distinct_counts(shuffled, "period", ["id"]), sketches.distinct_counts(rows, "period", ["id"])
+    )
 
 
 def test_quantiles_are_prices_of_about_the_right_rank(spark, any_dir):
@@ -117,7 +120,9 @@ def test_models_without_training_rows_answer_null(spark):
 def test_models_answer_for_unseen_words_and_null_currency(spark):
     odd = raw_row(5, title="", description=None, brand=None, currency=None)
     products = stage(frame(spark, "raw_products", [raw_row(1), odd]))
-    assert_same_rows(suggest_brands(products).select("data_role", "suggested_brand"), [("train", "Acme"), ("unknown", "Acme")])
+    assert_same_rows(
+        suggest_brands(products).select("data_role", "suggested_brand"), [("train", "Acme"), ("unknown", "Acme")]
+    )
     assert_same_rows(estimate_prices(products).select("expected_price"), [(10.0,), (10.0,)])
 
 

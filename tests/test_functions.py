@@ -15,17 +15,19 @@ from tests.support.by_hand import parse_value
 
 IN_DAYLIGHT_SAVING_GAP = datetime(2024, 3, 10, 2, 30)
 
+SIGNS, WHOLES, FRACTIONS = ["", "-", " +"], ["", "0", "007", "123"], ["", ".", ".0", ".99"]
 NUMBERS = [
-    *map("".join, itertools.product(["", "-", " +"], ["", "0", "007", "123"], ["", ".", ".0", ".99"], ["", "e2", "E-1", "e", " "])),
+    *map("".join, itertools.product(SIGNS, WHOLES, FRACTIONS, ["", "e2", "E-1", "e", " "])),
     *["9007199254740993.0", "9223372036854775807.9", "9223372036854775808", "-9223372036854775808.5"],
-    *["0." + "9" * 60, "9.223372036854775807e18", "1e19", "0e999999999999", "1e999999999999", "1e-999999999999"],
-    *["0" * 50 + "5", "0." + "0" * 50 + "5e51", "1d", "1f", "0x1p3", "Infinity", "inf", "1_000", "١", "1\n", "\t1", "1 1"],
+    *["9.223372036854775807e18", "1e19", "0e999999999999", "1e999999999999", "1e-999999999999"],
+    *["0." + "9" * 60, "0" * 50 + "5", "0." + "0" * 50 + "5e51"],
+    *["1d", "1f", "0x1p3", "Infinity", "inf", "1_000", "\N{ARABIC-INDIC DIGIT ONE}", "1\n", "\t1", "1 1"],
 ]
 TIMESTAMPS = [
-    *["2024-03-10", " 2024-03-10 02:30:00 ", "2024-03-10T02:30:00.5", "2024-02-29 23:59:59.999999", "0001-01-01"],
-    *["1582-10-10", "9999-12-31 23:59:59", "0000-01-01", "2023-02-29", "2024-13-01", "2024-1-1", "2024", "2024-03-10 02:30"],
+    *["2024-03-10", " 2024-03-10 02:30:00 ", "2024-03-10T02:30:00.5", "2024-02-29 23:59:59.999999"],
+    *["0001-01-01", "1582-10-10", "9999-12-31 23:59:59", "0000-01-01", "2023-02-29", "2024-13-01", "2024-1-1"],
     *["2024-03-10 24:00:00", "2024-03-10 23:59:60", "2024-03-10 02:30:00.", "2024-03-10 02:30:00.1234567"],
-    *["2024-03-10 02:30:00Z", "2024-03-10T", "2024-03-10\n", "now", "epoch"],
+    *["2024", "2024-03-10 02:30", "2024-03-10 02:30:00Z", "2024-03-10T", "2024-03-10\n", "now", "epoch"],
 ]
 
 
@@ -36,7 +38,12 @@ def evaluate(spark, schema, rows, expression):
 
 
 @pytest.mark.parametrize(
-    ("column", "texts"), [("product_id", NUMBERS), ("price", NUMBERS), ("updated_at", TIMESTAMPS), ("title", [" x ", "na", "NA,"])]
+    ("column", "texts"), [
+        ("product_id", NUMBERS),
+        ("price", NUMBERS),
+        ("updated_at", TIMESTAMPS),
+        ("title", [" x ", "na", "NA,"]),
+    ]
 )
 def test_parsers_agree_with_parsing_by_hand(spark, column, texts):
     texts = [*texts, None, "", " ", " NA", *parsing.MISSING_MARKERS]
@@ -78,7 +85,9 @@ def test_relative_change_tells_apart_what_doubles_cannot(spark):
 
 def test_surrogate_key_is_the_md5_of_id_and_time(spark):
     rows = [(1, datetime(2024, 1, 1))]
-    assert evaluate(spark, "id bigint, at timestamp_ntz", rows, keys.surrogate_key) == ["29ab6b2f56a369156e0e4b6decfa6476"]
+    assert evaluate(spark, "id bigint, at timestamp_ntz", rows, keys.surrogate_key) == [
+        "29ab6b2f56a369156e0e4b6decfa6476"
+    ]
 
 
 def test_draws_are_uniform_and_independent_by_purpose(spark):
@@ -89,17 +98,25 @@ def test_draws_are_uniform_and_independent_by_purpose(spark):
 def test_time_functions_ignore_daylight_saving(spark):
     def measures(moment):
         since_midnight = instants.seconds_between(instants.start_of_day(moment), moment)
-        return F.struct(instants.start_of_hour(moment), since_midnight, moment == instants.instant(IN_DAYLIGHT_SAVING_GAP))
+        return F.struct(
+            instants.start_of_hour(moment), since_midnight, moment == instants.instant(IN_DAYLIGHT_SAVING_GAP)
+        )
 
-    assert evaluate(spark, "at timestamp_ntz", [IN_DAYLIGHT_SAVING_GAP], measures) == [(datetime(2024, 3, 10, 2), 9000, True)]
+    assert evaluate(spark, "at timestamp_ntz", [IN_DAYLIGHT_SAVING_GAP], measures) == [
+        (datetime(2024, 3, 10, 2), 9000, True)
+    ]
 
 
-@pytest.mark.parametrize(("null_safe", "expected"), [(False, [False, True, False, False]), (True, [False, True, True, False])])
+@pytest.mark.parametrize(
+    ("null_safe", "expected"), [(False, [False, True, False, False]), (True, [False, True, True, False])]
+)
 def test_null_is_a_difference_only_when_asked_for(spark, null_safe, expected):
     def compare(left, right):
         return logic.fields_differ(F.struct(left.alias("v")), F.struct(right.alias("v")), ["v"], null_safe=null_safe)
 
-    assert evaluate(spark, "a string, b string", [("x", "x"), ("x", "X"), ("x", None), (None, None)], compare) == expected
+    assert evaluate(
+        spark, "a string, b string", [("x", "x"), ("x", "X"), ("x", None), (None, None)], compare
+    ) == expected
 
 
 def test_phrases_are_runs_of_lower_case_words(spark):

@@ -53,7 +53,9 @@ def intervals(rows):
 def test_what_each_history_table_makes_of_one_row(spark, incoming, in_dimension, in_snapshot):
     load = staged(spark, raw_row(**incoming))
     stored = frame(spark, "dim_products", [version()])
-    assert_same_rows(intervals(scd2.apply_plan(stored, scd2.plan_load(stored, load, DIMENSION), DIMENSION)), in_dimension)
+    assert_same_rows(
+        intervals(scd2.apply_plan(stored, scd2.plan_load(stored, load, DIMENSION), DIMENSION)), in_dimension
+    )
     stored = frame(spark, "product_snapshot", [version()])
     plan = snapshots.plan_loads(stored, load, [T4], SNAPSHOT)
     assert_same_rows(intervals(snapshots.apply_plan(stored, plan, SNAPSHOT)), in_snapshot)
@@ -72,7 +74,9 @@ def test_returning_product_does_not_overlap_its_last_version(spark, database):
 
 @pytest.mark.parametrize(("spec", "descriptions"), [(DIMENSION, ["a", "b"]), (NULL_SAFE, ["a", None, "b"])])
 def test_backlog_compares_with_the_current_version_not_the_previous_load(spark, database, spec, descriptions):
-    rows = [raw_row(description=text, updated_at=time, loaded_at=time) for text, time in [("a", T1), (None, T2), ("b", T3)]]
+    rows = [
+        raw_row(description=text, updated_at=time, loaded_at=time) for text, time in [("a", T1), (None, T2), ("b", T3)]
+    ]
     dimension.catch_up(database, frame(spark, "raw_loads", rows), spec)
     assert [row.description for row in database.read(DIMENSION_TABLE).orderBy("valid_from").collect()] == descriptions
 
@@ -116,7 +120,9 @@ def test_applying_a_load_again_changes_nothing(spark, awkward_dir):
 
 
 def test_loads_can_be_applied_again_after_a_rollback(spark, database):
-    raw = frame(spark, "raw_loads", [raw_row(price=time.month, updated_at=time, loaded_at=time) for time in (T1, T2, T3)])
+    raw = frame(
+        spark, "raw_loads", [raw_row(price=time.month, updated_at=time, loaded_at=time) for time in (T1, T2, T3)]
+    )
     dimension.catch_up(database, raw)
     complete = database.read(DIMENSION_TABLE).collect()
     with database.transaction() as changes:
@@ -147,7 +153,9 @@ def test_lookup_falls_back_to_an_older_version_that_is_still_valid(spark):
     versions = [version(valid_from=T0, valid_to=T4), version(valid_from=T1, valid_to=T2, price=Decimal(5))]
     questions = [{"product_id": 1, "as_of": moment} for moment in (datetime(2020, 1, 1), T0, T1, T2, T4, None)]
     answers = as_of.look_up(
-        frame(spark, "price_lookups", questions), frame(spark, "dim_products", versions), "product_id", "as_of", ["price"]
+        frame(spark, "price_lookups", questions), frame(spark, "dim_products", versions), "product_id", "as_of", [
+            "price"
+        ]
     )
     assert_same_rows(
         answers.select("as_of", "n_matches", "price"),

@@ -1,6 +1,7 @@
 """Chains of links and renames, longer than any in the sample tables."""
 
 import random
+from math import nan
 
 from shelfline.operators.graph import connected_components, follow_chains
 from shelfline.products import lineage
@@ -18,7 +19,7 @@ def test_long_chain_and_large_star_each_form_one_group(spark, small_tasks):
 
 
 def test_only_real_codes_of_the_same_kind_link(spark):
-    codes = {1: (5, 0), 2: (5, 7), 3: (None, 7), 4: (7, 0), 5: (float("nan"), -1), 6: (float("nan"), -1), None: (5, 9), 7: (None, 9)}
+    codes = {1: (5, 0), 2: (5, 7), 3: (None, 7), 4: (7, 0), 5: (nan, -1), 6: (nan, -1), None: (5, 9), 7: (None, 9)}
     raw = frame(spark, "raw_loads", [raw_row(product, sku=sku, gtin13=gtin) for product, (sku, gtin) in codes.items()])
     alone = [(product, product, 1) for product in (4, 5, 6, 7)]
     assert_same_rows(lineage.identity_groups(raw), [(1, 1, 3), (2, 1, 3), (3, 1, 3), *alone])
@@ -28,7 +29,9 @@ def test_chains_are_followed_to_their_end_unless_they_run_into_a_cycle(spark):
     chain = [(node, node + 1) for node in range(70)] + [(70, None)]
     cycle_with_tail = [(100, 101), (101, 102), (102, 103), (103, 101)]
     ends = follow_chains(report_frame(spark, chain + cycle_with_tail, "node int, successor int"))
-    assert_same_rows(ends, [(node, 70, 70 - node) for node, _ in chain] + [(node, None, None) for node, _ in cycle_with_tail])
+    assert_same_rows(
+        ends, [(node, 70, 70 - node) for node, _ in chain] + [(node, None, None) for node, _ in cycle_with_tail]
+    )
 
 
 def test_brand_is_renamed_only_if_most_of_its_products_move(spark):
@@ -40,5 +43,12 @@ def test_brand_is_renamed_only_if_most_of_its_products_move(spark):
     rows = history(1, "A", "B", "C") + history(2, "Half", "C") + history(3, "Half") + history(4, "X", "Y", "X")
     assert_same_rows(
         lineage.final_brands(frame(spark, "dim_products", rows)),
-        [("A", "C", 2, False), ("B", "C", 1, False), ("C", "C", 0, False), ("Half", "Half", 0, False), ("X", None, None, True), ("Y", None, None, True)],
+        [
+            ("A", "C", 2, False),
+            ("B", "C", 1, False),
+            ("C", "C", 0, False),
+            ("Half", "Half", 0, False),
+            ("X", None, None, True),
+            ("Y", None, None, True),
+        ],
     )

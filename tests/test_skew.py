@@ -12,6 +12,7 @@ from shelfline.operators.as_of import look_up
 from shelfline.operators.intervals import count_overlaps
 from shelfline.operators.skew import find_hot_keys, many_to_many_left_join, salted_join
 from shelfline.operators.timeline import Timeline, following, max_before, previous, sum_before
+from shelfline.sources.parquet import report_frame
 from tests.support.compare import assert_same_rows
 from tests.support.tables import T0, T2, frame, version
 
@@ -45,13 +46,15 @@ def test_join_that_would_repeat_copies_is_refused(spark):
 
 def test_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, small_tasks):
     left = spark.range(80).selectExpr("CASE WHEN id < 45 THEN id % 3 WHEN id < 60 THEN id - 42 END AS key", "id AS x")
-    right = spark.range(80).selectExpr("CASE WHEN id < 45 THEN id % 3 * 10 WHEN id < 50 THEN id - 43 END AS key", "id AS y")
+    right = spark.range(80).selectExpr(
+        "CASE WHEN id < 45 THEN id % 3 * 10 WHEN id < 50 THEN id - 43 END AS key", "id AS y"
+    )
     assert_same_rows(many_to_many_left_join(left, right, ["key"]), left.join(right, "key", "left"))
 
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_hot_key_is_joined_in_several_tasks(spark, small_tasks, fixed_shuffles, payload):
-    many = spark.range(0, 2000, 1, 40).selectExpr("bigint(id < 0) AS key", f"{payload} AS x")
+    many = spark.range(0, 2000, 1, 1).selectExpr("bigint(id < 0) AS key", f"{payload} AS x")
     other = spark.range(10).groupBy(F.col("id").alias("key")).count()
     assert largest_task_share(many.join(other, "key")) == 1
     assert largest_task_share(salted_join(many, other, ["key"])) < 0.3
@@ -72,7 +75,10 @@ def test_sliced_timeline_equals_the_plain_window(spark, small_tasks):
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     neighbours = [function(F.struct(value)).over(window) for function in (F.lag, F.lead)]
     assert len(timeline.cuts) > 20
-    assert_same_rows(scanned, rows.select("*", *neighbours, F.max(value).over(earlier), F.coalesce(F.sum(value).over(earlier), F.lit(0))))
+    assert_same_rows(
+        scanned,
+        rows.select("*", *neighbours, F.max(value).over(earlier), F.coalesce(F.sum(value).over(earlier), F.lit(0))),
+    )
 
 
 def test_hot_timeline_is_scanned_in_several_tasks_even_within_one_second(spark, small_tasks, fixed_shuffles):
@@ -83,10 +89,11 @@ def test_hot_timeline_is_scanned_in_several_tasks_even_within_one_second(spark,
 
 def test_ranges_meet_exactly_the_numbers_inside_them(spark):
     bounds = [(low, high) for low in range(1, 36) for high in range(1, 36)]
-    ranges = spark.range(35 * 35).selectExpr("id div 35 + 1 AS low", "id % 35 + 1 AS high").selectExpr("*", "low a", "high b")
-    points = spark.range(1, 40).selectExpr("id", "id AS number")
-    met = rank_ranges.blocks_of_ranges(ranges, "low", "high").join(rank_ranges.blocks_of_points(points, "number"), "block")
-    assert_same_rows(met.select("a", "b", "id"), [(low, high, number) for low, high in bounds for number in range(low, high)])
+    ranges = report_frame(spark, [(*pair, *pair) for pair in bounds], "low bigint, high bigint, a bigint, b bigint")
+    points = rank_ranges.blocks_of_points(spark.range(1, 40).selectExpr("id", "id AS number"), "number")
+    met = rank_ranges.blocks_of_ranges(ranges, "low", "high").join(points, "block")
+    expected = [(low, high, number) for low, high in bounds for number in range(low, high)]
+    assert_same_rows(met.select("a", "b", "id"), expected)
 
 
 def test_billions_of_overlaps_are_counted_and_searched_without_forming_them(spark):
@@ -97,7 +104,9 @@ def test_billions_of_overlaps_are_counted_and_searched_without_forming_them(spar
     )
     assert count_overlaps(nested, "key").first().n_pairs == size * (size - 1) // 2
 
-    questions = spark.range(2 * size).select(key, microseconds(number).alias("as_of"), F.least(number, 2 * size - 1 - number).alias("innermost"))
+    questions = spark.range(2 * size).select(
+        key, microseconds(number).alias("as_of"), F.least(number, 2 * size - 1 - number).alias("innermost")
+    )
     answers = look_up(questions, nested, "key", "as_of", prefer=["id"])
     assert answers.where("id = innermost AND n_matches = innermost + 1").count() == 2 * size
 
