@@ -1,3 +1 @@
 """Turns daily product feeds into validated tables with full change history, on PySpark."""
-
-__version__ = "0.1.0"

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.errors import ShelflineError
-from shelfline.jobs import copies, dimension, snapshot, verdicts
+from shelfline.errors import LoadError, ShelflineError
+from shelfline.jobs import copies, dimension, ingest, snapshot, verdicts
 from shelfline.jobs.daily import OK, open_location, run_day
-from shelfline.products.model import DIMENSION_TABLE, RAW_TABLE
+from shelfline.products.model import DIMENSION_TABLE, FEED_ALIASES, RAW_TABLE
 from shelfline.session import build_session
+from shelfline.sources.csv_text import read_landed_files
+from shelfline.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
@@ -29,6 +32,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite one day's landed files, whatever their headers, as that day's uniform extract."""
+    files = read_landed_files(spark.read, options.landing).where(F.col("feed_date") == options.date)
+    output = Folder(spark, ingest.day_folder(options.feed, options.date))
+    if output.exists():
+        raise LoadError(f"{output.path} exists already")
+    with open_location(spark, options.location).database.transaction() as changes:
+        ingest.extract_files(changes, files, output, aliases=FEED_ALIASES)
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one day's extract, update both history tables, check them and take a backup."""
     result = run_day(spark, options.feed, options.location, options.date, screen=options.screen)
@@ -88,6 +101,13 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise argparse.ArgumentTypeError("the tables' times have no zone, so give none")
+    return moment
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfline", description="Keep product tables with full change history.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -98,15 +118,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    daily = add("daily", _daily)
-    daily.add_argument("--feed", required=True, help="the folder with one feed_date=yyyy-MM-dd folder per day")
-    daily.add_argument("--date", required=True, type=date.fromisoformat)
+    extract, daily = add("extract", _extract), add("daily", _daily)
+    for of_one_day in (extract, daily):
+        of_one_day.add_argument("--feed", required=True, help="the folder with one feed_date=yyyy-MM-dd folder per day")
+        of_one_day.add_argument("--date", required=True, type=date.fromisoformat)
+    extract.add_argument("--landing", required=True, help="the files as they were delivered, laid out like the feed")
     daily.add_argument("--screen", action="store_true", help="quarantine bad records instead of failing the day")
     daily.add_argument("--keep-days", type=int, help="afterwards, drop the backups that are this many days old")
     add("check", _check)
     add("catch-up", _catch_up).add_argument("--loads", required=True, help="Parquet data with raw rows")
     add("repair", _repair)
-    add("roll-back", _roll_back).add_argument("--to", required=True, type=datetime.fromisoformat)
+    add("roll-back", _roll_back).add_argument("--to", required=True, type=_instant)
     add("restore", _restore).add_argument("--date", required=True, type=date.fromisoformat)
     copy = add("copy", _copy)
     copy.add_argument("--to", required=True, help="the location of the copy")

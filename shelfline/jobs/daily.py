@@ -20,6 +20,7 @@ from shelfline.operators.scd2 import Dimension
 from shelfline.products import feed, staging
 from shelfline.products.model import DIMENSION, DIMENSION_TABLE, RAW_TABLE, run_time
 from shelfline.sources.backups import Backups, backup_name
+from shelfline.sources.csv_folders import malformed_files_as_load_errors
 from shelfline.sources.database import Database, Transaction
 
 OK, SKIPPED, LOAD_FAILED, CHECK_FAILED = "OK", "SKIPPED", "LOAD_FAILED", "CHECK_FAILED"
@@ -80,7 +81,7 @@ def run_day(
     database, backups = open_location(spark, location)
     n_records = 0
     try:
-        with database.transaction() as changes:
+        with database.transaction() as changes, malformed_files_as_load_errors():
             _refuse_past_day(changes, run_date)
             records = ingest.read_extract(spark, feed_folder, run_date)
             if screen:

@@ -1,6 +1,7 @@
 """Getting extracts into the database."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,8 @@ REFUSED_TABLE = "quarantine.refused_records"
 UNSTAGED_TABLE = "quarantine.unstaged_rows"
 
 _DAY_PREFIX = "feed_date="
+# What tells the supplier which file is meant.
+_ORIGIN = ("file_name", "feed_date")
 
 _log = logging.getLogger(__name__)
 
@@ -47,9 +50,14 @@ def delivered_days(feed_folder: Folder) -> list[date]:
     return [date.fromisoformat(day) for day in days]
 
 
+def day_folder(feed_folder: str, day: date) -> str:
+    """Where a feed folder keeps one day's files."""
+    return f"{feed_folder}/{_DAY_PREFIX}{day}"
+
+
 def read_extract(spark: SparkSession, feed_folder: str, day: date) -> DataFrame:
     """One day's text records, bound by header name. A missing extract or column is a `LoadError`."""
-    records = read_csv(spark, f"{feed_folder}/{_DAY_PREFIX}{day}", FEED_COLUMNS, aliases=FEED_ALIASES)
+    records = read_csv(spark, day_folder(feed_folder, day), FEED_COLUMNS, FEED_ALIASES)
     return records.select(F.lit(day).alias("feed_date"), "*")
 
 
@@ -63,6 +71,8 @@ def load_raw(changes: Transaction, records: DataFrame) -> int:
     n_records = write_verified(changes, RAW_TABLE, coerced.select(*RAW_COLUMNS))
     if n_untypable := seen.get[UNTYPABLE]:
         raise LoadError(f"{n_untypable} of {n_records} records hold a value that fits no type", n_records)
+    if n_records == 0:
+        raise LoadError("the extract has no records; loading it would mark every product as vanished")
     return n_records
 
 
@@ -99,18 +109,25 @@ def quarantine_unstaged(changes: Transaction, raw: DataFrame) -> None:
     changes.replace(UNSTAGED_TABLE, staging.rejected_rows(raw))
 
 
-def extract_files(changes: Transaction, files: DataFrame, output: Folder) -> DataFrame:
+def extract_files(
+    changes: Transaction,
+    files: DataFrame,
+    output: Folder,
+    keep: Sequence[str] = (),
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Rewrite landed files, whatever their headers, as uniform CSV in a new folder, and return the records.
 
-    Refused files and rejected records go to a quarantine table, and their numbers are logged.
+    Each record keeps its file's columns `keep`. Refused files and rejected records go to a quarantine table, and
+    their numbers are logged.
     """
-    extracted = csv_text.extract_records(files.select("file_id", csv_text.TEXT), FEED_COLUMNS)
+    extracted = csv_text.extract_records(files.select(*_ORIGIN, *keep, csv_text.TEXT), FEED_COLUMNS, aliases)
     extracted = materialize(extracted.withColumn("record_text", F.when(F.isnotnull(PROBLEM), F.col("record_text"))))
-    records = extracted.where(F.isnull(PROBLEM)).select("file_id", *FEED_COLUMNS)
+    records = extracted.where(F.isnull(PROBLEM)).select(*keep, *FEED_COLUMNS)
     side_by_side(
         changes.spark,
         lambda: csv_writer(records).save(output.path),
-        lambda: _quarantine_unreadable(changes, extracted, ["file_id"]),
+        lambda: _quarantine_unreadable(changes, extracted),
     )
     return records
 
@@ -120,12 +137,11 @@ def archive_files(changes: Transaction, files: DataFrame) -> DataFrame:
 
     Returns all records and refused files, each with its `problem` if it has one.
     """
-    origin = ["file_name", "feed_date"]
-    records = materialize(feed.read_files(files.select(*origin, csv_text.TEXT)))
+    records = materialize(feed.read_files(files.select(*_ORIGIN, csv_text.TEXT)))
     side_by_side(
         changes.spark,
         lambda: changes.append(ARCHIVE_TABLE, records.where(F.isnull(PROBLEM)).select("file_name", *RAW_COLUMNS)),
-        lambda: _quarantine_unreadable(changes, records, origin),
+        lambda: _quarantine_unreadable(changes, records),
     )
     return records
 
@@ -152,9 +168,9 @@ def reconcile_archive(files: DataFrame, records: DataFrame, archive: DataFrame)
     return Verdict.of("load reconciliation", report, name="feed_date", fails=lambda day: not day.ok)
 
 
-def _quarantine_unreadable(changes: Transaction, records: DataFrame, origin: list[str]) -> None:
+def _quarantine_unreadable(changes: Transaction, records: DataFrame) -> None:
     tally = Observation()
-    unreadable = records.where(F.isnotnull(PROBLEM)).select(*origin, "record_number", PROBLEM, "record_text")
+    unreadable = records.where(F.isnotnull(PROBLEM)).select(*_ORIGIN, "record_number", PROBLEM, "record_text")
     counted = unreadable.observe(
         tally, F.count_if(F.isnull("record_number")).alias("files"), F.count("record_number").alias("records")
     )

@@ -21,7 +21,7 @@ def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed files, bound by header name and handed on as uniform CSV."""
     output = scratch_folder(spark, "extract") / "records"
     with empty_database(spark).transaction() as changes:
-        return ingest.extract_files(changes, read_table(spark, data_dir, "feed_files"), output)
+        return ingest.extract_files(changes, read_table(spark, data_dir, "feed_files"), output, keep=["file_id"])
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Folders of CSV files with a header, read and written by Spark's own CSV source."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -20,22 +22,17 @@ _LONG_CODES = (1e7, 1e15)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    *,
-    aliases: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, columns: Sequence[str], aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read the named columns, as text, from a CSV file or from a folder of files that share one header.
 
-    The header may list them in any order and may have more. `aliases` gives another accepted header name
-    for a column. A file whose header differs from the others' fails the read instead of shifting values.
-    Turn `multi_line` off if no field holds a line break; Spark can then split large files.
+    The header may list them in any order and may have more. `aliases` gives another accepted header name for a
+    column. Values are never shifted: a file with another header, or a record with another number of fields,
+    fails the job that reads it.
     """
     if not Folder(spark, path).names():
         raise LoadError(f"there is no CSV file at {path}")
-    records = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    records = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
     header = records.columns
     sources = {name: name if name in header else (aliases or {}).get(name) for name in columns}
     if missing := [name for name, source in sources.items() if source not in header]:
@@ -43,6 +40,20 @@ def read_csv(
     return records.select(*sources.values()).toDF(*sources)
 
 
+@contextmanager
+def malformed_files_as_load_errors() -> Iterator[None]:
+    """Raise a `LoadError` that names the file if a job in the block fails on one that it cannot read."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        failure = cause = error.java_exception
+        if "FAILED_READ_FILE" not in str(failure.getMessage()):
+            raise
+        while cause.getCause():
+            cause = cause.getCause()
+        raise LoadError(f"{failure.getMessage()} {cause.getMessage()}") from error
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `csv_writer` wrote. Only empty fields are null; text such as 'NA' stays text."""
     records = read_csv(spark, path, schema.names)

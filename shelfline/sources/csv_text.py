@@ -6,7 +6,7 @@ string functions. The dialect: commas, LF or CRLF, an optional byte-order mark,
 with doubled quotes inside. Backslashes, and quotes inside an unquoted field, are ordinary characters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ PROBLEM = "problem"
 EMPTY_FILE = "empty_file"
 UNCLOSED_QUOTE = "unclosed_quote"
 MISSING_COLUMNS = "missing_columns"
-FILE_PROBLEMS = (EMPTY_FILE, UNCLOSED_QUOTE, MISSING_COLUMNS)
 TOO_MANY_FIELDS = "too_many_fields"
 
 # No repetition ever gives characters back, so matching takes linear time and no stack, however long a field
@@ -58,16 +57,18 @@ def header_names(text: Column) -> Column:
     return _names(F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit("")))
 
 
-def extract_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def extract_records(files: DataFrame, columns: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Turn files into records. Every column of `files` but the text is passed on.
 
     A record's row has `columns` as text, with missing values and absent trailing fields as null, its
     `record_number` in the file, and its `record_text`. `problem` is null for a good record and
     `TOO_MANY_FIELDS` for one that is longer than its header. A file that cannot be read gives a single row,
-    with one of `FILE_PROBLEMS` and no record.
+    with `EMPTY_FILE`, `UNCLOSED_QUOTE` or `MISSING_COLUMNS` and no record. `aliases` gives another accepted header
+    name for a column.
     """
     passed_on = [name for name in files.columns if name != TEXT]
-    records = _cut_into_records(files, columns, passed_on)
+    spellings = [[name, (aliases or {}).get(name, name)] for name in columns]
+    records = _cut_into_records(files, spellings, passed_on)
     run = F.floor(F.col("record_number") / _RECORDS_PER_RUN)
     split = records.repartition(*passed_on, run).withColumn("fields", _raw_fields(F.col("record_text")))
 
@@ -83,15 +84,19 @@ def extract_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return bound.withColumns({name: convert(name, StringType()) for name in columns})
 
 
-def _cut_into_records(files: DataFrame, columns: Sequence[str], passed_on: Sequence[str]) -> DataFrame:
-    """One row per record, with the zero-based `places` of `columns` in its file's header."""
+def _cut_into_records(files: DataFrame, spellings: list[list[str]], passed_on: Sequence[str]) -> DataFrame:
+    """One row per record, with the zero-based `places` in its file's header of the columns so spelled."""
     records, header = F.col("records"), F.col("header")
-    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+    def place(names: Column) -> Column:
+        return (F.array_position(header, F.get(F.array_intersect(names, header), 0)) - 1).cast("int")
+
+    places = F.transform(F.lit(spellings), place)
     problem = first_label(
         {
             EMPTY_FILE: F.size(records) == 0,
             UNCLOSED_QUOTE: F.try_element_at(records, F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES),
-            MISSING_COLUMNS: F.array_contains("places", -1),
+            MISSING_COLUMNS: F.exists("places", F.isnull),
         }
     )
     body = F.when(F.isnull(PROBLEM), F.slice(records, 2, F.size(records))).otherwise(F.array(F.lit(None)))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from shelfline.errors import QualityError
+from shelfline.errors import LoadError, QualityError
 from shelfline.jobs import ingest
 from shelfline.jobs.verdicts import run_gate, run_tests
 from shelfline.operators.checks import AcceptedRange, NoOverlaps
@@ -107,3 +107,8 @@ def test_gate_blocks_on_errors_but_not_on_warnings(spark, n_good, faulty, failur
 def test_misspelt_gate_check_is_refused(spark):
     with pytest.raises(ValueError, match="no check rowcount"):
         gate_report(frame(spark, "dim_products", []), GATE, ["rowcount"])
+
+
+def test_extract_without_records_is_not_loaded(spark, database):
+    with pytest.raises(LoadError, match="no records"), database.transaction() as changes:
+        ingest.load_raw(changes, frame(spark, "product_feed", []))

@@ -6,14 +6,13 @@ from datetime import date
 from operator import itemgetter
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from shelfline.errors import LoadError
 from shelfline.jobs import ingest
 from shelfline.plans import feeds, streams
 from shelfline.products.model import FEED_COLUMNS, run_time
 from shelfline.sources import csv_text
-from shelfline.sources.csv_folders import csv_writer, read_csv, read_typed_csv
+from shelfline.sources.csv_folders import csv_writer, malformed_files_as_load_errors, read_csv, read_typed_csv
 from shelfline.sources.folders import Folder
 from shelfline.sources.parquet import read_table, report_frame
 from shelfline.streaming.files import ingest_files
@@ -103,22 +102,22 @@ def test_streamed_archive_holds_each_distinct_file_once(spark, data_dir):
 
 def test_extract_reports_what_it_refuses_and_hands_on_the_rest(spark, database, tmp_path):
     overlong = "1" + "," * 16
-    texts = ["", "url\nx", f'{HEADER}\n1,"open', f"{HEADER}\n{overlong}\n2,u"]
-    files = frame(spark, "feed_files", [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)])
+    texts = {"a": "", "b": "url\nx", "c": f'{HEADER}\n1,"open', "d": f"{HEADER}\n{overlong}\n2,u"}
+    files = frame(spark, "feed_files", [{"file_name": name, "csv_text": text} for name, text in texts.items()])
     output = Folder(spark, str(tmp_path / "out"))
     with database.transaction() as changes:
         ingest.extract_files(changes, files, output)
 
     assert_same_rows(
-        database.read(ingest.UNREADABLE_TABLE),
+        database.read(ingest.UNREADABLE_TABLE).drop("feed_date"),
         [
-            (0, None, "empty_file", None),
-            (1, None, "missing_columns", None),
-            (2, None, "unclosed_quote", None),
-            (3, 1, "too_many_fields", overlong),
+            ("a", None, "empty_file", None),
+            ("b", None, "missing_columns", None),
+            ("c", None, "unclosed_quote", None),
+            ("d", 1, "too_many_fields", overlong),
         ],
     )
-    assert_same_rows(read_csv(spark, output.path, ["file_id", "row_index", "url"]), [("3", "2", "u")])
+    assert_same_rows(read_csv(spark, output.path, ["row_index", "url"]), [("2", "u")])
 
 
 def test_reconciliation_names_each_day_with_a_mismatch(spark, database):
@@ -174,8 +173,12 @@ def test_missing_feed_or_column_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["x", "y"])
 
 
-def test_folder_with_differing_headers_fails_instead_of_shifting_values(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("text", "problem"),
+    [("y,x\n2,1\n", "header does not conform"), ("x,y\n1,2,3\n", "Malformed"), ('x,y\n"cut off', "Malformed")],
+)
+def test_malformed_file_fails_the_load_instead_of_shifting_values(spark, tmp_path, text, problem):
     (tmp_path / "one.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "two.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path), ["x", "y"]).collect()
+    (tmp_path / "two.csv").write_text(text)
+    with pytest.raises(LoadError, match=problem), malformed_files_as_load_errors():
+        read_csv(spark, str(tmp_path), ["x"]).collect()

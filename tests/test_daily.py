@@ -10,13 +10,13 @@ from shelfline.errors import QualityError
 from shelfline.jobs import daily
 from shelfline.jobs.daily import CHECK_FAILED, LOAD_FAILED, OK, SKIPPED, open_location, run_day
 from shelfline.jobs.dimension import WITHHELD_TABLE
-from shelfline.jobs.ingest import REFUSED_TABLE, deliver_extracts
+from shelfline.jobs.ingest import REFUSED_TABLE, deliver_extracts, read_extract
 from shelfline.plans import daily as daily_plans
 from shelfline.plans import rules_sql as rules
-from shelfline.products.model import DIMENSION_TABLE, MAIN_TABLES, RAW_TABLE, run_time
+from shelfline.products.model import DIMENSION_TABLE, FEED_COLUMNS, MAIN_TABLES, RAW_TABLE, run_time
 from shelfline.sources.folders import Folder
 from tests.support.compare import assert_same_rows, connect
-from tests.support.tables import T0, T1, T2, T3, feed_record, frame, write_tables
+from tests.support.tables import T0, T1, T2, T3, feed_record, frame, raw_row, write_tables
 
 DAY_1, DAY_2, DAY_3 = (date(2024, 6, day) for day in (1, 2, 3))
 
@@ -159,6 +159,25 @@ def test_command_line_reports_failure_by_its_exit_code(shop, tmp_path):
     assert open_location(shop.spark, str(tmp_path)).database.state().names() == [DIMENSION_TABLE]
 
 
+def test_command_line_extracts_landed_files_for_the_daily_job(spark, tmp_path):
+    landed = tmp_path / "landing" / f"feed_date={DAY_1}"
+    landed.mkdir(parents=True)
+    (landed / "a.csv").write_text(",".join([*FEED_COLUMNS[1:], "index"]) + "\nu" + "," * 15 + "7")
+    folders = [f"--{name}={tmp_path / name}" for name in ("landing", "feed", "location")]
+    assert [cli.main(["extract", *folders, f"--date={DAY_1}"]) for _ in range(2)] == [0, 1]
+    assert_same_rows(read_extract(spark, str(tmp_path / "feed"), DAY_1).select("row_index", "url"), [("7", "u")])
+
+
+def test_command_line_maintains_the_dimension(spark, tmp_path, capsys):
+    loads = [raw_row(price=time.month, updated_at=time, loaded_at=time) for time in (T1, T2)]
+    archive = write_tables(tmp_path / "data", raw_loads=loads) + "/raw_loads.parquet"
+    for command in (["catch-up", f"--loads={archive}"], ["roll-back", f"--to={T1}"], ["repair"], ["unused"]):
+        assert cli.main([*command, f"--location={tmp_path}"]) == 0
+    stored = open_location(spark, str(tmp_path)).database.read(DIMENSION_TABLE)
+    assert_same_rows(stored.select("valid_from", "valid_to"), [(T0, None)])
+    assert DIMENSION_TABLE in capsys.readouterr().out
+
+
 def test_screening_quarantines_once_and_skips_a_day_without_good_records(spark, tmp_path):
     backdated = {"price": 12, "updated_at": T0}
     shop = Shop(
