@@ -16,13 +16,13 @@ from pyspark.sql.types import StructField
 from shelfline.functions.keys import row_hash
 
 HOT_KEY_ROWS_SETTING = "spark.shelfline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 # Any key beyond the heaviest 512 holds under 0.2% of the rows, and is joined in the ordinary way.
 _MAX_HOT_KEYS = 512
+# Pieces go to tasks by hash, so it takes several per task to load the tasks evenly.
+_PIECES_PER_TASK = 8
 _MAX_PIECES = 16_384
-# Many small pieces spread evenly over the tasks where a few large ones would not.
-_PIECES_PER_LIMIT = 16
 
 
 @dataclass(frozen=True)
@@ -47,15 +47,23 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Run one counting job for the keys with more rows than `spark.shelfline.hotKeyRows`. Null is a key."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
-    heaviest = dict(sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())
-    if not heaviest:
+    """Count, at once, which keys have more rows than a whole task gets on average. Null is a key.
+
+    A key with no more than `spark.shelfline.hotKeyRows` rows is never worth splitting.
+    """
+    settings = rows.sparkSession.conf
+    floor = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
+
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {floor}")
+    heaviest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    task_share = rows.count() / n_tasks if heaviest else 0
+    hot = {key_hash: size for key_hash, size in heaviest if size > task_share}
+    if not hot:
         return HotKeys()
-    n_rows = sum(heaviest.values())
-    pieces = min(math.ceil(_PIECES_PER_LIMIT * n_rows / limit), _MAX_PIECES)
-    return HotKeys(tuple(rows.schema[name] for name in keys), tuple(heaviest), n_rows, pieces)
+    n_rows = sum(hot.values())
+    pieces = min(_PIECES_PER_TASK * min(n_tasks, math.ceil(n_rows / floor)), _MAX_PIECES)
+    return HotKeys(tuple(rows.schema[name] for name in keys), tuple(hot), n_rows, pieces)
 
 
 def salted_join(

@@ -45,7 +45,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_tasks(spark):
-    """Count every key with more than 12 rows as hot, so that small tables take the paths for skew."""
+    """Let a key be hot from 13 rows on, so that small tables take the paths for skew."""
     spark.conf.set(HOT_KEY_ROWS_SETTING, "12")
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)

@@ -26,10 +26,12 @@ def microseconds(number):
     return instant(T0) + F.make_dt_interval(secs=number.cast("decimal(12,0)") / 1_000_000)
 
 
-def test_only_keys_above_the_limit_are_hot(spark, small_tasks):
-    rows = spark.range(100).selectExpr("CASE WHEN id < 30 THEN 1 WHEN id < 42 THEN 2 WHEN id < 80 THEN id END AS key")
-    assert_same_rows(rows.where(find_hot_keys(rows, ["key"]).matches()).distinct(), [(1,), (None,)])
-    assert not find_hot_keys(spark.range(100), ["id"])
+@pytest.mark.parametrize(("n_rows", "hot_keys"), [(70, {1, None}), (200, {1}), (400, set())])
+def test_key_is_hot_only_above_the_floor_and_the_share_of_a_task(spark, small_tasks, n_rows, hot_keys):
+    # Key 1 has 30 rows, key 2 has 12, and null has 20.
+    rows = spark.range(n_rows).selectExpr("CASE WHEN id < 30 THEN 1 WHEN id < 42 THEN 2 WHEN id > 61 THEN id END key")
+    hot = find_hot_keys(rows, ["key"])
+    assert {row.key for row in (rows.where(hot.matches()).collect() if hot else [])} == hot_keys
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
