@@ -1,0 +1,57 @@
+"""Tables kept in buckets by key, so that a change to a few keys reads and rewrites only their buckets."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.operators.skew import salted_join
+from shelfline.sources.database import Transaction
+from shelfline.sources.scratch import scratch_table
+
+# Read when a database's first bucketed table is created, and fixed from then on. Choose it so that a batch
+# touches only a small part of the buckets.
+BUCKETS_SETTING = "spark.shelfline.buckets"
+DEFAULT_BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class KeyedUpdate:
+    """Access to the rows of some `keys` in the bucketed tables of a transaction."""
+
+    changes: Transaction
+    keys: DataFrame
+    bucket: Column
+    touched_buckets: list[str]
+
+    def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows`, together with what the table holds for these keys if it exists yet."""
+        return rows.unionByName(self._filter(table, "left_semi")) if table in self.changes else rows
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Put `rows` in place of all rows for these keys, or create the table from them."""
+        if table in self.changes:
+            rows = rows.unionByName(self._filter(table, "left_anti"))
+        self.changes.append_split(table, rows, self.bucket, replacing=self.touched_buckets)
+
+    def _filter(self, table: str, how: str) -> DataFrame:
+        if self.changes.read_live(table).inputFiles():
+            # A restored or copied table comes in one piece, and is put back into buckets once.
+            rows = self.changes.read(table)
+            self.changes.drop(table)
+            self.changes.append_split(table, rows, self.bucket)
+        stored = self.changes.read_labelled(table, self.touched_buckets)
+        return salted_join(stored, self.keys, self.keys.columns, how).select(*stored.columns)
+
+
+@contextmanager
+def update_keys(changes: Transaction, rows: DataFrame, key: str) -> Iterator[KeyedUpdate]:
+    """Work on the keys that occur in `rows`. They must not be null."""
+    configured = int(changes.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    n_buckets = changes.progress.setdefault(BUCKETS_SETTING, configured)
+    # Spark's shuffle uses the same hash, so a task mostly writes to few buckets.
+    bucket = F.pmod(F.hash(key), F.lit(n_buckets)).cast("string")
+    with scratch_table(rows.select(key).distinct()) as keys:
+        yield KeyedUpdate(changes, keys, bucket, keys.agg(F.collect_set(bucket)).first()[0])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shelfline.errors import LoadError, QualityError
 from shelfline.jobs import backlog, dimension, ingest, snapshot
 from shelfline.jobs.verdicts import run_gate, run_tests
-from shelfline.operators.scd2 import Dimension
 from shelfline.products import feed, staging
 from shelfline.products.model import DIMENSION, DIMENSION_TABLE, RAW_TABLE, run_time
 from shelfline.sources.backups import Backups, backup_name
@@ -93,14 +92,12 @@ def run_day(
             after_step("load")
 
             raw = changes.read(RAW_TABLE)
-            (_update_screened if screen else _update_strictly)(changes, raw, run_date)
-            backlog.mark_applied(changes, DIMENSION_TABLE, run_time(run_date))
+            _update_dimension(changes, raw, run_date, screen)
             after_step("dimension")
 
             run_tests(raw, changes.read(DIMENSION_TABLE)).raise_on_failure()
             after_step("tests")
 
-            # The tests have shown that the staged rows hold each product once.
             snapshot.merge_loads(changes, staging.stage(raw), [run_time(run_date)])
             after_step("snapshot")
 
@@ -122,22 +119,17 @@ def _refuse_past_day(changes: Transaction, run_date: date) -> None:
         raise LoadError(f"the tables already hold the load of {last_load}; restore a backup to run {run_date}")
 
 
-def _update_strictly(changes: Transaction, raw: DataFrame, run_date: date) -> None:
-    """Update the dimension, and fail the day for any loss of data that the tests could not see afterwards."""
-    if not staging.rejected_rows(raw).where(F.col("reason") == staging.PRICE_TOO_LARGE).isEmpty():
+def _update_dimension(changes: Transaction, raw: DataFrame, run_date: date, screened: bool) -> None:
+    """Create or merge the dimension. Without screening, a loss of data that no test could see fails the day."""
+    if not screened and not staging.rejected_rows(raw).where(F.col("reason") == staging.PRICE_TOO_LARGE).isEmpty():
         raise QualityError("a price is too large to be staged")
-    if n_withheld := _update(changes, raw, run_date, DIMENSION):
-        raise QualityError(f"{n_withheld} changes start at the same instant as a stored version")
 
-
-def _update_screened(changes: Transaction, raw: DataFrame, run_date: date) -> None:
-    if n_withheld := _update(changes, raw, run_date, _SCREENED_DIMENSION):
-        _log.warning("withheld %d changes on %s", n_withheld, run_date)
-
-
-def _update(changes: Transaction, raw: DataFrame, run_date: date, spec: Dimension) -> int:
     staged = staging.stage(raw)
     if DIMENSION_TABLE in changes:
-        return dimension.merge_load(changes, staging.latest_rows(staged), spec, label=str(run_date))
-    dimension.create_dimension(changes, staged, spec)
-    return 0
+        spec = _SCREENED_DIMENSION if screened else DIMENSION
+        n_withheld = dimension.merge_load(changes, staging.latest_rows(staged), spec, label=str(run_date))
+        if n_withheld and not screened:
+            raise QualityError(f"{n_withheld} changes start at the same instant as a stored version")
+    else:
+        dimension.create_dimension(changes, staged)
+    backlog.mark_applied(changes, DIMENSION_TABLE, run_time(run_date))

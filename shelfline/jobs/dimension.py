@@ -1,5 +1,6 @@
 """Keeping the stored product dimension."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -20,6 +21,8 @@ from shelfline.sources.scratch import scratch_table
 WITHHELD_TABLE = "quarantine.withheld_versions"
 SET_ASIDE_TABLE = "quarantine.damaged_versions"
 
+_log = logging.getLogger(__name__)
+
 
 def create_dimension(changes: Transaction, staged: DataFrame, spec: Dimension = DIMENSION) -> None:
     """Store the first load: one current version per staged row."""
@@ -86,4 +89,6 @@ def _carry_out(changes: Transaction, plan: DataFrame, spec: Dimension, label: st
             lambda: changes.append(WITHHELD_TABLE, withheld, label),
             lambda: changes.replace_live(DIMENSION_TABLE, merged, stays_live=F.col("is_current")),
         )
-    return tally.get["n_withheld"]
+    if n_withheld := tally.get["n_withheld"]:
+        _log.warning("withheld %d incoming versions", n_withheld)
+    return n_withheld

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfline.jobs import backlog
+from shelfline.jobs.buckets import update_keys
 from shelfline.operators.merge import upsert
 from shelfline.products import staging
 from shelfline.products.model import KEY
@@ -28,6 +29,5 @@ def merge_each_load(database: Database, raw: DataFrame) -> None:
 
 def merge_newest(changes: Transaction, staged: DataFrame) -> None:
     """Merge rows that may be late or repeated. The last updated row wins, whenever it arrives."""
-    if LAST_UPDATED_TABLE in changes:
-        staged = staged.unionByName(changes.read(LAST_UPDATED_TABLE))
-    changes.replace(LAST_UPDATED_TABLE, staging.latest_rows(staged))
+    with update_keys(changes, staged, KEY) as products:
+        products.replace(LAST_UPDATED_TABLE, staging.latest_rows(products.with_stored(LAST_UPDATED_TABLE, staged)))

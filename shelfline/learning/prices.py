@@ -23,7 +23,7 @@ SUSPECT_FACTOR = 10
 _N_FEATURES = 2**16
 # The penalty weighs as much as this many products that speak against a feature's effect.
 _PRIOR_PRODUCTS = 2.0
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 15
 _LOWEST_PRICE = 0.01
 
 

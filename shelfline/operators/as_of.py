@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant, start_of_day, valid_at
 from shelfline.operators.dedupe import greatest_row
-from shelfline.operators.intervals import boundaries, closed_intervals, join_blocks, number_points, passing_blocks
+from shelfline.operators.intervals import boundaries, closed_intervals, number_points, passing_blocks
 from shelfline.operators.rank_ranges import BLOCK
 from shelfline.operators.skew import find_hot_keys, salted_join
 from shelfline.operators.timeline import Timeline, max_before
@@ -71,7 +71,7 @@ def _flatten(intervals: DataFrame, timeline: Timeline, version: Column) -> DataF
 
     ranges, points = passing_blocks(intervals, edges.drop("version"), timeline)
     best_per_block = ranges.groupBy(timeline.key, BLOCK).agg(F.max(version).alias("version"))
-    uncovered = join_blocks(points, best_per_block, timeline).groupBy(*stretch).agg(F.max("version"))
+    uncovered = timeline.join(points, best_per_block.hint("merge"), [BLOCK]).groupBy(*stretch).agg(F.max("version"))
     return edges.where("not is_point").select(*stretch, "version").union(uncovered)
 
 

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(edges, number))
         hot = find_hot_keys(edges, ["node"])
         passes.append((leaders, hot))
-        edges = materialize(_contract(edges, leaders, hot))
+        edges = materialize(_merge_into_leaders(edges, leaders, hot))
 
     # Unwind the passes. Each table is smaller than the one before, so the total work stays linear.
     labels = edges.toDF("node", "label")
@@ -54,7 +54,7 @@ def _leaders(edges: DataFrame, number: int) -> DataFrame:
     return nearest.select(node, F.when(rank(neighbour) < rank(node), neighbour).otherwise(node).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
     """Put the leaders in place of both ends of each edge. Edges run both ways, so both ends share `hot`."""
     for _ in range(2):
         edges = salted_join(edges, leaders, ["node"], hot=hot).select("other", "leader").toDF("node", "other")

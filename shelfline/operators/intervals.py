@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.instants import covers_time, end_of_time, end_or_sentinel
 from shelfline.operators.rank_ranges import BLOCK, blocks_of_points, blocks_of_ranges
+from shelfline.operators.skew import many_to_many_join
 from shelfline.operators.timeline import Timeline, following, max_before, sum_before
 from shelfline.sources.scratch import materialize
 
@@ -61,7 +62,8 @@ def passing_blocks(intervals: DataFrame, numbered: DataFrame, timeline: Timeline
 
     Returns the intervals and the points, each with a `block` column. Joined on key and block, they give every
     such pair once and no other. Numbering the points turns an interval into a range of numbers; intervals that
-    hold no point, as in a healthy history, drop out.
+    hold no point, as in a healthy history, drop out. Size estimates miss the growth by blocks, so give the join
+    a `merge` hint to keep either side from being broadcast.
     """
     key, number = timeline.key, F.col("n_points_before") + 1
     ranks = numbered.where(_FROM_FIRST_POINT)
@@ -72,11 +74,6 @@ def passing_blocks(intervals: DataFrame, numbered: DataFrame, timeline: Timeline
     return blocks_of_ranges(ranges.fillna({"_low": 1}), "_low", "_high"), blocks_of_points(points, "_number")
 
 
-def join_blocks(points: DataFrame, ranges: DataFrame, timeline: Timeline) -> DataFrame:
-    """Join the two sides from `passing_blocks`. Size estimates miss their growth, so neither is broadcast."""
-    return timeline.join(points, ranges.hint("merge"), [BLOCK])
-
-
 def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     """Every pair of a key's rows in which the second starts strictly inside the first.
 
@@ -88,7 +85,8 @@ def overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     numbered = number_points(boundaries(intervals, timeline), overrun, timeline)
     firsts, starts = passing_blocks(intervals, materialize(numbered.where(_FROM_FIRST_POINT)), timeline)
     seconds = timeline.join(intervals.toDF(key, "at", "range2_end"), starts, ["at"])
-    return join_blocks(seconds, firsts, timeline).select(
+    join = many_to_many_join if timeline.hot else DataFrame.join
+    return join(seconds, firsts.hint("merge"), [key, BLOCK], "inner").select(
         key,
         F.col("valid_from").alias("range1_start"),
         F.col("valid_to").alias("range1_end"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.instants import instant
 from shelfline.functions.keys import surrogate_key
 from shelfline.functions.logic import any_of, fields_differ, first_label, is_true
-from shelfline.operators.skew import many_to_many_left_join, salted_join
+from shelfline.operators.skew import many_to_many_join, salted_join
 
 INSERT, UPDATE, NO_CHANGE = "INSERT", "UPDATE", "NO_CHANGE"
 CLOSED, NEW, CARRIED = "CLOSED", "NEW", "CARRIED"
@@ -195,7 +195,7 @@ def classify_changes(dimension: DataFrame, incoming: DataFrame, spec: Dimension)
     )
     existing = F.col("_existing")
     changed = fields_differ(F.struct(*spec.tracked), existing, spec.tracked, null_safe=spec.null_safe)
-    return many_to_many_left_join(incoming, partners, [spec.key]).select(
+    return many_to_many_join(incoming, partners, [spec.key], "left").select(
         *incoming.columns,
         existing["surrogate_key"].alias("existing_surrogate_key"),
         existing["valid_from"].alias("existing_valid_from"),

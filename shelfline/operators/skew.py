@@ -8,6 +8,7 @@ and only they are salted. Without hot keys the join is Spark's ordinary one.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,14 +83,14 @@ def salted_join(
     return _spread(many, hot, "_salt").join(_copy(other, hot, "_salt"), [*on, "_salt"], how).drop("_salt")
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join in which either side, or both, may hold hot keys."""
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:
+    """A join in which either side, or both, may hold hot keys."""
     right = right.dropna(subset=list(on))
     hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
     if not hot_right:
-        return salted_join(left, right, on, "left", hot_left)
+        return salted_join(left, right, on, how, hot_left)
     spread_right = _spread(right, hot_right, "_piece").withColumn("_matched", F.lit(True))
-    joined = salted_join(_copy(left, hot_right, "_piece"), spread_right, [*on, "_piece"], "left", hot_left)
+    joined = salted_join(_copy(left, hot_right, "_piece"), spread_right, [*on, "_piece"], how, hot_left)
     # A key that is hot on the right has partners, so a copy that met an empty piece is no unmatched row.
     return joined.where(F.col("_matched") | ~hot_right.matches()).drop("_piece", "_matched")
 

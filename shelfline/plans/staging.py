@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs import ingest, latest
+from shelfline.jobs.views import STAGED_VIEW, view_name
 from shelfline.operators.sampling import sample_keys
 from shelfline.plans.workbench import empty_database, latest_load, staged_load
 from shelfline.products import loads, staging
-from shelfline.products.model import KEY
+from shelfline.products.model import KEY, RAW_TABLE
 from shelfline.sources.parquet import read_table
 
-RAW_VIEW, STAGED_VIEW = "staging_raw_products", "staged_products"
+RAW_VIEW = view_name(RAW_TABLE)
 SAMPLE_SIZE, SAMPLE_SEED = 20, 42
 
 

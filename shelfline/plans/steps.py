@@ -9,10 +9,11 @@ from shelfline.functions.instants import end_or_sentinel, instant
 from shelfline.functions.money import percent_change
 from shelfline.jobs.copies import layer_of
 from shelfline.jobs.snapshot import as_one_load
+from shelfline.jobs.views import STAGED_VIEW
 from shelfline.operators import scd2, snapshot
 from shelfline.operators.gate import gate_report
 from shelfline.plans.dimension import scd2_change_set
-from shelfline.plans.staging import RAW_VIEW, STAGED_VIEW, stage_products
+from shelfline.plans.staging import RAW_VIEW, stage_products
 from shelfline.plans.workbench import latest_load, short_name, staged_load, working_copy
 from shelfline.products import audits, pricing, staging
 from shelfline.products.loads import last_load_time

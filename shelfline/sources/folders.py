@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import closing
 from uuid import uuid4
 
@@ -40,6 +41,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.client.exists(self._location)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.client.exists(self._files.to_path(f"{self.path}/{name}"))
+
     def names(self) -> list[str]:
         """The sorted names of its entries, without the hidden ones that Spark's readers skip too."""
         if not self.exists():
@@ -79,3 +84,8 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         """Remove the folder and its content."""
         self._files.client.delete(self._location, True)
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        """Remove the folder's entries, except for the named ones."""
+        for name in set(self.names()) - set(kept):
+            self._files.client.delete(self._files.to_path(f"{self.path}/{name}"), True)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.jobs import dimension, latest, snapshot
+from shelfline.jobs.buckets import update_keys
 from shelfline.operators.dedupe import greatest_row
-from shelfline.operators.skew import salted_join
 from shelfline.products import rebuild
 from shelfline.products.model import KEY, LATEST_ORDER
 from shelfline.products.staging import stage
+from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.database import Database, Transaction
+from shelfline.sources.scratch import scratch_table
 from shelfline.streaming.sink import commit_each_batch, for_each_batch
 
 OBSERVATIONS_TABLE = "staging.product_observations"
@@ -42,14 +44,13 @@ def _correct_history(changes: Transaction, batch: DataFrame) -> None:
     """Rebuild the versions of the products in a batch, and leave all others as they are.
 
     The versions alone would not do for that: a row that changed nothing when it came starts a version once a
-    late row slips in before it. So every observation is kept, in a table that is only ever appended to.
+    late row slips in before it. So one observation is kept for each product and update time.
     """
-    changes.append(OBSERVATIONS_TABLE, greatest_row(batch, [KEY, "updated_at"], LATEST_ORDER))
-    observations = changes.read(OBSERVATIONS_TABLE)
-    if EVENT_TIME_TABLE not in changes:
-        changes.replace(EVENT_TIME_TABLE, rebuild.by_update_time(observations))
-        return
-    touched = batch.select(KEY).distinct()
-    rebuilt = rebuild.by_update_time(salted_join(observations, touched, [KEY], "left_semi"))
-    untouched = salted_join(changes.read(EVENT_TIME_TABLE), touched, [KEY], "left_anti")
-    changes.replace(EVENT_TIME_TABLE, rebuilt.unionByName(untouched))
+    with update_keys(changes, batch, KEY) as products:
+        known = greatest_row(products.with_stored(OBSERVATIONS_TABLE, batch), [KEY, "updated_at"], LATEST_ORDER)
+        with scratch_table(known) as observations:
+            side_by_side(
+                changes.spark,
+                lambda: products.replace(OBSERVATIONS_TABLE, observations),
+                lambda: products.replace(EVENT_TIME_TABLE, rebuild.by_update_time(observations)),
+            )

@@ -11,6 +11,7 @@ from shelfline.jobs import daily
 from shelfline.jobs.daily import CHECK_FAILED, LOAD_FAILED, OK, SKIPPED, open_location, run_day
 from shelfline.jobs.dimension import WITHHELD_TABLE
 from shelfline.jobs.ingest import REFUSED_TABLE, deliver_extracts, read_extract
+from shelfline.jobs.views import register_views
 from shelfline.plans import daily as daily_plans
 from shelfline.plans import rules_sql as rules
 from shelfline.products.model import DIMENSION_TABLE, FEED_COLUMNS, MAIN_TABLES, RAW_TABLE, run_time
@@ -151,6 +152,14 @@ def test_backup_holds_every_table(shop):
         assert_same_rows(backup[table], shop.database.read(table))
 
 
+def test_published_tables_can_be_queried_in_sql(shop):
+    register_views(shop.database)
+    prices = shop.spark.sql(
+        "SELECT s.price, d.price FROM staged_products s JOIN core_dim_products d USING (product_id)"
+    )
+    assert_same_rows(prices, [(10, 10)])
+
+
 def test_command_line_reports_failure_by_its_exit_code(shop, tmp_path):
     assert cli.main(["check", "--location", shop.location]) == 0
     assert cli.main(["daily", "--location", shop.location, "--feed", shop.feed, "--date", "2024-07-01"]) == 1

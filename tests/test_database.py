@@ -56,6 +56,13 @@ def test_write_that_fails_half_way_leaves_the_table_intact(spark, database):
     assert sizes(database) == {"a": 1}
 
 
+def test_last_of_many_commits_is_the_published_one(database):
+    for number in range(1, 19):
+        with database.transaction() as changes:
+            changes.progress["job"] = number
+        assert database.state().progress == {"job": number}
+
+
 def test_run_that_was_overtaken_is_refused(spark, database):
     with pytest.raises(StorageError, match="another run"), database.transaction() as slow:
         slow.replace("layer.a", spark.range(5))
@@ -71,6 +78,9 @@ def test_settled_rows_are_never_rewritten(spark, database):
     with database.transaction() as changes:
         changes.replace_live("t", changes.read_live("t").select((F.col("id") - 1).alias("id")), stays_live)
 
+    assert [Path(folder).name for folder in database.unused_folders()] == ["part=live"]
+    database.reclaim()
+    assert database.unused_folders() == []
     assert_same_rows(database.read("t"), [(0,), (1,), (1,), (2,)])
     assert_same_rows(database.state().read_live("t"), [(2,)])
     assert first_files and first_files < set(database.read("t").inputFiles())

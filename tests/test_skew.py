@@ -10,7 +10,7 @@ from shelfline.functions.instants import instant
 from shelfline.operators import rank_ranges
 from shelfline.operators.as_of import look_up
 from shelfline.operators.intervals import count_overlaps
-from shelfline.operators.skew import find_hot_keys, many_to_many_left_join, salted_join
+from shelfline.operators.skew import find_hot_keys, many_to_many_join, salted_join
 from shelfline.operators.timeline import Timeline, following, max_before, previous, sum_before
 from shelfline.sources.parquet import report_frame
 from tests.support.compare import assert_same_rows
@@ -46,12 +46,13 @@ def test_join_that_would_repeat_copies_is_refused(spark):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, small_tasks):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, small_tasks, how):
     left = spark.range(80).selectExpr("CASE WHEN id < 45 THEN id % 3 WHEN id < 60 THEN id - 42 END AS key", "id AS x")
     right = spark.range(80).selectExpr(
         "CASE WHEN id < 45 THEN id % 3 * 10 WHEN id < 50 THEN id - 43 END AS key", "id AS y"
     )
-    assert_same_rows(many_to_many_left_join(left, right, ["key"]), left.join(right, "key", "left"))
+    assert_same_rows(many_to_many_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
@@ -62,6 +63,14 @@ def test_hot_key_is_joined_in_several_tasks(spark, small_tasks, fixed_shuffles,
     assert largest_task_share(salted_join(many, other, ["key"])) < 0.3
 
 
+def test_rerun_task_sends_each_row_to_the_same_place_whatever_order_it_reads_in(spark, small_tasks, fixed_shuffles):
+    def destinations(payload):
+        many = spark.range(0, 200, 1, 1).selectExpr("bigint(id < 0) AS key", f"{payload} AS x")
+        return salted_join(many, spark.range(1).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+
+    assert_same_rows(destinations("id % 50"), destinations("(199 - id) div 4"))
+
+
 def test_sliced_timeline_equals_the_plain_window(spark, small_tasks):
     value, number = F.col("value"), F.col("id")
     rows = spark.range(400).select(
