@@ -56,10 +56,9 @@ def each_load(rows: DataFrame, loads: Sequence[datetime]) -> Iterator[tuple[date
     The stack is split in a single pass, since a filter per load would scan all of it every time.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "loads")
     number = F.array_position(instants(loads), F.col("loaded_at"))
-    parts = write_split(rows.where(number > 0), number.cast("string"), folder)
-    for position, load in enumerate(loads, start=1):
-        paths = [f"{folder.path}/{parts[str(position)]}"] if str(position) in parts else []
-        yield load, read_folders(spark, paths, rows.schema)
-    folder.remove()
+    with scratch_folder(spark, "loads") as folder:
+        parts = write_split(rows.where(number > 0), number.cast("string"), folder)
+        for position, load in enumerate(loads, start=1):
+            paths = [f"{folder.path}/{parts[str(position)]}"] if str(position) in parts else []
+            yield load, read_folders(spark, paths, rows.schema)

@@ -22,14 +22,14 @@ _RUN_LOG = (
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per day: how it went, the size of the published tables after it, and its backup."""
-    feed_folder, days = delivered_feed(spark, data_dir)
     location = scratch_folder(spark, "daily").path
     lines, sizes = [], (0, 0, 0, 0)
-    for day in days:
-        result = run_day(spark, feed_folder, location, day)
-        if result.status == OK:
-            sizes = _table_sizes(*_published_histories(spark, location))
-        lines.append((day, result.n_records, result.status, *sizes, result.backup_name))
+    with delivered_feed(spark, data_dir) as (feed_folder, days):
+        for day in days:
+            result = run_day(spark, feed_folder, location, day)
+            if result.status == OK:
+                sizes = _table_sizes(*_published_histories(spark, location))
+            lines.append((day, result.n_records, result.status, *sizes, result.backup_name))
     return report_frame(spark, lines, _RUN_LOG)
 
 
@@ -38,16 +38,16 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every day is killed between dimension and snapshot and then started again. The last good day is repeated.
     """
-    feed_folder, days = delivered_feed(spark, data_dir)
     location = scratch_folder(spark, "daily").path
     last_good_day = None
-    for day in days:
-        with suppress(_Killed):
-            run_day(spark, feed_folder, location, day, after_step=_kill_after_dimension)
-        if run_day(spark, feed_folder, location, day).status == OK:
-            last_good_day = day
-    if last_good_day:
-        run_day(spark, feed_folder, location, last_good_day)
+    with delivered_feed(spark, data_dir) as (feed_folder, days):
+        for day in days:
+            with suppress(_Killed):
+                run_day(spark, feed_folder, location, day, after_step=_kill_after_dimension)
+            if run_day(spark, feed_folder, location, day).status == OK:
+                last_good_day = day
+        if last_good_day:
+            run_day(spark, feed_folder, location, last_good_day)
 
     def versions(table: DataFrame, history: str, version_key: str) -> DataFrame:
         labels = [F.lit(history).alias("history"), F.col(version_key).alias("version_key")]
@@ -59,10 +59,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after all days have run with bad records quarantined instead of failing the day."""
-    feed_folder, days = delivered_feed(spark, data_dir)
     location = scratch_folder(spark, "daily").path
-    for day in days:
-        run_day(spark, feed_folder, location, day, screen=True).raise_on_failure()
+    with delivered_feed(spark, data_dir) as (feed_folder, days):
+        for day in days:
+            run_day(spark, feed_folder, location, day, screen=True).raise_on_failure()
     return _published_histories(spark, location)[0]
 
 

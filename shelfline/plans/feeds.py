@@ -35,13 +35,13 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after each day's extract has replaced it, or has failed and left it alone."""
     database = working_copy(spark, data_dir, RAW_TABLE)
-    feed_folder, days = delivered_feed(spark, data_dir)
-    for day in days:
-        try:
-            with database.transaction() as changes:
-                ingest.load_raw(changes, ingest.read_extract(spark, feed_folder, day))
-        except LoadError as error:
-            _log.error("the load of %s failed: %s", day, error)
+    with delivered_feed(spark, data_dir) as (feed_folder, days):
+        for day in days:
+            try:
+                with database.transaction() as changes:
+                    ingest.load_raw(changes, ingest.read_extract(spark, feed_folder, day))
+            except LoadError as error:
+                _log.error("the load of %s failed: %s", day, error)
     database.reclaim()
     return database.read(RAW_TABLE)
 

@@ -10,14 +10,13 @@ from shelfline.products import loads, staging
 from shelfline.products.model import KEY, RAW_TABLE
 from shelfline.sources.parquet import read_table
 
-RAW_VIEW = view_name(RAW_TABLE)
 SAMPLE_SIZE, SAMPLE_SEED = 20, 42
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows, published as a session view that follows the raw table."""
-    read_table(spark, data_dir, "raw_products").createOrReplaceTempView(RAW_VIEW)
-    return staging.publish_view(spark, RAW_VIEW, STAGED_VIEW)
+    read_table(spark, data_dir, "raw_products").createOrReplaceTempView(view_name(RAW_TABLE))
+    return staging.publish_view(spark, view_name(RAW_TABLE), STAGED_VIEW)
 
 
 def stage_latest(spark: SparkSession, data_dir: str) -> DataFrame:

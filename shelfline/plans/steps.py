@@ -9,11 +9,9 @@ from shelfline.functions.instants import end_or_sentinel, instant
 from shelfline.functions.money import percent_change
 from shelfline.jobs.copies import layer_of
 from shelfline.jobs.snapshot import as_one_load
-from shelfline.jobs.views import STAGED_VIEW
 from shelfline.operators import scd2, snapshot
 from shelfline.operators.gate import gate_report
 from shelfline.plans.dimension import scd2_change_set
-from shelfline.plans.staging import RAW_VIEW, stage_products
 from shelfline.plans.workbench import latest_load, short_name, staged_load, working_copy
 from shelfline.products import audits, pricing, staging
 from shelfline.products.loads import last_load_time
@@ -50,10 +48,11 @@ def load_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view once the table under it is switched to the archive of all loads: the view follows."""
-    stage_products(spark, data_dir)
-    read_table(spark, data_dir, "raw_loads").createOrReplaceTempView(RAW_VIEW)
-    return spark.table(STAGED_VIEW)
+    """A staging view once the table under it is switched to the archive of all loads: the view follows."""
+    read_table(spark, data_dir, "raw_products").createOrReplaceTempView("inspected_raw")
+    staging.publish_view(spark, "inspected_raw", "inspected_staged")
+    read_table(spark, data_dir, "raw_loads").createOrReplaceTempView("inspected_raw")
+    return spark.table("inspected_staged")
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Databases and feed folders for queries to work in, set up from a data folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +32,12 @@ def short_name(table: str) -> str:
     return table.split(".")[-1]
 
 
-def delivered_feed(spark: SparkSession, data_dir: str) -> tuple[str, list[date]]:
-    """`product_feed` as a folder of daily CSV extracts, and its days in order."""
-    folder = scratch_folder(spark, "feed") / "extracts"
-    return folder.path, deliver_extracts(read_table(spark, data_dir, "product_feed"), folder)
+@contextmanager
+def delivered_feed(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, list[date]]]:
+    """`product_feed` as a folder of daily CSV extracts that lasts for the block, and its days in order."""
+    with scratch_folder(spark, "feed") as scratch:
+        folder = scratch / "extracts"
+        yield folder.path, deliver_extracts(read_table(spark, data_dir, "product_feed"), folder)
 
 
 def staged_load(spark: SparkSession, data_dir: str) -> DataFrame:

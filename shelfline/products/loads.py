@@ -4,11 +4,12 @@ Windows here run over rows that were first reduced to one per product and load,
 """
 
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfline.functions.instants import start_of_hour
+from shelfline.functions.instants import instants, start_of_hour
 from shelfline.functions.logic import differs, fields_differ, first_label
 from shelfline.functions.money import relative_change
 from shelfline.operators.skew import find_hot_keys, salted_join
@@ -39,13 +40,13 @@ def churn(raw: DataFrame) -> DataFrame:
     times = load_times(raw)
     calendar = report_frame(
         raw.sparkSession,
-        zip(range(len(times)), times, [None, *times], strict=False),
-        "load_number int, loaded_at timestamp_ntz, previous_loaded_at timestamp_ntz",
+        zip(count(1), times, [None, *times], strict=False),
+        "load_number bigint, loaded_at timestamp_ntz, previous_loaded_at timestamp_ntz",
     )
     number, row, before = F.col("load_number"), F.struct("load_number", "updated_at", *TRACKED), F.col("before")
     neighbours = (
         staging.latest_per_load(staging.stage(raw), times)
-        .join(calendar, "loaded_at")
+        .withColumn("load_number", F.array_position(instants(times), F.col("loaded_at")))
         .withColumns({"before": F.lag(row).over(in_load_order()), "next_seen": F.lead(number).over(in_load_order())})
     )
     on_arrival = first_label(

@@ -70,13 +70,22 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this process has just created. Only such folders are ever removed or taken from."""
+    """A folder that this process has just created. Only such folders are ever removed or taken from.
+
+    Used in a `with` block, it is removed when the block ends.
+    """
 
     def __init__(self, parent: Folder, label: str):
         self.name = f"{label}-{uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}", parent._files)
         self._files.client.mkdirs(self._location)
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def hand_over(self, name: str, target: Folder) -> None:
         """Move one of its entries into `target` under the same name, in one step."""
         self._files.move(f"{self.path}/{name}", f"{target.path}/{name}")

@@ -44,9 +44,6 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     Unlike with a checkpoint, Spark knows the true size of the result. If it is small, a join with it leaves the
     other side unshuffled.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    try:
+    with scratch_folder(rows.sparkSession, "table") as folder:
         rows.write.mode("append").parquet(folder.path)
         yield read_folders(rows.sparkSession, [folder.path], rows.schema)
-    finally:
-        folder.remove()

@@ -19,18 +19,16 @@ def replay(rows: DataFrame, wave: Column, job: Callable[[DataFrame], DataStreamW
     each wave and resumed from its checkpoint for the next, like a job that a scheduler starts periodically.
     """
     spark = rows.sparkSession
-    waiting, inbox = scratch_folder(spark, "waves"), scratch_folder(spark, "inbox")
-    waves = write_split(rows, wave.cast("string"), waiting)
-    if not waves:
-        # One empty batch still creates the job's tables.
-        rows.write.parquet(f"{waiting.path}/empty")
-        waves = {"0": "empty"}
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
-    for number in sorted(waves, key=int):
-        waiting.hand_over(waves[number], inbox)
-        job(stream).trigger(availableNow=True).start().awaitTermination()
-    waiting.remove()
-    inbox.remove()
+    with scratch_folder(spark, "waves") as waiting, scratch_folder(spark, "inbox") as inbox:
+        waves = write_split(rows, wave.cast("string"), waiting)
+        if not waves:
+            # One empty batch still creates the job's tables.
+            rows.write.parquet(f"{waiting.path}/empty")
+            waves = {"0": "empty"}
+        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+        for number in sorted(waves, key=int):
+            waiting.hand_over(waves[number], inbox)
+            job(stream).trigger(availableNow=True).start().awaitTermination()
 
 
 def scattered_waves(n_waves: int, *columns: str) -> Column:

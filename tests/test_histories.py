@@ -21,7 +21,7 @@ from shelfline.products.loads import load_times
 from shelfline.products.model import DIMENSION, DIMENSION_TABLE, SNAPSHOT, SNAPSHOT_TABLE
 from shelfline.products.staging import MAX_LOADS_AT_ONCE, latest_rows, stage
 from shelfline.sources.database import Database
-from shelfline.sources.parquet import read_table
+from shelfline.sources.parquet import read_table, report_frame
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import T0, T1, T2, T3, T4, frame, raw_row, version
 
@@ -173,3 +173,17 @@ def test_rebuild_from_more_loads_than_are_gathered_at_once(spark):
     rows = [raw_row(price=1 + (load > T2), updated_at=load, loaded_at=load) for load in loads]
     rebuilt = rebuild.from_loads(frame(spark, "raw_loads", rows + rows), loads)
     assert_same_rows(intervals(rebuilt), [(T0, datetime(2024, 3, 2)), (datetime(2024, 3, 2), None)])
+
+
+def test_operators_work_on_another_key_and_other_columns(spark):
+    columns = ("surrogate_key", "customer", "city", "valid_from", "valid_to", "is_current")
+    spec = scd2.Dimension("customer", ("city",), columns, created_at="joined", updated_at="moved")
+    first, second = (
+        report_frame(spark, [row], "customer string, city string, joined timestamp_ntz, moved timestamp_ntz")
+        for row in [("c1", "Oslo", T0, T0), ("c1", "Bern", T0, T2)]
+    )
+    customers = scd2.initial_versions(first, spec)
+    customers = scd2.apply_plan(customers, scd2.plan_load(customers, second, spec), spec)
+    orders = report_frame(spark, [("c1", T1), ("c1", T3)], "customer string, ordered_at timestamp_ntz")
+    answers = as_of.look_up(orders, customers, "customer", "ordered_at", prefer=["city"])
+    assert_same_rows(answers.select("ordered_at", "city"), [(T1, "Oslo"), (T3, "Bern")])
