@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.errors import LoadError, ShelflineError
 from shelfline.jobs import copies, dimension, ingest, snapshot, verdicts
 from shelfline.jobs.daily import OK, open_location, run_day
+from shelfline.plans.listing import all_queries
 from shelfline.products.model import DIMENSION_TABLE, FEED_ALIASES, RAW_TABLE
 from shelfline.session import build_session
 from shelfline.sources.csv_text import read_landed_files
@@ -101,6 +102,15 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and show its first rows or store all of them."""
+    result = all_queries()[options.name](spark, options.data)
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show()
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo:
@@ -112,9 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfline", description="Keep product tables with full change history.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, located: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.add_argument("--location", required=True, help="the folder of the tables and their backups")
+        if located:
+            subparser.add_argument("--location", required=True, help="the folder of the tables and their backups")
         subparser.set_defaults(command=command)
         return subparser
 
@@ -134,4 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--to", required=True, help="the location of the copy")
     copy.add_argument("--layer", action="append", help="copy only this layer; may be given several times")
     add("unused", _unused)
+    query = add("query", _query, located=False)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those in docs/queries.md")
+    query.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
+    query.add_argument("--out", help="a new folder for the result")
     return parser

@@ -1,27 +1,16 @@
-"""Finding the ready-made queries and the SQL that stands beside them."""
+"""The ready-made queries, and the SQL that stands beside them."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 
-from shelfline import plans
+from shelfline.plans.listing import all_queries
 
-_MODULES = {
-    module.name: importlib.import_module(f"{plans.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(plans.__path__)
-}
+QUERIES = all_queries()
 
-QUERIES: dict[str, Callable] = {
-    name: function
-    for module_name, module in _MODULES.items()
-    if module_name != "workbench" and not module_name.endswith("_sql")
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 
-STATEMENTS: dict[str, str] = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(_MODULES.get(f"{query.__module__.split('.')[-1]}_sql"), name.upper(), None))
-}
+def _statement(query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
+STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement(query))}

@@ -1,14 +1,17 @@
-"""The physical plans have the shape that large inputs need."""
+"""The ready-made queries have the physical plans that large inputs need, and can be found and run."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from shelfline import cli
 from shelfline.operators import scd2
 from shelfline.products.model import DIMENSION
 from shelfline.products.staging import stage
 from shelfline.sources.parquet import read_table
-from tests.support.queries import QUERIES
+from tests.support.compare import assert_matches_sql
+from tests.support.queries import QUERIES, STATEMENTS
 
 
 @pytest.fixture
@@ -57,3 +60,13 @@ def test_staging_filters_and_prunes_at_the_scan(spark, sample_dir, plan_of):
 
 def test_top_moves_are_cut_before_a_category_meets_in_one_task(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(QUERIES["top_price_moves"](spark, sample_dir)))
+
+
+def test_command_line_stores_a_query_result(spark, sample_dir, tmp_path):
+    assert cli.main(["query", "multiple_current", f"--data={sample_dir}", f"--out={tmp_path}/result"]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), STATEMENTS["multiple_current"], sample_dir)
+
+
+def test_documentation_lists_exactly_the_queries():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(QUERIES)

@@ -1,11 +1,32 @@
 """Every query whose result SQL can state gives that result, on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from shelfline.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.support.compare import assert_matches_sql
 from tests.support.queries import QUERIES, STATEMENTS
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, started side by side because each alone leaves most cores idle."""
+    with_small_tasks = spark.newSession()
+    with_small_tasks.conf.set(HOT_KEY_ROWS_SETTING, "12")
+    setups = {"sample": (spark, sample_dir), "awkward": (with_small_tasks, awkward_dir)}
+
+    def compare(tables, name):
+        session, data_dir = setups[tables]
+        assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
