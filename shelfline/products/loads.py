@@ -109,16 +109,16 @@ def top_price_moves(raw: DataFrame, per_category: int) -> DataFrame:
     ).where(F.col("move_rank") <= per_category)
 
 
-def hourly_quality(raw: DataFrame) -> DataFrame:
-    """Per hour of crawling: its rows, those that staging drops, and the others that would fail a test."""
+def quality_tallies(raw: DataFrame) -> DataFrame:
+    """Each row's hour of crawling, and what it adds to that hour's counts of all, dropped and faulty rows."""
     dropped = staging.reject_reason().isNotNull()
-    return (
-        raw.where(F.isnotnull("scraped_at"))
-        .groupBy(start_of_hour(F.col("scraped_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(dropped).alias("n_dropped"),
-            F.count_if(~dropped & staging.has_unknown_currency()).alias("n_bad_currency"),
-            F.count_if(~dropped & F.isnull("updated_at")).alias("n_no_timestamp"),
-        )
+    counts_as = {
+        "n_rows": F.lit(True),
+        "n_dropped": dropped,
+        "n_bad_currency": ~dropped & staging.has_unknown_currency(),
+        "n_no_timestamp": ~dropped & F.isnull("updated_at"),
+    }
+    return raw.where(F.isnotnull("scraped_at")).select(
+        start_of_hour(F.col("scraped_at")).alias("hour_start"),
+        *[condition.cast("bigint").alias(name) for name, condition in counts_as.items()],
     )

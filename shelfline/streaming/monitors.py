@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfline.products.loads import hourly_quality
+from shelfline.products.loads import quality_tallies
 from shelfline.products.model import KEY
 from shelfline.products.pricing import current_prices, price_alerts
 from shelfline.products.staging import stage
@@ -22,15 +22,12 @@ PRICE_TOLERANCE = Decimal("0.30")
 def watch_quality(raw: DataFrame, database: Database) -> DataStreamWriter:
     """Keep counts of incoming and of faulty rows by hour of crawling."""
 
-    def add_counts(changes: Transaction, batch: DataFrame) -> None:
-        counts = hourly_quality(batch)
-        if HOURLY_QUALITY_TABLE in changes:
-            hour, *tallies = counts.columns
-            both = counts.unionByName(changes.read(HOURLY_QUALITY_TABLE))
-            counts = both.groupBy(hour).agg(*[F.sum(name).alias(name) for name in tallies])
-        changes.replace(HOURLY_QUALITY_TABLE, counts)
+    def add_up(changes: Transaction, tallies: DataFrame) -> None:
+        hour, *counts = tallies.columns
+        both = tallies.unionByName(changes.read_or_empty(HOURLY_QUALITY_TABLE, like=tallies))
+        changes.replace(HOURLY_QUALITY_TABLE, both.groupBy(hour).agg(*[F.sum(name).alias(name) for name in counts]))
 
-    return commit_each_batch(raw, database, "hourly_quality", add_counts)
+    return commit_each_batch(quality_tallies(raw), database, "hourly_quality", add_up)
 
 
 def watch_prices(
@@ -45,4 +42,4 @@ def watch_prices(
             alerts = alerts.join(changes.read(PRICE_ALERTS_TABLE), [KEY, "price"], "left_anti")
         changes.append(PRICE_ALERTS_TABLE, alerts)
 
-    return commit_each_batch(stage(raw), database, "price_alerts", add_alerts)
+    return commit_each_batch(stage(raw).select(KEY, "price"), database, "price_alerts", add_alerts)

@@ -2,6 +2,8 @@
 
 All state lives in the tables themselves rather than in Spark's state store. So no watermark is needed to bound
 it, and a row counts however late it is.
+
+Spark cannot prune the columns of a batch once it has handed it over, so narrow the stream before passing it in.
 """
 
 from collections.abc import Callable
