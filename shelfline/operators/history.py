@@ -32,7 +32,9 @@ def history_by_time(
     A version has the values of the row that starts it, and `valid_from`, `valid_to` and `is_current`.
     """
     usable = rows.dropna(subset=[key, time])
-    return _versions(greatest_row(usable, [key, time], tie_break), Timeline.of(usable, key, time), time, tracked)
+    # Most keys only repeat themselves, so one that keeps changing weighs far more once the repeats are gone.
+    timeline = Timeline.of(usable.select(key, time).distinct(), key, time)
+    return _versions(greatest_row(usable, [key, time], tie_break), timeline, time, tracked)
 
 
 def daily_history(

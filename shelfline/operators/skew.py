@@ -48,7 +48,7 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count, at once, which keys have more rows than a whole task gets on average. Null is a key.
+    """Run a counting job for the keys that have more rows than a whole task gets on average. Null is a key.
 
     A key with no more than `spark.shelfline.hotKeyRows` rows is never worth splitting.
     """

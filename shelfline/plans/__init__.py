@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes `(spark, data_dir)`, reads Parquet tables there and returns a DataFrame.
 
 The data folder is never written to. A query that changes tables works on a database of its own under
-`spark.checkpoint.dir`. Beside each module, `<module>_sql.py` states the same results in DuckDB's SQL, and the
-tests compare the two.
+`spark.checkpoint.dir`. Where SQL can state a result, `<module>_sql.py` does so for DuckDB, and the tests
+compare the two.
 """
