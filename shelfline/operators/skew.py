@@ -19,8 +19,6 @@ from shelfline.functions.keys import row_hash
 HOT_KEY_ROWS_SETTING = "spark.shelfline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
-# Any key beyond the heaviest 512 holds under 0.2% of the rows, and is joined in the ordinary way.
-_MAX_HOT_KEYS = 512
 # Pieces go to tasks by hash, so it takes several per task to load the tasks evenly.
 _PIECES_PER_TASK = 8
 _MAX_PIECES = 16_384
@@ -47,17 +45,19 @@ class HotKeys:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> HotKeys:
     """Run a counting job for the keys that have more rows than a whole task gets on average. Null is a key.
 
-    A key with no more than `spark.shelfline.hotKeyRows` rows is never worth splitting.
+    `n_tasks` defaults to the number of shuffle partitions. A key with no more than `spark.shelfline.hotKeyRows`
+    rows is never worth splitting.
     """
     settings = rows.sparkSession.conf
     floor = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    n_tasks = n_tasks or int(settings.get("spark.sql.shuffle.partitions"))
 
     sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {floor}")
-    heaviest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    # Fewer than `n_tasks` keys can each outweigh an average task, so the heaviest `n_tasks` include them all.
+    heaviest = sizes.orderBy(F.desc("count")).limit(n_tasks).collect()
     task_share = rows.count() / n_tasks if heaviest else 0
     hot = {key_hash: size for key_hash, size in heaviest if size > task_share}
     if not hot:
@@ -108,6 +108,6 @@ def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
 
 
 def _copy(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    """Repeat each row of a hot key once for every piece."""
+    """Repeat each row of a hot key once for every piece. Size estimates miss that growth, so it is never broadcast."""
     last_piece = F.when(hot.matches(), hot.pieces - 1).otherwise(0)
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_piece)))
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_piece))).hint("merge")

@@ -1,4 +1,10 @@
-"""Folders on whatever file system Spark is configured for: HDFS, an object store or a local disk."""
+"""Folders on whatever file system Spark is configured for.
+
+A file is published by renaming it. HDFS, and other stores with a real directory tree, refuse a rename onto an
+existing name atomically, so of two racing writers exactly one wins. On a local disk and on flat object stores such
+as S3, the name is checked first and renamed afterwards. There, two writers can both succeed in that instant, and
+the scheduler has to make sure that only one job writes to a location at a time.
+"""
 
 from __future__ import annotations
 
@@ -61,11 +67,11 @@ class Folder:
         with closing(self._files.client.open(self._files.to_path(f"{self.path}/{name}"))) as stream:
             return self._files.streams.toString(stream, "UTF-8")
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = f"{self.path}/_draft-{uuid4().hex}"
         with closing(self._files.client.create(self._files.to_path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self._files.move(draft, f"{self.path}/{name}")
 
 
