@@ -2,16 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.instants import instant, start_of_day, valid_at
+from shelfline.functions.instants import end_of_time, instant, start_of_day, valid_at
+from shelfline.functions.logic import any_of
 from shelfline.operators.dedupe import greatest_row
+from shelfline.operators.history import chain_versions, drop_unchanged
 from shelfline.operators.intervals import boundaries, closed_intervals, number_points, passing_blocks
 from shelfline.operators.rank_ranges import BLOCK
 from shelfline.operators.skew import find_hot_keys, salted_join
-from shelfline.operators.timeline import Timeline, max_before
+from shelfline.operators.timeline import Timeline, both_ends, max_before
 from shelfline.sources.scratch import materialize
 
 # A day is one bit of a long; 62 of them leave room to build a mask without overflow.
@@ -46,9 +49,9 @@ def look_up(questions: DataFrame, history: DataFrame, key: str, time: str, prefe
     intervals = closed_intervals(history, key).select(key, "valid_from", "valid_to", *prefer)
     answerable = F.isnotnull(key) & F.isnotnull(time)
     asked = questions.where(answerable)
-    timeline = Timeline.of(asked.select(key, time).union(intervals.select(key, "valid_from")), key, time)
+    timeline = Timeline.of(asked.select(key, time).union(both_ends(intervals, key)), key, time)
     # A key can be hot through its questions alone, and then its history needs no cutting.
-    of_history = Timeline.of(intervals, key, "valid_from") if timeline.hot else timeline
+    of_history = Timeline.of_intervals(intervals, key) if timeline.hot else timeline
     stretches = _flatten(intervals, of_history, F.struct("valid_from", *prefer))
 
     if timeline.hot and (floods := find_hot_keys(asked, [key, time])):
@@ -85,6 +88,36 @@ def _sort_in(questions: DataFrame, time: str, stretches: DataFrame, timeline: Ti
     return answered.where(is_question).drop("_stretch")
 
 
+def align(key: str, **histories: DataFrame) -> DataFrame:
+    """Join history tables over time: one row per key and longest stretch in which no table's state changes.
+
+    Each table has the key, `valid_from`, `valid_to` and some values. Its state at an instant is the valid row that
+    started last, and then the greatest by its values in column order. The result has a struct of those values under
+    the table's name, which is null where it has no state. Stretches without any state are left out.
+
+    No two versions are ever paired. Each table is flattened by itself, and one sweep carries the states along.
+    """
+    intervals = {name: closed_intervals(history, key) for name, history in histories.items()}
+    timeline = Timeline.of(reduce(DataFrame.union, (both_ends(rows, key) for rows in intervals.values())), key, "at")
+
+    def events(name: str) -> DataFrame:
+        values = intervals[name].drop(key, "valid_from", "valid_to").columns
+        stretches = _flatten(intervals[name], timeline, F.struct("valid_from", *values))
+        state = F.col("version").dropFields("valid_from").alias("state")
+        return stretches.select(key, "at", F.struct("at", state).alias(name))
+
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(events, histories))
+    instants = timeline.sliced(stacked.groupBy(key, "at").agg(*[F.max(name).alias(name) for name in histories]), "at")
+    settle = materialize if timeline.cuts else lambda rows: rows
+    carried = timeline.scan(settle(instants), "at", **{f"_{name}": max_before(F.col(name)) for name in histories})
+    states = carried.withColumns({name: F.coalesce(name, f"_{name}")["state"] for name in histories})
+    starts = drop_unchanged(settle(states.select(instants.columns)), timeline, "at", list(histories))
+    stretches = chain_versions(starts.withColumn("valid_from", F.col("at")), timeline, "at")
+    return stretches.where(any_of(F.isnotnull(name) for name in histories)).select(
+        key, "valid_from", F.nullif("valid_to", end_of_time()).alias("valid_to"), *histories
+    )
+
+
 def daily_counts(
     history: DataFrame, key: str, group: str, first_day: date, last_day: date, counts: Mapping[str, Column]
 ) -> DataFrame:

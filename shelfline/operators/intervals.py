@@ -46,7 +46,9 @@ def boundaries(intervals: DataFrame, timeline: Timeline, **of_starting: Column)
     )
     opening, closing = F.col("_n_opening"), F.col("_n_closing")
     passing = F.col("_n_before") - closing
-    counted = timeline.scan(timeline.sliced(steps, "at"), "at", _n_before=sum_before(opening - closing))
+    # A scan across cuts reads its input twice, and so does each scan that follows it.
+    steps = materialize(timeline.sliced(steps, "at")) if timeline.cuts else steps
+    counted = timeline.scan(steps, "at", _n_before=sum_before(opening - closing))
     with_counts = counted.withColumns({"n_passing": passing, "n_valid": passing + opening})
     return with_counts.drop("_n_opening", "_n_closing", "_n_before")
 
@@ -105,7 +107,7 @@ def count_overlaps(history: DataFrame, key: str) -> DataFrame:
 def _dated_intervals(history: DataFrame, key: str) -> tuple[DataFrame, Timeline]:
     dated = history.dropna(subset=[key, "valid_from"])
     intervals = dated.select(key, "valid_from", end_or_sentinel("valid_to").alias("valid_to"))
-    return intervals, Timeline.of(intervals, key, "valid_from")
+    return intervals, Timeline.of_intervals(intervals, key)
 
 
 def gaps(history: DataFrame, key: str) -> DataFrame:

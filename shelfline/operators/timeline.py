@@ -65,6 +65,11 @@ def sum_before(value: Column) -> Measure:
     )
 
 
+def both_ends(intervals: DataFrame, key: str) -> DataFrame:
+    """The key with each `valid_from` and each `valid_to`, as `at`."""
+    return intervals.select(key, F.explode(F.array("valid_from", "valid_to")).alias("at"))
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -97,6 +102,11 @@ class Timeline:
         cuts = probes.approxQuantile("seconds", shares, relativeError=0.25 / hot.pieces)
         return cls(key, within, hot, tuple(sorted(set(cuts))))
 
+    @classmethod
+    def of_intervals(cls, intervals: DataFrame, key: str) -> Timeline:
+        """The timeline for a scan along both ends of intervals, which may lie in quite different stretches of time."""
+        return cls.of(both_ends(intervals, key), key, "at")
+
     def scan(self, rows: DataFrame, time: str, then_by: Sequence[Column] = (), **measures: Measure) -> DataFrame:
         """Add one column per measure, taken over the rows of each timeline in the order of `time` and `then_by`.
 

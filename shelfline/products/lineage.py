@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.graph import connected_components, follow_chains
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import many_to_many_join, salted_join
 from shelfline.products.model import KEY
 from shelfline.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def brand_successors(dimension: DataFrame) -> DataFrame:
     leaving = versions.select(KEY, F.col("valid_to").alias("at"), "brand").dropna().distinct()
     entering = versions.select(KEY, F.col("valid_from").alias("at"), F.col("brand").alias("successor")).distinct()
     favourites = (
-        leaving.join(entering, [KEY, "at"])
+        many_to_many_join(leaving, entering, [KEY, "at"], "inner")
         .where("brand != successor")
         .groupBy("brand", "successor")
         .agg(F.count_distinct(KEY).alias("n_moved"))

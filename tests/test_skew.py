@@ -11,7 +11,7 @@ from shelfline.operators import rank_ranges
 from shelfline.operators.as_of import look_up
 from shelfline.operators.intervals import count_overlaps
 from shelfline.operators.skew import find_hot_keys, many_to_many_join, salted_join
-from shelfline.operators.timeline import Timeline, following, max_before, previous, sum_before
+from shelfline.operators.timeline import SLICE, Timeline, following, max_before, previous, sum_before
 from shelfline.sources.parquet import report_frame
 from tests.support.compare import assert_same_rows
 from tests.support.tables import T0, T2, frame, version
@@ -127,3 +127,28 @@ def test_flood_of_equal_questions_is_answered_in_several_tasks(spark, small_task
     answers = look_up(questions, frame(spark, "dim_products", [version()]), "product_id", "as_of", prefer=["price"])
     assert_same_rows(answers.select("id", "n_matches", "price"), [(number, 1, 10) for number in range(500)])
     assert largest_task_share(answers) < 0.3
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, small_tasks):
+    rows = spark.range(600 * 13 + 50).selectExpr("if(id < 600 * 13, id % 600, id) AS key")
+    hot = find_hot_keys(rows, ["key"], n_tasks=20_000)
+    assert rows.where(hot.matches()).distinct().count() == 600
+
+
+def test_nested_intervals_are_cut_evenly_on_both_ends(spark, monkeypatch):
+    size, number, shares = 30_000, F.col("id"), []
+    key = (number < 0).alias("key")
+    nested = spark.range(size).select(
+        key, number, microseconds(number).alias("valid_from"), microseconds(2 * size - number).alias("valid_to")
+    )
+    slice_rows = Timeline.sliced
+
+    def measured(timeline, rows, time):
+        sliced = slice_rows(timeline, rows, time)
+        shares.append(sliced.groupBy(SLICE).count().agg(F.max("count") / F.avg("count")).first()[0])
+        return sliced
+
+    monkeypatch.setattr(Timeline, "sliced", measured)
+    count_overlaps(nested, "key")
+    look_up(nested.select("key", F.col("valid_from").alias("as_of")), nested, "key", "as_of", prefer=["id"])
+    assert len(shares) == 3 and max(shares) < 3
