@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instants
 from shelfline.functions.logic import is_true
+from shelfline.operators.skew import find_hot_keys, salted_join
 from shelfline.sources.scratch import materialize
 
 
@@ -45,13 +47,20 @@ def greatest_by_load(
 def flag_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], among: Column) -> DataFrame:
     """Keep all rows, and add `is_greatest` for exactly one per key of the rows where `among` holds.
 
-    Even of exact copies only one is flagged. To tell them apart without ranking a whole key in one task, the
-    rows are numbered once, into a checkpoint, and an aggregate picks a number.
+    Repeated keys are found on the key columns alone, and only their rows are ranked. Even of exact copies only one is
+    flagged. To tell them apart without ranking a whole key in one task, they are numbered once, into a checkpoint,
+    and an aggregate picks a number. Where `among` holds, the keys must not be null.
     """
-    numbered = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-    best = numbered.where(among).groupBy(*keys).agg(F.max(F.struct(*order, "_row_id")).alias("_winner"))
-    winners = materialize(best.select("_winner._row_id", F.lit(True).alias("is_greatest")))
-    return numbered.join(winners, "_row_id", "left").select(*rows.columns, is_true("is_greatest").alias("is_greatest"))
+    competing, others = rows.where(among), rows.where(~is_true(among))
+    repeated = materialize(competing.groupBy(*keys).count().where("count > 1").drop("count"))
+    hot = find_hot_keys(competing, keys)
+    unopposed, contested = (salted_join(competing, repeated, keys, how, hot) for how in ("left_anti", "left_semi"))
+
+    numbered = materialize(contested.withColumn("_row_id", F.monotonically_increasing_id()))
+    best = numbered.groupBy(*keys).agg(F.max(F.struct(*order, "_row_id")).alias("_winner"))
+    ranked = numbered.join(best.select("_winner._row_id", F.lit(True).alias("_wins")), "_row_id", "left")
+    parts = (unopposed, F.lit(True)), (ranked, is_true("_wins")), (others, F.lit(False))
+    return reduce(DataFrame.union, (part.select(*rows.columns, flag.alias("is_greatest")) for part, flag in parts))
 
 
 def count_copies(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -98,18 +98,23 @@ def initial_versions(rows: DataFrame, spec: Dimension) -> DataFrame:
 def compare_with_current(dimension: DataFrame, incoming: DataFrame, spec: Dimension) -> DataFrame:
     """Add `change_type` and `current_since`, the latest start among the key's current rows.
 
-    A row is an update if it differs from *any* current row. That is so exactly if it differs from their least
-    or greatest value, so a key's current rows are reduced to one before the join, however many there are.
+    A row is an update if it differs from *any* current row. That is so exactly if it differs from one of their values,
+    or they differ among themselves. So a key's current rows are reduced to one value and a range of hashes before
+    the join, however many there are.
     """
-    # Structs compare null fields like values, which makes min, max and != null-safe.
+    # Structs compare null fields like values, which makes min and != null-safe.
     values = {name: F.struct(name) if spec.null_safe else F.col(name) for name in spec.tracked}
-    bounds = {f"_{bound.__name__}_{name}": (name, bound) for name in spec.tracked for bound in (F.min, F.max)}
+    hashes = {name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in values.items()}
     current = current_versions(dimension).groupBy(spec.key).agg(
         F.count("*").alias("_n_current"),
         F.max("valid_from").alias("current_since"),
-        *[bound(values[name]).alias(alias) for alias, (name, bound) in bounds.items()],
+        *[F.min(value).alias(f"_least_{name}") for name, value in values.items()],
+        *[(F.min(value) != F.max(value)).alias(f"_varies_{name}") for name, value in hashes.items()],
+    )
+    changed = any_of(
+        (value != F.col(f"_least_{name}")) | (value.isNotNull() & F.col(f"_varies_{name}"))
+        for name, value in values.items()
     )
-    changed = any_of(values[name] != F.col(alias) for alias, (name, _) in bounds.items())
     change_type = first_label({INSERT: F.isnull("_n_current"), UPDATE: changed}, otherwise=NO_CHANGE)
     return incoming.join(current, spec.key, "left").select(
         *incoming.columns, change_type.alias("change_type"), "current_since"

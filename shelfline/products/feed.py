@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.instants import at_hour
 from shelfline.functions.logic import first_label
+from shelfline.functions.parsing import fits_type
 from shelfline.operators.coercion import ORIGINAL, UNTYPABLE, coerce, original_records
 from shelfline.operators.dedupe import flag_greatest
 from shelfline.operators.skew import salted_join
 from shelfline.products import staging
 from shelfline.products.model import FEED_COLUMNS, FEED_SCHEMA, KEY, LATEST_ORDER, LOAD_HOUR, RAW_COLUMNS
 from shelfline.sources.csv_text import PROBLEM, TEXT, extract_records, header_names
+from shelfline.sources.scratch import materialize
 
 ADMITTED = "admitted"
 
@@ -20,6 +22,13 @@ def coerce_feed(records: DataFrame) -> DataFrame:
     return coerce(records, FEED_SCHEMA).withColumn("loaded_at", at_hour(F.col("feed_date"), LOAD_HOUR))
 
 
+def with_sound_ids(coerced: DataFrame) -> DataFrame:
+    """Give untypable records a product id that means something too: the typed one if it fits, and otherwise null."""
+    fits = ~F.col(UNTYPABLE) | fits_type("_id_text", FEED_SCHEMA[KEY].dataType)
+    with_text = coerced.withColumn("_id_text", F.col(ORIGINAL)[KEY])
+    return with_text.withColumn(KEY, F.when(fits, F.col(KEY))).drop("_id_text")
+
+
 def read_files(files: DataFrame) -> DataFrame:
     """Cut CSV files into typed records. `problem` says why a file or record cannot be loaded, or is null."""
     coerced = coerce_feed(extract_records(files, FEED_COLUMNS))
@@ -52,7 +61,7 @@ def screen(records: DataFrame) -> DataFrame:
     Of a product's sound records on one day, the latest is admitted and the others are superseded.
     The result is read with `admitted_rows` and `refused_records`.
     """
-    judged = coerce_feed(records).withColumn("verdict", _fault())
+    judged = materialize(coerce_feed(records).withColumn("verdict", _fault()))
     order = [staging.staged_value(name) for name in LATEST_ORDER]
     ranked = flag_greatest(judged, ["feed_date", KEY], order, among=F.isnull("verdict"))
     rank = F.when(F.col("is_greatest"), ADMITTED).otherwise("superseded")
