@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.errors import LoadError, ShelflineError
-from shelfline.jobs import copies, dimension, ingest, snapshot, verdicts
-from shelfline.jobs.daily import OK, open_location, run_day
+from shelfline.jobs import copies, dimension, handoff, ingest, snapshot, verdicts
+from shelfline.jobs.daily import open_location, run_day
+from shelfline.jobs.late_loads import replay_late_loads
+from shelfline.jobs.repricing import reprice_extract
 from shelfline.plans.listing import all_queries
 from shelfline.products.model import DIMENSION_TABLE, FEED_ALIASES, RAW_TABLE
 from shelfline.session import build_session
+from shelfline.sources.csv_folders import export_csv
 from shelfline.sources.csv_text import read_landed_files
 from shelfline.sources.folders import Folder
 
@@ -48,25 +51,50 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     result = run_day(spark, options.feed, options.location, options.date, screen=options.screen)
     result.raise_on_failure()
     _log.info("%s", result)
-    if options.keep_days and result.status == OK:
-        _, backups = open_location(spark, options.location)
-        _log.info("dropped backups: %s", backups.rotate(options.date, options.keep_days))
+    location = open_location(spark, options.location)
+    if options.keep_days and result.backup_name:
+        _log.info("backups taken off the list: %s", location.backups.rotate(options.date, options.keep_days))
+    if unused := location.unused_folders():
+        _log.warning("%d folders of earlier processes are unused and still take space; remove these", len(unused))
+        print(*unused, sep="\n")
+
+
+def _hand_off(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export all landed files as one extract per day, with a manifest that `daily` finds them by."""
+    files = read_landed_files(spark.read, options.landing)
+    for day, extract in sorted(handoff.export_extracts(files, options.feed, FEED_ALIASES).items()):
+        print(day, *extract)
+
+
+def _reprice(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a day's extract, with the requested price rises, as the extract of another day, and print its path."""
+    requests = spark.read.parquet(options.requests)
+    print(reprice_extract(requests, options.feed, options.date, options.to or options.feed, options.as_date))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a published table as CSV to a new folder, and print its path."""
+    target = Folder(spark, options.to)
+    if target.exists():
+        raise LoadError(f"{target.path} exists already")
+    print(export_csv(open_location(spark, options.location).database.read(options.table), target.path))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the declared tests and the quality gate on the published tables."""
     state = open_location(spark, options.location).database.state()
-    stored = state.read(DIMENSION_TABLE)
-    results = [verdicts.run_tests(state.read(RAW_TABLE), stored), verdicts.run_gate(stored)]
+    results = verdicts.run_tests_and_gate(state.read(RAW_TABLE), state.read(DIMENSION_TABLE))
     for verdict in results:
-        verdict.report.show(verdict.report.count(), truncate=False)
+        verdict.report.show(len(verdict.lines), truncate=False)
     for verdict in results:
         verdict.raise_on_failure()
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply a Parquet archive of raw loads to both history tables, skipping the loads they have seen."""
-    database, raw = open_location(spark, options.location).database, spark.read.parquet(options.loads)
+    (database, backups, _), raw = open_location(spark, options.location), spark.read.parquet(options.loads)
+    if options.replay_late:
+        _log.info("late loads put into place: %s", list(map(str, replay_late_loads(database, backups, raw))))
     dimension.catch_up(database, raw)
     snapshot.catch_up(database, raw)
 
@@ -85,7 +113,7 @@ def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put all tables back to a day's backup."""
-    database, backups = open_location(spark, options.location)
+    database, backups, _ = open_location(spark, options.location)
     _log.info("restored rows: %s", backups.restore(options.date, database))
 
 
@@ -97,8 +125,7 @@ def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no table or backup reads any more."""
-    database, backups = open_location(spark, options.location)
-    for folder in [*database.unused_folders(), *backups.store.unused_folders()]:
+    for folder in open_location(spark, options.location).unused_folders():
         print(folder)
 
 
@@ -129,15 +156,25 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    extract, daily = add("extract", _extract), add("daily", _daily)
-    for of_one_day in (extract, daily):
-        of_one_day.add_argument("--feed", required=True, help="the folder with one feed_date=yyyy-MM-dd folder per day")
+    extract, hand_off = add("extract", _extract), add("hand-off", _hand_off, located=False)
+    daily, reprice = add("daily", _daily), add("reprice", _reprice, located=False)
+    for of_a_feed in (extract, hand_off, daily, reprice):
+        of_a_feed.add_argument("--feed", required=True, help="the folder that holds a folder of CSV files per day")
+    for of_one_day in (extract, daily, reprice):
         of_one_day.add_argument("--date", required=True, type=date.fromisoformat)
-    extract.add_argument("--landing", required=True, help="the files as they were delivered, laid out like the feed")
+    for of_files in (extract, hand_off):
+        of_files.add_argument("--landing", required=True, help="the delivered files, in feed_date=yyyy-MM-dd folders")
+    reprice.add_argument("--requests", required=True, help="Parquet data with the wanted price rises")
+    reprice.add_argument("--as-date", required=True, type=date.fromisoformat, help="the day of the edited extract")
+    reprice.add_argument("--to", help="the feed folder for the edited extract, if it is not the same")
     daily.add_argument("--screen", action="store_true", help="quarantine bad records instead of failing the day")
     daily.add_argument("--keep-days", type=int, help="afterwards, drop the backups that are this many days old")
     add("check", _check)
-    add("catch-up", _catch_up).add_argument("--loads", required=True, help="Parquet data with raw rows")
+    catch_up, export = add("catch-up", _catch_up), add("export", _export)
+    catch_up.add_argument("--loads", required=True, help="Parquet data with raw rows")
+    catch_up.add_argument("--replay-late", action="store_true", help="put missed loads into place instead of failing")
+    export.add_argument("--table", required=True, help="its layer and name, such as core.dim_products")
+    export.add_argument("--to", required=True, help="a folder that does not exist yet")
     add("repair", _repair)
     add("roll-back", _roll_back).add_argument("--to", required=True, type=_instant)
     add("restore", _restore).add_argument("--date", required=True, type=date.fromisoformat)

@@ -13,6 +13,10 @@ class LoadError(ShelflineError):
         self.n_records = n_records
 
 
+class LateLoadError(LoadError):
+    """A load turned up after a table had taken later ones. Applying it now would corrupt the table's history."""
+
+
 class QualityError(ShelflineError):
     """Data was loaded, but it fails a check and must not be published."""
 

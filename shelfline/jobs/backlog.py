@@ -1,12 +1,13 @@
-"""Which loads a table has seen. The marker is committed with the table, so no load is applied twice."""
+"""Which loads a table has seen. Their list is committed with the table, so none is applied twice or passed over."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.errors import LateLoadError
 from shelfline.functions.instants import instant, instants
 from shelfline.products.loads import load_times
 from shelfline.products.staging import MAX_LOADS_AT_ONCE
@@ -20,27 +21,40 @@ LOADS_PER_PASS = MAX_LOADS_AT_ONCE
 _log = logging.getLogger(__name__)
 
 
+def applied_loads(progress: dict, table: str) -> list[datetime]:
+    """The `loaded_at` of each load that was applied to a table, in order, from a database's or backup's progress."""
+    stamps = progress.get(table) or []
+    # Older databases kept only the last one.
+    return list(map(datetime.fromisoformat, [stamps] if isinstance(stamps, str) else stamps))
+
+
 def last_applied(state: State, table: str) -> datetime | None:
     """The `loaded_at` of the last load that was applied to a table, if that is known."""
-    marker = state.progress.get(table)
-    return marker and datetime.fromisoformat(marker)
+    return max(applied_loads(state.progress, table), default=None)
+
+
+def set_applied(changes: Transaction, table: str, loads: Iterable[datetime]) -> None:
+    """Record that the table holds exactly these loads."""
+    changes.progress[table] = [load.isoformat() for load in sorted(set(loads))]
 
 
-def mark_applied(changes: Transaction, table: str, load: datetime | None) -> None:
-    """Record that the table holds everything up to this load, or no load at all."""
-    changes.progress[table] = load and load.isoformat()
+def mark_applied(changes: Transaction, table: str, loads: Iterable[datetime]) -> None:
+    """Record that the table holds these loads as well."""
+    set_applied(changes, table, [*applied_loads(changes.progress, table), *loads])
 
 
 def pending_loads(state: State, table: str, raw: DataFrame) -> list[datetime]:
-    """The loads of `raw` that are later than the last one applied to the table, in order."""
-    loads, done = load_times(raw), last_applied(state, table)
-    pending = [load for load in loads if done is None or load > done]
+    """The loads of `raw` that the table has not seen, in order. One that it has already passed is a `LateLoadError`."""
+    loads, applied = load_times(raw), applied_loads(state.progress, table)
+    pending = sorted(set(loads) - set(applied))
+    if late := [load for load in pending if applied and load < applied[-1]]:
+        raise LateLoadError(f"{table} stands at {applied[-1]} but never saw the load of {', '.join(map(str, late))}")
     if len(pending) < len(loads):
-        _log.warning("%s stands at %s; skipping %d loads up to then", table, done, len(loads) - len(pending))
+        _log.info("%s has seen %d of the loads before", table, len(loads) - len(pending))
     return pending
 
 
-def in_passes(loads: Sequence[datetime], size: int) -> list[Sequence[datetime]]:
+def in_passes(loads: Sequence[datetime], size: int = LOADS_PER_PASS) -> list[Sequence[datetime]]:
     """Cut a backlog into consecutive runs of at most `size` loads."""
     return [loads[start : start + size] for start in range(0, len(loads), size)]
 

@@ -42,7 +42,7 @@ def copy_environment(source: Database, target: Database, layers: Collection[str]
         raise StorageError(f"{source.root.path} has no tables to copy")
     with target.transaction() as changes:
         changes.clear()
-        changes.progress = {name: marker for name, marker in state.progress.items() if name in tables}
+        changes.progress = {name: marker for name, marker in state.progress.items() if name.split("/")[0] in tables}
         return copy_tables(changes, tables)
 
 

@@ -1,4 +1,4 @@
-"""The daily job: extract, raw table, dimension, tests, snapshot, quality gate, backup.
+"""The daily job: extract and its profile, raw table, dimension, tests, snapshot, quality gate, backup.
 
 All tables of a day are published in one commit, after the gate. A day that fails or is stopped has therefore
 changed nothing and is simply run again. Running a finished day again changes no row and renews its backup.
@@ -8,19 +8,22 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.errors import LoadError, QualityError
-from shelfline.jobs import backlog, dimension, ingest, snapshot
-from shelfline.jobs.verdicts import run_gate, run_tests
-from shelfline.products import feed, staging
-from shelfline.products.model import DIMENSION, DIMENSION_TABLE, RAW_TABLE, run_time
+from shelfline.jobs import backlog, dimension, handoff, ingest, snapshot
+from shelfline.jobs.run_log import RunLog
+from shelfline.jobs.verdicts import run_tests_and_gate
+from shelfline.products import staging
+from shelfline.products.model import DIMENSION, DIMENSION_TABLE, RAW_TABLE, SNAPSHOT_TABLE, run_time
 from shelfline.sources.backups import Backups, backup_name
+from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.csv_folders import malformed_files_as_load_errors
-from shelfline.sources.database import Database, Transaction
+from shelfline.sources.database import Database, State, Transaction
+from shelfline.sources.folders import Folder
 
 OK, SKIPPED, LOAD_FAILED, CHECK_FAILED = "OK", "SKIPPED", "LOAD_FAILED", "CHECK_FAILED"
 
@@ -53,11 +56,27 @@ class Location(NamedTuple):
 
     database: Database
     backups: Backups
+    logs: Database
+
+    def unused_folders(self) -> list[str]:
+        """The folders that earlier or killed processes left and nothing reads, for a retention job to remove."""
+        return [folder for store in (self.database, self.backups.store, self.logs) for folder in store.unused_folders()]
 
 
 def open_location(spark: SparkSession, location: str) -> Location:
-    """The tables and the backups under a folder, which need not exist yet."""
-    return Location(Database(spark, f"{location}/tables"), Backups(spark, f"{location}/backups"))
+    """The tables, backups and logs under a folder, which need not exist yet.
+
+    A session always gets the same objects for a folder. So each run can free what the session's earlier runs wrote
+    and it has superseded, and views on the tables learn of every commit.
+    """
+    return _location_at(spark, Folder(spark, location).path)
+
+
+@cache
+def _location_at(spark: SparkSession, path: str) -> Location:
+    return Location(
+        Database(spark, f"{path}/tables"), Backups(spark, f"{path}/backups"), Database(spark, f"{path}/logs")
+    )
 
 
 def run_day(
@@ -69,67 +88,104 @@ def run_day(
     screen: bool = False,
     after_step: Callable[[str], None] = lambda step: _log.info("finished step: %s", step),
 ) -> DayResult:
-    """Run one day, stopping at the first failure.
+    """Run one day, stopping at the first failure, and log what each step found.
+
+    After a rollback of the dimension, the days since then can be run again. The snapshot holds them already, so
+    it and their backups are left as they are until the dimension has caught up with it.
 
     Args:
-        feed_folder: Holds the day's CSV files in `feed_date=yyyy-MM-dd`.
-        location: Where the tables and their backups are kept.
+        feed_folder: Holds the day's CSV files in `feed_date=yyyy-MM-dd`, or where its manifest says.
+        location: Where the tables, their backups and the log are kept.
         screen: Quarantine records that would fail the load or the tests, instead of failing the day.
         after_step: Is told the name of each finished step: load, dimension, tests, snapshot, gate, publish.
     """
-    database, backups = open_location(spark, location)
-    n_records = 0
+    database, backups, logs = open_location(spark, location)
+    if problem := _why_too_late(database.state(), run_date):
+        return DayResult(run_date, LOAD_FAILED, 0, problem=problem)
+
+    log = RunLog(run_date)
     try:
         with database.transaction() as changes, malformed_files_as_load_errors():
-            _refuse_past_day(changes, run_date)
-            records = ingest.read_extract(spark, feed_folder, run_date)
-            if screen:
-                n_records, n_admitted = ingest.load_screened(changes, feed.screen(records), label=str(run_date))
-                if not n_admitted:
-                    return DayResult(run_date, SKIPPED, n_records, problem="no record was admitted")
-            else:
-                n_records = ingest.load_raw(changes, records)
-            after_step("load")
-
-            raw = changes.read(RAW_TABLE)
-            _update_dimension(changes, raw, run_date, screen)
-            after_step("dimension")
-
-            run_tests(raw, changes.read(DIMENSION_TABLE)).raise_on_failure()
-            after_step("tests")
-
-            snapshot.merge_loads(changes, staging.stage(raw), [run_time(run_date)])
-            after_step("snapshot")
-
-            run_gate(changes.read(DIMENSION_TABLE)).raise_on_failure()
-            after_step("gate")
-    except LoadError as error:
-        return DayResult(run_date, LOAD_FAILED, error.n_records, problem=str(error))
-    except QualityError as error:
-        return DayResult(run_date, CHECK_FAILED, n_records, problem=str(error))
+            records = ingest.read_records(spark, handoff.find_extract(spark, feed_folder, run_date), run_date)
+            if has_rows := _load(changes, records, log, screen):
+                after_step("load")
+                _update_histories(changes, log, screen, after_step)
+    except (LoadError, QualityError) as error:
+        log.mark_stopped()
+        log.store(logs)
+        status = LOAD_FAILED if isinstance(error, LoadError) else CHECK_FAILED
+        return DayResult(run_date, status, log.n_records, problem=str(error))
+    database.reclaim()
+    if not has_rows:
+        log.store(logs)
+        return DayResult(run_date, SKIPPED, log.n_records, problem="no record was admitted")
     after_step("publish")
 
-    backups.take(database, run_date)
-    return DayResult(run_date, OK, n_records, backup_name(run_date))
-
-
-def _refuse_past_day(changes: Transaction, run_date: date) -> None:
-    last_load = backlog.last_applied(changes, DIMENSION_TABLE)
-    if last_load and run_time(run_date) < last_load:
-        raise LoadError(f"the tables already hold the load of {last_load}; restore a backup to run {run_date}")
-
-
-def _update_dimension(changes: Transaction, raw: DataFrame, run_date: date, screened: bool) -> None:
-    """Create or merge the dimension. Without screening, a loss of data that no test could see fails the day."""
-    if not screened and not staging.rejected_rows(raw).where(F.col("reason") == staging.PRICE_TOO_LARGE).isEmpty():
-        raise QualityError("a price is too large to be staged")
-
-    staged = staging.stage(raw)
-    if DIMENSION_TABLE in changes:
+    if _snapshot_is_ahead(changes, run_date):
+        log.store(logs)
+        return DayResult(run_date, OK, log.n_records)
+    side_by_side(spark, lambda: backups.take(database, run_date), lambda: log.store(logs))
+    return DayResult(run_date, OK, log.n_records, backup_name(run_date))
+
+
+def _why_too_late(state: State, run_date: date) -> str | None:
+    load, last_load = run_time(run_date), backlog.last_applied(state, DIMENSION_TABLE)
+    if last_load and load < last_load:
+        return f"the tables already hold the load of {last_load}; restore a backup to run {run_date}"
+    if _snapshot_is_ahead(state, run_date) and load not in backlog.applied_loads(state.progress, SNAPSHOT_TABLE):
+        return f"the snapshot has passed {run_date} without it; restore a backup to run that day"
+    return None
+
+
+def _snapshot_is_ahead(state: State, run_date: date) -> bool:
+    last_load = backlog.last_applied(state, SNAPSHOT_TABLE)
+    return last_load is not None and last_load > run_time(run_date)
+
+
+def _load(changes: Transaction, records: DataFrame, log: RunLog, screen: bool) -> bool:
+    """Profile the extract and replace the raw table. Returns whether there are rows to go on with."""
+    if screen:
+        profile, n_admitted = ingest.load_screened(changes, records, label=str(log.run_date))
+        log.note("extract", profile)
+        log.note("load", {"refused": log.n_records - n_admitted})
+        return n_admitted > 0
+
+    loaded = ingest.write_raw(changes, records)
+    log.note("extract", loaded.profile)
+    log.expect_none("load", "untypable", loaded.n_untypable, loaded.typing_error())
+    loaded.require_whole()
+    # Staging drops such a row, which is a loss of data that no later test could see.
+    log.expect_none("stage", "too_large", loaded.n_too_large, QualityError("a price is too large to be staged"))
+    return True
+
+
+def _update_histories(changes: Transaction, log: RunLog, screened: bool, after_step: Callable[[str], None]) -> None:
+    raw, load = changes.read(RAW_TABLE), run_time(log.run_date)
+    staged, n_withheld = staging.stage(raw), 0
+    if dimension.starts_with(changes, load):
+        dimension.create_dimension(changes, staged, first_load=load)
+    else:
         spec = _SCREENED_DIMENSION if screened else DIMENSION
-        n_withheld = dimension.merge_load(changes, staging.latest_rows(staged), spec, label=str(run_date))
-        if n_withheld and not screened:
-            raise QualityError(f"{n_withheld} changes start at the same instant as a stored version")
+        n_withheld = dimension.merge_load(changes, staging.latest_rows(staged), spec, label=str(log.run_date))
+        backlog.mark_applied(changes, DIMENSION_TABLE, [load])
+    if screened:
+        log.note("dimension", {"withheld": n_withheld})
     else:
-        dimension.create_dimension(changes, staged)
-    backlog.mark_applied(changes, DIMENSION_TABLE, run_time(run_date))
+        collision = QualityError(f"{n_withheld} changes start at the same instant as a stored version")
+        log.expect_none("dimension", "withheld", n_withheld, collision)
+    after_step("dimension")
+
+    def advance_snapshot() -> None:
+        if not _snapshot_is_ahead(changes, log.run_date):
+            snapshot.merge_loads(changes, staged, [load])
+
+    # The checks do not read the snapshot, and it stays unpublished if they fail.
+    stored = changes.read(DIMENSION_TABLE)
+    (tests, gate), _ = side_by_side(changes.spark, lambda: run_tests_and_gate(raw, stored), advance_snapshot)
+    log.add("test", tests.lines)
+    tests.raise_on_failure()
+    after_step("tests")
+    after_step("snapshot")
+    log.add("gate", [(line.check_name, line.observed, line.status) for line in gate.lines])
+    gate.raise_on_failure()
+    after_step("gate")

@@ -1,6 +1,7 @@
 """Keeping the stored product dimension."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -15,18 +16,34 @@ from shelfline.products import rebuild, staging
 from shelfline.products.loads import load_times
 from shelfline.products.model import DIMENSION, DIMENSION_TABLE
 from shelfline.sources.concurrency import side_by_side
-from shelfline.sources.database import Database, Transaction
+from shelfline.sources.database import Database, State, Transaction
 from shelfline.sources.scratch import scratch_table
 
 WITHHELD_TABLE = "quarantine.withheld_versions"
 SET_ASIDE_TABLE = "quarantine.damaged_versions"
 
+_FIRST_LOAD = f"{DIMENSION_TABLE}/first_load"
+
 _log = logging.getLogger(__name__)
 
 
-def create_dimension(changes: Transaction, staged: DataFrame, spec: Dimension = DIMENSION) -> None:
-    """Store the first load: one current version per staged row."""
+def create_dimension(
+    changes: Transaction, staged: DataFrame, spec: Dimension = DIMENSION, first_load: datetime | None = None
+) -> None:
+    """Store the first load, whose `loaded_at` may be given: one current version per staged row."""
     changes.replace(DIMENSION_TABLE, scd2.initial_versions(staged, spec))
+    _record_origin(changes, [first_load] if first_load else [])
+
+
+def _record_origin(changes: Transaction, loads: Sequence[datetime]) -> None:
+    changes.progress[_FIRST_LOAD] = loads[0].isoformat() if loads else None
+    backlog.set_applied(changes, DIMENSION_TABLE, loads)
+
+
+def starts_with(state: State, load: datetime) -> bool:
+    """Whether a load creates the dimension: there is none yet, or it created this one and was then rolled back."""
+    was_first = state.progress.get(_FIRST_LOAD) == load.isoformat()
+    return DIMENSION_TABLE not in state or (was_first and not backlog.last_applied(state, DIMENSION_TABLE))
 
 
 def merge_load(changes: Transaction, latest: DataFrame, spec: Dimension = DIMENSION, label: str | None = None) -> int:
@@ -37,23 +54,24 @@ def merge_load(changes: Transaction, latest: DataFrame, spec: Dimension = DIMENS
     return _carry_out(changes, scd2.plan_load(changes.read(DIMENSION_TABLE), latest, spec), spec, label)
 
 
+def merge_loads(changes: Transaction, raw: DataFrame, loads: Sequence[datetime], spec: Dimension = DIMENSION) -> None:
+    """Apply some consecutive loads of `raw` in one pass. The first one creates the dimension if need be."""
+    if starts_with(changes, loads[0]):
+        first, *loads = loads
+        create_dimension(changes, staging.latest_rows(staging.stage(backlog.rows_of(raw, [first]))), spec, first)
+    if loads:
+        latest = staging.latest_per_load(staging.stage(backlog.rows_of(raw, loads)), loads)
+        _carry_out(changes, plan_backlog(changes.read(DIMENSION_TABLE), latest, spec), spec)
+        backlog.mark_applied(changes, DIMENSION_TABLE, loads)
+
+
 def catch_up(
     database: Database, raw: DataFrame, spec: Dimension = DIMENSION, loads_per_pass: int = backlog.LOADS_PER_PASS
 ) -> None:
-    """Apply, in order, the loads that the dimension has not seen. The first one creates it if need be."""
-    state = database.state()
-    pending = backlog.pending_loads(state, DIMENSION_TABLE, raw)
-    if pending and DIMENSION_TABLE not in state:
-        first = pending.pop(0)
-        with database.transaction() as changes:
-            create_dimension(changes, staging.latest_rows(staging.stage(backlog.rows_of(raw, [first]))), spec)
-            backlog.mark_applied(changes, DIMENSION_TABLE, first)
-
-    for loads in backlog.in_passes(pending, loads_per_pass):
-        latest = staging.latest_per_load(staging.stage(backlog.rows_of(raw, loads)), loads)
+    """Apply, in order, the loads that the dimension has not seen, with a commit after each pass."""
+    for loads in backlog.in_passes(backlog.pending_loads(database.state(), DIMENSION_TABLE, raw), loads_per_pass):
         with database.transaction() as changes:
-            _carry_out(changes, plan_backlog(changes.read(DIMENSION_TABLE), latest, spec), spec)
-            backlog.mark_applied(changes, DIMENSION_TABLE, loads[-1])
+            merge_loads(changes, raw, loads, spec)
         database.reclaim()
 
 
@@ -61,14 +79,14 @@ def rebuild_dimension(changes: Transaction, raw: DataFrame) -> None:
     """Replace the dimension with one built from all of the given loads."""
     loads = load_times(raw)
     changes.replace(DIMENSION_TABLE, rebuild.from_loads(raw, loads))
-    backlog.mark_applied(changes, DIMENSION_TABLE, max(loads, default=None))
+    _record_origin(changes, loads)
 
 
 def roll_back(changes: Transaction, moment: datetime) -> None:
     """Undo all versions after an instant, so that the loads since then can be applied again."""
     changes.replace(DIMENSION_TABLE, scd2.roll_back(changes.read(DIMENSION_TABLE), instant(moment)))
-    if last_load := backlog.last_applied(changes, DIMENSION_TABLE):
-        backlog.mark_applied(changes, DIMENSION_TABLE, min(last_load, moment))
+    applied = backlog.applied_loads(changes.progress, DIMENSION_TABLE)
+    backlog.set_applied(changes, DIMENSION_TABLE, [load for load in applied if load <= moment])
 
 
 def repair(changes: Transaction) -> None:
@@ -89,6 +107,8 @@ def _carry_out(changes: Transaction, plan: DataFrame, spec: Dimension, label: st
             lambda: changes.append(WITHHELD_TABLE, withheld, label),
             lambda: changes.replace_live(DIMENSION_TABLE, merged, stays_live=F.col("is_current")),
         )
+    for table in (DIMENSION_TABLE, WITHHELD_TABLE):
+        changes.compact(table)
     if n_withheld := tally.get["n_withheld"]:
         _log.warning("withheld %d incoming versions", n_withheld)
     return n_withheld

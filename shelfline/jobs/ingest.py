@@ -3,15 +3,17 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.errors import LoadError
+from shelfline.functions.parsing import is_missing
 from shelfline.jobs.verdicts import Verdict
-from shelfline.operators.coercion import UNTYPABLE, typable_rows, untypable_records
+from shelfline.operators.coercion import ORIGINAL, UNTYPABLE, typable_rows, untypable_records
 from shelfline.products import feed, staging
-from shelfline.products.model import FEED_ALIASES, FEED_COLUMNS, RAW_COLUMNS, RAW_TABLE
+from shelfline.products.model import FEED_ALIASES, FEED_COLUMNS, KEY, RAW_COLUMNS, RAW_TABLE
 from shelfline.sources import csv_text
 from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.copying import write_verified
@@ -56,36 +58,77 @@ def day_folder(feed_folder: str, day: date) -> str:
 
 
 def read_extract(spark: SparkSession, feed_folder: str, day: date) -> DataFrame:
+    """`read_records` from a feed folder's `day_folder`."""
+    return read_records(spark, day_folder(feed_folder, day), day)
+
+
+def read_records(spark: SparkSession, path: str, day: date) -> DataFrame:
     """One day's text records, bound by header name. A missing extract or column is a `LoadError`."""
-    records = read_csv(spark, day_folder(feed_folder, day), FEED_COLUMNS, FEED_ALIASES)
-    return records.select(F.lit(day).alias("feed_date"), "*")
+    return read_csv(spark, path, FEED_COLUMNS, FEED_ALIASES).select(F.lit(day).alias("feed_date"), "*")
 
 
-def load_raw(changes: Transaction, records: DataFrame) -> int:
-    """Replace the raw table with the typed records, all or nothing, and return their number.
+class RawLoad(NamedTuple):
+    """What was seen while an extract was written to the raw table.
 
-    Records are typed, counted and written in one pass. If one fits no type, the `LoadError` undoes the write.
+    `profile` has the number of `records`, the missing values as `null.<column>`, and `duplicate_ids`: the records
+    beyond the first of each product, where missing and untypable ids together are one product.
     """
-    seen = Observation()
-    coerced = feed.coerce_feed(records).observe(seen, F.count_if(UNTYPABLE).alias(UNTYPABLE))
-    n_records = write_verified(changes, RAW_TABLE, coerced.select(*RAW_COLUMNS))
-    if n_untypable := seen.get[UNTYPABLE]:
-        raise LoadError(f"{n_untypable} of {n_records} records hold a value that fits no type", n_records)
-    if n_records == 0:
-        raise LoadError("the extract has no records; loading it would mark every product as vanished")
-    return n_records
+
+    profile: dict[str, int]
+    n_untypable: int
+    n_too_large: int
+
+    def typing_error(self) -> LoadError:
+        """The error for a load with untypable records."""
+        n_records = self.profile["records"]
+        return LoadError(f"{self.n_untypable} of {n_records} records hold a value that fits no type", n_records)
+
+    def require_whole(self) -> None:
+        """Raise a `LoadError`, which undoes the write, unless there are records and all of them fit their types."""
+        if self.n_untypable:
+            raise self.typing_error()
+        if self.profile["records"] == 0:
+            raise LoadError("the extract has no records; loading it would mark every product as vanished")
 
 
-def load_screened(changes: Transaction, screened: DataFrame, label: str | None = None) -> tuple[int, int]:
-    """Quarantine the refused records, and replace the raw table with the admitted ones if there are any.
+def write_raw(changes: Transaction, records: DataFrame) -> RawLoad:
+    """Replace the raw table with the typed records. They are profiled, typed, counted and written in one pass."""
+    as_text, as_typed = Observation(), Observation()
+    is_too_large = staging.reject_reason() == staging.PRICE_TOO_LARGE
+    faults = F.count_if(UNTYPABLE).alias("n_untypable"), F.count_if(is_too_large).alias("n_too_large")
+    coerced = feed.coerce_feed(records.observe(as_text, *_profile_counts())).observe(as_typed, *faults)
+    write_verified(changes, RAW_TABLE, feed.with_sound_ids(coerced).select(*RAW_COLUMNS))
+    return RawLoad(_profile(as_text, changes.read(RAW_TABLE)), **as_typed.get)
 
-    Returns the numbers of all records and of the admitted ones.
+
+def load_raw(changes: Transaction, records: DataFrame) -> None:
+    """Replace the raw table with the typed records, all or nothing."""
+    write_raw(changes, records).require_whole()
+
+
+def load_screened(changes: Transaction, records: DataFrame, label: str | None = None) -> tuple[dict[str, int], int]:
+    """Quarantine the records that screening refuses, and replace the raw table with the others if there are any.
+
+    Returns the profile of all records, as in `RawLoad`, and the number of admitted ones.
     """
-    n_records, n_admitted = screened.agg(F.count("*"), F.count_if(F.col("verdict") == feed.ADMITTED)).first()
+    as_text = Observation()
+    screened = feed.screen(records.observe(as_text, *_profile_counts()))
+    n_admitted = feed.admitted_rows(screened).count()
     changes.append(REFUSED_TABLE, feed.refused_records(screened), label)
     if n_admitted:
         write_verified(changes, RAW_TABLE, feed.admitted_rows(screened))
-    return n_records, n_admitted
+    return _profile(as_text, feed.with_sound_ids(screened)), n_admitted
+
+
+def _profile_counts() -> list[Column]:
+    return [F.count("*").alias("records"), *[F.count_if(is_missing(name)).alias(name) for name in FEED_COLUMNS]]
+
+
+def _profile(as_text: Observation, typed: DataFrame) -> dict[str, int]:
+    counts = as_text.get
+    missing = {f"null.{name}": counts[name] for name in FEED_COLUMNS}
+    n_products = typed.select(KEY).distinct().count()
+    return {"records": counts["records"], **missing, "duplicate_ids": counts["records"] - n_products}
 
 
 def store_screened(changes: Transaction, screened: DataFrame) -> None:
@@ -99,7 +142,7 @@ def store_screened(changes: Transaction, screened: DataFrame) -> None:
 
 def type_records(changes: Transaction, records: DataFrame) -> DataFrame:
     """Return the records that fit their types as raw rows, and quarantine the others unchanged."""
-    coerced = feed.coerce_feed(records)
+    coerced = materialize(feed.coerce_feed(records).withColumn(ORIGINAL, F.when(F.col(UNTYPABLE), F.col(ORIGINAL))))
     changes.append(UNTYPABLE_TABLE, untypable_records(coerced).select(*records.columns))
     return typable_rows(coerced).select(*RAW_COLUMNS)
 
@@ -109,6 +152,12 @@ def quarantine_unstaged(changes: Transaction, raw: DataFrame) -> None:
     changes.replace(UNSTAGED_TABLE, staging.rejected_rows(raw))
 
 
+def cut_files(files: DataFrame, keep: Sequence[str] = (), aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Cut landed files into records, once. Only what has a `problem` keeps its `record_text`."""
+    extracted = csv_text.extract_records(files.select(*_ORIGIN, *keep, csv_text.TEXT), FEED_COLUMNS, aliases)
+    return materialize(extracted.withColumn("record_text", F.when(F.isnotnull(PROBLEM), F.col("record_text"))))
+
+
 def extract_files(
     changes: Transaction,
     files: DataFrame,
@@ -121,8 +170,7 @@ def extract_files(
     Each record keeps its file's columns `keep`. Refused files and rejected records go to a quarantine table, and
     their numbers are logged.
     """
-    extracted = csv_text.extract_records(files.select(*_ORIGIN, *keep, csv_text.TEXT), FEED_COLUMNS, aliases)
-    extracted = materialize(extracted.withColumn("record_text", F.when(F.isnotnull(PROBLEM), F.col("record_text"))))
+    extracted = cut_files(files, keep, aliases)
     records = extracted.where(F.isnull(PROBLEM)).select(*keep, *FEED_COLUMNS)
     side_by_side(
         changes.spark,
@@ -143,6 +191,7 @@ def archive_files(changes: Transaction, files: DataFrame) -> DataFrame:
         lambda: changes.append(ARCHIVE_TABLE, records.where(F.isnull(PROBLEM)).select("file_name", *RAW_COLUMNS)),
         lambda: _quarantine_unreadable(changes, records),
     )
+    changes.compact(ARCHIVE_TABLE)
     return records
 
 
@@ -165,15 +214,20 @@ def reconcile_archive(files: DataFrame, records: DataFrame, archive: DataFrame)
         .fillna(0)
         .withColumn("ok", F.expr("n_refused = 0 AND actual = expected"))
     )
-    return Verdict.of("load reconciliation", report, name="feed_date", fails=lambda day: not day.ok)
+    return Verdict("load reconciliation", files.sparkSession, report.schema, report.collect(), lambda day: not day.ok)
+
+
+def unreadable_input(records: DataFrame) -> DataFrame:
+    """The refused files and rejected records, with what the supplier needs to find and mend them."""
+    return records.where(F.isnotnull(PROBLEM)).select(*_ORIGIN, "record_number", PROBLEM, "record_text")
 
 
 def _quarantine_unreadable(changes: Transaction, records: DataFrame) -> None:
     tally = Observation()
-    unreadable = records.where(F.isnotnull(PROBLEM)).select(*_ORIGIN, "record_number", PROBLEM, "record_text")
-    counted = unreadable.observe(
+    counted = unreadable_input(records).observe(
         tally, F.count_if(F.isnull("record_number")).alias("files"), F.count("record_number").alias("records")
     )
     changes.append(UNREADABLE_TABLE, counted)
+    changes.compact(UNREADABLE_TABLE)
     if any(tally.get.values()):
         _log.warning("refused %(files)d files and %(records)d records", tally.get)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from shelfline.jobs import backlog
-from shelfline.jobs.buckets import update_keys
 from shelfline.operators.merge import upsert
 from shelfline.products import staging
 from shelfline.products.model import KEY
-from shelfline.sources.database import Database, Transaction
+from shelfline.sources.database import Database, State, Transaction
 
 LAST_LOADED_TABLE = "core.products_last_loaded"
-LAST_UPDATED_TABLE = "core.products_last_updated"
+UPDATES_TABLE = "core.product_updates"
 
 
 def merge_each_load(database: Database, raw: DataFrame) -> None:
@@ -23,11 +22,20 @@ def merge_each_load(database: Database, raw: DataFrame) -> None:
                 changes.replace(LAST_LOADED_TABLE, upsert(changes.read(LAST_LOADED_TABLE), rows, [KEY]))
             else:
                 changes.replace(LAST_LOADED_TABLE, rows)
-            backlog.mark_applied(changes, LAST_LOADED_TABLE, load)
+            backlog.mark_applied(changes, LAST_LOADED_TABLE, [load])
         database.reclaim()
 
 
 def merge_newest(changes: Transaction, staged: DataFrame) -> None:
-    """Merge rows that may be late or repeated. The last updated row wins, whenever it arrives."""
-    with update_keys(changes, staged, KEY) as products:
-        products.replace(LAST_UPDATED_TABLE, staging.latest_rows(products.with_stored(LAST_UPDATED_TABLE, staged)))
+    """Upsert rows that may be late or repeated, at the cost of these rows alone.
+
+    Each product's last updated row is appended. Rows that it supersedes are passed over by `newest_rows`, and are
+    dropped when the table's small folders are merged.
+    """
+    changes.append(UPDATES_TABLE, staging.latest_rows(staged))
+    changes.compact(UPDATES_TABLE, staging.latest_rows)
+
+
+def newest_rows(state: State) -> DataFrame:
+    """Each product's last updated row among all that `merge_newest` was given, whenever it arrived."""
+    return staging.latest_rows(state.read(UPDATES_TABLE))

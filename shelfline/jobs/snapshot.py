@@ -27,7 +27,8 @@ def merge_loads(changes: Transaction, staged: DataFrame, run_times: Sequence[dat
         stored = live = snapshot.empty_snapshot(staged, SNAPSHOT)
     with scratch_table(snapshot.plan_loads(stored, staged, run_times, SNAPSHOT)) as plan:
         changes.replace_live(SNAPSHOT_TABLE, snapshot.apply_plan(live, plan, SNAPSHOT), stays_live=F.isnull("valid_to"))
-    backlog.mark_applied(changes, SNAPSHOT_TABLE, max(run_times))
+    changes.compact(SNAPSHOT_TABLE)
+    backlog.mark_applied(changes, SNAPSHOT_TABLE, run_times)
 
 
 def merge_raw_table(changes: Transaction, raw: DataFrame) -> None:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfline.errors import QualityError
-from shelfline.operators.checks import FAIL, run_suite
-from shelfline.operators.gate import ERROR, WARN, gate_report
+from shelfline.operators import gate
+from shelfline.operators.checks import FAIL, SUITE_SCHEMA, SingleCurrent, SuiteResult, run_suite
 from shelfline.products.model import GATE, TESTS
 from shelfline.products.staging import stage
 from shelfline.sources.parquet import report_frame
@@ -20,30 +21,35 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Verdict:
-    """A finished report with one line per check, and the names of the lines that failed or warned."""
+    """A finished report with one line per check. A line is known by its first column."""
 
     subject: str
-    report: DataFrame
-    failures: tuple[str, ...]
-    warnings: tuple[str, ...]
-
-    @classmethod
-    def of(
-        cls,
-        subject: str,
-        report: DataFrame,
-        name: str,
-        fails: Callable[[Row], bool],
-        warns: Callable[[Row], bool] = lambda _: False,
-    ) -> Verdict:
-        """Compute a whole report once, and log the lines, known by their column `name`, that did not pass."""
-        lines = report.collect()
-        failures, warnings = (tuple(sorted(str(line[name]) for line in lines if test(line))) for test in (fails, warns))
-        if failures:
-            _log.error("%s failed: %s", subject, ", ".join(failures))
-        if warnings:
-            _log.warning("%s warns: %s", subject, ", ".join(warnings))
-        return cls(subject, report_frame(report.sparkSession, lines, report.schema), failures, warnings)
+    spark: SparkSession
+    schema: str | StructType
+    lines: Sequence[Row]
+    fails: Callable[[Row], bool]
+    warns: Callable[[Row], bool] = lambda _: False
+
+    def __post_init__(self) -> None:
+        if self.failures:
+            _log.error("%s failed: %s", self.subject, ", ".join(self.failures))
+        if self.warnings:
+            _log.warning("%s warns: %s", self.subject, ", ".join(self.warnings))
+
+    @property
+    def report(self) -> DataFrame:
+        """The lines as a table."""
+        return report_frame(self.spark, self.lines, self.schema)
+
+    @property
+    def failures(self) -> tuple[str, ...]:
+        """The names of the lines that block the run."""
+        return tuple(sorted(str(line[0]) for line in self.lines if self.fails(line)))
+
+    @property
+    def warnings(self) -> tuple[str, ...]:
+        """The names of the lines that only warn."""
+        return tuple(sorted(str(line[0]) for line in self.lines if self.warns(line)))
 
     @property
     def passed(self) -> bool:
@@ -58,16 +64,36 @@ class Verdict:
 
 def run_tests(raw: DataFrame, dimension: DataFrame) -> Verdict:
     """Run every declared test on the raw table, its staged rows and the dimension."""
-    report = run_suite({"raw": raw, "staged": stage(raw), "dim": dimension}, TESTS)
-    return Verdict.of("data tests", report, name="test_name", fails=lambda test: test.status == FAIL)
+    return _tests_verdict(raw.sparkSession, run_suite(_layers(raw, dimension), TESTS))
 
 
 def run_gate(dimension: DataFrame) -> Verdict:
     """Run all checks of the quality gate on the dimension."""
-    return Verdict.of(
+    return _gate_verdict(dimension.sparkSession, gate.gate_report(dimension, GATE).collect())
+
+
+def run_tests_and_gate(raw: DataFrame, dimension: DataFrame) -> tuple[Verdict, Verdict]:
+    """Both verdicts, for the scans of the tests alone: the gate adds its counts to one and reuses another."""
+    result = run_suite(_layers(raw, dimension), TESTS, extras={"dim": gate.row_lines(GATE)})
+    n_doubled = result.failures[f"dim.{SingleCurrent(GATE.key).name}"]
+    lines = [*result.extras["dim"], gate.duplicate_current_line(n_doubled)]
+    return _tests_verdict(raw.sparkSession, result), _gate_verdict(raw.sparkSession, lines)
+
+
+def _layers(raw: DataFrame, dimension: DataFrame) -> dict[str, DataFrame]:
+    return {"raw": raw, "staged": stage(raw), "dim": dimension}
+
+
+def _tests_verdict(spark: SparkSession, result: SuiteResult) -> Verdict:
+    return Verdict("data tests", spark, SUITE_SCHEMA, result.lines(), fails=lambda test: test.status == FAIL)
+
+
+def _gate_verdict(spark: SparkSession, lines: Sequence[Row]) -> Verdict:
+    return Verdict(
         "quality gate",
-        gate_report(dimension, GATE),
-        name="check_name",
-        fails=lambda check: check.status == ERROR,
-        warns=lambda check: check.status == WARN,
+        spark,
+        gate.REPORT_SCHEMA,
+        lines,
+        fails=lambda check: check.status == gate.ERROR,
+        warns=lambda check: check.status == gate.WARN,
     )

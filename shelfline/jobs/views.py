@@ -2,7 +2,7 @@
 
 from shelfline.products.model import RAW_TABLE
 from shelfline.products.staging import publish_view
-from shelfline.sources.database import Database
+from shelfline.sources.database import Database, State
 
 STAGED_VIEW = "staged_products"
 
@@ -12,10 +12,23 @@ def view_name(table: str) -> str:
     return table.replace(".", "_")
 
 
-def register_views(database: Database) -> None:
-    """Give every published table a session view, and the staged rows one too. Call again after a run."""
-    state = database.state()
-    for table in state.names():
-        state.read(table).createOrReplaceTempView(f"`{view_name(table)}`")
-    if RAW_TABLE in state:
-        publish_view(database.spark, view_name(RAW_TABLE), STAGED_VIEW)
+def register_views(database: Database, prefix: str = "") -> None:
+    """Give every published table a session view, and the staged rows one too, with `prefix` before their names.
+
+    From then on, each commit through this `Database` points the views at what it published. Call again to pick up
+    what another process has published.
+    """
+    views: set[str] = set()
+
+    def point_at(state: State) -> None:
+        tables = {prefix + view_name(table): table for table in state.names()}
+        for view, table in tables.items():
+            state.read(table).createOrReplaceTempView(f"`{view}`")
+        for view in views - tables.keys():
+            state.spark.catalog.dropTempView(view)
+        views.update(tables)
+        if RAW_TABLE in state:
+            publish_view(state.spark, prefix + view_name(RAW_TABLE), prefix + STAGED_VIEW)
+
+    point_at(database.state())
+    database.after_commit[f"views {prefix}"] = point_at

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.functions.logic import any_of, true_labels
 from shelfline.operators.intervals import count_overlaps, overlapping_pairs
 from shelfline.operators.scd2 import current_versions
+from shelfline.sources.concurrency import side_by_side
 
 PASS, FAIL = "PASS", "FAIL"
+SUITE_SCHEMA = "test_name string, failures bigint, status string"
 
 
 class Rule(ABC):
@@ -30,9 +34,9 @@ class Rule(ABC):
     def violations(self, rows: DataFrame) -> DataFrame:
         """What breaks the rule; no rows means that it holds."""
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        """The number of violations, as one row with one column."""
-        return self.violations(rows).agg(F.count("*"))
+    def count(self, rows: DataFrame) -> int:
+        """The number of violations."""
+        return self.violations(rows).count()
 
 
 class RowRule(Rule):
@@ -106,8 +110,12 @@ class AcceptedValues(Rule):
     def name(self) -> str:
         return f"accepted_values.{self.column}"
 
+    def is_broken(self) -> Column:
+        """Whether a row has another value."""
+        return ~F.col(self.column).isin(*self.values)
+
     def violations(self, rows: DataFrame) -> DataFrame:
-        return _rows_per_value(rows.where(~F.col(self.column).isin(*self.values)), self.column)
+        return _rows_per_value(rows.where(self.is_broken()), self.column)
 
 
 @dataclass(frozen=True)
@@ -138,15 +146,48 @@ class NoOverlaps(Rule):
     def violations(self, rows: DataFrame) -> DataFrame:
         return overlapping_pairs(rows, self.key)
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        return count_overlaps(rows, self.key)
+    def count(self, rows: DataFrame) -> int:
+        return count_overlaps(rows, self.key).first().n_pairs
+
+
+class SuiteResult(NamedTuple):
+    """The number of violations by test name, and the values of any extra aggregates by table."""
+
+    failures: dict[str, int]
+    extras: dict[str, Any]
+
+    def lines(self) -> list[Row]:
+        """A report in the shape of `SUITE_SCHEMA`."""
+        return [Row(test_name=name, failures=n, status=FAIL if n else PASS) for name, n in self.failures.items()]
 
 
-def run_suite(tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """One row per table and rule: `test_name`, the number of `failures`, and the `status` PASS or FAIL."""
-    counts = (count for layer, rules in suite.items() for count in _count_failures(layer, tables[layer], rules))
-    report = reduce(DataFrame.union, counts).toDF("test_name", "failures")
-    return report.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(FAIL))
+def run_suite(
+    tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Rule]], extras: Mapping[str, Column] | None = None
+) -> SuiteResult:
+    """Count the violations of each table's rules. A test is named `<table>.<rule>`.
+
+    One scan of a table settles its row rules, the value lists that hold, and an aggregate from `extras`. Only the
+    rules that group rows, and value lists that are broken, need a job of their own.
+    """
+    extras = extras or {}
+
+    def scan(layer: str, rules: list[Rule]) -> SuiteResult:
+        counts = F.array(*[F.count_if(rule.is_broken()) for rule in rules])
+        n_rows, extra = tables[layer].agg(counts, extras.get(layer, F.count("*"))).first()
+        failures = {
+            f"{layer}.{rule.name}": n if n == 0 or isinstance(rule, RowRule) else rule.count(tables[layer])
+            for rule, n in zip(rules, n_rows, strict=True)
+        }
+        return SuiteResult(failures, {layer: extra} if layer in extras else {})
+
+    def group(layer: str, rule: Rule) -> SuiteResult:
+        return SuiteResult({f"{layer}.{rule.name}": rule.count(tables[layer])}, {})
+
+    by_row = {layer: [rule for rule in suite[layer] if isinstance(rule, RowRule | AcceptedValues)] for layer in suite}
+    groupings = [partial(group, layer, rule) for layer in suite for rule in suite[layer] if rule not in by_row[layer]]
+    scans = [partial(scan, layer, rules) for layer, rules in by_row.items()]
+    results = side_by_side(next(iter(tables.values())).sparkSession, *groupings, *scans)
+    return SuiteResult(*(dict(sorted(ChainMap(*parts).items())) for parts in zip(*results, strict=True)))
 
 
 def broken_rows(rows: DataFrame, rules: Mapping[str, RowRule], label: str) -> DataFrame:
@@ -155,17 +196,5 @@ def broken_rows(rows: DataFrame, rules: Mapping[str, RowRule], label: str) -> Da
     return rows.where(any_of(broken.values())).select(F.explode(true_labels(broken)).alias(label), "*")
 
 
-def _count_failures(layer: str, rows: DataFrame, rules: Sequence[Rule]) -> Iterator[DataFrame]:
-    row_counts = []
-    for rule in rules:
-        test_name = F.lit(f"{layer}.{rule.name}")
-        if isinstance(rule, RowRule):
-            row_counts.append(F.struct(test_name, F.count_if(rule.is_broken())))
-        else:
-            yield rule.count(rows).select(test_name, "*")
-    if row_counts:
-        yield rows.agg(F.array(*row_counts).alias("counts")).select(F.inline("counts"))
-
-
 def _rows_per_value(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("n_rows"))

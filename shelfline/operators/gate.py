@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant
@@ -12,6 +12,7 @@ from shelfline.functions.logic import any_of, first_label, is_true
 from shelfline.operators.checks import PASS, SingleCurrent
 
 WARN, ERROR = "WARN", "ERROR"
+REPORT_SCHEMA = "check_name string, status string, observed bigint, latest_valid_from timestamp_ntz"
 
 CHECK_NAMES = (
     "row_count",
@@ -53,14 +54,26 @@ def gate_report(dimension: DataFrame, gate: Gate, names: Collection[str] = CHECK
         (dimension, _row_checks(gate)),
         (SingleCurrent(gate.key).violations(dimension), {"duplicate_current": _must_be_zero(F.count("*"))}),
     ]
-    reports = []
-    for rows, checks in sources:
-        lines = [F.struct(F.lit(name).alias("check_name"), *checks[name]) for name in checks if name in names]
-        if lines:
-            reports.append(rows.agg(F.array(*lines).alias("lines")))
+    wanted = [(rows, {name: checks[name] for name in checks if name in names}) for rows, checks in sources]
+    reports = [rows.agg(_lines(checks).alias("lines")) for rows, checks in wanted if checks]
     return reduce(DataFrame.union, reports).select(F.inline("lines"))
 
 
+def row_lines(gate: Gate) -> Column:
+    """An aggregate with the lines of the seven checks that need no shuffle, to go along with another scan."""
+    return _lines(_row_checks(gate))
+
+
+def duplicate_current_line(n_keys: int) -> Row:
+    """The eighth line, where the number of keys with several current rows is known already."""
+    status = ERROR if n_keys else PASS
+    return Row(check_name="duplicate_current", status=status, observed=n_keys, latest_valid_from=None)
+
+
+def _lines(checks: dict[str, list[Column]]) -> Column:
+    return F.array(*[F.struct(F.lit(name).alias("check_name"), *outcome) for name, outcome in checks.items()])
+
+
 def _row_checks(gate: Gate) -> dict[str, list[Column]]:
     is_current = F.col("is_current")
     n_rows, n_current = F.count("*"), F.count_if(is_current)

@@ -1,20 +1,28 @@
 """The daily job run over every extract of `product_feed`, starting with no tables."""
 
 from contextlib import suppress
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.jobs.daily import OK, open_location, run_day
+from shelfline.jobs.ingest import day_folder
+from shelfline.jobs.repricing import reprice_extract
+from shelfline.jobs.run_log import RUN_LOG_SCHEMA, RUN_LOG_TABLE
 from shelfline.operators.scd2 import initial_versions
 from shelfline.operators.snapshot import empty_snapshot
 from shelfline.plans.workbench import delivered_feed
-from shelfline.products.model import DIMENSION, DIMENSION_TABLE, RAW_SCHEMA, SNAPSHOT, SNAPSHOT_TABLE
+from shelfline.products.assortment import stacked_histories
+from shelfline.products.model import DIMENSION, DIMENSION_TABLE, FEED_COLUMNS, RAW_SCHEMA, SNAPSHOT, SNAPSHOT_TABLE
 from shelfline.products.staging import stage
-from shelfline.sources.parquet import report_frame
+from shelfline.sources.csv_folders import csv_writer
+from shelfline.sources.parquet import read_table, report_frame
 from shelfline.sources.scratch import scratch_folder
 
-_RUN_LOG = (
+REPRICED_DAY = date(2024, 3, 12)
+
+_DAY_SUMMARY = (
     "feed_date date, n_records bigint, status string, dim_rows bigint, dim_current bigint, "
     "snapshot_rows bigint, snapshot_open bigint, backup_name string"
 )
@@ -30,7 +38,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
             if result.status == OK:
                 sizes = _table_sizes(*_published_histories(spark, location))
             lines.append((day, result.n_records, result.status, *sizes, result.backup_name))
-    return report_frame(spark, lines, _RUN_LOG)
+    return report_frame(spark, lines, _DAY_SUMMARY)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +56,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
                 last_good_day = day
         if last_good_day:
             run_day(spark, feed_folder, location, last_good_day)
-
-    def versions(table: DataFrame, history: str, version_key: str) -> DataFrame:
-        labels = [F.lit(history).alias("history"), F.col(version_key).alias("version_key")]
-        return table.select(*labels, *SNAPSHOT.columns, "valid_from", "valid_to")
-
-    dimension, snapshot = _published_histories(spark, location)
-    return versions(dimension, "dim", "surrogate_key").union(versions(snapshot, "snapshot", "scd_id"))
+    return _published_versions(spark, location)
 
 
 def daily_run_screened(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,32 @@ def daily_run_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_histories(spark, location)[0]
 
 
+def daily_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job's log: each extract's profile and what every step found, up to the step that stopped the day."""
+    location = scratch_folder(spark, "daily").path
+    with delivered_feed(spark, data_dir) as (feed_folder, days):
+        for day in days:
+            run_day(spark, feed_folder, location, day)
+    no_lines = report_frame(spark, [], RUN_LOG_SCHEMA)
+    return open_location(spark, location).logs.state().read_or_empty(RUN_LOG_TABLE, like=no_lines)
+
+
+def reprice_rerun(
+    spark: SparkSession, data_dir: str, day: date = REPRICED_DAY, feed_folder: str | None = None
+) -> DataFrame:
+    """Both history tables after two screened days: the raw table as an extract, then its repriced copy.
+
+    The two extracts are written to `feed_folder`, if one is named.
+    """
+    location, next_day = scratch_folder(spark, "daily").path, day + timedelta(days=1)
+    feed_folder = feed_folder or f"{location}/feed"
+    csv_writer(read_table(spark, data_dir, "raw_products").select(*FEED_COLUMNS)).save(day_folder(feed_folder, day))
+    reprice_extract(read_table(spark, data_dir, "reprice_requests"), feed_folder, day, feed_folder, next_day)
+    for run_date in (day, next_day):
+        run_day(spark, feed_folder, location, run_date, screen=True).raise_on_failure()
+    return _published_versions(spark, location)
+
+
 class _Killed(BaseException):
     """Ends a run the way a lost process does: no handler runs, and nothing is cleaned up."""
 
@@ -85,6 +113,10 @@ def _published_histories(spark: SparkSession, location: str) -> tuple[DataFrame,
     )
 
 
+def _published_versions(spark: SparkSession, location: str) -> DataFrame:
+    return stacked_histories(*_published_histories(spark, location)).drop("is_current")
+
+
 def _table_sizes(dimension: DataFrame, snapshot: DataFrame) -> tuple[int, ...]:
     return (
         *dimension.agg(F.count("*"), F.count_if("is_current")).first(),

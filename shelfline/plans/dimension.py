@@ -1,23 +1,27 @@
 """Building and changing the Type 2 product dimension."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant
-from shelfline.jobs import dimension
+from shelfline.jobs import dimension, late_loads, snapshot
 from shelfline.operators import history, scd2
 from shelfline.operators.scd2 import Dimension
 from shelfline.plans.workbench import empty_database, latest_load, staged_load, working_copy
 from shelfline.products import audits, rebuild
-from shelfline.products.model import DIMENSION, DIMENSION_TABLE
+from shelfline.products.loads import load_times
+from shelfline.products.model import DIMENSION, DIMENSION_TABLE, SNAPSHOT_TABLE
 from shelfline.products.staging import stage
+from shelfline.sources.backups import Backups
 from shelfline.sources.parquet import read_table
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import materialize, scratch_folder
 
 ROLLBACK_INSTANT = datetime(2024, 2, 15)
 AUDIT_INSTANT = datetime(2024, 3, 6)
+LATE_LOAD = datetime(2024, 3, 5, 12)
 
 
 def scd2_initial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +74,20 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(DIMENSION_TABLE)
 
 
+def late_load_replay(spark: SparkSession, data_dir: str, late_load: datetime = LATE_LOAD) -> DataFrame:
+    """The corrections to both history tables when one load of the backlog turns up only after all the others."""
+    raw = read_table(spark, data_dir, "raw_loads")
+    database = working_copy(spark, data_dir, DIMENSION_TABLE, SNAPSHOT_TABLE)
+    with scratch_folder(spark, "backups") as folder:
+        backups, on_time = Backups(spark, folder.path), raw.where(F.col("loaded_at") != instant(late_load))
+        backups.take(database, min(load_times(raw), default=late_load).date() - timedelta(days=1))
+        dimension.catch_up(database, on_time)
+        snapshot.catch_up(database, on_time)
+        before = database.state()
+        late_loads.replay_late_loads(database, backups, raw)
+    return late_loads.corrections(before, database.state())
+
+
 def scd2_bitemporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dimension built from all loads, which also records the load that opened and closed each version."""
     raw, database, spec = read_table(spark, data_dir, "raw_loads"), empty_database(spark), DIMENSION.bitemporal()

@@ -14,6 +14,15 @@ def _changes_only(rows: str, order: str) -> str:
     return f"(FROM {rows} QUALIFY {values} IS DISTINCT FROM {before})"
 
 
+def _both_histories(raw: str) -> str:
+    dimension = rules.after_each_load("dim_products", 1, rules.applied("stored", "load"), raw)
+    advance = rules.advanced("stored", "load", "(SELECT loaded_at FROM run)")
+    values = f"{rules.SNAPSHOT_VALUES}, valid_from, valid_to"
+    return f"""(
+        SELECT 'dim' AS history, surrogate_key AS version_key, {values}, is_current FROM {dimension} UNION ALL
+        SELECT 'snapshot', scd_id, {values}, NULL FROM {rules.after_each_load("product_snapshot", 1, advance, raw)})"""
+
+
 SCD2_INITIAL = f"SELECT * FROM {rules.versions(STAGED_LOAD, 'created_at')}"
 
 SCD2_INCREMENTAL = f"SELECT * FROM {rules.applied('dim_products', LATEST_LOAD)}"
@@ -49,6 +58,12 @@ SCD2_CONFLICTS = f"""
 
 SCD2_BACKFILL = f"SELECT * FROM {rules.after_each_load('dim_products', 1, rules.applied('stored', 'load'))}"
 
+LATE_LOAD_REPLAY = f"""
+    WITH before AS MATERIALIZED {_both_histories("(FROM raw_loads WHERE loaded_at <> '2024-03-05 12:00:00')")},
+    after AS MATERIALIZED {_both_histories("raw_loads")}
+    SELECT history, 'REMOVED' AS correction, * EXCLUDE (history) FROM (FROM before EXCEPT ALL FROM after)
+    UNION ALL SELECT history, 'ADDED', * EXCLUDE (history) FROM (FROM after EXCEPT ALL FROM before)"""
+
 SCD2_BITEMPORAL = "SELECT * FROM " + rules.after_each_load(
     start=rules.versions(f"(FROM loads WHERE loaded_at = {_FIRST_LOAD})", "created_at", more=_LOAD_COLUMNS),
     first_step=2,

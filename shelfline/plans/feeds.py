@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.errors import LoadError
-from shelfline.jobs import ingest
+from shelfline.jobs import handoff, ingest
 from shelfline.operators import coercion, profiling
 from shelfline.plans.workbench import delivered_feed, empty_database, working_copy
 from shelfline.products import feed
 from shelfline.products.model import FEED_COLUMNS, FEED_SCHEMA, KEY, RAW_TABLE
-from shelfline.sources.csv_folders import csv_writer, read_typed_csv
+from shelfline.sources.csv_folders import export_csv, read_typed_csv
 from shelfline.sources.parquet import read_table
 from shelfline.sources.scratch import scratch_folder
 
@@ -24,12 +24,17 @@ def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         return ingest.extract_files(changes, read_table(spark, data_dir, "feed_files"), output, keep=["file_id"])
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after a round trip through a folder of CSV files."""
+def extract_handoff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The manifest of the landed files, once exported as one extract per day under `target`, if one is named."""
+    target = target or scratch_folder(spark, "extracts").path
+    _log.info("extracts: %s", handoff.export_extracts(read_table(spark, data_dir, "feed_files"), target))
+    return handoff.manifest_store(spark, target).read(handoff.MANIFEST_TABLE)
+
+
+def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The raw table after a round trip through CSV files, which stay in the new `folder` if one is named."""
     rows = read_table(spark, data_dir, "raw_products").select(*FEED_COLUMNS)
-    folder = scratch_folder(spark, "export")
-    csv_writer(rows).mode("overwrite").save(folder.path)
-    return read_typed_csv(spark, folder.path, rows.schema)
+    return read_typed_csv(spark, export_csv(rows, folder), rows.schema)
 
 
 def raw_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:

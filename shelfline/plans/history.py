@@ -37,6 +37,12 @@ def history_diff(
     return assortment.changes_between(read_table(spark, data_dir, "product_snapshot"), earlier, later)
 
 
+def history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both history tables joined over time: which version held while a product was listed, in stock or gone."""
+    tables = (read_table(spark, data_dir, name) for name in ("dim_products", "product_snapshot"))
+    return assortment.product_timeline(*tables)
+
+
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension as an audit log: one entry per changed attribute, with its old and new value."""
     return change_log(read_table(spark, data_dir, "dim_products"), KEY, assortment.TRACKED_BY_PRECEDENCE)

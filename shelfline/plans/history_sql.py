@@ -6,6 +6,13 @@ from shelfline.plans.snapshots_sql import LASTING_VERSIONS, unbroken_runs
 _GREATEST_FIRST = descending("valid_from, price, title, category, description")
 
 
+def _state_at_each_edge(table: str, values: str) -> str:
+    return f"""(
+        SELECT product_id, edge, true AS is_there, {values} FROM edges JOIN {table} USING (product_id)
+        WHERE {valid_at("edge")}
+        QUALIFY row_number() OVER (PARTITION BY product_id, edge ORDER BY {descending("valid_from, " + values)}) = 1)"""
+
+
 def _state_at(moment: str) -> str:
     return f"""(
         FROM product_snapshot WHERE {valid_at(moment)}
@@ -64,3 +71,19 @@ STOCKOUT_SPELLS = f"""
             THEN 'restocked'
         ELSE 'other' END AS outcome
     FROM {unbroken_runs("(FROM used WHERE availability = 'OutOfStock')", "product_id")} s"""
+
+HISTORY_TIMELINE = f"""
+    WITH edges AS (
+        FROM (SELECT product_id, unnest([valid_from, valid_to]) AS edge FROM dim_products
+            UNION SELECT product_id, unnest([valid_from, valid_to]) FROM product_snapshot) WHERE edge IS NOT NULL),
+    states AS (
+        SELECT product_id, edge, struct_pack(
+            coverage := CASE WHEN d.is_there AND s.is_there THEN 'both' WHEN d.is_there THEN 'only_dim'
+                WHEN s.is_there THEN 'only_snapshot' END,
+            surrogate_key, dim_price := d.price, scd_id, snapshot_price := s.price, availability) AS state
+        FROM edges
+        LEFT JOIN {_state_at_each_edge("dim_products", "price, surrogate_key")} d USING (product_id, edge)
+        LEFT JOIN {_state_at_each_edge("product_snapshot", "price, scd_id, availability")} s USING (product_id, edge)),
+    starts AS (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY product_id ORDER BY edge)),
+    stretches AS (SELECT *, lead(edge) OVER (PARTITION BY product_id ORDER BY edge) AS valid_to FROM starts)
+    SELECT product_id, edge AS valid_from, valid_to, unnest(state) FROM stretches WHERE state.coverage IS NOT NULL"""

@@ -11,18 +11,18 @@ from shelfline.plans.staging import SAMPLE_SEED, SAMPLE_SIZE, sample_exact_n
 from shelfline.plans.workbench import empty_database, latest_load, staged_load
 from shelfline.products import loads, pricing
 from shelfline.products.model import DIMENSION_TABLE, KEY
-from shelfline.sources.csv_folders import csv_writer
+from shelfline.sources.csv_folders import export_csv
 from shelfline.sources.parquet import read_table
-from shelfline.sources.scratch import materialize, scratch_folder
+from shelfline.sources.scratch import materialize
 
 REPORT_TIME = datetime(2024, 3, 1)
 MOVES_PER_CATEGORY = 10
 
 
-def bulk_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows after the requested price rises, which are also written out as CSV."""
-    edited = pricing.reprice(staged_load(spark, data_dir), read_table(spark, data_dir, "reprice_requests"))
-    csv_writer(edited).save((scratch_folder(spark, "reprice") / "products").path)
+def bulk_reprice(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The staged rows after the requested price rises, which are also written as CSV, to `folder` if one is named."""
+    edited = materialize(pricing.reprice(staged_load(spark, data_dir), read_table(spark, data_dir, "reprice_requests")))
+    export_csv(edited, folder)
     return edited
 
 

@@ -75,10 +75,15 @@ def latest(raw: str, per: str = "product_id") -> str:
     return f"(FROM {staged(raw)} QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {LATEST_FIRST}) = 1)"
 
 
+def numbered_loads(raw: str) -> str:
+    """Each load with its `step`, from 1."""
+    return f"(SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS step FROM {raw} GROUP BY loaded_at)"
+
+
 STAGED_LOAD = staged("raw_products")
 LATEST_LOAD = latest("raw_products")
 LATEST_PER_LOAD = latest("raw_loads", per="product_id, loaded_at")
-NUMBERED_LOADS = "(SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS step FROM raw_loads GROUP BY loaded_at)"
+NUMBERED_LOADS = numbered_loads("raw_loads")
 
 
 def versions(rows: str, start: str, end: str = "NULL::TIMESTAMP", current: str = "true", more: str = "") -> str:
@@ -147,13 +152,14 @@ def advanced(snapshot: str, load: str, run_time: str) -> str:
         SELECT {SNAPSHOT_VALUES}, {version_key("opens_at")}, updated_at, opens_at, NULL FROM {opening})"""
 
 
-def after_each_load(start: str, first_step: int, step: str) -> str:
-    """The table `start` after `step` was done for each load of `raw_loads` from number `first_step` on.
+def after_each_load(start: str, first_step: int, step: str, raw: str = "raw_loads") -> str:
+    """The table `start` after `step` was done for each load of `raw` from number `first_step` on.
 
     `step` may read `stored` (the table so far), `load` (the load's latest rows) and `run` (its `loaded_at`).
     """
     return f"""(
-        WITH RECURSIVE runs AS MATERIALIZED {NUMBERED_LOADS}, loads AS MATERIALIZED {LATEST_PER_LOAD},
+        WITH RECURSIVE runs AS MATERIALIZED {numbered_loads(raw)},
+        loads AS MATERIALIZED {latest(raw, per="product_id, loaded_at")},
         states AS (
             -- The row without content keeps the recursion going while the table is empty.
             (SELECT {first_step}::BIGINT AS step, s AS content FROM {start} s UNION ALL SELECT {first_step}, NULL)

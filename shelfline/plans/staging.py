@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs import ingest, latest
-from shelfline.jobs.views import STAGED_VIEW, view_name
+from shelfline.jobs.views import STAGED_VIEW
 from shelfline.operators.sampling import sample_keys
 from shelfline.plans.workbench import empty_database, latest_load, staged_load
 from shelfline.products import loads, staging
-from shelfline.products.model import KEY, RAW_TABLE
-from shelfline.sources.parquet import read_table
+from shelfline.products.model import KEY
+from shelfline.sources.parquet import read_table, table_path
 
 SAMPLE_SIZE, SAMPLE_SEED = 20, 42
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows, published as a session view that follows the raw table."""
-    read_table(spark, data_dir, "raw_products").createOrReplaceTempView(view_name(RAW_TABLE))
-    return staging.publish_view(spark, view_name(RAW_TABLE), STAGED_VIEW)
+    return staging.publish_view(spark, f"parquet.`{table_path(data_dir, 'raw_products')}`", STAGED_VIEW)
 
 
 def stage_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from shelfline.functions.instants import end_or_sentinel, instant
 from shelfline.functions.money import percent_change
 from shelfline.jobs.copies import layer_of
 from shelfline.jobs.snapshot import as_one_load
+from shelfline.jobs.views import STAGED_VIEW, register_views
 from shelfline.operators import scd2, snapshot
 from shelfline.operators.gate import gate_report
 from shelfline.plans.dimension import scd2_change_set
@@ -17,7 +18,7 @@ from shelfline.products import audits, pricing, staging
 from shelfline.products.loads import last_load_time
 from shelfline.products.model import DEFAULT_BRAND, GATE, KEY, MAIN_TABLES, RAW_TABLE, SNAPSHOT
 from shelfline.sources.copying import write_verified
-from shelfline.sources.parquet import read_table
+from shelfline.sources.parquet import read_table, table_path
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +49,12 @@ def load_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A staging view once the table under it is switched to the archive of all loads: the view follows."""
-    read_table(spark, data_dir, "raw_products").createOrReplaceTempView("inspected_raw")
-    staging.publish_view(spark, "inspected_raw", "inspected_staged")
-    read_table(spark, data_dir, "raw_loads").createOrReplaceTempView("inspected_raw")
-    return spark.table("inspected_staged")
+    """A staging view after a later commit has made the archive of all loads the raw table: the view follows."""
+    database = working_copy(spark, data_dir, RAW_TABLE)
+    register_views(database, prefix="inspected_")
+    with database.transaction() as changes:
+        changes.attach(RAW_TABLE, table_path(data_dir, "raw_loads"))
+    return spark.table(f"inspected_{STAGED_VIEW}")
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +70,7 @@ def staging_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded texts that staging trims."""
-    columns = ["title", "description", "url", "availability"]
-    return staging.cleaning_effects(read_table(spark, data_dir, "raw_products"), columns)
+    return staging.cleaning_effects(read_table(spark, data_dir, "raw_products"), staging.TRIMMED_COLUMNS, F.trim)
 
 
 def cleaned_currencies(spark: SparkSession, data_dir: str) -> DataFrame:

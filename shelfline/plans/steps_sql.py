@@ -40,7 +40,7 @@ STAGING_OUTCOMES = f"""
     SELECT loaded_at, coalesce({REJECT_REASON}, 'staged') AS outcome, count(*) AS n_rows FROM raw_loads GROUP BY ALL"""
 
 TRIMMED_VALUES = " UNION ALL ".join(
-    _altered(name, f"trim({name}, ' ')") for name in ("title", "description", "url", "availability")
+    _altered(name, f"trim({name}, ' ')") for name in "title brand description url currency availability".split()
 )
 CLEANED_CURRENCIES = _altered("currency", rules.CLEAN_CURRENCY)
 CLEANED_BRANDS = _altered("brand", rules.CLEAN_BRAND)

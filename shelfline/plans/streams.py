@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfline.jobs import event_time, latest
 from shelfline.jobs.ingest import ARCHIVE_TABLE
-from shelfline.jobs.latest import LAST_UPDATED_TABLE
 from shelfline.operators.scd2 import initial_versions
 from shelfline.operators.snapshot import empty_snapshot
 from shelfline.plans.workbench import empty_database
@@ -30,12 +30,12 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest state, from raw rows that arrive late and repeated."""
-    return _run_scattered(spark, data_dir, tables.maintain_newest).read(LAST_UPDATED_TABLE)
+    return latest.newest_rows(_run_scattered(spark, data_dir, tables.maintain_newest))
 
 
 def stream_late_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history by update time, from raw rows that arrive out of order."""
-    return _run_scattered(spark, data_dir, tables.maintain_event_time_history).read(tables.EVENT_TIME_TABLE)
+    return event_time.history(_run_scattered(spark, data_dir, tables.maintain_event_time_history))
 
 
 def stream_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfline.operators import as_of
 from shelfline.operators.intervals import merge_intervals
 from shelfline.operators.scd2 import current_versions
 from shelfline.operators.skew import salted_join
-from shelfline.products.model import KEY
+from shelfline.products.model import KEY, SNAPSHOT
 
 IN_STOCK, OUT_OF_STOCK = "InStock", "OutOfStock"
 
@@ -80,3 +80,35 @@ def stockout_spells(snapshot: DataFrame) -> DataFrame:
     return spells.join(restocks, [KEY, "valid_to"], "left").select(
         KEY, F.col("valid_from").alias("spell_start"), F.col("valid_to").alias("spell_end"), outcome.alias("outcome")
     )
+
+
+def product_timeline(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per product, the stretches in which the same version of each history table held, and which of them had one."""
+    times = (KEY, "valid_from", "valid_to")
+    aligned = as_of.align(
+        KEY,
+        dim=dimension.select(*times, "price", "surrogate_key"),
+        snapshot=snapshot.select(*times, "price", "scd_id", "availability"),
+    )
+    coverage = first_label({"only_dim": F.isnull("snapshot"), "only_snapshot": F.isnull("dim")}, otherwise="both")
+    return aligned.select(
+        *times,
+        coverage.alias("coverage"),
+        "dim.surrogate_key",
+        F.col("dim.price").alias("dim_price"),
+        "snapshot.scd_id",
+        F.col("snapshot.price").alias("snapshot_price"),
+        "snapshot.availability",
+    )
+
+
+def stacked_histories(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The rows of both history tables in one shape, told apart by `history`. A snapshot row has no `is_current`."""
+
+    def versions(table: DataFrame, history: str, version_key: str, *own: str) -> DataFrame:
+        labels = [F.lit(history).alias("history"), F.col(version_key).alias("version_key")]
+        return table.select(*labels, *SNAPSHOT.columns, "valid_from", "valid_to", *own)
+
+    return versions(dimension, "dim", "surrogate_key", "is_current").unionByName(
+        versions(snapshot, "snapshot", "scd_id"), allowMissingColumns=True
+    )

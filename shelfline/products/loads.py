@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfline.errors import LoadError
 from shelfline.functions.instants import instants, start_of_hour
 from shelfline.functions.logic import differs, fields_differ, first_label
 from shelfline.functions.money import relative_change
@@ -17,12 +18,20 @@ from shelfline.products import staging
 from shelfline.products.model import KEY, TRACKED
 from shelfline.sources.parquet import report_frame
 
+MAX_LOADS = 10_000
+
 _FATES = ("added", "removed", "changed", "restamped", "same")
 
 
 def load_times(raw: DataFrame) -> list[datetime]:
-    """The `loaded_at` of every load, in order: one value per run of the loader, however large the loads are."""
-    return sorted(row.loaded_at for row in raw.select("loaded_at").distinct().collect())
+    """The `loaded_at` of every load, in order: one value per run of the loader, however large the loads are.
+
+    More than `MAX_LOADS` are a `LoadError`, since the column then stamps rows rather than loads.
+    """
+    times = [row.loaded_at for row in raw.select("loaded_at").distinct().orderBy("loaded_at").take(MAX_LOADS + 1)]
+    if len(times) > MAX_LOADS:
+        raise LoadError(f"loaded_at has over {MAX_LOADS} values; stamp whole loads, or pass a shorter period")
+    return times
 
 
 def last_load_time(raw: DataFrame) -> datetime | None:

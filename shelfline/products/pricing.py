@@ -3,15 +3,18 @@
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.instants import instant, seconds_between
 from shelfline.functions.keys import draw_below
 from shelfline.functions.money import percent_change, scale_price
+from shelfline.operators.coercion import UNTYPABLE, original_records
 from shelfline.operators.dedupe import greatest_row
 from shelfline.operators.scd2 import current_versions
 from shelfline.operators.skew import find_hot_keys, salted_join
+from shelfline.products import staging
+from shelfline.products.feed import coerce_feed
 from shelfline.products.model import KEY
 
 # The price rises that may be requested, and the mark of a title that was touched by one.
@@ -40,21 +43,33 @@ def reprice(staged: DataFrame, requests: DataFrame) -> DataFrame:
 
     Rows without a request pass unchanged, as do rows whose new price would not fit the price type.
     """
+    priced = _with_new_price(staged, requests, F.col("price"))
+    edited = priced.withColumns(_edits(F.col("new_price"), F.col("requested_at")))
+    return edited.select(*staged.columns, F.isnotnull("new_price").alias("repriced"))
+
+
+def reprice_records(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """The same edit on the text records of an extract, for those whose staged row `reprice` would change.
+
+    All other records and values stay as they came, and the prefix goes before the untrimmed title.
+    """
+    is_staged = ~F.col(UNTYPABLE) & staging.reject_reason().isNull()
+    priced = _with_new_price(coerce_feed(records), requests, F.when(is_staged, staging.staged_value("price")))
+    edits = _edits(F.col("new_price").cast("string"), F.col("requested_at").cast("string"))
+    return original_records(priced).withColumns(edits).select(records.columns)
+
+
+def _with_new_price(rows: DataFrame, requests: DataFrame, price: Column) -> DataFrame:
+    """Add each product's last valid request, and `new_price`, which is null if the row is not to change."""
     valid = requests.where(F.isnotnull(KEY) & F.col("factor").between(MIN_FACTOR, MAX_FACTOR))
     last = greatest_row(valid, [KEY], ["requested_at", "request_id"])
-    repriced, title = F.isnotnull("new_price"), F.col("title")
-    edits = {
-        "price": F.coalesce("new_price", "price"),
-        "title": F.when(repriced & F.col("retitle"), F.concat(F.lit(RETITLE_PREFIX), title)).otherwise(title),
-        "updated_at": F.when(repriced, F.col("requested_at")).otherwise(F.col("updated_at")),
-        "repriced": repriced,
-    }
-    return (
-        salted_join(staged, last, [KEY], "left")
-        .withColumn("new_price", scale_price(F.col("price"), F.col("factor")))
-        .withColumns(edits)
-        .select(*staged.columns, "repriced")
-    )
+    return salted_join(rows, last, [KEY], "left").withColumn("new_price", scale_price(price, F.col("factor")))
+
+
+def _edits(price: Column, updated_at: Column) -> dict[str, Column]:
+    title = F.when(F.col("retitle"), F.concat(F.lit(RETITLE_PREFIX), "title")).otherwise(F.col("title"))
+    values = {"price": price, "title": title, "updated_at": updated_at}
+    return {name: F.when(F.isnotnull("new_price"), value).otherwise(F.col(name)) for name, value in values.items()}
 
 
 def price_changes(before: DataFrame, after: DataFrame) -> DataFrame:

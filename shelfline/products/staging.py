@@ -3,7 +3,7 @@
 The rules are SQL fragments, so that one definition serves both the DataFrame and the published view.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +52,8 @@ _REQUIREMENTS = {
     PRICE_TOO_LARGE: f"price < {PRICE_OVERFLOW}D",
 }
 
+TRIMMED_COLUMNS = ("title", "brand", "description", "url", "currency", "availability")
+
 _SELECT_LIST = [f"{expression} AS {name}" for name, expression in _STAGED.items()]
 _IS_USABLE = " AND ".join(_REQUIREMENTS.values())
 
@@ -109,8 +111,10 @@ def latest_per_load(staged: DataFrame, loads: Sequence[datetime]) -> DataFrame:
     return by_product.select(KEY, F.inline_outer("rows")).where(F.isnotnull("loaded_at")).select(*staged.columns)
 
 
-def cleaning_effects(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of some text columns that staging alters: `raw_value`, `staged_value` and `n_rows`."""
-    pairs = row_per_column(columns, raw_value=F.col, staged_value=staged_value)
+def cleaning_effects(
+    raw: DataFrame, columns: Sequence[str], cleaned: Callable[[str], Column] = staged_value
+) -> DataFrame:
+    """The values of some text columns that staging, or a step of it, alters: `raw_value`, `staged_value`, `n_rows`."""
+    pairs = row_per_column(columns, raw_value=F.col, staged_value=cleaned)
     altered = usable_rows(raw).select(pairs).where("raw_value IS DISTINCT FROM staged_value")
     return altered.groupBy(*altered.columns).agg(F.count("*").alias("n_rows"))

@@ -27,6 +27,10 @@ class Backups:
         """The complete backups, oldest first."""
         return sorted(self.store.state().progress)
 
+    def progress_by_day(self) -> dict[date, dict]:
+        """For each complete backup, how far the database's jobs had come when it was taken."""
+        return {date.fromisoformat(name): progress for name, progress in self.store.state().progress.items()}
+
     def read(self, day: date) -> dict[str, DataFrame]:
         """The tables of a day's backup, by name."""
         stored, name = self.store.state(), backup_name(day)

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_MAX_CONCURRENT_JOBS = 4
+_MAX_CONCURRENT_JOBS = 8
 
 
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -1,7 +1,9 @@
 """Folders of CSV files with a header, read and written by Spark's own CSV source."""
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,21 +12,25 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfline.errors import LoadError
 from shelfline.sources.folders import Folder
+from shelfline.sources.scratch import scratch_folder
 
 # Quotes are escaped by doubling, and no other character is special. Spark's default is the backslash.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # A file with line breaks inside fields cannot be split, so its size bounds the work of the task that reads it.
 _RECORDS_PER_FILE = 50_000
+_HEADER_BYTES = 8_192
 
 # Whole doubles in this range are exact as integers, but Spark would print them with an exponent.
 _LONG_CODES = (1e7, 1e15)
 
+_log = logging.getLogger(__name__)
+
 
 def read_csv(
     spark: SparkSession, path: str, columns: Sequence[str], aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read the named columns, as text, from a CSV file or from a folder of files that share one header.
+    """Read the named columns, as text, from a CSV file or from a folder of files with one header and line end.
 
     The header may list them in any order and may have more. `aliases` gives another accepted header name for a
     column. Values are never shifted: a file with another header, or a record with another number of fields,
@@ -32,7 +38,14 @@ def read_csv(
     """
     if not Folder(spark, path).names():
         raise LoadError(f"there is no CSV file at {path}")
-    records = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    # Left to detect CRLF line ends, Spark would turn a CRLF inside a quoted value into LF. So records end at LF, an
+    # empty line with a CR passes for a comment, and the CR that stays behind in the last column is removed below.
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    records = spark.read.options(**_DIALECT, **strict, lineSep="\n", comment="\r").csv(path)
+    if records.columns and _has_crlf_line_ends(records):
+        *others, last = records.columns
+        value = F.nullif(F.regexp_replace(records[len(others)], r"\r\z", ""), F.lit(""))
+        records = records.select(*[records[index] for index in range(len(others))], value.alias(last.rstrip("\r")))
     header = records.columns
     sources = {name: name if name in header else (aliases or {}).get(name) for name in columns}
     if missing := [name for name, source in sources.items() if source not in header]:
@@ -40,6 +53,14 @@ def read_csv(
     return records.select(*sources.values()).toDF(*sources)
 
 
+def _has_crlf_line_ends(records: DataFrame) -> bool:
+    """An unquoted header shows it in its last name. After a closing quote, Spark skips the CR, so look at a file."""
+    if records.columns[-1].endswith("\r"):
+        return True
+    folder, _, name = unquote(records.inputFiles()[0]).rpartition("/")
+    return Folder(records.sparkSession, folder).read_head(name, _HEADER_BYTES).partition(b"\n")[0].endswith(b'"\r')
+
+
 @contextmanager
 def malformed_files_as_load_errors() -> Iterator[None]:
     """Raise a `LoadError` that names the file if a job in the block fails on one that it cannot read."""
@@ -75,6 +96,14 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def export_csv(rows: DataFrame, folder: str | None = None) -> str:
+    """Write rows to a new folder, by default in the shared scratch space. Logs its path and returns it."""
+    folder = folder or (scratch_folder(rows.sparkSession, "export") / "rows").path
+    csv_writer(rows).save(folder)
+    _log.info("exported to %s", folder)
+    return folder
+
+
 def _as_text(value: Column, column: StructField) -> Column:
     text = value.cast("string")
     if column.dataType == DoubleType():

@@ -58,6 +58,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.client.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.client.getContentSummary(self._location).getLength()
+
     def create_child(self, label: str) -> OwnFolder:
         """Create an empty subfolder under a name that has never been used."""
         return OwnFolder(self, label)
@@ -67,6 +71,11 @@ class Folder:
         with closing(self._files.client.open(self._files.to_path(f"{self.path}/{name}"))) as stream:
             return self._files.streams.toString(stream, "UTF-8")
 
+    def read_head(self, name: str, n_bytes: int) -> bytes:
+        """The first bytes of a file in the folder."""
+        with closing(self._files.client.open(self._files.to_path(f"{self.path}/{name}"))) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = f"{self.path}/_draft-{uuid4().hex}"

@@ -4,29 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfline.jobs.ingest import archive_files
+from shelfline.jobs.ingest import ARCHIVE_TABLE, archive_files
 from shelfline.sources.csv_text import TEXT
-from shelfline.sources.database import Database, Transaction
-from shelfline.sources.scratch import materialize
+from shelfline.sources.database import Database
 from shelfline.streaming.sink import commit_each_batch
 
-LEDGER_TABLE = "staging.ingested_files"
-
-_FILE_IDENTITY = ["file_name", "feed_date", "content_hash"]
-
 
 def ingest_files(files: DataFrame, database: Database) -> DataStreamWriter:
     """Archive the records of each distinct file once. `files` has `file_name`, `feed_date` and `csv_text`.
 
-    A file that is sent again is recognised by its name, date and content, however much later it comes.
+    A file that is sent again is recognised by its name, date and content, however much later it comes. Spark's state
+    store keeps one digest per file for that, so a batch reads nothing of what earlier ones wrote.
     """
-    return commit_each_batch(files, database, "landed_files", _archive_unseen)
-
-
-def _archive_unseen(changes: Transaction, files: DataFrame) -> None:
-    unseen = files.withColumn("content_hash", F.sha2(TEXT, 256)).dropDuplicates(_FILE_IDENTITY)
-    if LEDGER_TABLE in changes:
-        unseen = unseen.join(changes.read(LEDGER_TABLE), _FILE_IDENTITY, "left_anti")
-    unseen = materialize(unseen)
-    archive_files(changes, unseen)
-    changes.append(LEDGER_TABLE, unseen.select(*_FILE_IDENTITY))
+    hashed = files.select("file_name", "feed_date", TEXT, F.sha2(TEXT, 256).alias("digest"))
+    unseen = hashed.dropDuplicates(["file_name", "feed_date", "digest"])
+    return commit_each_batch(unseen, database, ARCHIVE_TABLE, archive_files)

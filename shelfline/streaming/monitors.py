@@ -11,6 +11,7 @@ from shelfline.products.model import KEY
 from shelfline.products.pricing import current_prices, price_alerts
 from shelfline.products.staging import stage
 from shelfline.sources.database import Database, Transaction
+from shelfline.sources.scratch import materialize, scratch_table
 from shelfline.streaming.sink import commit_each_batch
 
 HOURLY_QUALITY_TABLE = "monitoring.hourly_quality"
@@ -27,19 +28,22 @@ def watch_quality(raw: DataFrame, database: Database) -> DataStreamWriter:
         both = tallies.unionByName(changes.read_or_empty(HOURLY_QUALITY_TABLE, like=tallies))
         changes.replace(HOURLY_QUALITY_TABLE, both.groupBy(hour).agg(*[F.sum(name).alias(name) for name in counts]))
 
-    return commit_each_batch(quality_tallies(raw), database, "hourly_quality", add_up)
+    return commit_each_batch(quality_tallies(raw), database, HOURLY_QUALITY_TABLE, add_up)
 
 
 def watch_prices(
     raw: DataFrame, dimension: DataFrame, database: Database, tolerance: Decimal = PRICE_TOLERANCE
 ) -> DataStreamWriter:
-    """Append one alert for each price that lies too far from the dimension's, however often it is seen."""
-    current = current_prices(dimension)
+    """Append one alert for each price that lies too far from the dimension's, however often it is seen.
 
-    def add_alerts(changes: Transaction, batch: DataFrame) -> None:
-        alerts = price_alerts(batch, current, tolerance)
-        if PRICE_ALERTS_TABLE in changes:
-            alerts = alerts.join(changes.read(PRICE_ALERTS_TABLE), [KEY, "price"], "left_anti")
-        changes.append(PRICE_ALERTS_TABLE, alerts)
+    The dimension is reduced to its current prices once, now. Spark's state store remembers which prices each product
+    has been offered at, so a batch judges only the new ones and never reads earlier alerts.
+    """
+    current = materialize(current_prices(dimension))
 
-    return commit_each_batch(stage(raw).select(KEY, "price"), database, "price_alerts", add_alerts)
+    def add_alerts(changes: Transaction, new_offers: DataFrame) -> None:
+        with scratch_table(new_offers) as offers:
+            changes.append(PRICE_ALERTS_TABLE, price_alerts(offers, current, tolerance))
+        changes.compact(PRICE_ALERTS_TABLE)
+
+    return commit_each_batch(stage(raw).select(KEY, "price").dropDuplicates(), database, PRICE_ALERTS_TABLE, add_alerts)

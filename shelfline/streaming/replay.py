@@ -26,9 +26,10 @@ def replay(rows: DataFrame, wave: Column, job: Callable[[DataFrame], DataStreamW
             rows.write.parquet(f"{waiting.path}/empty")
             waves = {"0": "empty"}
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+        writer = job(stream).trigger(availableNow=True)
         for number in sorted(waves, key=int):
             waiting.hand_over(waves[number], inbox)
-            job(stream).trigger(availableNow=True).start().awaitTermination()
+            writer.start().awaitTermination()
 
 
 def scattered_waves(n_waves: int, *columns: str) -> Column:

@@ -1,43 +1,89 @@
 """Exactly-once delivery of micro-batches into a `Database`.
 
-All state lives in the tables themselves rather than in Spark's state store. So no watermark is needed to bound
-it, and a row counts however late it is.
+No stream here has a watermark, so a row counts however late it is.
 
 Spark cannot prune the columns of a batch once it has handed it over, so narrow the stream before passing it in.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfline.sources.database import Database, Transaction
+from shelfline.errors import StorageError
+from shelfline.sources.database import Database, State, Transaction
+from shelfline.sources.folders import Folder
 
+_CHECKPOINTS = "_streams"
 
-def for_each_batch(
-    stream: DataFrame, database: Database, name: str, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer whose checkpoint lies beside the tables that it feeds. The caller picks a trigger and starts it."""
-    checkpoint = database.root / f"_streams/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(handle)
+
+class _Position(NamedTuple):
+    """How far a stream has come in the tables: the folder and id of its checkpoint, and its last batch."""
+
+    checkpoint: str
+    stream_id: str | None = None
+    batch: int = -1
+
+    @classmethod
+    def of(cls, state: State, table: str) -> "_Position":
+        return cls(**state.progress.get(_marker(table), {"checkpoint": table}))
+
+
+def _marker(table: str) -> str:
+    return f"{table}/stream"
 
 
 def commit_each_batch(
-    stream: DataFrame, database: Database, name: str, apply: Callable[[Transaction, DataFrame], None]
+    stream: DataFrame, database: Database, table: str, apply: Callable[[Transaction, DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that applies each batch in one commit.
+    """A writer that applies each batch in one commit. The caller picks a trigger and starts it.
+
+    A stream is known by the main `table` that it keeps, and its checkpoint lies beside the tables.
 
-    After a stop, Spark delivers the last batch again if it had not recorded it as done. The batch's number is
-    committed together with the tables, so a batch that did reach them is recognised and skipped.
+    The stream's id and the batch's number are committed together with the tables. After a stop, Spark delivers the
+    last batch again, and it is skipped if it did reach them. If tables and checkpoint are out of step, as after a
+    restore or in a copy, the stream fails rather than lose or double rows; see `start_over`.
     """
-    marker = f"stream.{name}"
+    position = _Position.of(database.state(), table)
+    checkpoint = database.root / f"{_CHECKPOINTS}/{position.checkpoint}"
+    done = max(map(int, (checkpoint / "commits").names()), default=-1)
+    _require_in_step(table, position, _stream_id(checkpoint), done + 1)
 
     def handle(batch: DataFrame, number: int) -> None:
-        if database.state().progress.get(marker) == number:
+        reached, stream_id = _Position.of(database.state(), table), _stream_id(checkpoint)
+        _require_in_step(table, reached, stream_id, number)
+        if number == reached.batch:
+            # Spark's own state, if the stream has any, advances only when the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
             return
         with database.transaction() as changes:
             apply(changes, batch)
-            changes.progress[marker] = number
+            changes.progress[_marker(table)] = _Position(position.checkpoint, stream_id, number)._asdict()
         database.reclaim()
 
-    return for_each_batch(stream, database, name, handle)
+    return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(handle)
+
+
+def _stream_id(checkpoint: Folder) -> str | None:
+    return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.has("metadata") else None
+
+
+def _require_in_step(table: str, reached: _Position, stream_id: str | None, number: int) -> None:
+    if reached.stream_id not in (None, stream_id) or number - reached.batch not in (0, 1):
+        raise StorageError(
+            f"{table} is out of step with its stream: it holds {reached.batch + 1} batches of stream "
+            f"{reached.stream_id}, but batch {number} of stream {stream_id} is next. Start the stream over."
+        )
+
+
+def start_over(database: Database, tables: Collection[str]) -> None:
+    """Drop all the tables of a stream, so that it builds them anew from the beginning of its source."""
+    with database.transaction() as changes:
+        for table in tables:
+            if table in changes:
+                changes.drop(table)
+            changes.progress.pop(table, None)
+            changes.progress[_marker(table)] = _Position(f"{table}-{uuid4().hex}")._asdict()

@@ -1,56 +1,40 @@
 """Streams of raw rows into the product tables. Each function returns a writer, ready to be started."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfline.jobs import dimension, latest, snapshot
-from shelfline.jobs.buckets import update_keys
-from shelfline.operators.dedupe import greatest_row
-from shelfline.products import rebuild
-from shelfline.products.model import KEY, LATEST_ORDER
+from shelfline.jobs import backlog, dimension, event_time, latest, snapshot
+from shelfline.products.model import DIMENSION_TABLE, SNAPSHOT_TABLE
 from shelfline.products.staging import stage
-from shelfline.sources.concurrency import side_by_side
 from shelfline.sources.database import Database, Transaction
-from shelfline.sources.scratch import scratch_table
-from shelfline.streaming.sink import commit_each_batch, for_each_batch
-
-OBSERVATIONS_TABLE = "staging.product_observations"
-EVENT_TIME_TABLE = "core.dim_products_by_update_time"
+from shelfline.streaming.sink import commit_each_batch
 
 
 def maintain_dimension(loads: DataFrame, database: Database) -> DataStreamWriter:
-    """Keep the dimension from loads that arrive whole and in order. Loads it has already seen are skipped."""
-    return for_each_batch(loads, database, "dimension", lambda batch, _: dimension.catch_up(database, batch))
+    """Keep the dimension from loads that arrive whole and in order. A repeated load is skipped; a late one fails."""
+
+    def merge(changes: Transaction, raw: DataFrame) -> None:
+        for some in backlog.in_passes(backlog.pending_loads(changes, DIMENSION_TABLE, raw)):
+            dimension.merge_loads(changes, raw, some)
+
+    return commit_each_batch(loads, database, DIMENSION_TABLE, merge)
 
 
 def maintain_snapshot(loads: DataFrame, database: Database) -> DataStreamWriter:
-    """Keep the snapshot from loads that arrive whole and in order. Loads it has already seen are skipped."""
-    return for_each_batch(loads, database, "snapshot", lambda batch, _: snapshot.catch_up(database, batch))
+    """Keep the snapshot from loads that arrive whole and in order. A repeated load is skipped; a late one fails."""
+
+    def merge(changes: Transaction, raw: DataFrame) -> None:
+        for some in backlog.in_passes(backlog.pending_loads(changes, SNAPSHOT_TABLE, raw)):
+            snapshot.merge_loads(changes, stage(backlog.rows_of(raw, some)), some)
+
+    return commit_each_batch(loads, database, SNAPSHOT_TABLE, merge)
 
 
 def maintain_newest(raw: DataFrame, database: Database) -> DataStreamWriter:
-    """Keep each product's last updated row, from rows in any order."""
-    return commit_each_batch(stage(raw), database, "newest", latest.merge_newest)
+    """Keep each product's last updated row, from rows in any order. Read them with `latest.newest_rows`."""
+    return commit_each_batch(stage(raw), database, latest.UPDATES_TABLE, latest.merge_newest)
 
 
 def maintain_event_time_history(raw: DataFrame, database: Database) -> DataStreamWriter:
-    """Keep a dimension ordered by update time, from rows in any order."""
-    dated = stage(raw).where(F.isnotnull("updated_at"))
-    return commit_each_batch(dated, database, "event_time_history", _correct_history)
-
-
-def _correct_history(changes: Transaction, batch: DataFrame) -> None:
-    """Rebuild the versions of the products in a batch, and leave all others as they are.
-
-    The versions alone would not do for that: a row that changed nothing when it came starts a version once a
-    late row slips in before it. So one observation is kept for each product and update time.
-    """
-    with update_keys(changes, batch, KEY) as products:
-        known = greatest_row(products.with_stored(OBSERVATIONS_TABLE, batch), [KEY, "updated_at"], LATEST_ORDER)
-        with scratch_table(known) as observations:
-            side_by_side(
-                changes.spark,
-                lambda: products.replace(OBSERVATIONS_TABLE, observations),
-                lambda: products.replace(EVENT_TIME_TABLE, rebuild.by_update_time(observations)),
-            )
+    """Keep a dimension ordered by update time, from rows in any order. Read it with `event_time.history`."""
+    return commit_each_batch(stage(raw), database, event_time.REVISIONS_TABLE, event_time.correct_history)

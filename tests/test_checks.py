@@ -8,8 +8,10 @@ import pytest
 from shelfline.errors import LoadError, QualityError
 from shelfline.jobs import ingest
 from shelfline.jobs.verdicts import run_gate, run_tests
+from shelfline.jobs.views import STAGED_VIEW
 from shelfline.operators.checks import AcceptedRange, NoOverlaps
 from shelfline.operators.gate import gate_report
+from shelfline.plans.staging import stage_products
 from shelfline.products import feed, staging
 from shelfline.products.model import GATE
 from shelfline.sources.parquet import read_table
@@ -28,11 +30,16 @@ def test_every_raw_row_is_either_staged_or_rejected(spark, awkward_dir):
     assert staging.stage(raw).count() + staging.rejected_rows(raw).count() == raw.count()
 
 
-def test_staging_view_follows_a_catalog_table(spark):
-    frame(spark, "raw_products", [raw_row(1)]).write.saveAsTable("raw_for_view")
-    staging.publish_view(spark, "raw_for_view", "staged_for_test")
-    frame(spark, "raw_products", [raw_row(2), raw_row(3, price=0)]).write.insertInto("raw_for_view", overwrite=True)
-    assert_same_rows(spark.table("staged_for_test").select("product_id"), [(2,)])
+def test_staging_view_follows_appends_and_overwrites_of_the_raw_table(spark, tmp_path):
+    def store(mode, *rows):
+        frame(spark, "raw_products", rows).write.mode(mode).parquet(str(tmp_path / "raw_products.parquet"))
+
+    store("append", raw_row(1))
+    stage_products(spark, str(tmp_path))
+    store("append", raw_row(2))
+    assert_same_rows(spark.table(STAGED_VIEW).select("product_id"), [(1,), (2,)])
+    store("overwrite", raw_row(3), raw_row(4, price=0))
+    assert_same_rows(spark.table(STAGED_VIEW).select("product_id"), [(3,)])
 
 
 def test_untypable_records_are_quarantined_unchanged(spark, database):

@@ -8,7 +8,7 @@ from operator import itemgetter
 import pytest
 
 from shelfline.errors import LoadError
-from shelfline.jobs import ingest
+from shelfline.jobs import handoff, ingest
 from shelfline.plans import feeds, streams
 from shelfline.products.model import FEED_COLUMNS, run_time
 from shelfline.sources import csv_text
@@ -160,9 +160,13 @@ def test_second_export_replaces_the_first(spark, awkward_dir, tmp_path):
         assert_same_rows(read_typed_csv(spark, folder, ids.schema), rows)
 
 
-def test_folder_is_read_by_header_name(spark, tmp_path):
-    (tmp_path / "feed.csv").write_bytes('\ufeffy,extra,index\r\n"a,\r\n""b""",0, 1 \r\n'.encode())
-    assert_same_rows(read_csv(spark, str(tmp_path), ["x", "y"], aliases={"x": "index"}), [(" 1 ", 'a,\n"b"')])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("last_name", ["index", '"index"'])
+def test_folder_is_read_by_header_name_and_keeps_quoted_line_ends(spark, tmp_path, line_end, last_name):
+    lines = [f"\ufeffy,extra,{last_name}", '"a,\r\n""b""",0, 1 ', "", 'c,0,"d\r\ne"', "f,0,", ""]
+    (tmp_path / "my feed.csv").write_bytes(line_end.join(lines).encode())
+    expected = [(" 1 ", 'a,\r\n"b"'), ("d\r\ne", "c"), (None, "f")]
+    assert_same_rows(read_csv(spark, str(tmp_path), ["x", "y"], aliases={"x": "index"}), expected)
 
 
 def test_missing_feed_or_column_fails_the_read(spark, tmp_path):
@@ -182,3 +186,25 @@ def test_malformed_file_fails_the_load_instead_of_shifting_values(spark, tmp_pat
     (tmp_path / "two.csv").write_text(text)
     with pytest.raises(LoadError, match=problem), malformed_files_as_load_errors():
         read_csv(spark, str(tmp_path), ["x"]).collect()
+
+
+def test_extracts_are_handed_on_once_and_a_rerun_adds_only_late_records(spark, tmp_path):
+    day, empty_day = date(2024, 3, 1), date(2024, 3, 2)
+    first = {"file_name": "a.csv", "feed_date": day, "csv_text": f'{HEADER}\r\n1," u\r\nv"\r\n1," u\r\nv"\r\n'}
+    refused = {"file_name": "b.csv", "feed_date": empty_day, "csv_text": "wrong,header\n1,2"}
+    late = {"file_name": "c.csv", "feed_date": day, "csv_text": f"{HEADER}\n2,w"}
+    (tmp_path / "notes.txt").write_text("not the job's")
+
+    for files, n_files, n_records in ([first, first, refused], 1, 2), *[([first, late, refused], 2, 3)] * 2:
+        extracts = handoff.export_extracts(frame(spark, "feed_files", files), str(tmp_path))
+        assert extracts == {day: (f"file:{tmp_path}/20240301", n_records)}
+        stored = handoff.manifest_store(spark, str(tmp_path))
+        expected = [(day, "20240301", n_files, n_records), (empty_day, None, 0, 0)]
+        assert_same_rows(stored.read(handoff.MANIFEST_TABLE), expected)
+        assert_same_rows(stored.read(ingest.UNREADABLE_TABLE).select("file_name"), [("b.csv",)])
+
+    records = ingest.read_records(spark, handoff.find_extract(spark, str(tmp_path), day), day)
+    assert_same_rows(records.select("row_index", "url"), [("1", " u\r\nv"), ("1", " u\r\nv"), ("2", "w")])
+    assert (tmp_path / "notes.txt").exists()
+    with pytest.raises(LoadError, match="holds 3 records"):
+        handoff.export_extracts(frame(spark, "feed_files", [late]), str(tmp_path))

@@ -1,41 +1,74 @@
 """The daily job from CSV to backup: its results, its failures and its recovery."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline import cli
-from shelfline.errors import QualityError
-from shelfline.jobs import daily
+from shelfline.jobs import verdicts
 from shelfline.jobs.daily import CHECK_FAILED, LOAD_FAILED, OK, SKIPPED, open_location, run_day
 from shelfline.jobs.dimension import WITHHELD_TABLE
 from shelfline.jobs.ingest import REFUSED_TABLE, deliver_extracts, read_extract
+from shelfline.jobs.run_log import RUN_LOG_TABLE
 from shelfline.jobs.views import register_views
 from shelfline.plans import daily as daily_plans
 from shelfline.plans import rules_sql as rules
-from shelfline.products.model import DIMENSION_TABLE, FEED_COLUMNS, MAIN_TABLES, RAW_TABLE, run_time
+from shelfline.products.model import (
+    DIMENSION_TABLE,
+    FEED_COLUMNS,
+    GATE,
+    MAIN_TABLES,
+    RAW_TABLE,
+    SNAPSHOT_TABLE,
+    run_time,
+)
+from shelfline.sources.database import Database
 from shelfline.sources.folders import Folder
-from tests.support.compare import assert_same_rows, connect
+from tests.support.compare import assert_same_rows, bag, connect
 from tests.support.tables import T0, T1, T2, T3, feed_record, frame, raw_row, write_tables
 
 DAY_1, DAY_2, DAY_3 = (date(2024, 6, day) for day in (1, 2, 3))
 
 
-def run_days_in_sql(data_dir, screen):
-    """Replay the feed day by day in DuckDB. Returns the run log, and a connection with `dim` and `snap`."""
+def findings_in_sql(day):
+    """For each step of a strict day, in order, the statement that gives its lines of the log."""
+    records = f"product_feed WHERE feed_date = '{day}'"
+    counts = {
+        "records": "count(*)",
+        "duplicate_ids": f"count(*) - count(DISTINCT [{rules.parsed('product_id')}])",
+        **{f"null.{name}": f"count(*) FILTER (coalesce({name}, '') IN {rules.MISSING})" for name in FEED_COLUMNS},
+    }
+
+    def none_of(item, rows):
+        return f"SELECT '{item}', count(*), if(count(*) > 0, 'FAIL', 'PASS') FROM {rows}"
+
+    return {
+        "extract": " UNION ALL ".join(f"SELECT '{item}', {n}, 'PASS' FROM {records}" for item, n in counts.items()),
+        "load": none_of("untypable", "raw WHERE untypable"),
+        "stage": none_of("too_large", f"raw WHERE ({rules.REJECT_REASON}) = 'price_too_large'"),
+        "dimension": none_of("withheld", f"{rules.judged('dim', 'load')} WHERE (is_new OR is_changed) AND collides"),
+        "test": f"FROM {rules.suite('raw', 'new_dim')}",
+        "gate": f"SELECT check_name, observed, status FROM {rules.gate('new_dim')}",
+    }
+
+
+def run_days_in_sql(data_dir, screen, feed="product_feed"):
+    """Replay a feed day by day in DuckDB. Returns a line per day, the findings, and the tables `dim` and `snap`."""
     db = connect(data_dir)
 
     def one(sql):
         return next(iter(db.sql(sql).fetchall()), None)
 
-    db.sql("CREATE TABLE records AS FROM " + rules.screened("product_feed"))
+    db.sql("CREATE TABLE records AS FROM " + rules.screened(feed))
     no_rows = f"(FROM {rules.staged('records')} LIMIT 0)"
     db.sql(f"CREATE TABLE dim AS FROM {rules.versions(no_rows, 'created_at')}")
     times = "updated_at AS scd_updated_at, updated_at AS valid_from, updated_at AS valid_to"
     db.sql(f"CREATE TABLE snap AS SELECT {rules.SNAPSHOT_VALUES}, '' AS scd_id, {times} FROM {no_rows}")
 
-    log = []
+    log, findings = [], []
     for day, n_records in db.sql("SELECT feed_date, count(*) FROM records GROUP BY 1 ORDER BY 1").fetchall():
         db.sql(
             f"CREATE OR REPLACE TABLE raw AS FROM records WHERE feed_date = '{day}' AND (fault IS NULL OR {not screen})"
@@ -46,18 +79,14 @@ def run_days_in_sql(data_dir, screen):
         else:
             new_dim = rules.applied("dim", "load", condition="is_later" if screen else "true")
         db.sql(f"CREATE OR REPLACE TABLE new_dim AS FROM {new_dim}")
-        faults = [
-            f"FROM raw WHERE ({rules.REJECT_REASON}) = 'price_too_large'",
-            f"FROM {rules.judged('dim', 'load')} WHERE (is_new OR is_changed) AND collides",
-            f"FROM {rules.suite('raw', 'new_dim')} WHERE failures > 0",
-            f"FROM {rules.gate('new_dim')} WHERE status = 'ERROR'",
-        ]
-        if one("FROM raw WHERE untypable"):
-            status = LOAD_FAILED
-        elif not screen and any(map(one, faults)):
-            status = CHECK_FAILED
-        else:
-            status = OK
+        status = OK
+        for step, sql in () if screen else findings_in_sql(day).items():
+            lines = db.sql(sql).fetchall()
+            findings += [(day, step, *line) for line in lines]
+            if {"FAIL", "ERROR"} & {line[-1] for line in lines}:
+                status = LOAD_FAILED if step == "load" else CHECK_FAILED
+                break
+        if status == OK:
             db.sql("CREATE OR REPLACE TABLE dim AS FROM new_dim")
             db.sql(
                 "CREATE OR REPLACE TABLE snap AS FROM " + rules.advanced("snap", "load", f"TIMESTAMP '{run_time(day)}'")
@@ -65,7 +94,13 @@ def run_days_in_sql(data_dir, screen):
         dim_sizes = one("SELECT count(*), count(*) FILTER (is_current) FROM dim")
         snap_sizes = one("SELECT count(*), count(*) FILTER (valid_to IS NULL) FROM snap")
         log.append((day, n_records, status, *dim_sizes, *snap_sizes, f"{day:%Y%m%d}" if status == OK else None))
-    return log, db
+    return log, findings, db
+
+
+def both_histories(db):
+    columns = f"{rules.SNAPSHOT_VALUES}, valid_from, valid_to"
+    sql = f"SELECT 'dim', surrogate_key, {columns} FROM dim UNION ALL SELECT 'snapshot', scd_id, {columns} FROM snap"
+    return db.sql(sql).fetchall()
 
 
 class Shop:
@@ -74,29 +109,49 @@ class Shop:
     def __init__(self, spark, folder, records):
         self.spark, self.feed, self.location = spark, str(folder / "feed"), str(folder / "shop")
         deliver_extracts(frame(spark, "product_feed", records), Folder(spark, self.feed))
-        self.database, self.backups = open_location(spark, self.location)
+        self.database, self.backups, self.logs = open_location(spark, self.location)
 
     def run(self, day, **options):
         return run_day(self.spark, self.feed, self.location, day, **options)
 
 
 def test_run_log_matches_the_days_replayed_in_sql(spark, sample_dir):
-    expected, _ = run_days_in_sql(sample_dir, screen=False)
+    expected, _, _ = run_days_in_sql(sample_dir, screen=False)
     assert {line[2] for line in expected} == {OK, CHECK_FAILED, LOAD_FAILED}
     assert_same_rows(daily_plans.daily_run(spark, sample_dir), expected)
 
 
 def test_killed_and_repeated_days_leave_the_history_of_undisturbed_runs(spark, sample_dir):
-    _, db = run_days_in_sql(sample_dir, screen=False)
-    columns = f"{rules.SNAPSHOT_VALUES}, valid_from, valid_to"
-    expected = db.sql(
-        f"SELECT 'dim', surrogate_key, {columns} FROM dim UNION ALL SELECT 'snapshot', scd_id, {columns} FROM snap"
-    )
-    assert_same_rows(daily_plans.daily_run_restart(spark, sample_dir), expected.fetchall())
+    *_, db = run_days_in_sql(sample_dir, screen=False)
+    assert_same_rows(daily_plans.daily_run_restart(spark, sample_dir), both_histories(db))
+
+
+def test_log_has_the_findings_of_each_step_up_to_the_first_failure(spark, data_dir):
+    _, findings, _ = run_days_in_sql(data_dir, screen=False)
+    assert_same_rows(daily_plans.daily_run_log(spark, data_dir), findings)
+
+
+def test_repriced_feed_gives_the_histories_of_the_two_days_replayed_in_sql(spark, data_dir):
+    as_text = f"(SELECT DATE '2024-03-12' AS feed_date, COLUMNS({list(FEED_COLUMNS)})::VARCHAR FROM raw_products)"
+    feed = f"""(
+        WITH counted AS (
+            FROM reprice_requests WHERE factor BETWEEN 1.10 AND 1.30
+            QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY requested_at DESC, request_id DESC) = 1),
+        typed AS (
+            SELECT *, CASE WHEN ({rules.REJECT_REASON}) IS NULL THEN {rules.CENTS} END AS cents
+            FROM {rules.typed(as_text)} WHERE NOT untypable),
+        edited AS (
+            SELECT t.* REPLACE (
+                if(retitle, 'Updated - ' || title, title) AS title, coalesce(requested_at, updated_at) AS updated_at,
+                coalesce(round(cents * factor, 2)::VARCHAR, price::VARCHAR) AS price)
+            FROM typed t LEFT JOIN counted r ON r.product_id = t.product_id AND round(cents * factor, 2) < 100000000)
+        FROM {as_text} UNION ALL SELECT DATE '2024-03-13', COLUMNS({list(FEED_COLUMNS)})::VARCHAR FROM edited)"""
+    *_, db = run_days_in_sql(data_dir, screen=True, feed=feed)
+    assert_same_rows(daily_plans.reprice_rerun(spark, data_dir), both_histories(db))
 
 
 def test_screened_dimension_matches_the_days_replayed_in_sql(spark, awkward_dir):
-    _, db = run_days_in_sql(awkward_dir, screen=True)
+    *_, db = run_days_in_sql(awkward_dir, screen=True)
     assert_same_rows(daily_plans.daily_run_screened(spark, awkward_dir), db.sql("FROM dim").fetchall())
 
 
@@ -136,11 +191,8 @@ def test_bad_day_publishes_nothing_and_leaves_no_files(shop, day):
 
 
 def test_readers_see_nothing_of_a_run_until_its_gate_has_passed(shop, monkeypatch):
-    def failing_gate(_):
-        raise QualityError("gate closed for this test")
-
     seen = {}
-    monkeypatch.setattr(daily, "run_gate", failing_gate)
+    monkeypatch.setattr(verdicts, "GATE", replace(GATE, required=("valid_to",)))
     result = shop.run(DAY_2, after_step=lambda step: seen.update({step: shop.database.read(DIMENSION_TABLE).count()}))
     assert seen == {"load": 1, "dimension": 1, "tests": 1, "snapshot": 1}
     assert result.status == CHECK_FAILED and shop.backups.names() == ["20240601"]
@@ -210,3 +262,58 @@ def test_screening_quarantines_once_and_skips_a_day_without_good_records(spark,
     assert_same_rows(state.read(WITHHELD_TABLE).select("product_id", "reason"), [(1, "not_later")])
     assert state.read(RAW_TABLE).count() == 2
     assert shop.backups.names() == ["20240601", "20240602"]
+
+
+@pytest.mark.parametrize("moment", [datetime(2024, 6, 1), datetime(2020, 1, 1)], ids=["both days", "everything"])
+def test_days_that_are_run_again_after_a_rollback_give_the_undisturbed_history(spark, tmp_path, moment):
+    changed = {"price": 11, "updated_at": datetime(2024, 6, 2, 8)}
+    shop = Shop(spark, tmp_path, [feed_record(DAY_1), feed_record(DAY_2, **changed), feed_record(DAY_2, 2, **changed)])
+
+    def run_both_days():
+        assert [shop.run(day).status for day in (DAY_1, DAY_2)] == [OK, OK]
+        stores = shop.database.read, shop.backups.read(DAY_1).get, shop.backups.read(DAY_2).get
+        return [bag(read(table)) for read in stores for table in (DIMENSION_TABLE, SNAPSHOT_TABLE)]
+
+    undisturbed = run_both_days()
+    assert cli.main(["roll-back", f"--location={shop.location}", f"--to={moment}"]) == 0
+    assert "snapshot has passed" in shop.run(date(2024, 5, 31)).problem
+    assert run_both_days() == undisturbed
+
+
+def test_later_days_free_their_predecessors_reach_the_views_and_replace_their_log(spark, tmp_path, capsys):
+    shop = Shop(spark, tmp_path, [feed_record(DAY_1), feed_record(DAY_2), feed_record(DAY_2, 2, url="NA")])
+    shop.run(DAY_1)
+    register_views(shop.database, prefix="followed_")
+    shop.run(DAY_2)
+    assert spark.table("followed_staged_products").count() == 2
+    assert open_location(spark, shop.location).unused_folders() == []
+
+    with Database(spark, shop.database.root.path).transaction() as of_another_process:
+        of_another_process.replace(RAW_TABLE, of_another_process.read(RAW_TABLE))
+    options = [f"--feed={shop.feed}", f"--location={shop.location}", f"--date={DAY_2}", "--keep-days=1"]
+    assert cli.main(["daily", *options]) == 0
+    assert capsys.readouterr().out.split() == [of_another_process.written[0].path]
+    assert shop.backups.names() == ["20240602"]
+
+    profile = shop.logs.read(RUN_LOG_TABLE).where("item IN ('records', 'null.url')").drop("step", "status")
+    expected = [(DAY_1, "records", 1), (DAY_1, "null.url", 0), (DAY_2, "records", 2), (DAY_2, "null.url", 1)]
+    assert_same_rows(profile, expected)
+
+
+def test_repricing_twenty_products_closes_twenty_versions_in_each_history(spark, tmp_path, capsys):
+    shop = Shop(spark, tmp_path, [feed_record(DAY_1, number, title=" Oak ") for number in range(100)])
+    rise = {"factor": Decimal("1.2345"), "retitle": True, "requested_at": datetime(2024, 6, 2)}
+    requests = [{"request_id": number, "product_id": 5 * number, **rise} for number in range(20)]
+    path = write_tables(tmp_path / "data", reprice_requests=requests) + "/reprice_requests.parquet"
+    command = ["reprice", f"--feed={shop.feed}", f"--date={DAY_1}", f"--requests={path}", f"--as-date={DAY_2}"]
+    assert [cli.main(command) for _ in range(2)] == [0, 1]
+    assert capsys.readouterr().out.strip() == f"file:{shop.feed}/feed_date={DAY_2}"
+
+    assert [shop.run(day).status for day in (DAY_1, DAY_2)] == [OK, OK]
+    expected = [("Oak", 10, True, 80), ("Oak", 10, False, 20), ("Updated -  Oak", Decimal("12.35"), True, 20)]
+    for table in (DIMENSION_TABLE, SNAPSHOT_TABLE):
+        assert_same_rows(shop.database.read(table).groupBy("title", "price", F.isnull("valid_to")).count(), expected)
+
+    export = ["export", f"--location={shop.location}", f"--table={DIMENSION_TABLE}", f"--to={tmp_path / 'out'}"]
+    assert [cli.main(export) for _ in range(2)] == [0, 1]
+    assert spark.read.csv(capsys.readouterr().out.strip(), header=True).count() == 120

@@ -7,8 +7,11 @@ import pytest
 
 from shelfline import cli
 from shelfline.operators import scd2
-from shelfline.products.model import DIMENSION
-from shelfline.products.staging import stage
+from shelfline.operators.scd2_backlog import plan_backlog
+from shelfline.operators.snapshot import plan_loads
+from shelfline.products.loads import load_times
+from shelfline.products.model import DIMENSION, SNAPSHOT
+from shelfline.products.staging import latest_per_load, latest_rows, stage
 from shelfline.sources.parquet import read_table
 from tests.support.compare import assert_matches_sql
 from tests.support.queries import QUERIES, STATEMENTS
@@ -52,6 +55,22 @@ def test_query_shuffles_no_more_than_it_must_and_stays_in_the_jvm(spark, sample_
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("planner", "n_shuffles"), [("one load", 4), ("backlog", 5), ("snapshot", 2)])
+def test_merges_are_planned_without_reading_the_texts_of_history(spark, sample_dir, plan_of, planner, n_shuffles):
+    raw, dimension = read_table(spark, sample_dir, "raw_loads"), read_table(spark, sample_dir, "dim_products")
+    staged, loads = stage(raw), load_times(raw)
+    plans = {
+        "one load": lambda: scd2.plan_load(dimension, latest_rows(staged), DIMENSION),
+        "backlog": lambda: plan_backlog(dimension, latest_per_load(staged, loads), DIMENSION),
+        "snapshot": lambda: plan_loads(read_table(spark, sample_dir, "product_snapshot"), staged, loads, SNAPSHOT),
+    }
+    plan = plan_of(plans[planner]())
+    assert shuffles(plan) == n_shuffles
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    for scan in re.findall(r"PushedFilters: .*\nReadSchema: .*valid_from.*|ReadSchema: .*valid_from.*", plan):
+        assert "description" not in scan or "EqualTo(is_current,true)" in scan
+
+
 def test_staging_filters_and_prunes_at_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(scd2.initial_versions(stage(read_table(spark, sample_dir, "raw_products")), DIMENSION))
     assert "GreaterThan(price,0.0)" in re.search("PushedFilters: .*", plan)[0]
