@@ -32,8 +32,8 @@ class Smoothing:
     """
 
     order: int = 3
-    prior_mass: float = 20.0
-    reserve: float = 0.8
+    prior_mass: float = 2.0
+    reserve: float = 0.6
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.prior_mass <= 0 or not 0 <= self.reserve <= 1:

@@ -48,7 +48,8 @@ def content_part(kind: str, **fields: Column) -> Column:
 
 def _piece(n_tokens: Column, text: Column | None = None, kind: str | None = None, uri: Column | None = None) -> Column:
     """A stretch of the output: finished `text`, or an attachment of some `kind` that still needs its number."""
-    texts = [F.lit(value).cast("string").alias(name) for name, value in {"text": text, "kind": kind, "uri": uri}.items()]
+    given = {"text": text, "kind": kind, "uri": uri}
+    texts = [F.lit(value).cast("string").alias(name) for name, value in given.items()]
     return F.struct(*texts, n_tokens.cast("bigint").alias("n_tokens"), F.lit(False).alias("has_loss"))
 
 
@@ -124,12 +125,11 @@ def format_conversations(
     """
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_NEWLINE_IN_ROLE))
     has_loss = F.coalesce(F.col("role").isin(*loss_roles), F.lit(False))
-    content = F.transform(
-        F.transform("parts", visitor.visit), lambda piece: piece.withField("has_loss", has_loss & F.isnull(piece["kind"]))
-    )
+    visited = F.coalesce(F.transform("parts", visitor.visit), F.array())
+    content = F.transform(visited, lambda piece: piece.withField("has_loss", has_loss & F.isnull(piece["kind"])))
     opening = _piece(2 + visitor.count_tokens(role), text=F.concat(F.lit(_TURN_START), role, F.lit("\n")))
     closing = _piece(F.lit(2), text=F.lit(_TURN_END))
-    turn = F.struct("turn", F.concat(F.array(opening), F.coalesce(content, F.array()), F.array(closing)).alias("pieces"))
+    turn = F.struct("turn", F.concat(F.array(opening), content, F.array(closing)).alias("pieces"))
 
     segments = (
         turns.select("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"), turn.alias("turn"))
@@ -139,13 +139,14 @@ def format_conversations(
     )
     trained = F.filter("pieces", lambda piece: piece["has_loss"])
     attached = F.filter("pieces", lambda piece: F.isnotnull(piece["kind"]))
+    attachments = _fields(attached, placeholder="text", type="kind", uri="uri", start="start", n_tokens="n_tokens")
     return segments.select(
         "conv_id",
         "segment",
         "n_turns",
         F.array_join("pieces.text", "").alias("formatted"),
         _fields(trained, start="start", end="end").alias("loss_spans"),
-        _fields(attached, placeholder="text", type="kind", uri="uri", start="start", n_tokens="n_tokens").alias("attachments"),
+        attachments.alias("attachments"),
         total(F.col("pieces.n_tokens")).alias("n_tokens"),
     )
 

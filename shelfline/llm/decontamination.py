@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.checkpoints import checkpoint
 from shelfline.llm.documents import id_and_text, whole_text
 from shelfline.llm.edit_distance import WORD_BITS, closest_substring, least_distances
 from shelfline.llm.folding import FoldedTexts, code_points, fold
@@ -38,7 +39,8 @@ class Matching:
     """What counts as a leak. Case, punctuation and spacing are folded away before characters are compared.
 
     An item may differ in `error_rate` of its characters. One with fewer than `min_chars` occurs by chance and is
-    not looked for. Benchmarks are broadcast in blocks of about `block_chars`, however large they are.
+    not looked for. A benchmark of up to `block_chars` is broadcast whole. A larger one is cut into blocks of about
+    that size, and each block takes a pass over the documents by itself.
     """
 
     error_rate: float = 0.1
@@ -189,8 +191,8 @@ def _locate(pattern: str, haystack: str, low: int, high: int, budget: int) -> tu
     return distance, end - length, end
 
 
-def _leaks(benchmark: DataFrame, matching: Matching) -> Column:
-    """An array of the leaks in `text`. Each block of the benchmark is collected and broadcast by itself."""
+def _leaks_by_block(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
+    """For each block of the benchmark in turn, an array of its leaks in `text`."""
     spark = benchmark.sparkSession
     prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.isnotnull("text"))
@@ -208,7 +210,7 @@ def _leaks(benchmark: DataFrame, matching: Matching) -> Column:
 
         return search(whole_text())
 
-    return reduce(F.concat, map(in_block, range(n_blocks)))
+    return map(in_block, range(n_blocks))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -217,9 +219,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     `benchmark` has `item_id` and `text`; its repeated rows count once. Null and empty texts match nothing, on either
     side, and null ids are reported as they are. Clean documents do not appear.
     """
-    return id_and_text(docs).select("doc_id", F.inline(_leaks(benchmark, matching)))
+    passes = (id_and_text(docs).select("doc_id", F.inline(leaks)) for leaks in _leaks_by_block(benchmark, matching))
+    return reduce(lambda found, more: checkpoint(found).union(more), passes)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged, that hold no benchmark item. An empty benchmark keeps them all."""
-    return docs.where(F.size(_leaks(benchmark, matching)) == 0)
+    blocks = (F.size(leaks) == 0 for leaks in _leaks_by_block(benchmark, matching))
+    return reduce(lambda kept, is_clean: checkpoint(kept).where(is_clean), blocks, docs.where(next(blocks)))

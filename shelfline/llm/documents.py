@@ -7,6 +7,8 @@ agree in both are repeats of one document, and rows that share only the id are d
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.skew import find_hot_keys, salted_join
+
 
 def whole_text() -> Column:
     """The `text` column, with the empty text for null."""
@@ -20,7 +22,17 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
 
 def document_key() -> Column:
     """`doc`: a key that is never null, and that sorts by `doc_id` with null ids first."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("digest")).alias("doc")
+    digest = F.xxhash64(whole_text()).alias("digest")
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest).alias("doc")
+
+
+def with_findings(keyed: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give each row the one row of `findings` for its `doc`, or nulls. A flood of repeats is spread over tasks.
+
+    Only the rows of a hot id can have a hot key, and the ids are counted without reading any text.
+    """
+    hot = find_hot_keys(keyed.select("doc.doc_id"), ["doc_id"]) and find_hot_keys(keyed, ["doc"])
+    return salted_join(keyed, findings, ["doc"], "left", hot)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.checkpoints import checkpoint
-from shelfline.llm.documents import document_key, whole_text
+from shelfline.llm.documents import document_key, whole_text, with_findings
 from shelfline.llm.expressions import constant_table, let, total
 from shelfline.llm.license_texts import NEAR_MISSES, STOP_WORDS, TEMPLATES
 
@@ -104,8 +104,8 @@ def train(examples: DataFrame, templates: Templates = TEMPLATES, training: Train
     """Fit and calibrate the classifier on `family` and `paragraph`. A family without templates counts as unknown."""
     spark, families = examples.sparkSession, (UNKNOWN, *templates)
     label = F.greatest(F.array_position(F.lit(list(families)), F.col("family")) - 1, F.lit(0)).cast("int")
-    drawn = examples.dropna(subset=["paragraph"]).orderBy(F.xxhash64("paragraph"), "family").limit(training.max_examples)
-    sample = checkpoint(drawn.select(F.monotonically_increasing_id().alias("example"), label.alias("label"), "paragraph"))
+    shuffled = examples.select(label.alias("label"), "paragraph").dropna().orderBy(F.xxhash64("paragraph"), "label")
+    sample = checkpoint(shuffled.limit(training.max_examples).withColumn("example", F.monotonically_increasing_id()))
     fitted = sample.where("example % 5 != 0").withColumn("ngrams", _ngrams(F.col("paragraph")))
 
     patterns = _labelled(spark, templates).select("family", _ngrams(F.col("paragraph"))).collect()
@@ -208,9 +208,8 @@ def scan(
         "doc", F.posexplode_outer("paragraphs").alias("number", "paragraph")
     )
     family = F.lit(list(model.families))[(F.array_position("logits", F.array_max("logits")) - 1).cast("int")]
-    own_overlaps = F.zip_with(
-        "overlaps", F.lit(list(model.template_families)), lambda overlap, owner: F.when(owner == F.col("family"), overlap)
-    )
+    owners = F.lit(list(model.template_families))
+    own_overlaps = F.zip_with("overlaps", owners, lambda overlap, owner: F.when(owner == F.col("family"), overlap))
     notices = (
         _scores(paragraphs, ["doc", "number"], model)
         .withColumn("family", family)
@@ -221,9 +220,7 @@ def scan(
     )
     notice = F.struct(F.col("number").alias("paragraph"), "family", "probability", "similarity")
     by_document = notices.groupBy("doc").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
+    rows = with_findings(docs.select(document_key()), by_document)
     found = F.coalesce("notices", F.array())
-    return (
-        docs.select(document_key())
-        .join(by_document, "doc", "left")
-        .select("doc.doc_id", F.sort_array(F.array_distinct(found["family"])).alias("families"), found.alias("notices"))
-    )
+    families = F.sort_array(F.array_distinct(found["family"]))
+    return rows.select("doc.doc_id", families.alias("families"), found.alias("notices"))

@@ -156,8 +156,8 @@ def _total_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
         return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": counts, "n_distinct": n_distinct})
 
     asked = map_batches(blocks, ask, "shard bigint, block bigint, keys binary, counts binary")
-    answered = asked.groupBy("shard").applyInArrow(answer, "block bigint, shard bigint, counts binary, n_distinct bigint")
-    return answered.withColumn("n", F.lit(n))
+    schema = "block bigint, shard bigint, counts binary, n_distinct bigint"
+    return asked.groupBy("shard").applyInArrow(answer, schema).withColumn("n", F.lit(n))
 
 
 def _own_counts(block: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:

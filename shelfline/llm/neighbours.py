@@ -20,8 +20,11 @@ from shelfline.llm.vp_tree import TreeSearch, arrange
 from shelfline.llm.workers import prepare_workers
 
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 1_024
-RELAXATION = 5.0
+BLOCK_QUERIES = 16_384
+# Finds over nine in ten true neighbours of random vectors with 4 to 64 dimensions. Use `recall` to tune it.
+RELAXATION = 2.5
+
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -57,7 +60,8 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     prepare_workers(vectors.sparkSession)
     n_shards = max(1, math.ceil(vectors.count() / shard_rows))
     dealt = _usable(vectors).withColumns({"shard": _deal(n_shards), "dimension": F.size("embedding")})
-    return dealt.groupBy("shard", "dimension").applyInArrow(plant, f"{dealt.schema.toDDL()}, place bigint, radius double")
+    schema = f"{dealt.schema.toDDL()}, place bigint, radius double"
+    return dealt.groupBy("shard", "dimension").applyInArrow(plant, schema)
 
 
 def search(
@@ -73,13 +77,13 @@ def search(
 
     def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+            return _FOUND.empty_table()
         shard, query_ids = shard.sort_by("place"), block["vec_id"].to_numpy()
         ids, radii = shard["vec_id"].to_numpy(), shard["radius"].to_numpy()
         tree = TreeSearch(ids, _matrix(shard), radii, query_ids, _matrix(block), k)
         tree.run(relaxation)
         found = np.nonzero(np.isfinite(tree.best_scores))
-        return pa.table({"query_id": query_ids[found[0]], "vec_id": tree.best_ids[found], "score": tree.best_scores[found]})
+        return pa.table([query_ids[found[0]], tree.best_ids[found], tree.best_scores[found]], schema=_FOUND)
 
     prepare_workers(index.sparkSession)
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1

@@ -59,7 +59,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item that a document holds, with its edit distance and place. Clean documents have no row."""
-    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
 
 
 def load_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.ByteBpe:

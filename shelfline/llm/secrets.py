@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.documents import document_key, whole_text
+from shelfline.llm.documents import document_key, whole_text, with_findings
 from shelfline.llm.expressions import let, running_totals
 from shelfline.llm.trigram_query import ANY_TEXT, AllOf, Query, required_trigrams, trigrams_in
 
@@ -98,7 +98,7 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None
     indexed = _queries(rules)
     texts = docs.select(document_key(), whole_text())
     if indexed:
-        texts = texts.join(candidates(build_index(docs) if index is None else index, rules), "doc", "left")
+        texts = with_findings(texts, candidates(build_index(docs) if index is None else index, rules))
 
     def verified(number: int, rule: Rule) -> Column:
         is_candidate = F.array_contains("rules", number) if number in indexed else F.lit(True)
@@ -128,4 +128,5 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     spans = let(lengths(0), located)
     if not rule.min_chars:
         return spans
-    return F.array_compact(F.zip_with(spans, lengths(rule.group), lambda one, size: F.when(size >= rule.min_chars, one)))
+    long_enough = F.zip_with(spans, lengths(rule.group), lambda one, size: F.when(size >= rule.min_chars, one))
+    return F.array_compact(long_enough)

@@ -70,10 +70,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def link_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Pairs of the distinct values in `fingerprint`: enough to connect all that lie within the distance."""
-    entries = (
-        fingerprints.select("fingerprint", F.explode(_longs(_split_bits(-1, method.n_segments))).alias("mask"))
-        .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
+    segments = fingerprints.select("fingerprint", F.explode(_longs(_split_bits(-1, method.n_segments))).alias("mask"))
+    entries = segments.selectExpr("mask", "fingerprint & mask as key", "fingerprint")
     visitors = salted_join(entries, _matching_buckets(entries, method), ["mask", "key"])
     meetings = _split_crowded(visitors.select("mask", F.col("host").alias("key"), "fingerprint"), method)
 
@@ -185,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     with a null id takes part; `component_id` is null only if its whole group has no id.
     """
     fingerprints = checkpoint(_fingerprints(docs, method.shingle_words))
-    groups = _fingerprint_groups(fingerprints, method).select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    groups = _fingerprint_groups(fingerprints, method).selectExpr("fingerprint", "first.doc_id as component_id")
     return salted_join(fingerprints.drop("digest"), groups, ["fingerprint"]).select("doc_id", *groups.columns)
 
 

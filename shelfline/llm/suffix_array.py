@@ -103,7 +103,7 @@ def _partition_of_rank() -> Column:
 
 
 def _entries(rounds: list[_Round]) -> DataFrame:
-    """Compare neighbouring entries. Where their keys first differ, the round before says how far the two parts agree."""
+    """Compare neighbouring entries. Where their keys first differ, the round before says how far those parts agree."""
     *earlier, last = rounds
     shifts, n_before = [], 0
     for partition, size in last.partition_sizes:

@@ -1,6 +1,6 @@
 """A vantage-point tree (Yianilos, 1993) over one shard of vectors, searched for a whole block of queries at once.
 
-Distances are chords between unit vectors, which obey the triangle inequality and fall as the cosine rises. The tree
+Distances are angles between vectors, which obey the triangle inequality and fall as the cosine rises. The tree
 is nothing but an order of the rows and a radius per row: a range of rows begins with its vantage point, followed
 by the nearer half of the rest, which lies within the radius, and then the farther half.
 """
@@ -20,8 +20,8 @@ def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scaled, np.sqrt((scaled * scaled).sum(axis=1))
 
 
-def _chord(cosine: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+def _angle(cosine: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1, 1))
 
 
 def _middle(low: int, high: int) -> int:
@@ -39,7 +39,7 @@ def arrange(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if high - low > LEAF_ROWS:
             order[[low, high - 1]] = order[[high - 1, low]]
             rest, middle = order[low + 1 : high], _middle(low, high)
-            distances = _chord(units[rest] @ units[order[low]])
+            distances = _angle(units[rest] @ units[order[low]])
             by_distance = np.argsort(distances, kind="stable")
             rest[:], radii[low] = rest[by_distance], distances[by_distance[middle - low - 1]]
             pending += [(low + 1, middle), (middle, high)]
@@ -50,7 +50,13 @@ class TreeSearch:
     """The `k` best rows of an arranged shard for each query, by falling cosine and then rising id."""
 
     def __init__(
-        self, ids: np.ndarray, vectors: np.ndarray, radii: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        radii: np.ndarray,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
     ):
         self._ids, self._radii, self._query_ids = ids, radii, query_ids
         self._vectors, self._lengths = _rescaled(vectors)
@@ -72,18 +78,19 @@ class TreeSearch:
             self._home[asking] = low
             self._offer(low, high, asking)
         elif len(asking):
-            is_inside = _chord(self._cosines(low, low + 1, asking)[:, 0]) < self._radii[low]
+            is_inside = _angle(self._cosines(low, low + 1, asking)[:, 0]) < self._radii[low]
             self._descend(low + 1, _middle(low, high), asking[is_inside])
             self._descend(_middle(low, high), high, asking[~is_inside])
 
     def _explore(self, low: int, high: int, asking: np.ndarray, at_least: np.ndarray, relaxation: float) -> None:
         """`at_least` is what the triangle inequality says about each query's distance to every row of the range."""
-        may_gain = relaxation * (at_least - _SLACK) <= _chord(self.best_scores[asking, -1])
+        to_beat = self.best_scores[asking, -1]
+        may_gain = np.isinf(to_beat) | (relaxation * (at_least - _SLACK) <= _angle(to_beat))
         asking, at_least = asking[may_gain], at_least[may_gain]
         if high - low <= LEAF_ROWS:
             self._offer(low, high, asking[self._home[asking] != low])
         elif len(asking):
-            beyond = _chord(self._offer(low, low + 1, asking)[:, 0]) - self._radii[low]
+            beyond = _angle(self._offer(low, low + 1, asking)[:, 0]) - self._radii[low]
             self._explore(low + 1, _middle(low, high), asking, np.maximum(at_least, beyond), relaxation)
             self._explore(_middle(low, high), high, asking, np.maximum(at_least, -beyond), relaxation)
 

@@ -52,7 +52,7 @@ def test_most_weights_are_zero(model):
 
 
 def test_a_prediction_needs_a_template_to_confirm_it(spark, model):
-    docs = documents(spark, [(1, "GNU Affero")])
+    docs = documents(spark, [(1, "Is the GNU Affero General Public any good?")])
     assert families(licenses.scan(docs, model, min_probability=0, min_similarity=0)) == [(1, ("AGPL",))]
     assert families(licenses.scan(docs, model, min_probability=0)) == [(1, ())]
 

@@ -42,7 +42,8 @@ def deduplicated_by_hand(rows, min_chars):
 def test_suffix_array_and_earlier_copies_match_sorting_by_hand(spark, doublings_per_sort):
     draw = random.Random(5)
     base = draw.choices([-1, 0, 7], k=30)
-    sequences = list(enumerate([*(draw.choices([-1, 0, 7], k=12) for _ in range(15)), base, [7] * 20, base[3:25], base]))
+    short = [draw.choices([-1, 0, 7], k=12) for _ in range(15)]
+    sequences = list(enumerate([*short, base, [7] * 20, base[3:25], base]))
     rows = [(number, at, symbols[at], len(symbols) - at) for number, symbols in sequences for at in range(len(symbols))]
     table = report_frame(spark, rows, "sequence int, position int, symbol bigint, length int")
     array = suffix_array.build(table, doublings_per_sort)
@@ -53,12 +54,14 @@ def test_suffix_array_and_earlier_copies_match_sorting_by_hand(spark, doublings_
     assert [row.shared for row in entries] == [len(commonprefix(pair)) for pair in pairwise([(), *suffixes])]
 
     copies = suffix_array.earlier_copies(array, chunk_entries=7).select("sequence", "position", "n_copied")
-    assert_same_rows(copies, [(*place, length) for place, length in longest_earlier_copies(sequences).items() if length])
+    lengths = longest_earlier_copies(sequences)
+    assert_same_rows(copies, [(*place, length) for place, length in lengths.items() if length])
 
 
 def test_deletion_matches_comparing_all_places(spark, fixed_shuffles):
     draw, lines = random.Random(6), ["", "}", "short é", "a line of some length", prose(6, 10)]
-    rows = [(number, "\n".join(draw.choices([*lines, f"only {number}"], k=draw.randint(1, 25)))) for number in range(40)]
+    picks = [draw.choices([*lines, f"only {number}"], k=draw.randint(1, 25)) for number in range(40)]
+    rows = list(enumerate(map("\n".join, picks)))
     found = line_dedup.delete_repeated_runs(documents(spark, rows), min_chars=30)
     assert_same_rows(found.select("doc_id", "text"), deduplicated_by_hand(rows, 30))
 

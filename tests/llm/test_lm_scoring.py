@@ -58,7 +58,8 @@ def test_scores_follow_the_formula_across_blocks_and_shards(spark, order):
     rows = [*((number, prose(number % 40, 5 * number, "aB")) for number in range(60)), *odd_rows()]
     model = ModelByHand([text for doc_id, text in rows if doc_id and doc_id % 3], Smoothing(order))
     found = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, Smoothing(order), 8_000, 12_000)
-    assert_close(found.collect(), [(doc_id, bool(doc_id and doc_id % 3), *model.measure(text)) for doc_id, text in rows])
+    expected = [(doc_id, bool(doc_id and doc_id % 3), *model.measure(text)) for doc_id, text in rows]
+    assert_close(found.collect(), expected)
 
 
 @pytest.mark.parametrize("history", [("start",), (b"a", b"b"), (b"b", b"b"), (b"new", b"a"), (b"a", b"new")])

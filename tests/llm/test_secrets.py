@@ -3,7 +3,6 @@
 import hashlib
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -57,7 +56,8 @@ def test_empty_table_has_no_findings(spark):
 
 
 def test_stored_index_narrows_a_later_scan_to_its_candidates(spark, tmp_path):
-    docs, rules = documents(spark, enumerate(["Pin-1234", "pin", "pin-x", "in- pin"])), [secrets.Rule("pin", r"Pin-\d+")]
+    docs = documents(spark, enumerate(["Pin-1234", "pin", "pin-x", "in- pin"]))
+    rules = [secrets.Rule("pin", r"Pin-\d+")]
     secrets.build_index(docs).orderBy("trigram").write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     assert "In(trigram" in plan_of(secrets.candidates(index, rules))

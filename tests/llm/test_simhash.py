@@ -19,7 +19,8 @@ def fingerprint_by_hand(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1))] if words else []
     hashes = [f"{xxhash.xxh64(' '.join(shingle).encode(), seed=42).intdigest():064b}" for shingle in shingles]
-    return sum(1 << 63 - bit for bit, votes in enumerate(zip(*hashes, strict=True)) if votes.count("1") * 2 > len(votes))
+    votes = [column.count("1") for column in zip(*hashes, strict=True)]
+    return sum(1 << 63 - bit for bit, n_set in enumerate(votes) if n_set * 2 > len(hashes))
 
 
 def groups_of(links):
