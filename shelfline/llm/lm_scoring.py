@@ -3,29 +3,29 @@
 The model grows with the corpus, so no machine ever holds it (as in Brants et al., 2007):
 
 1. Documents are tokenised into blocks of bounded size, without a shuffle.
-2. Each block sends its own count of each of its distinct n-grams to the shard that owns the n-gram's hash. The shard
-   adds them up and answers with the totals. However frequent an n-gram is, it costs one entry per block.
+2. Each block counts its own n-grams, and exchanges these counts for the totals over the whole corpus.
 3. Each block builds the part of the automaton that its text can reach, and traverses it.
 
-Words and n-grams are known by 64-bit hashes. They travel sorted and compressed, one order at a time.
+Words and n-grams are known by 64-bit hashes. They are exchanged one order at a time.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm import key_counts
 from shelfline.llm.backoff_automaton import END, START, BackoffAutomaton, Smoothing, ngram_keys
 from shelfline.llm.checkpoints import checkpoint
 from shelfline.llm.documents import id_and_text
-from shelfline.llm.workers import Batches, map_batches, run_starts, text_slices
+from shelfline.llm.key_counts import pack, pack_sorted, unpack, unpack_sorted
+from shelfline.llm.workers import Batches, map_batches, text_slices
 
 BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 1_000_000
@@ -46,6 +46,7 @@ def score_documents(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = key_counts.FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows for which `is_training` is true, and score every row.
 
@@ -57,6 +58,7 @@ def score_documents(
     - `score`, the log10 probability of the text, and `base_score`, the same from add-one word frequencies alone.
 
     All unknown words count as one word of the vocabulary. Without training rows, both scores are therefore 0.
+    The last three arguments size the tasks and never change the result.
     """
     rows = id_and_text(docs, F.coalesce(is_training, F.lit(False)).alias("is_training"))
 
@@ -67,36 +69,20 @@ def score_documents(
     blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_tokens, train_tokens = (size or 0 for size in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
     n_shards = max(1, math.ceil(n_tokens / shard_tokens))
-    answers = [checkpoint(_total_counts(blocks, n, n_shards)) for n in range(1, smoothing.order + 1)]
+    answers = [
+        checkpoint(key_counts.total_counts(_questions(blocks, n), n_shards, fan_out).withColumn("n", F.lit(n)))
+        for n in range(1, smoothing.order + 1)
+    ]
     # The start mark is among the counted words, and takes the place of the unknown word in this number.
     n_outcomes = answers[0].agg(F.sum("n_distinct")).first()[0] or 1
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         return _score_block(block, answered, train_tokens, n_outcomes, smoothing)
 
-    by_block = reduce(DataFrame.union, answers).drop("n_distinct").groupBy("block")
+    by_block = reduce(DataFrame.union, answers).drop("n_distinct").groupBy("sender")
     return blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORE_SCHEMA)
 
 
-def _pack(numbers: np.ndarray, kind: type = np.uint64) -> bytes:
-    """Compress numbers byte plane by byte plane, so that their leading zeros cost nothing."""
-    planes = numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes, kind: type = np.uint64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return planes.T.copy().view(kind).ravel()
-
-
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed))
-
-
 def _word_hashes(texts: list[bytes]) -> Iterator[int]:
     for text in texts:
         yield START
@@ -112,8 +98,8 @@ def _block_of(rows: pa.RecordBatch) -> pa.RecordBatch:
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
             "is_training": pa.ListArray.from_arrays([0, len(rows)], rows["is_training"]),
-            "words": [_pack_sorted(words)],
-            "tokens": [_pack(tokens, np.int32)],
+            "words": [pack_sorted(words)],
+            "tokens": [pack(tokens, np.int32)],
             "n_tokens": [len(tokens)],
             "train_tokens": [int((_document_lengths(tokens) - 1)[is_training].sum())],
         }
@@ -121,43 +107,20 @@ def _block_of(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _stream(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return _unpack_sorted(block["words"][0].as_py()), _unpack(block["tokens"][0].as_py(), np.int32)
+    return unpack_sorted(block["words"][0].as_py()), unpack(block["tokens"][0].as_py(), np.int32)
 
 
 def _document_lengths(tokens: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(tokens == START), append=len(tokens))
 
 
-def _total_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """Per `block` and `shard`, the corpus-wide `counts` of the block's n-grams. Shards are ranges of hashes."""
-
+def _questions(blocks: DataFrame, n: int) -> DataFrame:
     def ask(batches: Batches) -> Batches:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             keys, counts = _own_counts(block, n)
-            shards = ((keys >> 32) * n_shards >> 32).astype(np.int64)
-            starts = run_starts(shards)
-            parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-            yield pa.record_batch(
-                {
-                    "shard": shards[starts],
-                    "block": np.full(len(parts), block["block"][0].as_py()),
-                    "keys": pa.array([_pack_sorted(keys[part]) for part in parts], pa.binary()),
-                    "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-                }
-            )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys = list(map(_unpack_sorted, asked["keys"].to_pylist()))
-        distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.zeros(len(distinct), np.uint64)
-        np.add.at(totals, numbers, np.concatenate(list(map(_unpack, asked["counts"].to_pylist()))))
-        counts = [_pack(totals[part]) for part in np.split(numbers, np.cumsum(list(map(len, keys)))[:-1])]
-        n_distinct = [np.count_nonzero(totals)] + [0] * (len(keys) - 1)
-        return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": counts, "n_distinct": n_distinct})
-
-    asked = map_batches(blocks, ask, "shard bigint, block bigint, keys binary, counts binary")
-    schema = "block bigint, shard bigint, counts binary, n_distinct bigint"
-    return asked.groupBy("shard").applyInArrow(answer, schema).withColumn("n", F.lit(n))
+            yield pa.record_batch({"sender": block["block"], "keys": [pack_sorted(keys)], "counts": [pack(counts)]})
+
+    return map_batches(blocks, ask, key_counts.QUESTION_SCHEMA)
 
 
 def _own_counts(block: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,8 +137,7 @@ def _score_block(
     block: pa.Table, answered: pa.Table, train_tokens: int, n_outcomes: int, smoothing: Smoothing
 ) -> pa.Table:
     def counts_of(n: int) -> np.ndarray:
-        parts = answered.filter(answered["n"].to_numpy() == n).sort_by("shard")["counts"].to_pylist()
-        return np.concatenate([np.empty(0, np.uint64), *map(_unpack, parts)])
+        return key_counts.totals_in(answered.filter(answered["n"].to_numpy() == n))
 
     words, tokens = _stream(block)
     word_counts = counts_of(1)

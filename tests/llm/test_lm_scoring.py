@@ -53,11 +53,11 @@ def assert_close(found, expected):
     assert ordered(found) == [pytest.approx(row, rel=1e-9) for row in ordered(expected)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_follow_the_formula_across_blocks_and_shards(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (2, 3), (4, 1_000)])
+def test_scores_follow_the_formula_across_blocks_shards_and_levels(spark, order, fan_out):
     rows = [*((number, prose(number % 40, 5 * number, "aB")) for number in range(60)), *odd_rows()]
     model = ModelByHand([text for doc_id, text in rows if doc_id and doc_id % 3], Smoothing(order))
-    found = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, Smoothing(order), 8_000, 12_000)
+    found = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, Smoothing(order), 8_000, 8_000, fan_out)
     expected = [(doc_id, bool(doc_id and doc_id % 3), *model.measure(text)) for doc_id, text in rows]
     assert_close(found.collect(), expected)
 
