@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.documents import id_and_text, whole_text
+from shelfline.llm.documents import whole_text
 from shelfline.llm.folding import SPACE, TEXT_END, fold
 from shelfline.llm.workers import Batches, map_batches, prepare_workers, run_starts, text_slices
 
@@ -113,10 +113,10 @@ class LanguageModel:
 def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from `text` and `lang`. Rows with a null `lang` or without a letter teach nothing.
 
-    Every language gets the same share of the sample, or all its rows if it has fewer. The sample depends on the
-    rows only, not on their order. Without usable rows, the model knows no language.
+    Every language gets the same share of the sample, or all its texts if it has fewer, and copies count once in it.
+    The sample depends on neither ids nor the order of rows. Without usable rows, the model knows no language.
     """
-    labelled = id_and_text(docs, F.col("lang").cast("string")).where(F.isnotnull("lang") & _has_letter())
+    labelled = docs.select(whole_text(), F.col("lang").cast("string")).where(F.isnotnull("lang") & _has_letter())
     sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text"))).take(training.max_languages + 1)
     if len(sizes) > training.max_languages:
         raise ValueError(f"the labels name more than max_languages = {training.max_languages} languages")
@@ -169,8 +169,8 @@ def _balanced_sample(labelled: DataFrame, sizes: list[tuple[str, int, int]], tra
     rows_each, bytes_each = training.sample_rows / len(sizes), training.sample_bytes / len(sizes)
     shares = {language: min(1.0, rows_each / n_rows, bytes_each / n_bytes) for language, n_rows, n_bytes in sizes}
     share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("lang")]
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", "lang"), 11) / float(1 << 53) / share
-    drawn = labelled.select(draw.alias("draw"), "lang", "text").where("draw < 1")
+    draw = F.shiftrightunsigned(F.xxhash64("text", "lang"), 11) / float(1 << 53) / share
+    drawn = labelled.select(draw.alias("draw"), "lang", "text").where("draw < 1").distinct()
     sample = drawn.orderBy("draw").limit(training.sample_rows).toArrow()
     _, firsts = np.unique(sample["lang"].to_pylist(), return_index=True)
     return sample.take(np.concatenate([firsts, np.delete(np.arange(len(sample)), firsts)])).combine_chunks()
