@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.expressions import let, running_totals, total
+from shelfline.operators.skew import find_hot_keys
 
 PART_FIELDS = {
     "type": "string",
@@ -112,8 +113,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render a table of `conv_id`, `turn`, `role` and `parts`, an array of `content_part`s.
 
-    There is one row per `conv_id` and `segment`, which covers `segment_turns` turn numbers, so that an endless
-    conversation is spread over tasks. Its segments, concatenated in order, are the conversation. A row has:
+    There is one row per `conv_id` and segment of `segment_turns` turn numbers, so that an endless conversation is
+    spread over tasks. Should one segment be flooded with rows of equal number, each of its turns is a row by itself.
+    The rows of a conversation, concatenated in the order of `first_turn`, are its text. A row also has:
 
     - `formatted` and `n_turns`;
     - `loss_spans`: the `start` and `end`, in code points, of each text part of the `loss_roles`;
@@ -121,7 +123,7 @@ def format_conversations(
     - `n_tokens`: the size of the whole, with all placeholders expanded.
 
     A null role, text or part is empty, and null ids form one conversation. Rows without a turn number come last, in
-    a null segment. Rows that share a number all stay, repeats included, in the order of their content.
+    a segment of their own. Rows that share a number all stay, repeats included, in the order of their content.
     """
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_NEWLINE_IN_ROLE))
     has_loss = F.coalesce(F.col("role").isin(*loss_roles), F.lit(False))
@@ -129,20 +131,16 @@ def format_conversations(
     content = F.transform(visited, lambda piece: piece.withField("has_loss", has_loss & F.isnull(piece["kind"])))
     opening = _piece(2 + visitor.count_tokens(role), text=F.concat(F.lit(_TURN_START), role, F.lit("\n")))
     closing = _piece(F.lit(2), text=F.lit(_TURN_END))
-    turn = F.struct("turn", F.concat(F.array(opening), content, F.array(closing)).alias("pieces"))
+    pieces = F.concat(F.array(opening), content, F.array(closing)).alias("pieces")
 
-    segments = (
-        turns.select("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"), turn.alias("turn"))
-        .groupBy("conv_id", "segment")
-        .agg(F.count("*").alias("n_turns"), F.flatten(F.sort_array(F.collect_list("turn"))["pieces"]).alias("pieces"))
-        .withColumn("pieces", _placed(_numbered(F.col("pieces"))))
-    )
+    rendered = turns.select("conv_id", "turn", F.floor(F.col("turn") / segment_turns).alias("segment"), pieces)
+    segments = _gather(rendered).withColumn("pieces", _placed(_numbered(F.col("pieces"))))
     trained = F.filter("pieces", lambda piece: piece["has_loss"])
     attached = F.filter("pieces", lambda piece: F.isnotnull(piece["kind"]))
     attachments = _fields(attached, placeholder="text", type="kind", uri="uri", start="start", n_tokens="n_tokens")
     return segments.select(
         "conv_id",
-        "segment",
+        "first_turn",
         "n_turns",
         F.array_join("pieces.text", "").alias("formatted"),
         _fields(trained, start="start", end="end").alias("loss_spans"),
@@ -151,6 +149,16 @@ def format_conversations(
     )
 
 
+def _gather(turns: DataFrame) -> DataFrame:
+    """Put the pieces of each segment's turns in a row. Hot segments are found on the key columns alone."""
+    key, first_turn = ["conv_id", "segment"], F.min("turn").alias("first_turn")
+    hot = find_hot_keys(turns, key)
+    is_flooded = hot.matches() if hot else F.lit(False)
+    pieces = F.flatten(F.sort_array(F.collect_list(F.struct("turn", "pieces")))["pieces"]).alias("pieces")
+    gathered = turns.where(~is_flooded).groupBy(key).agg(first_turn, F.count("*").alias("n_turns"), pieces)
+    return gathered.union(turns.where(is_flooded).select(*key, "turn", F.lit(1), "pieces"))
+
+
 def _numbered(pieces: Column) -> Column:
     """Give the attachments their placeholders, counting from 1."""
 

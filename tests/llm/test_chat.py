@@ -84,11 +84,17 @@ def test_nulls_ties_repeats_and_long_texts_have_their_stated_places(spark):
 
 def test_an_endless_conversation_is_cut_into_bounded_segments(spark):
     rows = [(1, number, "user", said(str(number))) for number in range(25)]
-    segments = chat.format_conversations(turns(spark, rows), segment_turns=10).orderBy("segment").collect()
+    segments = chat.format_conversations(turns(spark, rows), segment_turns=10).orderBy("first_turn").collect()
     assert [segment.n_turns for segment in segments] == [10, 10, 5]
     whole = "".join(f"<|im_start|>user\n{number}<|im_end|>\n" for number in range(25))
     assert "".join(segment.formatted for segment in segments) == whole
 
 
+def test_a_flood_of_equal_turn_numbers_is_never_gathered(spark, small_tasks):
+    rows = [*[(None, None, "user", said("again"))] * 30, (1, 0, "user", said("a")), (1, 1, "user", said("b"))]
+    segments = chat.format_conversations(turns(spark, rows)).select("conv_id", "n_turns")
+    assert_same_rows(segments, [*[(None, 1)] * 30, (1, 2)])
+
+
 def test_empty_table_has_no_conversations(spark):
     assert chat.format_conversations(turns(spark, [])).collect() == []
