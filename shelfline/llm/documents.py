@@ -12,7 +12,7 @@ from shelfline.operators.skew import find_hot_keys, salted_join
 
 def whole_text() -> Column:
     """The `text` column, with the empty text for null."""
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
 def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:

@@ -32,6 +32,8 @@ def closest_substring(pattern: str, text: str) -> tuple[int, int]:
         distance += (above >> last_row & 1) - (below >> last_row & 1)
         if distance < best[0]:
             best = (distance, end)
+        if distance == 0:
+            break
     return best
 
 

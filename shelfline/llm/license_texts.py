@@ -83,7 +83,7 @@ TEMPLATES = {
 
 # Invented sentences that share words with the notices but grant or reserve nothing.
 NEAR_MISSES = (
-    "The driver lost her license and was released under supervision.",
+    "The pilot lost her license and was released under supervision.",
     "He studied at MIT and later worked for a software foundation.",
     "Wir fahren mit dem Zug und mit dem Bus in die Stadt.",
     "The Apache web server, version 2.4, was released last week.",
