@@ -3,11 +3,14 @@
 Each stage takes `(spark, docs, data_dir)`. All but the last return documents, with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import bpe, decontamination, language, line_dedup, simhash
 from shelfline.llm.queries import load_tokenizer
+from shelfline.session import build_session
 from shelfline.sources.parquet import read_folders, read_table
 from shelfline.sources.scratch import scratch_folder
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             written.remove()
         docs, written = read_folders(spark, [folder.path], result.schema), folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
