@@ -5,6 +5,7 @@ with FTRL-Proximal (McMahan et al., 2013), whose elastic-net penalty leaves most
 of the sample is kept back to fit the temperature that turns the scores into calibrated probabilities.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfline.llm.documents import whole_text
 from shelfline.llm.folding import SPACE, TEXT_END, fold
@@ -26,14 +28,15 @@ _LONGEST_NGRAM = 3
 _SLICE_BYTES = 1 << 17
 # The odd number closest to 2^32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
+_TALLY = pa.schema({"lang": pa.string(), "feature": pa.int64(), "n_rows": pa.int64(), "n_chars": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. The sample holds at most `sample_rows` whole texts, and about `sample_bytes` at most."""
+    """How the model is fitted. The sample holds at most `sample_rows` whole texts, and about `sample_chars` at most."""
 
     sample_rows: int = 8_000
-    sample_bytes: int = 16 << 20
+    sample_chars: int = 16_000_000
     max_languages: int = 256
     epochs: int = 4
     batch_rows: int = 16
@@ -117,14 +120,11 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     The sample depends on neither ids nor the order of rows. Without usable rows, the model knows no language.
     """
     labelled = docs.select(whole_text(), F.col("lang").cast("string")).where(F.isnotnull("lang") & _has_letter())
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text"))).take(training.max_languages + 1)
-    if len(sizes) > training.max_languages:
-        raise ValueError(f"the labels name more than max_languages = {training.max_languages} languages")
+    sizes, idf = _corpus_statistics(labelled, training.max_languages)
     if not sizes:
         return LanguageModel((), np.empty(0), np.empty(0), 1.0)
 
-    languages = tuple(sorted(language for language, _, _ in sizes))
-    idf = _inverse_document_frequencies(labelled, n_documents=sum(n_rows for _, n_rows, _ in sizes))
+    languages = tuple(sorted(sizes))
     sample = _balanced_sample(labelled, sizes, training)
     n_fitted = len(sample) - int(len(sample) * training.calibration_share)
 
@@ -147,27 +147,41 @@ def _one_hot(labels: list[str], languages: tuple[str, ...]) -> np.ndarray:
     return np.eye(len(languages))[[languages.index(label) for label in labels]]
 
 
-def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.ndarray:
-    """Smoothed IDF per feature, and zero for features that no document has. Each task sends one count per feature."""
+def _corpus_statistics(labelled: DataFrame, max_languages: int) -> tuple[dict[str, tuple[int, int]], np.ndarray]:
+    """The rows and characters of each language, and the smoothed IDF of each feature, which is zero if unseen.
 
-    def count_documents(batches: Batches) -> Batches:
+    One scan gives both. Each task sends one count per language and one per feature.
+    """
+
+    def tally(batches: Batches) -> Batches:
         counts = np.zeros(_N_FEATURES, np.int64)
+        rows, sizes = Counter(), Counter()
         for batch in text_slices(batches, _SLICE_BYTES):
-            np.add.at(counts, count_ngrams(batch["text"].to_pylist()).columns, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"feature": seen, "n": counts[seen]})
-
-    partial = map_batches(labelled.select("text"), count_documents, "feature bigint, n bigint")
-    totals = partial.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
-    idf = np.zeros(_N_FEATURES, np.float32)
-    idf[totals["feature"].to_numpy()] = 1 + np.log((1 + n_documents) / (1 + totals["n"].to_numpy()))
-    return idf
-
-
-def _balanced_sample(labelled: DataFrame, sizes: list[tuple[str, int, int]], training: Training) -> pa.Table:
+            texts = batch["text"].to_pylist()
+            np.add.at(counts, count_ngrams(texts).columns, 1)
+            for language, text in zip(batch["lang"].to_pylist(), texts, strict=True):
+                rows[language] += 1
+                sizes[language] += len(text)
+        of_features = [{"feature": feature, "n_rows": counts[feature]} for feature in np.flatnonzero(counts)]
+        of_languages = [{"lang": name, "n_rows": rows[name], "n_chars": sizes[name]} for name in rows]
+        yield pa.RecordBatch.from_pylist(of_features + of_languages, _TALLY)
+
+    partial = map_batches(labelled, tally, from_arrow_schema(_TALLY))
+    sums = partial.groupBy("lang", "feature").agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_chars")])
+    totals = sums.limit(_N_FEATURES + max_languages + 1).toArrow()
+    by_language, by_feature = (totals.filter(totals[key].is_valid()) for key in ("lang", "feature"))
+    if len(by_language) > max_languages:
+        raise ValueError(f"the labels name more than max_languages = {max_languages} languages")
+
+    idf, n_documents = np.zeros(_N_FEATURES, np.float32), by_language["n_rows"].to_numpy().sum()
+    idf[by_feature["feature"].to_numpy()] = 1 + np.log((1 + n_documents) / (1 + by_feature["n_rows"].to_numpy()))
+    return {row["lang"]: (row["n_rows"], row["n_chars"]) for row in by_language.to_pylist()}, idf
+
+
+def _balanced_sample(labelled: DataFrame, sizes: dict[str, tuple[int, int]], training: Training) -> pa.Table:
     """A shuffled sample that begins with one row of each language, so that none is left to calibration alone."""
-    rows_each, bytes_each = training.sample_rows / len(sizes), training.sample_bytes / len(sizes)
-    shares = {language: min(1.0, rows_each / n_rows, bytes_each / n_bytes) for language, n_rows, n_bytes in sizes}
+    rows_each, chars_each = training.sample_rows / len(sizes), training.sample_chars / len(sizes)
+    shares = {name: min(1.0, rows_each / n_rows, chars_each / n_chars) for name, (n_rows, n_chars) in sizes.items()}
     share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("lang")]
     draw = F.shiftrightunsigned(F.xxhash64("text", "lang"), 11) / float(1 << 53) / share
     drawn = labelled.select(draw.alias("draw"), "lang", "text").where("draw < 1").distinct()
