@@ -1,9 +1,11 @@
 """A suffix array over many sequences of 64-bit symbols, and the longest earlier copy of each suffix.
 
 Prefix doubling (Manber and Myers, 1993): a suffix's key is doubled by appending the key that starts where it ends.
-After a few doublings, the distinct keys are sorted across the cluster and replaced by their ranks, which keeps
-them short. Once a round tells no more suffixes apart, the ranks are the suffix array. Equal suffixes share one
-entry throughout, so a sequence that is copied a million times is sorted once.
+After a few doublings, the distinct keys are sorted across the cluster and numbered, which keeps them short. Only
+suffixes that are still tied are sorted again (Dementiev et al., 2008), so one long repeat does not cost all others.
+
+A suffix's rank is the list of its numbers from each sort, with zeros once it is settled. Equal suffixes share a key
+throughout, so a sequence that is copied a million times is sorted once.
 """
 
 from dataclasses import dataclass
@@ -28,22 +30,6 @@ _CHUNKS_PER_MERGE = 256
 _ROW_NUMBER_BITS = 33
 
 
-@dataclass(frozen=True)
-class _Round:
-    """The distinct keys of a round by `rank`, with the greatest `length` and `first` place of their suffixes.
-
-    A key lists ranks of the round before, or symbols in the first round. Each stands for `span` symbols.
-    """
-
-    keys: DataFrame
-    span: int
-    partition_sizes: list[tuple[int, int]]
-
-    @property
-    def n_keys(self) -> int:
-        return sum(size for _, size in self.partition_sizes)
-
-
 @dataclass(frozen=True)
 class SuffixArray:
     """`suffixes` is the input with the `rank` of each row's suffix; ranks sort as the suffixes do.
@@ -67,72 +53,89 @@ def build(symbols: DataFrame, doublings_per_sort: int = DOUBLINGS_PER_SORT) -> S
     `length` counts the symbols from a row to the end of its sequence. Other columns are passed through. The joins
     have stored tables on both sides, so that adaptive execution splits the rows of a hot key.
     """
-    suffixes, rounds = symbols.withColumnRenamed("symbol", "rank"), []
-    while True:
-        span = 1 << (doublings_per_sort * len(rounds))
-        keyed = checkpoint(_double(suffixes, span, doublings_per_sort))
-        keys = checkpoint(_rank_keys(keyed))
-        is_tied = (F.col("n_suffixes") > 1) & (F.col("length") > span << doublings_per_sort)
-        summary = keys.groupBy(_partition_of_rank()).agg(F.count("*"), F.bool_or(is_tied)).collect()
-        ranked = _Round(keys, span, sorted((partition, size) for partition, size, _ in summary))
-        if rounds and ranked.n_keys == rounds[-1].n_keys:
-            break
-        rounds.append(ranked)
-        suffixes = keyed.join(keys.select("key", "rank"), "key").drop("key")
-        if not any(has_ties for _, _, has_ties in summary):
-            break
-    return SuffixArray(suffixes, _entries(rounds), rounds[-1].n_keys)
+    start = {"key": F.array("symbol"), "rank": F.array().cast("array<bigint>"), "is_tied": F.lit(True)}
+    active, settled, sorts = symbols.withColumns(start).drop("symbol"), [], []
+    while not sorts or sorts[-1].where("is_tied").count():
+        span = 1 << (doublings_per_sort * len(sorts))
+        keyed = checkpoint(_double(active, span, doublings_per_sort))
+        sorts.append(checkpoint(_number_keys(keyed.where("is_tied"), span << doublings_per_sort)))
+        settled.append(keyed.where("not has_ties"))
+        # A settled suffix stays as long as tied ones of its sequence need its rank for their keys.
+        needed = keyed.where("has_ties and not is_tied").withColumn("number", F.lit(0))
+        numbered = keyed.where("is_tied").drop("is_tied").join(sorts[-1], "key").unionByName(needed)
+        rank = F.array_append("rank", F.col("number"))
+        active = numbered.withColumns({"rank": rank, "key": rank}).drop("number")
+
+    padding = F.array_repeat(F.lit(0).cast("bigint"), len(sorts) - F.size("rank"))
+    suffixes = reduce(DataFrame.unionByName, settled, active).drop("key", "is_tied", "has_ties")
+    suffixes = suffixes.withColumn("rank", F.concat("rank", padding))
+    entries, n_entries = _index(suffixes.groupBy("rank").agg(F.min(_place()).alias("first")))
+    return SuffixArray(suffixes, _with_common_prefixes(entries, sorts, doublings_per_sort), n_entries)
 
 
 def _double(suffixes: DataFrame, span: int, n_doublings: int) -> DataFrame:
+    """Lengthen the keys of the tied suffixes, each of which stands for `span` symbols so far."""
     along = Window.partitionBy("sequence").orderBy("position")
-    keyed = suffixes.withColumn("key", F.array("rank")).drop("rank")
     for doubling in range(n_doublings):
         following = F.coalesce(F.lead("key", span << doubling).over(along), F.array())
-        keyed = keyed.withColumn("key", F.concat("key", following))
-    return keyed
-
-
-def _rank_keys(keyed: DataFrame) -> DataFrame:
-    facts = F.count("*").alias("n_suffixes"), F.max("length").alias("length"), F.min(_place()).alias("first")
-    return keyed.groupBy("key").agg(*facts).orderBy("key").withColumn("rank", F.monotonically_increasing_id())
-
-
-def _partition_of_rank() -> Column:
-    return F.shiftright("rank", _ROW_NUMBER_BITS).alias("partition")
-
-
-def _entries(rounds: list[_Round]) -> DataFrame:
-    """Compare neighbouring entries. Where their keys first differ, the round before says how far those parts agree."""
-    *earlier, last = rounds
-    shifts, n_before = [], 0
-    for partition, size in last.partition_sizes:
-        shifts.append((partition, n_before - (partition << _ROW_NUMBER_BITS)))
-        n_before += size
-    shift_table = F.broadcast(report_frame(last.keys.sparkSession, shifts, "partition bigint, shift bigint"))
-    entries = last.keys.select("*", _partition_of_rank()).join(shift_table, "partition")
-    entries = entries.select("rank", (F.col("rank") + F.col("shift")).alias("index"), "first", "key")
-    before = entries.select((F.col("index") + 1).alias("index"), F.col("key").alias("other_key"))
-
-    pairs = _compare_keys(entries.join(before, "index", "left").withColumn("shared", F.lit(0)), last.span)
-    for level in reversed(earlier):
-        keys = level.keys.select("rank", "key")
-        pairs = pairs.join(keys.toDF("part", "key"), "part", "left")
-        pairs = _compare_keys(pairs.join(keys.toDF("other_part", "other_key"), "other_part", "left"), level.span)
-    return pairs.select("rank", "index", "first", "shared")
-
-
-def _compare_keys(pairs: DataFrame, span: int) -> DataFrame:
-    """Add the equal leading parts of two different keys to `shared`, and name the first parts that differ."""
-    differs = F.zip_with("key", "other_key", lambda part, other: ~part.eqNullSafe(other))
-    compared = pairs.withColumn("n_equal", F.coalesce(F.array_position(differs, True) - 1, F.lit(0)).cast("int"))
-    # Ranks are never negative. A key that has ended thus finds no partner, without piling up on one join key.
-    parts = {
-        part: F.coalesce(F.get(key, "n_equal"), -1 - F.col("index"))
-        for part, key in (("part", "key"), ("other_part", "other_key"))
-    }
-    shared = F.col("shared") + F.col("n_equal").cast("bigint") * span
-    return compared.withColumns({"shared": shared, **parts}).drop("key", "other_key", "n_equal")
+        suffixes = suffixes.withColumn("key", F.concat("key", following))
+    has_ties = F.bool_or("is_tied").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return suffixes.withColumns({"key": F.when(F.col("is_tied"), F.col("key")), "has_ties": has_ties})
+
+
+def _number_keys(keyed: DataFrame, span: int) -> DataFrame:
+    """Each distinct `key` with a `number` that sorts as it does, and whether longer keys could still divide it."""
+    is_tied = (F.count("*") > 1) & (F.max("length") > span)
+    ordered = keyed.groupBy("key").agg(is_tied.alias("is_tied")).orderBy("key")
+    return ordered.withColumn("number", F.monotonically_increasing_id())
+
+
+def _index(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Sort the entries, give them an `index` without gaps, and count them."""
+    numbered = checkpoint(entries.orderBy("rank").withColumn("number", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("partition", F.shiftright("number", _ROW_NUMBER_BITS))
+    shifts, n_entries = [], 0
+    for partition, size in sorted(numbered.groupBy("partition").count().collect()):
+        shifts.append((partition, n_entries - (partition << _ROW_NUMBER_BITS)))
+        n_entries += size
+    per_partition = F.broadcast(report_frame(entries.sparkSession, shifts, "partition bigint, shift bigint"))
+    return numbered.join(per_partition, "partition").selectExpr("rank", "number + shift as index", "first"), n_entries
+
+
+def _with_common_prefixes(entries: DataFrame, sorts: list[DataFrame], doublings_per_sort: int) -> DataFrame:
+    """Add `shared`. Two different ranks part at some sort, whose keys show how many whole ranks they have in common.
+
+    The next two ranks in those keys part at an earlier sort, and so on down to single symbols.
+    """
+    before = entries.selectExpr("index + 1 as index", "rank as other_key")
+    neighbours = entries.join(before, "index", "left").withColumns({"key": F.col("rank"), "shared": F.lit(0)})
+    steps = [_compare_keys(neighbours, n_sorts=len(sorts), span=0)]
+    for level in reversed(range(len(sorts))):
+        steps[-1] = checkpoint(steps[-1])
+        keys = sorts[level].select("number", "key")
+        pairs = reduce(DataFrame.unionByName, steps).where(F.col("level") == level)
+        pairs = pairs.join(keys, "number").join(keys.toDF("other_number", "other_key"), "other_number")
+        steps.append(_compare_keys(pairs, n_sorts=level, span=1 << (doublings_per_sort * level)))
+    return reduce(DataFrame.unionByName, steps).where(F.isnull("level")).select("rank", "index", "first", "shared")
+
+
+def _compare_keys(pairs: DataFrame, n_sorts: int, span: int) -> DataFrame:
+    """Find where two different keys part. They list ranks of `n_sorts` numbers, or symbols, each for `span` symbols.
+
+    `level` is the sort whose numbers differ there. It is null if the answer is final: a key ends, or symbols differ.
+    """
+    differs = F.zip_with("key", "other_key", lambda number, other: ~number.eqNullSafe(other))
+    compared = pairs.withColumn("at", F.coalesce(F.array_position(differs, True) - 1, F.lit(0)).cast("int"))
+    number, other, width = F.get("key", "at"), F.get("other_key", "at"), max(n_sorts, 1)
+    return compared.select(
+        "rank",
+        "index",
+        "first",
+        (F.col("shared") + F.expr(f"at div {width}") * span).alias("shared"),
+        F.when((number != other) & (n_sorts > 0), F.col("at") % width).alias("level"),
+        number.alias("number"),
+        other.alias("other_number"),
+    )
 
 
 def earlier_copies(array: SuffixArray, chunk_entries: int = CHUNK_ENTRIES) -> DataFrame:
