@@ -41,6 +41,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     Of repeats that differ in other columns, the same one stays in every run. Repeats are dropped before the
     shuffle, and a join on `doc` that follows needs no second one.
     """
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    # A join would otherwise cast the key to match fields that may be null, and then shuffle all texts again.
+    key = document_key().cast("struct<doc_id: bigint, digest: bigint>").alias("doc")
+    keyed = docs.select(key, F.struct("*").alias("row"))
     repeats = Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields("text")))
     return keyed.withColumn("number", F.row_number().over(repeats)).where("number = 1").drop("number")

@@ -55,6 +55,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of_whole_rows(rows: DataFrame) -> int:
+    """How many shuffles of the plan carry the documents themselves."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\brow#", plan))
+
+
 def assert_stays_in_the_jvm(rows: DataFrame) -> None:
     """Fail if the plan calls Python or pairs all rows with all rows."""
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(rows))

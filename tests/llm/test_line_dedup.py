@@ -9,7 +9,7 @@ import pytest
 
 from shelfline.llm import line_dedup, queries, suffix_array
 from shelfline.sources.parquet import report_frame
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, prose, shuffles_of_whole_rows
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
 
@@ -38,7 +38,7 @@ def deduplicated_by_hand(rows, min_chars):
     ]
 
 
-@pytest.mark.parametrize("doublings_per_sort", [1, 3])
+@pytest.mark.parametrize("doublings_per_sort", [1, 2, 3])
 def test_suffix_array_and_earlier_copies_match_sorting_by_hand(spark, doublings_per_sort):
     draw = random.Random(5)
     base = draw.choices([-1, 0, 7], k=30)
@@ -63,6 +63,7 @@ def test_deletion_matches_comparing_all_places(spark, fixed_shuffles):
     picks = [draw.choices([*lines, f"only {number}"], k=draw.randint(1, 25)) for number in range(40)]
     rows = list(enumerate(map("\n".join, picks)))
     found = line_dedup.delete_repeated_runs(documents(spark, rows), min_chars=30)
+    assert shuffles_of_whole_rows(found) == 1
     assert_same_rows(found.select("doc_id", "text"), deduplicated_by_hand(rows, 30))
 
 

@@ -10,7 +10,7 @@ import xxhash
 from shelfline.llm import queries, simhash
 from shelfline.llm.components import label_components
 from shelfline.sources.parquet import report_frame
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, prose, shuffles_of_whole_rows
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
 
@@ -60,10 +60,11 @@ def test_groups_match_all_pairs_comparison(spark):
     assert_same_rows([(doc_id, value % 2**64, group) for doc_id, value, group in found], groups_by_hand(ROWS))
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays(spark, fixed_shuffles):
     docs = documents(spark, ROWS)
     kept = simhash.drop_near_duplicates(docs)
     rows = kept.collect()
+    assert shuffles_of_whole_rows(kept) == 1
     assert kept.columns == docs.columns and set(rows) <= set(docs.collect())
     assert_same_rows([row[:1] for row in rows], zip([-903, 10, 20, 21, 23, 900, 904, 905, 906, 906, None]))
 
