@@ -5,6 +5,9 @@ do: a row that changed nothing when it came starts a version once a late row sli
 each version as it was added, altered or withdrawn, and the last revision of each makes up the dimension.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +22,23 @@ from shelfline.sources.scratch import scratch_table
 OBSERVATIONS_TABLE = "staging.product_observations"
 REVISIONS_TABLE = "core.version_revisions"
 
+_MAX_LISTED_PRODUCTS = 1_000
+
 
 def correct_history(changes: Transaction, staged: DataFrame) -> None:
     """Work out the versions of the products in `staged` anew, and write only what differs from the stored ones."""
     dated = staged.where(F.isnotnull("updated_at"))
-    with scratch_table(dated.select(KEY).distinct()) as products:
-
-        def stored(table: str, like: DataFrame) -> DataFrame:
-            return salted_join(changes.read(table), products, [KEY], "left_semi") if table in changes else like.limit(0)
-
-        known = stored(OBSERVATIONS_TABLE, dated).withColumn("is_stored", F.lit(True))
+    with _rows_of_products_in(dated) as narrow:
+        known = narrow(changes.read_or_empty(OBSERVATIONS_TABLE, like=dated)).withColumn("is_stored", F.lit(True))
         with scratch_table(_observations(known.unionByName(dated.withColumn("is_stored", F.lit(False))))) as rows:
-            versions = rebuild.by_update_time(rows.drop("is_stored"))
-            like = versions.withColumns({"revision": F.lit(0), "is_withdrawn": F.lit(False)})
-            revisions = _revisions(_in_force(stored(REVISIONS_TABLE, like)), versions, changes)
+            news = rows.where("not is_stored").select(dated.columns)
+            after = rebuild.by_update_time(rows.drop("is_stored"))
+            before = _in_force(narrow(changes.read(REVISIONS_TABLE))) if REVISIONS_TABLE in changes else after.limit(0)
+            revisions = _revisions(before, after, changes)
             side_by_side(
                 changes.spark,
-                lambda: changes.append(OBSERVATIONS_TABLE, rows.where("not is_stored").select(dated.columns)),
-                lambda: changes.append(REVISIONS_TABLE, revisions),
+                lambda: changes.append(OBSERVATIONS_TABLE, news.sortWithinPartitions(KEY)),
+                lambda: changes.append(REVISIONS_TABLE, revisions.sortWithinPartitions(KEY)),
             )
     changes.compact(OBSERVATIONS_TABLE, _observations)
     changes.compact(REVISIONS_TABLE, _last_revisions)
@@ -47,6 +49,17 @@ def history(state: State) -> DataFrame:
     return _in_force(state.read(REVISIONS_TABLE))
 
 
+@contextmanager
+def _rows_of_products_in(batch: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A filter for a batch's products. A few are listed for the reader, which skips the other pages of sorted files."""
+    with scratch_table(batch.select(KEY).distinct()) as products:
+        listed = [row[KEY] for row in products.take(_MAX_LISTED_PRODUCTS + 1)]
+        if len(listed) <= _MAX_LISTED_PRODUCTS:
+            yield lambda rows: rows.where(F.col(KEY).isin(listed))
+        else:
+            yield lambda rows: salted_join(rows, products, [KEY], "left_semi")
+
+
 def _observations(staged: DataFrame) -> DataFrame:
     return greatest_row(staged, [KEY, "updated_at"], LATEST_ORDER)
 
