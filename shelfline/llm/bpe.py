@@ -8,6 +8,7 @@ The result is exactly that of encoding the text in one piece.
 
 import json
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -123,13 +124,19 @@ def halves(text: str, leaf_chars: int) -> list[str]:
     return halves(text[: len(text) // 2], leaf_chars) + halves(text[len(text) // 2 :], leaf_chars)
 
 
-def encode(docs: DataFrame, tokenizer: ByteBpe, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: ByteBpe, leaf_chars: int = LEAF_CHARS, decoded: bool = False) -> DataFrame:
     """`doc_id` and `ids` for every row, repeated rows and null ids included. A null or empty text has no ids.
 
     The string of a special token becomes that token. Texts of up to `leaf_chars` characters are not shuffled.
+    `decoded` adds the `text` that `decode` would, without piping each task through a second Python worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
+    def finish(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        if decoded:
+            return map_batches(rows, lambda batches: _with_text(step(batches), shared.value), f"{schema}, text string")
+        return map_batches(rows, step, schema)
+
     def encode_texts(batches: Batches) -> Batches:
         for batch in batches:
             ids = [shared.value.encode_leaf(text) for text in batch["text"].to_pylist()]
@@ -146,7 +153,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, leaf_chars: int = LEAF_CHARS) ->
             yield batch.drop_columns("leaves").append_column("ids", _id_lists(ids))
 
     texts, is_long = id_and_text(docs), (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    whole = map_batches(texts.where(~is_long), encode_texts, "doc_id bigint, ids array<int>")
+    whole = finish(texts.where(~is_long), encode_texts, "doc_id bigint, ids array<int>")
 
     long_texts = texts.where(is_long).select(document_key(), "text").select("doc.*", "text")
     leaves = (
@@ -160,9 +167,9 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, leaf_chars: int = LEAF_CHARS) ->
         .groupBy("doc_id", "digest", "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("leaves"))
     )
-    joined = map_batches(trees.drop("digest"), join, "doc_id bigint, n_rows bigint, ids array<int>")
-    repeated = joined.select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return whole.unionByName(repeated.select("doc_id", "ids"))
+    joined = finish(trees.drop("digest"), join, "doc_id bigint, n_rows bigint, ids array<int>")
+    repeated = joined.select("*", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return whole.unionByName(repeated.select(whole.columns))
 
 
 def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -170,14 +177,15 @@ def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *rows]))
 
 
+def _with_text(batches: Batches, tokenizer: ByteBpe) -> Batches:
+    for batch in batches:
+        texts = [tokenizer.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch["ids"]]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
+
+
 def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Set `text` to what `ids` spell, special tokens included. Null ids give a null text; an unknown id fails."""
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def decode_ids(batches: Batches) -> Batches:
-        for batch in batches:
-            texts = [shared.value.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch["ids"]]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
     rows = encoded.drop("text")
-    return map_batches(rows, decode_ids, StructType(list(rows.schema)).add("text", StringType()))
+    schema = StructType(list(rows.schema)).add("text", StringType())
+    return map_batches(rows, lambda batches: _with_text(batches, shared.value), schema)

@@ -70,8 +70,7 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.ByteBp
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of BPE tokens, a digest of their ids, and a digest of the text that they decode to."""
-    tokenizer = load_tokenizer(spark)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), load_tokenizer(spark), decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -50,7 +50,7 @@ def test_merging_by_rank_equals_merging_by_rule_on_every_token(tokenizer, librar
 @pytest.mark.parametrize("leaf_chars", [bpe.LEAF_CHARS, 100])
 def test_every_row_is_encoded_and_decodes_to_its_text(spark, tokenizer, library_ids, leaf_chars):
     rows = [*odd_rows(), (1, "a" * 70_001), (2, " " * 40_000 + "<|endoftext|>")]
-    decoded = bpe.decode(bpe.encode(documents(spark, rows), tokenizer, leaf_chars), tokenizer)
+    decoded = bpe.encode(documents(spark, rows), tokenizer, leaf_chars, decoded=True)
     assert_same_rows(
         [(doc_id, tuple(ids), text) for doc_id, ids, text in decoded.collect()],
         [(doc_id, tuple(library_ids(text)), text or "") for doc_id, text in rows],
