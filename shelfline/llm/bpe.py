@@ -25,8 +25,11 @@ from shelfline.sources.folders import Folder
 
 LEAF_CHARS = 32_768
 
+# White space up to its last character. It is taken in blocks, because the regex engine keeps a way back for each
+# step, and gives up after a million of them.
+_LEADING_SPACE = r"(?:\s{1024})*\s{1,1024}(?!\S)"
 # How the byte-level pre-tokenizer cuts a text into the pieces that merges stay within.
-_PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
+_PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|" + _LEADING_SPACE + r"|\s"
 # Whether a piece ends at some place depends on at most four characters around it.
 _PIECE_CONTEXT_BYTES = 16
 

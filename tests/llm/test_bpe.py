@@ -42,6 +42,13 @@ def test_joined_halves_equal_the_whole_wherever_the_cuts_fall(tokenizer, library
     assert tokenizer.concatenate(leaves).tolist() == library_ids(text)
 
 
+@pytest.mark.parametrize("length", [1_024, 1_025, 1_026, 2_049, 2_400_001])
+def test_white_space_of_any_length_is_encoded(tokenizer, library_ids, length):
+    text = "\n" * length + "x"
+    leaves = [tokenizer.encode_leaf(leaf) for leaf in bpe.halves(text, bpe.LEAF_CHARS)]
+    assert tokenizer.concatenate(leaves).tolist() == library_ids(text)
+
+
 def test_merging_by_rank_equals_merging_by_rule_on_every_token(tokenizer, library_ids):
     texts = [token.decode(errors="ignore") for token in tokenizer.ranks]
     assert [text for text in texts if tokenizer.encode_leaf(text).tolist() != library_ids(text)] == []
