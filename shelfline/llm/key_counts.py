@@ -9,7 +9,9 @@ occurs everywhere reaches a node from a bounded number of senders. Keys travel d
 """
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,19 @@ from shelfline.llm.checkpoints import checkpoint
 from shelfline.llm.workers import Batches, map_batches, run_starts
 
 FAN_OUT = 1_024
-QUESTION_SCHEMA = "sender bigint, keys binary, counts binary"
 
+_MESSAGE_SCHEMA = "sender bigint, keys binary, counts binary, range bigint"
 _ANSWER_SCHEMA = "sender bigint, range bigint, counts binary, n_distinct bigint"
 
 
+class Question(NamedTuple):
+    """The sorted, distinct hashes that a sender wants the totals of, and its own count of each."""
+
+    sender: int
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 def pack(numbers: np.ndarray, kind: type = np.uint64) -> bytes:
     """Compress numbers byte plane by byte plane, so that their leading zeros cost nothing."""
     planes = numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
@@ -48,13 +58,23 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed))
 
 
-def total_counts(questions: DataFrame, n_shards: int, fan_out: int = FAN_OUT) -> DataFrame:
-    """Answer a row of packed distinct `keys` and `counts` from each `sender`. Keys must be hashes.
+def total_counts(
+    blocks: DataFrame, ask: Callable[[pa.RecordBatch], Question], n_shards: int, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Answer the question that `ask` makes of each row of `blocks`.
 
     The work of a level is divided among about `n_shards` nodes. `totals_in` reads one sender's rows of the result,
-    and `n_distinct` adds up to the number of keys whose total is not zero.
+    and `n_distinct` adds up to the number of keys whose total is not zero. A question is cut into messages where
+    it is made, so that each task needs a single Python worker.
     """
-    return _level(questions, n_shards, fan_out, n_ranges=1)
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
+    n_ranges = min(n_shards, fan_out)
+
+    def send(batches: Batches) -> Batches:
+        return (_messages(ask(batch.slice(row, 1)), n_ranges) for batch in batches for row in range(len(batch)))
+
+    return _level(map_batches(blocks, send, _MESSAGE_SCHEMA), n_ranges, math.ceil(n_shards / n_ranges), fan_out)
 
 
 def totals_in(answers: pa.Table) -> np.ndarray:
@@ -62,33 +82,33 @@ def totals_in(answers: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *map(unpack, answers.sort_by("range")["counts"].to_pylist())])
 
 
-def _level(questions: DataFrame, n_shards: int, fan_out: int, n_ranges: int) -> DataFrame:
-    """Each question lies within one of `n_ranges` equal ranges, each of which needs `n_shards` nodes."""
-    n_parts = min(n_shards, fan_out)
-    n_groups, n_ranges = math.ceil(n_shards / n_parts), n_ranges * n_parts
-
-    def cut(batches: Batches) -> Batches:
-        return (_messages(**question, n_ranges=n_ranges) for batch in batches for question in batch.to_pylist())
-
-    messages = map_batches(questions, cut, f"{QUESTION_SCHEMA}, range bigint")
+def _level(messages: DataFrame, n_ranges: int, n_groups: int, fan_out: int) -> DataFrame:
+    """Each message lies within one of `n_ranges` equal ranges, each of which needs `n_groups` nodes."""
     nodes = messages.withColumn("group", F.pmod(F.xxhash64("sender"), F.lit(n_groups))).groupBy("range", "group")
     if n_groups == 1:
         return nodes.applyInArrow(_answer, _ANSWER_SCHEMA)
-    above = checkpoint(_level(nodes.applyInArrow(_pass_up, QUESTION_SCHEMA), n_groups, fan_out, n_ranges))
-    by_node = above.withColumn("wider", F.expr(f"range div {min(n_groups, fan_out)}")).groupBy("wider", "sender")
+    n_parts = min(n_groups, fan_out)
+
+    def pass_up(received: pa.Table) -> pa.Table:
+        distinct, sums, _ = _add_up(received)
+        return pa.table(_messages(Question(received["group"][0].as_py(), distinct, sums), n_ranges * n_parts))
+
+    merged = nodes.applyInArrow(pass_up, _MESSAGE_SCHEMA)
+    above = checkpoint(_level(merged, n_ranges * n_parts, math.ceil(n_groups / n_parts), fan_out))
+    by_node = above.withColumn("wider", F.expr(f"range div {n_parts}")).groupBy("wider", "sender")
     return nodes.cogroup(by_node).applyInArrow(_pass_down, _ANSWER_SCHEMA)
 
 
-def _messages(sender: int, keys: bytes, counts: bytes, n_ranges: int) -> pa.RecordBatch:
-    all_keys, all_counts = unpack_sorted(keys), unpack(counts)
-    ranges = ((all_keys >> 32) * n_ranges >> 32).astype(np.int64)
+def _messages(question: Question, n_ranges: int) -> pa.RecordBatch:
+    sender, keys, counts = question
+    ranges = ((keys >> 32) * n_ranges >> 32).astype(np.int64)
     starts = run_starts(ranges)
     parts = [slice(*bounds) for bounds in pairwise([*starts, len(ranges)])]
     return pa.record_batch(
         {
             "sender": np.full(len(parts), sender),
-            "keys": pa.array([pack_sorted(all_keys[part]) for part in parts], pa.binary()),
-            "counts": pa.array([pack(all_counts[part]) for part in parts], pa.binary()),
+            "keys": pa.array([pack_sorted(keys[part]) for part in parts], pa.binary()),
+            "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
             "range": ranges[starts],
         }
     )
@@ -103,11 +123,6 @@ def _add_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
     return distinct, sums, np.split(places, np.cumsum(list(map(len, keys)))[:-1])
 
 
-def _pass_up(messages: pa.Table) -> pa.Table:
-    distinct, sums, _ = _add_up(messages)
-    return pa.table({"sender": messages["group"][:1], "keys": [pack_sorted(distinct)], "counts": [pack(sums)]})
-
-
 def _answer(messages: pa.Table) -> pa.Table:
     _, sums, places = _add_up(messages)
     return _replies(messages, places, sums, np.count_nonzero(sums))

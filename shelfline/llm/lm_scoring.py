@@ -11,7 +11,7 @@ Words and n-grams are known by 64-bit hashes. They are exchanged one order at a
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -24,7 +24,7 @@ from shelfline.llm import key_counts
 from shelfline.llm.backoff_automaton import END, START, BackoffAutomaton, Smoothing, ngram_keys
 from shelfline.llm.checkpoints import checkpoint
 from shelfline.llm.documents import id_and_text
-from shelfline.llm.key_counts import pack, pack_sorted, unpack, unpack_sorted
+from shelfline.llm.key_counts import Question, pack, pack_sorted, unpack, unpack_sorted
 from shelfline.llm.workers import Batches, map_batches, text_slices
 
 BLOCK_BYTES = 4 << 20
@@ -69,10 +69,12 @@ def score_documents(
     blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_tokens, train_tokens = (size or 0 for size in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
     n_shards = max(1, math.ceil(n_tokens / shard_tokens))
-    answers = [
-        checkpoint(key_counts.total_counts(_questions(blocks, n), n_shards, fan_out).withColumn("n", F.lit(n)))
-        for n in range(1, smoothing.order + 1)
-    ]
+
+    def totals_of(n: int) -> DataFrame:
+        totals = key_counts.total_counts(blocks, partial(_own_counts, n=n), n_shards, fan_out)
+        return checkpoint(totals.withColumn("n", F.lit(n)))
+
+    answers = [totals_of(n) for n in range(1, smoothing.order + 1)]
     # The start mark is among the counted words, and takes the place of the unknown word in this number.
     n_outcomes = answers[0].agg(F.sum("n_distinct")).first()[0] or 1
 
@@ -114,23 +116,15 @@ def _document_lengths(tokens: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(tokens == START), append=len(tokens))
 
 
-def _questions(blocks: DataFrame, n: int) -> DataFrame:
-    def ask(batches: Batches) -> Batches:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            keys, counts = _own_counts(block, n)
-            yield pa.record_batch({"sender": block["block"], "keys": [pack_sorted(keys)], "counts": [pack(counts)]})
-
-    return map_batches(blocks, ask, key_counts.QUESTION_SCHEMA)
-
-
-def _own_counts(block: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _own_counts(block: pa.RecordBatch, n: int) -> Question:
     """The sorted hashes of all of a block's n-grams, and how often each occurs in its training documents."""
     words, tokens = _stream(block)
     is_training = block["is_training"][0].values.to_numpy(zero_copy_only=False)
     is_learned = np.repeat(is_training, _document_lengths(tokens))
     places, keys = next(islice(ngram_keys(words, tokens), n - 1, None))
     distinct, numbers = (words, tokens) if n == 1 else np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(numbers[is_learned[places]], minlength=len(distinct))
+    counts = np.bincount(numbers[is_learned[places]], minlength=len(distinct))
+    return Question(block["block"][0].as_py(), distinct, counts)
 
 
 def _score_block(
