@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -19,7 +21,9 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "en
 
 # A file with line breaks inside fields cannot be split, so its size bounds the work of the task that reads it.
 _RECORDS_PER_FILE = 50_000
+
 _HEADER_BYTES = 8_192
+_CONCURRENT_READS = 16
 
 # Whole doubles in this range are exact as integers, but Spark would print them with an exponent.
 _LONG_CODES = (1e7, 1e15)
@@ -30,22 +34,17 @@ _log = logging.getLogger(__name__)
 def read_csv(
     spark: SparkSession, path: str, columns: Sequence[str], aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read the named columns, as text, from a CSV file or from a folder of files with one header and line end.
+    """Read the named columns, as text, from a CSV file or from a folder of files with one header.
 
     The header may list them in any order and may have more. `aliases` gives another accepted header name for a
-    column. Values are never shifted: a file with another header, or a record with another number of fields,
-    fails the job that reads it.
+    column. Each file may end its lines in LF or in CRLF. Values are never shifted: a file with another header, or
+    a record with another number of fields, fails the job that reads it. Spark takes file names as glob patterns
+    here, and fails on one with square brackets.
     """
-    if not Folder(spark, path).names():
+    folder = Folder(spark, path)
+    if not folder.names():
         raise LoadError(f"there is no CSV file at {path}")
-    # Left to detect CRLF line ends, Spark would turn a CRLF inside a quoted value into LF. So records end at LF, an
-    # empty line with a CR passes for a comment, and the CR that stays behind in the last column is removed below.
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    records = spark.read.options(**_DIALECT, **strict, lineSep="\n", comment="\r").csv(path)
-    if records.columns and _has_crlf_line_ends(records):
-        *others, last = records.columns
-        value = F.nullif(F.regexp_replace(records[len(others)], r"\r\z", ""), F.lit(""))
-        records = records.select(*[records[index] for index in range(len(others))], value.alias(last.rstrip("\r")))
+    records = _read_by_line_end(folder, path)
     header = records.columns
     sources = {name: name if name in header else (aliases or {}).get(name) for name in columns}
     if missing := [name for name, source in sources.items() if source not in header]:
@@ -53,12 +52,41 @@ def read_csv(
     return records.select(*sources.values()).toDF(*sources)
 
 
-def _has_crlf_line_ends(records: DataFrame) -> bool:
-    """An unquoted header shows it in its last name. After a closing quote, Spark skips the CR, so look at a file."""
-    if records.columns[-1].endswith("\r"):
-        return True
-    folder, _, name = unquote(records.inputFiles()[0]).rpartition("/")
-    return Folder(records.sparkSession, folder).read_head(name, _HEADER_BYTES).partition(b"\n")[0].endswith(b'"\r')
+def _read_by_line_end(folder: Folder, path: str) -> DataFrame:
+    """One scan for the files of each kind of line end, which one small read of each file's start tells apart.
+
+    Left to detect CRLF line ends, Spark would turn a CRLF inside a quoted value into LF. So records end at LF, an
+    empty line with a CR passes for a comment, and the CR that stays behind in the last column is removed.
+    """
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    reader = folder.spark.read.options(**_DIALECT, **strict, lineSep="\n", comment="\r")
+    records = reader.csv(path)
+    files = [unquote(file) for file in records.inputFiles()]
+    with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
+        line_ends = dict(zip(files, pool.map(partial(_line_end, folder), files), strict=True))
+    lf, crlf = ([file for file in files if line_ends[file] == end] for end in (b"\n", b"\r\n"))
+    if not (lf and crlf):
+        return _without_last_cr(records) if crlf or "".join(records.columns).endswith("\r") else records
+
+    with_lf, with_crlf = reader.csv(lf), _without_last_cr(reader.csv(crlf))
+    if None in line_ends.values() or with_lf.columns != with_crlf.columns:
+        raise LoadError(f"the files at {path} do not share one header")
+    return with_lf.union(with_crlf)
+
+
+def _line_end(folder: Folder, file: str) -> bytes | None:
+    """What ends a file's header: nothing if the file has no more, and None if its first bytes do not tell."""
+    head = folder.read_head(file, _HEADER_BYTES)
+    header, line_feed, _ = head.partition(b"\n")
+    if b"\0" in header or (not line_feed and len(head) == _HEADER_BYTES):
+        return None
+    return b"\r\n" if line_feed and header.endswith(b"\r") else line_feed
+
+
+def _without_last_cr(records: DataFrame) -> DataFrame:
+    *others, last = records.columns
+    value = F.nullif(F.regexp_replace(records[len(others)], r"\r\z", ""), F.lit(""))
+    return records.select(*[records[index] for index in range(len(others))], value.alias(last.rstrip("\r")))
 
 
 @contextmanager

@@ -71,9 +71,9 @@ class Folder:
         with closing(self._files.client.open(self._files.to_path(f"{self.path}/{name}"))) as stream:
             return self._files.streams.toString(stream, "UTF-8")
 
-    def read_head(self, name: str, n_bytes: int) -> bytes:
-        """The first bytes of a file in the folder."""
-        with closing(self._files.client.open(self._files.to_path(f"{self.path}/{name}"))) as stream:
+    def read_head(self, file: str, n_bytes: int) -> bytes:
+        """The first bytes of a file below the folder, given by its name or its whole path."""
+        with closing(self._files.client.open(self._files.to_path(self._location, file))) as stream:
             return bytes(stream.readNBytes(n_bytes))
 
     def publish_bytes(self, name: str, content: bytes) -> None:

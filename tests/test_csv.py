@@ -1,5 +1,6 @@
 """CSV in and out. The broken files here are made up for the tests."""
 
+import gzip
 import itertools
 from collections import Counter, defaultdict
 from datetime import date
@@ -169,6 +170,24 @@ def test_folder_is_read_by_header_name_and_keeps_quoted_line_ends(spark, tmp_pat
     assert_same_rows(read_csv(spark, str(tmp_path), ["x", "y"], aliases={"x": "index"}), expected)
 
 
+def test_files_of_one_folder_may_differ_in_their_line_ends_but_not_in_their_headers(spark, tmp_path):
+    files = {"a 1.csv": 'x,y\n1,"a\r\nb"\n', "b %.csv": 'x,y\r\n2,"c\r\nd"\r\n3,e\r\n', "c.csv": "x,y", "d.csv": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert_same_rows(read_csv(spark, str(tmp_path), ["x", "y"]), [("1", "a\r\nb"), ("2", "c\r\nd"), ("3", "e")])
+
+    (tmp_path / "b %.csv").write_bytes(b"y,x\r\n2,c\r\n")
+    with pytest.raises(LoadError, match="one header"):
+        read_csv(spark, str(tmp_path), ["x", "y"])
+
+
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_compressed_file_is_read_with_either_line_end(spark, tmp_path, line_end):
+    file = tmp_path / "feed.csv.gz"
+    file.write_bytes(gzip.compress(line_end.join([b"x,y", b"1,a", b""]), mtime=0))
+    assert_same_rows(read_csv(spark, str(file), ["x", "y"]), [("1", "a")])
+
+
 def test_missing_feed_or_column_fails_the_read(spark, tmp_path):
     with pytest.raises(LoadError, match="no CSV file"):
         read_csv(spark, str(tmp_path / "absent"), ["x"])
