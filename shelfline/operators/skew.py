@@ -6,7 +6,7 @@ and only they are salted. Without hot keys the join is Spark's ordinary one.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -51,36 +51,56 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_tasks: int | None = No
     `n_tasks` defaults to the number of shuffle partitions. A key with no more than `spark.shelfline.hotKeyRows`
     rows is never worth splitting.
     """
-    settings = rows.sparkSession.conf
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    return _outweighing_a_task(sizes, rows.count, [rows.schema[name] for name in keys], n_tasks)
+
+
+def hot_keys_among(counted: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """`find_hot_keys` without a shuffle, from a stored table that has each key once, with its `count` of rows."""
+    sizes = counted.select(F.xxhash64(*keys), "count")
+    fields = [counted.schema[name] for name in keys]
+    return _outweighing_a_task(sizes, lambda: sizes.agg(F.sum("count")).first()[0], fields)
+
+
+def _outweighing_a_task(
+    sizes: DataFrame, count_rows: Callable[[], int], fields: Sequence[StructField], n_tasks: int | None = None
+) -> HotKeys:
+    settings = sizes.sparkSession.conf
     floor = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     n_tasks = n_tasks or int(settings.get("spark.sql.shuffle.partitions"))
 
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {floor}")
     # Fewer than `n_tasks` keys can each outweigh an average task, so the heaviest `n_tasks` include them all.
-    heaviest = sizes.orderBy(F.desc("count")).limit(n_tasks).collect()
-    task_share = rows.count() / n_tasks if heaviest else 0
+    heaviest = sizes.where(f"count > {floor}").orderBy(F.desc("count")).limit(n_tasks).collect()
+    task_share = count_rows() / n_tasks if heaviest else 0
     hot = {key_hash: size for key_hash, size in heaviest if size > task_share}
     if not hot:
         return HotKeys()
     n_rows = sum(hot.values())
     pieces = min(_PIECES_PER_TASK * min(n_tasks, math.ceil(n_rows / floor)), _MAX_PIECES)
-    return HotKeys(tuple(rows.schema[name] for name in keys), tuple(hot), n_rows, pieces)
+    return HotKeys(tuple(fields), tuple(hot), n_rows, pieces)
 
 
 def salted_join(
-    many: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    many: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `many`, which may hold hot keys, to a side that does not.
 
     The hot rows of `many` are spread over several tasks, and their partners are copied to each of them.
-    `hot` saves the counting job where the keys are known already.
+    `hot` saves the counting job where the keys are known already. `spread_by` saves a sort where there are
+    columns that tell the rows of a key apart.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied rows more than once")
     hot = find_hot_keys(many, on) if hot is None else hot
     if not hot:
         return many.join(other, list(on), how)
-    return _spread(many, hot, "_salt").join(_copy(other, hot, "_salt"), [*on, "_salt"], how).drop("_salt")
+    spread = _spread(many, hot, "_salt", spread_by)
+    return spread.join(_copy(other, hot, "_salt"), [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:
@@ -95,16 +115,19 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return joined.where(F.col("_matched") | ~hot_right.matches()).drop("_piece", "_matched")
 
 
-def _spread(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    """Deal the hot rows out to the pieces by their position, which spreads even exact copies.
+def _spread(rows: DataFrame, hot: HotKeys, salt: str, by: Sequence[str] = ()) -> DataFrame:
+    """Deal the hot rows out to the pieces `by` some columns, or else by position, which spreads even exact copies.
 
-    They are first put in a fixed order within their partition. A task that is run again after the loss of an
-    executor then deals the same way, which it would not with `rand` or with rows in order of arrival.
+    For that, they are first put in a fixed order within their partition. A task that is run again after the loss
+    of an executor then deals the same way, which it would not with `rand` or with rows in order of arrival.
     """
     is_hot = hot.matches()
-    ordered = rows.sortWithinPartitions(F.when(is_hot, row_hash(rows.columns)))
-    piece = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(hot.pieces))
-    return ordered.withColumn(salt, F.when(is_hot, piece).otherwise(0))
+    if by:
+        lot = F.xxhash64(*by)
+    else:
+        rows = rows.sortWithinPartitions(F.when(is_hot, row_hash(rows.columns)))
+        lot = F.hash(F.monotonically_increasing_id())
+    return rows.withColumn(salt, F.when(is_hot, F.pmod(lot, F.lit(hot.pieces)).cast("int")).otherwise(0))
 
 
 def _copy(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Hot keys are split over tasks, and results stay exactly those of the plain operators."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,16 +8,12 @@ from shelfline.functions.instants import instant
 from shelfline.operators import rank_ranges
 from shelfline.operators.as_of import look_up
 from shelfline.operators.intervals import count_overlaps
-from shelfline.operators.skew import find_hot_keys, many_to_many_join, salted_join
+from shelfline.operators.skew import find_hot_keys, hot_keys_among, many_to_many_join, salted_join
 from shelfline.operators.timeline import SLICE, Timeline, following, max_before, previous, sum_before
 from shelfline.sources.parquet import report_frame
 from tests.support.compare import assert_same_rows
 from tests.support.tables import T0, T2, frame, version
-
-
-def largest_task_share(rows):
-    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+from tests.support.tasks import largest_task_share
 
 
 def microseconds(number):
@@ -41,6 +35,16 @@ def test_salted_join_equals_the_plain_join(spark, small_tasks, how):
     assert_same_rows(salted_join(many, other, ["key"], how), many.join(other, "key", how))
 
 
+def test_stored_counts_and_distinct_rows_spare_the_counting_job_and_the_sort(spark, small_tasks, fixed_shuffles):
+    many = spark.range(2000).selectExpr("array(if(id < 1900, 0, id)) AS key", "id")
+    counted = many.groupBy("key").count()
+    hot = hot_keys_among(counted, ["key"])
+    assert hot == find_hot_keys(many, ["key"])
+    joined = salted_join(many, counted, ["key"], hot=hot, spread_by=["id"])
+    assert largest_task_share(joined) < 0.3
+    assert_same_rows(joined.drop("key"), [(number, 1900 if number < 1900 else 1) for number in range(2000)])
+
+
 def test_join_that_would_repeat_copies_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
