@@ -12,6 +12,7 @@ from shelfline.llm import suffix_array
 from shelfline.llm.checkpoints import checkpoint
 from shelfline.llm.documents import distinct_documents, document_key, whole_text
 from shelfline.llm.expressions import let
+from shelfline.operators.skew import hot_keys_among, salted_join
 
 MIN_CHARS = 50
 
@@ -26,7 +27,9 @@ def _repeatable_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     lines = split.select("doc", F.posexplode_outer("lines").alias("position", "line"))
     lines = lines.select("doc", "position", F.xxhash64("line").alias("symbol"), F.length("line").alias("n_chars"))
     lines = checkpoint(lines.distinct())
-    repeated = checkpoint(lines.groupBy("symbol", "n_chars").count().where("count > 1").drop("count"))
+    line = ["symbol", "n_chars"]
+    repeated = checkpoint(lines.groupBy(line).count().where("count > 1"))
+    hot = hot_keys_among(repeated, line)
 
     in_document = Window.partitionBy("doc").orderBy(F.desc("position"))
     stretch = Window.partitionBy("doc", "stretch").orderBy(F.desc("position"))
@@ -37,7 +40,7 @@ def _repeatable_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         "stretch_chars": F.sum("n_chars").over(whole_stretch),
     }
     return (
-        lines.join(repeated, ["symbol", "n_chars"], "left_semi")
+        salted_join(lines, repeated, line, "left_semi", hot, spread_by=["doc", "position"])
         .withColumn("stretch", F.col("position") + F.row_number().over(in_document))
         .withColumns(measures)
         .where(F.col("stretch_chars") >= min_chars)

@@ -22,7 +22,7 @@ from shelfline.llm.checkpoints import checkpoint
 from shelfline.llm.components import GROUP_EDGES, label_components, least_connected
 from shelfline.llm.documents import distinct_documents, document_key, whole_text
 from shelfline.llm.workers import Batches, map_batches, run_starts
-from shelfline.operators.skew import salted_join
+from shelfline.operators.skew import hot_keys_among, salted_join
 
 _BITS = 64
 _SEED = 42
@@ -124,16 +124,16 @@ def _split_crowded(meetings: DataFrame, method: SimHash) -> DataFrame:
     Members within r bits agree completely in one of r + 1 parts of the remaining bits, and meet again there.
     """
     n_parts, masks = method.max_distance + 1, _split_bits(-1, method.n_segments)
-    settled = meetings.limit(0)
+    bucket, settled = ["mask", "key"], meetings.limit(0)
     while all(len(_set_bits(~mask)) >= n_parts for mask in masks):
         meetings = checkpoint(meetings)
-        crowded = meetings.groupBy("mask", "key").count().where(F.col("count") > method.meeting_rows)
-        crowded = checkpoint(crowded.drop("count"))
+        crowded = checkpoint(meetings.groupBy(bucket).count().where(F.col("count") > method.meeting_rows))
         if not crowded.count():
             break
-        settled = settled.unionByName(meetings.join(crowded, ["mask", "key"], "left_anti"))
+        sized = salted_join(meetings, crowded, bucket, "left", hot_keys_among(crowded, bucket), ["fingerprint"])
+        settled = settled.unionByName(sized.where(F.isnull("count")).drop("count"))
         parts = {mask: _split_bits(~mask, n_parts) for mask in masks}
-        members = meetings.join(crowded, ["mask", "key"], "left_semi").withColumn("part", F.explode(_by_mask(parts)))
+        members = sized.where(F.isnotnull("count")).withColumn("part", F.explode(_by_mask(parts)))
         meetings = members.selectExpr("mask | part as mask", "key | (fingerprint & part) as key", "fingerprint")
         meetings = meetings.distinct()
         masks = sorted({mask | part for mask in masks for part in parts[mask]})

@@ -20,11 +20,13 @@ from pyspark.sql.types import StructType
 
 from shelfline.llm.checkpoints import checkpoint
 from shelfline.llm.workers import prepare_workers
+from shelfline.operators.skew import HotKeys, hot_keys_among, salted_join
 from shelfline.sources.parquet import report_frame
 
 DOUBLINGS_PER_SORT = 3
 CHUNK_ENTRIES = 100_000
 
+_PLACE = ("sequence", "position")
 _CHUNKS_PER_MERGE = 256
 # `monotonically_increasing_id` keeps the partition above this many bits, and the row's number in it below.
 _ROW_NUMBER_BITS = 33
@@ -35,23 +37,25 @@ class SuffixArray:
     """`suffixes` is the input with the `rank` of each row's suffix; ranks sort as the suffixes do.
 
     `entries` has a row per distinct suffix: its `rank`, its `index` from 0, the `first` place at which it occurs,
-    and `shared`, the length of its longest common prefix with the entry before.
+    and `shared`, the length of its longest common prefix with the entry before. `hot_ranks` are those of the suffixes
+    that occur too often for one task.
     """
 
     suffixes: DataFrame
     entries: DataFrame
     n_entries: int
+    hot_ranks: HotKeys
 
 
 def _place() -> Column:
-    return F.struct("sequence", "position")
+    return F.struct(*_PLACE)
 
 
 def build(symbols: DataFrame, doublings_per_sort: int = DOUBLINGS_PER_SORT) -> SuffixArray:
     """Sort the suffixes of a table with a row per `sequence`, `position` and `symbol`.
 
-    `length` counts the symbols from a row to the end of its sequence. Other columns are passed through. The joins
-    have stored tables on both sides, so that adaptive execution splits the rows of a hot key.
+    `length` counts the symbols from a row to the end of its sequence. Other columns are passed through. Each sort
+    also counts the rows of each key, so that those of a hot one can be spread over tasks to fetch their number.
     """
     start = {"key": F.array("symbol"), "rank": F.array().cast("array<bigint>"), "is_tied": F.lit(True)}
     active, settled, sorts = symbols.withColumns(start).drop("symbol"), [], []
@@ -62,15 +66,19 @@ def build(symbols: DataFrame, doublings_per_sort: int = DOUBLINGS_PER_SORT) -> S
         settled.append(keyed.where("not has_ties"))
         # A settled suffix stays as long as tied ones of its sequence need its rank for their keys.
         needed = keyed.where("has_ties and not is_tied").withColumn("number", F.lit(0))
-        numbered = keyed.where("is_tied").drop("is_tied").join(sorts[-1], "key").unionByName(needed)
+        tied, hot = keyed.where("is_tied").drop("is_tied"), hot_keys_among(sorts[-1], ["key"])
+        numbered = salted_join(tied, sorts[-1].drop("count"), ["key"], hot=hot, spread_by=_PLACE).unionByName(needed)
         rank = F.array_append("rank", F.col("number"))
         active = numbered.withColumns({"rank": rank, "key": rank}).drop("number")
 
     padding = F.array_repeat(F.lit(0).cast("bigint"), len(sorts) - F.size("rank"))
     suffixes = reduce(DataFrame.unionByName, settled, active).drop("key", "is_tied", "has_ties")
     suffixes = suffixes.withColumn("rank", F.concat("rank", padding))
-    entries, n_entries = _index(suffixes.groupBy("rank").agg(F.min(_place()).alias("first")))
-    return SuffixArray(suffixes, _with_common_prefixes(entries, sorts, doublings_per_sort), n_entries)
+    distinct = suffixes.groupBy("rank").agg(F.min(_place()).alias("first"), F.count("*").alias("count"))
+    ordered = checkpoint(distinct.orderBy("rank").withColumn("number", F.monotonically_increasing_id()))
+    entries, n_entries = _index(ordered)
+    entries = _with_common_prefixes(entries, sorts, doublings_per_sort)
+    return SuffixArray(suffixes, entries, n_entries, hot_keys_among(ordered, ["rank"]))
 
 
 def _double(suffixes: DataFrame, span: int, n_doublings: int) -> DataFrame:
@@ -84,16 +92,15 @@ def _double(suffixes: DataFrame, span: int, n_doublings: int) -> DataFrame:
 
 
 def _number_keys(keyed: DataFrame, span: int) -> DataFrame:
-    """Each distinct `key` with a `number` that sorts as it does, and whether longer keys could still divide it."""
+    """Each distinct `key` with its `count`, a `number` that sorts as it does, and whether longer keys may divide it."""
     is_tied = (F.count("*") > 1) & (F.max("length") > span)
-    ordered = keyed.groupBy("key").agg(is_tied.alias("is_tied")).orderBy("key")
+    ordered = keyed.groupBy("key").agg(is_tied.alias("is_tied"), F.count("*").alias("count")).orderBy("key")
     return ordered.withColumn("number", F.monotonically_increasing_id())
 
 
 def _index(entries: DataFrame) -> tuple[DataFrame, int]:
-    """Sort the entries, give them an `index` without gaps, and count them."""
-    numbered = checkpoint(entries.orderBy("rank").withColumn("number", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("partition", F.shiftright("number", _ROW_NUMBER_BITS))
+    """Turn the rising `number` of sorted entries into an `index` without gaps, and count them."""
+    numbered = entries.withColumn("partition", F.shiftright("number", _ROW_NUMBER_BITS))
     shifts, n_entries = [], 0
     for partition, size in sorted(numbered.groupBy("partition").count().collect()):
         shifts.append((partition, n_entries - (partition << _ROW_NUMBER_BITS)))
@@ -160,8 +167,8 @@ def earlier_copies(array: SuffixArray, chunk_entries: int = CHUNK_ENTRIES) -> Da
     scans = reduce(DataFrame.unionByName, depths, scanned)
     deepest = checkpoint(scans.groupBy("rank", "first").agg(F.max("depth").alias("depth")))
     n_copied = F.when(_place() == F.col("first"), F.col("depth")).otherwise(F.col("length"))
-    copies = array.suffixes.join(deepest, "rank").withColumn("n_copied", n_copied).where("n_copied > 0")
-    return copies.drop("rank", "first", "depth")
+    suffixes = salted_join(array.suffixes, deepest, ["rank"], hot=array.hot_ranks, spread_by=_PLACE)
+    return suffixes.withColumn("n_copied", n_copied).where("n_copied > 0").drop("rank", "first", "depth")
 
 
 def _scan_intervals(chunk: pa.Table) -> pa.Table:

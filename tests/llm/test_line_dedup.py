@@ -12,6 +12,7 @@ from shelfline.sources.parquet import report_frame
 from tests.llm.support import documents, odd_rows, prose, shuffles_of_whole_rows
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
+from tests.support.tasks import largest_task_share
 
 
 def longest_earlier_copies(sequences):
@@ -67,6 +68,22 @@ def test_deletion_matches_comparing_all_places(spark, fixed_shuffles):
     assert_same_rows(found.select("doc_id", "text"), deduplicated_by_hand(rows, 30))
 
 
+def test_a_suffix_that_all_sequences_share_is_spread_over_tasks(spark, small_tasks, fixed_shuffles):
+    table = spark.range(2_000).selectExpr("id AS sequence", "0 AS position", "7L AS symbol", "1 AS length")
+    array = suffix_array.build(table)
+    copies = suffix_array.earlier_copies(array)
+    assert largest_task_share(array.suffixes) < 0.3
+    assert largest_task_share(copies) < 0.3
+    assert_same_rows(copies.select("sequence", "n_copied"), [(number, 1) for number in range(1, 2_000)])
+
+
+def test_a_passage_in_every_document_stays_only_in_the_first(spark, small_tasks):
+    passage = "\n".join(["the same line again"] * 10)
+    rows = [(number, f"only {number}\n{passage}\nending {number % 7}") for number in range(60)]
+    found = line_dedup.delete_repeated_runs(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "text"), deduplicated_by_hand(rows, line_dedup.MIN_CHARS))
+
+
 def test_runs_are_reported_at_their_full_length(spark):
     passage = f"{'x' * 30}\n\n{'y' * 30}\n}}"
     rows = [(1, f"first\n{passage}"), (2, f"second\n{passage}\nend\n}}"), (3, "\n".join(["spam spam"] * 100))]
