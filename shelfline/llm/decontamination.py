@@ -1,18 +1,19 @@
-"""Finding benchmark items in documents, also where they were slightly edited.
+"""Finding benchmark items in documents, also where they were slightly edited or only a part was copied.
 
-An item that may differ in k characters is cut into k + 1 pieces. By the pigeonhole principle, a match leaves one
+The patterns are the items and their excerpts, each with an edit budget of its own.
+A pattern that may differ in k characters is cut into k + 1 pieces. By the pigeonhole principle, a match leaves one
 of them intact, so one Aho-Corasick pass for all pieces finds every place that is worth a look. Myers' algorithm
 then verifies the places, in two steps (Navarro and Baeza-Yates, 1999): some stretch of g neighbouring pieces has
 fewer than g edits, which fits a machine word and is checked for all hits at once. Only the few hits that pass are
-compared with the whole item. No match within the budget is missed, and the documents are never shuffled.
+compared with the whole pattern. No match within the budget is missed, and the documents are never shuffled.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -33,31 +34,46 @@ _HITS_AT_ONCE = 16_384
 # The first check tells this many characters apart. Those it confuses only let more hits through to the second.
 _SYMBOL_CLASSES = 61
 
+type _Starts = dict[str, set[int]]
+type _Match = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak. Case, punctuation and spacing are folded away before characters are compared.
 
-    An item may differ in `error_rate` of its characters. One with fewer than `min_chars` occurs by chance and is
-    not looked for. A benchmark of up to `block_chars` is broadcast whole. A larger one is cut into blocks of about
-    that size, and each block takes a pass over the documents by itself.
+    An item has leaked if a text holds all of it, or any `excerpt_words` of its words in a row. Either may differ in
+    `error_rate` of its characters. What has fewer than `min_chars` occurs by chance and is not looked for.
+    A benchmark of up to `block_chars`, excerpts included, is broadcast whole. A larger one is cut into blocks of
+    about that size, and each block takes a pass over the documents by itself.
     """
 
     error_rate: float = 0.1
     min_chars: int = 16
     block_chars: int = 2_000_000
+    excerpt_words: int = 13
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 1 or self.min_chars < 1:
-            raise ValueError("error_rate must lie in [0, 1), and min_chars be at least 1")
+        if not 0 <= self.error_rate < 1 or min(self.min_chars, self.excerpt_words) < 1:
+            raise ValueError("error_rate must lie in [0, 1), and min_chars and excerpt_words be at least 1")
+
+    def budget(self, pattern: str) -> int:
+        """The number of edits that a match of a folded item or excerpt may have."""
+        return int(len(pattern) * self.error_rate)
 
-    def budget(self, item: str) -> int:
-        """The number of edits that a match of a folded item may have."""
-        return int(len(item) * self.error_rate)
+    def patterns(self, item: str) -> list[str]:
+        """A folded item and its distinct excerpts, of which one starts at every word."""
+        words, size = item.split(" "), self.excerpt_words
+        excerpts = (" ".join(words[first : first + size]) for first in range(len(words) - size + 1))
+        return [pattern for pattern in dict.fromkeys([item, *excerpts]) if len(pattern) >= self.min_chars]
 
 
 class Leak(NamedTuple):
-    """The closest occurrence of an item in a text, which spans `[start, end)` in code points."""
+    """The closest occurrence of an item in a text, which spans `[start, end)` in code points.
+
+    If only excerpts occur, the span is the longest passage that they cover. `distance` is always that of the whole
+    item, so it then counts the missing characters too and exceeds the item's budget.
+    """
 
     item_id: int | None
     distance: int
@@ -65,17 +81,24 @@ class Leak(NamedTuple):
     end: int
 
 
-class _Stretch(NamedTuple):
-    """Neighbouring pieces of an item, by where they start. The last entry of `cuts` is the stretch's end."""
+class _Pattern(NamedTuple):
+    """The folded text of an item or of one of its excerpts."""
 
     item: int
+    text: str
+
+
+class _Stretch(NamedTuple):
+    """Neighbouring pieces of a pattern, by where they start. The last entry of `cuts` is the stretch's end."""
+
+    pattern: int
     cuts: list[int]
 
 
 class _Pieces(NamedTuple):
-    """Per piece: its item, where it ends in the item, and its stretch with that one's start, length and budget."""
+    """Per piece: its pattern, where it ends in that, and its stretch with that one's start, length and budget."""
 
-    item: np.ndarray
+    pattern: np.ndarray
     end: np.ndarray
     stretch: np.ndarray
     stretch_start: np.ndarray
@@ -83,6 +106,32 @@ class _Pieces(NamedTuple):
     stretch_budget: np.ndarray
 
 
+class _PieceFinder:
+    """One automaton for all pieces. Overlapping excerpts share many, and each distinct one is looked for once."""
+
+    def __init__(self, pieces: Iterable[str]):
+        numbers = defaultdict(list)
+        for number, piece in enumerate(pieces):
+            numbers[piece].append(number)
+        self._automaton = ahocorasick.Automaton()
+        for group, piece in enumerate(numbers):
+            self._automaton.add_word(piece, group)
+        self._automaton.make_automaton()
+        self._numbers = np.fromiter(chain.from_iterable(numbers.values()), np.int64)
+        self._sizes = np.fromiter(map(len, numbers.values()), np.int64)
+        self._ends = np.cumsum(self._sizes)
+
+    def hits(self, haystack: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All hits, a bounded number at a time: where the last character of each lies, and its piece's number."""
+        for chunk in batched(self._automaton.iter(haystack), _HITS_AT_ONCE):
+            last, group = np.fromiter(chain.from_iterable(chunk), np.int64).reshape(-1, 2).T
+            ends = np.cumsum(self._sizes[group])
+            for first in range(0, ends[-1], _HITS_AT_ONCE):
+                hit = np.arange(first, min(first + _HITS_AT_ONCE, ends[-1]))
+                place = np.searchsorted(ends, hit, "right")
+                yield last[place], self._numbers[self._ends[group[place]] - ends[place] + hit]
+
+
 class ItemIndex:
     """A block of benchmark items. Its search tables are built by each worker, on first use."""
 
@@ -95,13 +144,18 @@ class ItemIndex:
         self._items, self._ids = list(ids_by_text), list(ids_by_text.values())
         self._matching = matching
 
+    @cached_property
+    def _patterns(self) -> list[_Pattern]:
+        by_item = map(self._matching.patterns, self._items)
+        return [_Pattern(item, text) for item, texts in enumerate(by_item) for text in texts]
+
     @cached_property
     def _stretches(self) -> list[_Stretch]:
         stretches = []
-        for number, item in enumerate(self._items):
-            n_pieces = self._matching.budget(item) + 1
-            cuts = [len(item) * piece // n_pieces for piece in range(n_pieces + 1)]
-            n_stretches = math.ceil(n_pieces / max(1, WORD_BITS // math.ceil(len(item) / n_pieces)))
+        for number, (_, pattern) in enumerate(self._patterns):
+            n_pieces = self._matching.budget(pattern) + 1
+            cuts = [len(pattern) * piece // n_pieces for piece in range(n_pieces + 1)]
+            n_stretches = math.ceil(n_pieces / max(1, WORD_BITS // math.ceil(len(pattern) / n_pieces)))
             firsts = [n_pieces * stretch // n_stretches for stretch in range(n_stretches + 1)]
             stretches += [_Stretch(number, cuts[first : beyond + 1]) for first, beyond in pairwise(firsts)]
         return stretches
@@ -109,29 +163,23 @@ class ItemIndex:
     @cached_property
     def _pieces(self) -> _Pieces:
         rows = [
-            (item, end, number, cuts[0], min(cuts[-1] - cuts[0], WORD_BITS), len(cuts) - 2)
-            for number, (item, cuts) in enumerate(self._stretches)
+            (pattern, end, number, cuts[0], min(cuts[-1] - cuts[0], WORD_BITS), len(cuts) - 2)
+            for number, (pattern, cuts) in enumerate(self._stretches)
             for end in cuts[1:]
         ]
         return _Pieces(*np.array(rows).T.copy())
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        pieces = (self._items[item][start:end] for item, cuts in self._stretches for start, end in pairwise(cuts))
-        numbers = defaultdict(list)
-        for number, piece in enumerate(pieces):
-            numbers[piece].append(number)
-            automaton.add_word(piece, numbers[piece])
-        automaton.make_automaton()
-        return automaton
+    def _finder(self) -> _PieceFinder:
+        stretches = ((self._patterns[pattern].text, cuts) for pattern, cuts in self._stretches)
+        return _PieceFinder(text[start:end] for text, cuts in stretches for start, end in pairwise(cuts))
 
     @cached_property
     def _places(self) -> np.ndarray:
         """For each stretch and class of characters, the bits of the places at which the stretch has one."""
         places = np.zeros((len(self._stretches), _SYMBOL_CLASSES), np.uint64)
-        for row, (item, cuts) in zip(places, self._stretches, strict=True):
-            classes = code_points(self._items[item][cuts[0] : cuts[-1]][:WORD_BITS]) % _SYMBOL_CLASSES
+        for row, (pattern, cuts) in zip(places, self._stretches, strict=True):
+            classes = code_points(self._patterns[pattern].text[cuts[0] : cuts[-1]][:WORD_BITS]) % _SYMBOL_CLASSES
             np.bitwise_or.at(row, classes, 1 << np.arange(len(classes), dtype=np.uint64))
         return places.ravel()
 
@@ -143,31 +191,47 @@ class ItemIndex:
         folded = fold(texts, _LETTERS_AND_DIGITS)
         haystack = folded.as_string()
         for (text, item), starts in self._promising_starts(folded, haystack).items():
-            pattern = self._items[item]
-            budget = self._matching.budget(pattern)
-            windows = _windows(starts, len(pattern), budget, folded.starts[text] + 1, folded.starts[text + 1] - 2)
-            distance, start, end = min(_locate(pattern, haystack, low, high, budget) for low, high in windows)
-            if distance <= budget:
+            bounds = folded.starts[text] + 1, folded.starts[text + 1] - 2
+            if found := self._occurrence(self._items[item], starts, haystack, bounds):
+                distance, start, end = found
                 span = folded.offset_in_text(start, text), folded.offset_in_text(end - 1, text) + 1
                 leaks[text] += [Leak(item_id, distance, *span) for item_id in self._ids[item]]
         return leaks
 
-    def _promising_starts(self, folded: FoldedTexts, haystack: str) -> dict[tuple[int, int], set[int]]:
-        """By text and item: where the item would start, going by the piece hits whose stretch is within its budget."""
-        pieces, found = self._pieces, defaultdict(set)
-        hits = ((last, piece) for last, numbers in self._automaton.iter(haystack) for piece in numbers)
-        for chunk in batched(hits, _HITS_AT_ONCE):
-            last, piece = np.array(chunk).T
-            item_start = last + 1 - pieces.end[piece]
+    def _occurrence(self, item: str, starts: _Starts, haystack: str, bounds: tuple[int, int]) -> _Match | None:
+        """The closest match of the whole item, or else the longest passage that matches of its excerpts cover."""
+
+        def matches(pattern: str) -> list[_Match]:
+            budget = self._matching.budget(pattern)
+            windows = _windows(starts[pattern], len(pattern), budget, *bounds)
+            closest = (_locate(pattern, haystack, low, high, budget) for low, high in windows)
+            return [match for match in closest if match[0] <= budget]
+
+        if item in starts and (whole := matches(item)):
+            return min(whole)
+        spans = [(start, end) for excerpt in starts.keys() - {item} for _, start, end in matches(excerpt)]
+        if not spans:
+            return None
+        start, end = _longest_passage(spans)
+        return closest_substring(item, haystack[start:end])[0], start, end
+
+    def _promising_starts(self, folded: FoldedTexts, haystack: str) -> dict[tuple[int, int], _Starts]:
+        """By text and item: where its patterns would start, going by the piece hits whose stretch is within budget."""
+        pieces, found = self._pieces, defaultdict(lambda: defaultdict(set))
+        classes = (folded.symbols % _SYMBOL_CLASSES).astype(np.uint8)
+        for last, piece in self._finder.hits(haystack):
+            pattern_start = last + 1 - pieces.end[piece]
             length, budget = pieces.stretch_length[piece], pieces.stretch_budget[piece]
-            window, table = item_start + pieces.stretch_start[piece] - budget, pieces.stretch[piece] * _SYMBOL_CLASSES
+            window = pattern_start + pieces.stretch_start[piece] - budget
+            table = pieces.stretch[piece] * _SYMBOL_CLASSES
             columns = (
-                self._places.take(table + folded.symbols.take(window + step, mode="clip") % _SYMBOL_CLASSES)
+                self._places.take(table + classes.take(window + step, mode="clip"))
                 for step in range(np.max(length + 2 * budget))
             )
-            passed = np.stack([folded.text_of(last), pieces.item[piece], item_start], axis=1)
-            for text, item, start in passed[least_distances(length, columns) <= budget].tolist():
-                found[text, item].add(start)
+            passed = np.stack([folded.text_of(last), pieces.pattern[piece], pattern_start], axis=1)
+            for text, number, start in passed[least_distances(length, columns) <= budget].tolist():
+                item, pattern = self._patterns[number]
+                found[text, item][pattern].add(start)
         return found
 
 
@@ -181,7 +245,7 @@ def _windows(starts: set[int], length: int, budget: int, first: int, beyond: int
             low = following
 
 
-def _locate(pattern: str, haystack: str, low: int, high: int, budget: int) -> tuple[int, int, int]:
+def _locate(pattern: str, haystack: str, low: int, high: int, budget: int) -> _Match:
     """The distance, start and end of the closest match in a window. Its start is found by matching backwards."""
     distance, n_read = closest_substring(pattern, haystack[low:high])
     end = low + n_read
@@ -191,12 +255,28 @@ def _locate(pattern: str, haystack: str, low: int, high: int, budget: int) -> tu
     return distance, end - length, end
 
 
+def _longest_passage(spans: list[tuple[int, int]]) -> tuple[int, int]:
+    """Merge the spans that overlap, and take the first of the longest."""
+    passages = [min(spans)]
+    for start, end in sorted(spans):
+        low, high = passages[-1]
+        if start <= high:
+            passages[-1] = low, max(high, end)
+        else:
+            passages.append((start, end))
+    return max(passages, key=lambda passage: passage[1] - passage[0])
+
+
 def _leaks_by_block(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each block of the benchmark in turn, an array of its leaks in `text`."""
     spark = benchmark.sparkSession
     prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.isnotnull("text"))
-    n_blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / matching.block_chars)
+    # The search tables hold a character once for its item, and once more for each excerpt that it lies in.
+    n_words = F.greatest(F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")), F.lit(1))
+    n_excerpts = F.when(n_words > matching.excerpt_words, n_words - matching.excerpt_words + 1).otherwise(0)
+    n_chars = F.length("text") * (1 + n_excerpts / n_words * matching.excerpt_words)
+    n_blocks = math.ceil((items.agg(F.sum(n_chars)).first()[0] or 1) / matching.block_chars)
 
     def in_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct()
@@ -217,13 +297,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """`doc_id`, `item_id`, `distance`, `start` and `end`, for each row of `docs` and each item that it holds.
 
     `benchmark` has `item_id` and `text`; its repeated rows count once. Null and empty texts match nothing, on either
-    side, and null ids are reported as they are. Clean documents do not appear.
+    side, and null ids are reported as they are. Clean documents do not appear. An item of which only a part is held
+    has one row too, as `Leak` describes.
     """
     passes = (id_and_text(docs).select("doc_id", F.inline(leaks)) for leaks in _leaks_by_block(benchmark, matching))
     return reduce(lambda found, more: checkpoint(found).union(more), passes)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, unchanged, that hold no benchmark item. An empty benchmark keeps them all."""
+    """The rows, unchanged, that hold no benchmark item and no excerpt of one. An empty benchmark keeps them all."""
     blocks = (F.size(leaks) == 0 for leaks in _leaks_by_block(benchmark, matching))
     return reduce(lambda kept, is_clean: checkpoint(kept).where(is_clean), blocks, docs.where(next(blocks)))

@@ -32,3 +32,13 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path, rows, kep
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert_same_rows(bpe.decode(encoded, queries.load_tokenizer(spark)).select("doc_id", "text"), kept)
+
+
+def test_a_leak_is_dropped_after_it_lost_a_line_as_a_copy(spark, tmp_path):
+    item = "\n".join(prose(seed, 16) for seed in (21, 22, 23))
+    rows = [(doc_id, f"{prose(doc_id, 40)} {item} {prose(doc_id + 50, 40)}", "xx") for doc_id in (31, 32)]
+    docs = report_frame(spark, [*rows, (33, prose(33, 80), "xx")], "doc_id bigint, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report_frame(spark, [(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id"), [(33,)])

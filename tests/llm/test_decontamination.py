@@ -73,6 +73,26 @@ def test_leaks_are_found_through_case_punctuation_and_edits_but_not_across_docum
     assert "Exchange" not in plan_of(drop_contaminated(docs, items))
 
 
+def test_any_thirteen_words_of_an_item_are_a_leak():
+    item = prose(8, 48)
+    words, index = item.split(), ItemIndex([(1, item)], Matching())
+    parts = [" ".join(words[first : first + size]) for size in (13, 38) for first in range(len(words) - size + 1)]
+    found = index.search([f"0000 {part} 1111" for part in parts])
+    assert [[leak.item_id for leak in leaks] for leaks in found] == [[1]] * len(parts)
+    assert index.search(parts) == [[(1, len(item) - len(part), 0, len(part))] for part in parts]
+    assert index.search([" ".join(words[10:18])]) == [[]]
+
+
+def test_exactly_the_excerpts_within_their_own_budget_are_found():
+    draw, matching, words = random.Random(9), Matching(), prose(9, 24, "abcd").split()
+    excerpts = [" ".join(words[first : first + 13]) for first in range(12)]
+    # Made up for the test: excerpts with random typing errors.
+    texts = [" ".join(edited(excerpt, draw.randint(0, 20), draw, "abcd").split()) for excerpt in excerpts * 4]
+    expected = [any(distance_by_table(one, text) <= matching.budget(one) for one in excerpts) for text in texts]
+    assert any(expected) and not all(expected)
+    assert list(map(len, ItemIndex([(1, " ".join(words))], matching).search(texts))) == expected
+
+
 def test_empty_tables_have_no_leaks(spark):
     docs = documents(spark, [(1, ITEM)])
     assert_same_rows(drop_contaminated(docs, benchmark(spark, [])), docs)
