@@ -1,8 +1,10 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array over line ids.
 
 Documents are read in the order of their ids, null ids first. A run of whole lines is a copy if the same lines also
-start at an earlier place, in that document or another. Copies of `min_chars` characters or more are deleted. So
-the first occurrence of every line stays, and so does a short line that repeats by itself, such as a closing brace.
+start at an earlier place, in that document or another. Copies of `min_chars` characters or more are deleted. So is
+every copy of a boilerplate line, however short: one with a letter or digit, whose copies together have that many
+characters. The first occurrence of every line stays. Outside long copies, so do rare short repeats, blank lines and
+bare punctuation, such as a closing brace.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,15 +23,17 @@ def _repeatable_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The stretches of lines that all occur more than once, as sequences of line ids.
 
     No copy reaches across a unique line, so the suffix array needs only these stretches, and of them only the
-    long ones. `chars_left` counts from the start of a line to the end of its stretch.
+    ones that are long or hold boilerplate. `chars_left` counts from the start of a line to the end of its stretch.
     """
     split = docs.select(document_key(), F.split(whole_text(), "\n").alias("lines"))
     lines = split.select("doc", F.posexplode_outer("lines").alias("position", "line"))
-    lines = lines.select("doc", "position", F.xxhash64("line").alias("symbol"), F.length("line").alias("n_chars"))
-    lines = checkpoint(lines.distinct())
+    has_word = F.col("line").rlike(r"[\p{L}\p{N}]")
+    lines = lines.withColumns({"symbol": F.xxhash64("line"), "n_chars": F.length("line"), "has_word": has_word})
+    lines = checkpoint(lines.drop("line").distinct())
     line = ["symbol", "n_chars"]
     repeated = checkpoint(lines.groupBy(line).count().where("count > 1"))
     hot = hot_keys_among(repeated, line)
+    is_boilerplate = F.col("has_word") & ((F.col("count") - 1) * F.col("n_chars") >= min_chars)
 
     in_document = Window.partitionBy("doc").orderBy(F.desc("position"))
     stretch = Window.partitionBy("doc", "stretch").orderBy(F.desc("position"))
@@ -38,13 +42,16 @@ def _repeatable_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         "length": F.row_number().over(stretch),
         "chars_left": F.sum("n_chars").over(stretch),
         "stretch_chars": F.sum("n_chars").over(whole_stretch),
+        "has_boilerplate": F.bool_or("is_boilerplate").over(whole_stretch),
+        "sequence": F.struct("doc", "stretch"),
     }
     return (
-        salted_join(lines, repeated, line, "left_semi", hot, spread_by=["doc", "position"])
+        salted_join(lines, repeated, line, "inner", hot, spread_by=["doc", "position"])
+        .select("doc", "position", *line, is_boilerplate.alias("is_boilerplate"))
         .withColumn("stretch", F.col("position") + F.row_number().over(in_document))
         .withColumns(measures)
-        .where(F.col("stretch_chars") >= min_chars)
-        .select(F.struct("doc", "stretch").alias("sequence"), "position", "symbol", "length", "n_chars", "chars_left")
+        .where((F.col("stretch_chars") >= min_chars) | F.col("has_boilerplate"))
+        .select("sequence", "position", "symbol", "length", "n_chars", "chars_left", "is_boilerplate")
     )
 
 
@@ -59,29 +66,47 @@ def _copied_runs(docs: DataFrame, min_chars: int) -> DataFrame:
             F.col("position").alias("first_line"),
             F.col("chars_left").alias("from_start"),
             F.lit(None).alias("beyond_end"),
+            F.lit(None).alias("boilerplate_chars"),
         ),
         F.struct(
             F.col("position").alias("last_line"),
             F.lit(None).alias("first_line"),
             F.lit(None).alias("from_start"),
             (F.col("chars_left") - F.col("n_chars")).alias("beyond_end"),
+            F.when(F.col("is_boilerplate"), F.col("n_chars")).alias("boilerplate_chars"),
         ),
     )
     runs = (
         copies.select("sequence.doc", F.inline(ends))
         .repartition("doc")
         .groupBy("doc", "last_line")
-        .agg(F.min("first_line").alias("first_line"), (F.max("from_start") - F.max("beyond_end")).alias("n_chars"))
+        .agg(
+            F.min("first_line").alias("first_line"),
+            (F.max("from_start") - F.max("beyond_end")).alias("n_chars"),
+            F.max("boilerplate_chars").alias("boilerplate_chars"),
+        )
+    )
+    is_long, last_line = F.col("n_chars") >= min_chars, F.col("last_line")
+    from_the_end = Window.partitionBy("doc").orderBy(F.desc("last_line"))
+    in_long_run = F.min(F.when(is_long, F.col("first_line"))).over(from_the_end) <= last_line
+    first_line = F.when(is_long, F.col("first_line")).otherwise(last_line)
+    return (
+        runs.withColumn("in_long_run", F.coalesce(in_long_run, F.lit(False)))
+        .where(is_long | (F.isnotnull("boilerplate_chars") & ~F.col("in_long_run")))
+        .select(
+            "doc",
+            first_line.alias("first_line"),
+            (last_line - first_line + 1).cast("int").alias("n_lines"),
+            F.when(is_long, F.col("n_chars")).otherwise(F.col("boilerplate_chars")).alias("n_chars"),
+        )
     )
-    n_lines = (F.col("last_line") - F.col("first_line") + 1).cast("int").alias("n_lines")
-    return runs.where(F.col("n_chars") >= min_chars).select("doc", "first_line", n_lines, "n_chars")
 
 
 def find_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The maximal later copies: `doc_id`, `first_line` from 0, `n_lines`, and `n_chars` without the line feeds.
 
     Runs that were copied from different places may overlap. Null and empty texts have none. Repeats of a row are
-    one document, and no copy of each other.
+    one document, and no copy of each other. A boilerplate line outside the long copies is a run by itself.
     """
     return _copied_runs(docs, min_chars).select("doc.doc_id", "first_line", "n_lines", "n_chars")
 

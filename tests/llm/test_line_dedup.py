@@ -1,7 +1,7 @@
 """The suffix array and line deduplication against comparing every place with every earlier one."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -27,12 +27,16 @@ def longest_earlier_copies(sequences):
 
 def deduplicated_by_hand(rows, min_chars):
     docs = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
+    copies = longest_earlier_copies(docs.items())
     deleted = {
         (doc_id, position)
-        for (doc_id, start), length in longest_earlier_copies(docs.items()).items()
+        for (doc_id, start), length in copies.items()
         if sum(map(len, docs[doc_id][start : start + length])) >= min_chars
         for position in range(start, start + length)
     }
+    counts = Counter(line for lines in docs.values() for line in lines if any(map(str.isalnum, line)))
+    boilerplate = {line for line, count in counts.items() if (count - 1) * len(line) >= min_chars}
+    deleted |= {(doc_id, at) for (doc_id, at), length in copies.items() if length and docs[doc_id][at] in boilerplate}
     return [
         (doc_id, "\n".join(line for position, line in enumerate(lines) if (doc_id, position) not in deleted))
         for doc_id, lines in docs.items()
@@ -84,6 +88,17 @@ def test_a_passage_in_every_document_stays_only_in_the_first(spark, small_tasks)
     assert_same_rows(found.select("doc_id", "text"), deduplicated_by_hand(rows, line_dedup.MIN_CHARS))
 
 
+@pytest.mark.parametrize("line", ["Share this page with a friend.", "Menu"])
+def test_a_short_line_that_repeats_often_stays_only_in_the_first(spark, small_tasks, line):
+    def page(number, *shared):
+        return "\n".join([f"start {number}", "", *shared, "}", f"end {number}"])
+
+    rare = [(100, "one\nYes."), (101, "two\nYes.")]
+    docs = documents(spark, [*((number, page(number, line)) for number in range(60)), *rare])
+    expected = [(0, page(0, line)), *((number, page(number)) for number in range(1, 60)), *rare]
+    assert_same_rows(line_dedup.delete_repeated_runs(docs).select("doc_id", "text"), expected)
+
+
 def test_runs_are_reported_at_their_full_length(spark):
     passage = f"{'x' * 30}\n\n{'y' * 30}\n}}"
     rows = [(1, f"first\n{passage}"), (2, f"second\n{passage}\nend\n}}"), (3, "\n".join(["spam spam"] * 100))]
