@@ -2,7 +2,8 @@
 
 A sparse multinomial logistic regression over word unigrams and bigrams names a paragraph's licence family, or
 `unknown`. Its temperature and the bias of the unknown class are calibrated on examples that were kept back. A
-prediction counts once the paragraph also holds most n-grams of one of that family's templates.
+prediction counts once the paragraph also holds most n-grams of one of that family's templates. Where it holds
+the templates of several families, each is also judged without the wording of the others.
 
 The model is a small table that is broadcast. Only paragraphs with a word that it knows are shuffled, as a list
 of feature numbers; all others have the intercepts as their scores and can match no template.
@@ -13,7 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.checkpoints import checkpoint
@@ -23,9 +24,14 @@ from shelfline.llm.license_texts import NEAR_MISSES, STOP_WORDS, TEMPLATES
 
 UNKNOWN = "unknown"
 
+_WORD = r"[\p{L}\p{N}]+"
+_PARAGRAPH_KEYS = ["doc", "block", "number", "is_joined"]
 _EXAMPLES_PER_TASK = 10_000
 _TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0, 3.0)
 _UNKNOWN_SHIFTS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
+_FEATURE_SCHEMA = (
+    "ngram string, feature int, weights array<double>, shares array<double>, owners array<string>, marks array<string>"
+)
 
 type Templates = Mapping[str, Sequence[str]]
 
@@ -46,7 +52,11 @@ class Training:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """`features` has per `ngram` its number `feature`, its `weights` by family, and its `shares` of each template."""
+    """`features` has per `ngram` its number `feature`, its `weights` by family, and its `shares` of each template.
+
+    `owners` are the families whose templates hold it. It `marks` those for which it is a template's most telling
+    n-gram: the weightiest, and if possible one that no other family has.
+    """
 
     families: tuple[str, ...]
     intercepts: tuple[float, ...]
@@ -56,7 +66,7 @@ class LicenseModel:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _word_pairs(words: Column) -> Column:
@@ -114,11 +124,26 @@ def train(examples: DataFrame, templates: Templates = TEMPLATES, training: Train
     vocabulary = sorted({*frequent, *(ngram for _, ngrams in patterns for ngram in ngrams)})
     intercepts, weights = _fit(fitted, vocabulary, len(families), training)
 
+    weights_of = dict(zip(vocabulary, weights, strict=True))
+    owners = {ngram: sorted({family for family, ngrams in patterns if ngram in ngrams}) for ngram in vocabulary}
+
+    def most_telling(family: str, ngrams: list[str]) -> str | None:
+        label = families.index(family)
+        return max(ngrams, key=lambda ngram: (owners[ngram] == [family], weights_of[ngram][label]), default=None)
+
+    marks = [(family, most_telling(family, ngrams)) for family, ngrams in patterns]
     rows = [
-        (ngram, number, weights[number], [(ngram in ngrams) / max(len(ngrams), 1) for _, ngrams in patterns])
+        (
+            ngram,
+            number,
+            weights[number],
+            [(ngram in ngrams) / max(len(ngrams), 1) for _, ngrams in patterns],
+            owners[ngram],
+            sorted({family for family, mark in marks if ngram == mark}),
+        )
         for number, ngram in enumerate(vocabulary)
     ]
-    features = constant_table(spark, rows, "ngram string, feature int, weights array<double>, shares array<double>")
+    features = constant_table(spark, rows, _FEATURE_SCHEMA)
     model = LicenseModel(families, intercepts, tuple(family for family, _ in patterns), checkpoint(features))
     return _calibrate(model, sample.where("example % 5 = 0"))
 
@@ -168,8 +193,14 @@ def _softmax(logits: Column, temperature: Column) -> Column:
     return let(let(logits, below_greatest), normalised)
 
 
+def _logits(model: LicenseModel, counts: Column) -> Column:
+    """Aggregate the `weights` of the features for which `counts` holds."""
+    sums = (F.sum(F.when(counts, F.col("weights")[family]).otherwise(0.0)) for family in range(len(model.families)))
+    return F.array(*[weight + intercept for weight, intercept in zip(sums, model.intercepts, strict=True)])
+
+
 def _scores(paragraphs: DataFrame, keys: list[str], model: LicenseModel) -> DataFrame:
-    """The `logits` by family and the `overlaps` with each template, for the paragraphs that have a known word."""
+    """The `features`, `logits` by family and `overlaps` with each template, of the paragraphs with a known word."""
     numbers = F.broadcast(model.features.select("ngram", "feature"))
     present = (
         paragraphs.select(*keys, _words(F.col("paragraph")).alias("words"))
@@ -180,13 +211,84 @@ def _scores(paragraphs: DataFrame, keys: list[str], model: LicenseModel) -> Data
         .groupBy(*keys)
         .agg(F.collect_set("feature").alias("features"))
     )
-    logits = [F.sum(F.col("weights")[family]) + intercept for family, intercept in enumerate(model.intercepts)]
     overlaps = [F.sum(F.col("shares")[template]) for template in range(len(model.template_families))]
     return (
         present.select(*keys, F.explode(F.sort_array("features")).alias("feature"))
         .join(F.broadcast(model.features), "feature")
         .groupBy(*keys)
-        .agg(F.array(*logits).alias("logits"), F.array(*overlaps).alias("overlaps"))
+        .agg(
+            F.collect_list("feature").alias("features"),
+            _logits(model, F.lit(True)).alias("logits"),
+            F.array(*overlaps).alias("overlaps"),
+        )
+    )
+
+
+def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
+    """Each line with its `number`, and each `block` of several lines as a whole, under the number of its first line.
+
+    A line without a word, such as a bare comment sign, ends a block.
+    """
+
+    def blocks(lines: Column) -> Column:
+        def between(gaps: Column) -> Column:
+            return F.zip_with(F.array_prepend(gaps, -1), F.array_append(gaps, F.size(lines)), block)
+
+        def block(gap: Column, end: Column) -> Column:
+            return F.struct((gap + 1).alias("block"), F.slice(lines, gap + 2, end - gap - 1).alias("lines"))
+
+        return let(F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(_WORD), at))), between)
+
+    joined = F.when(F.size("lines") > 1, F.array(F.array_join("lines", " "))).otherwise(F.array())
+    is_joined = F.col("place") == F.col("n_lines")
+    number = F.col("block") + F.when(is_joined, 0).otherwise(F.col("place"))
+    return (
+        docs.select(document_key(), let(F.split(whole_text(), separator), blocks).alias("blocks"))
+        .select("doc", F.inline_outer("blocks"))
+        .select("doc", "block", F.size("lines").alias("n_lines"), F.concat("lines", joined).alias("paragraphs"))
+        .select("doc", "block", "n_lines", F.posexplode_outer("paragraphs").alias("place", "paragraph"))
+        .withColumns({"is_joined": is_joined, "number": number})
+    )
+
+
+def _notices(scores: DataFrame, model: LicenseModel, min_probability: float, min_similarity: float) -> DataFrame:
+    """Each confirmed `family` of a paragraph, with its `probability` and `similarity`.
+
+    A family is predicted from the whole paragraph, or from what is left without the wording of the other families.
+    The latter takes a mark that no closer template explains, since many notices differ in a single word.
+    """
+    names, family = F.lit(list(model.families)), F.col("family")
+
+    def predicted(logits: str) -> Column:
+        best = names[(F.array_position(logits, F.array_max(logits)) - 1).cast("int")]
+        probability = F.array_max(_softmax(F.col(logits), F.lit(model.temperature)))
+        return F.when(best == family, let(probability, lambda value: F.when(value >= min_probability, value)))
+
+    def match(overlap: Column, owner: Column) -> Column:
+        return F.struct(owner.alias("family"), F.round(overlap, 6).alias("similarity"))
+
+    matches = F.zip_with("overlaps", F.lit(list(model.template_families)), match)
+    similarity = F.array_max(F.filter("matches", lambda one: one["family"] == family)["similarity"])
+    closer = F.filter("matches", lambda one: (one["family"] != family) & (one["similarity"] >= F.col("similarity")))
+    is_left = F.array_contains("owners", family) | ~F.arrays_overlap("owners", "matches.family")
+    is_mark = F.array_contains("marks", family) & ~F.arrays_overlap("owners", "closer")
+    return (
+        scores.where(F.round(F.array_max("overlaps"), 6) >= min_similarity)
+        .withColumn("matches", F.filter(matches, lambda one: one["similarity"] >= min_similarity))
+        .withColumn("family", F.explode(F.array_distinct("matches.family")))
+        .withColumn("similarity", similarity)
+        .withColumn("closer", closer["family"])
+        .withColumn("feature", F.explode(F.sort_array("features")))
+        .join(F.broadcast(model.features), "feature")
+        .groupBy(*_PARAGRAPH_KEYS, "family")
+        .agg(
+            F.first("similarity").alias("similarity"),
+            F.first("logits").alias("logits"),
+            _logits(model, is_left).alias("own_logits"),
+            F.bool_or(is_mark).alias("is_marked"),
+        )
+        .withColumn("probability", F.coalesce(predicted("logits"), F.when(F.col("is_marked"), predicted("own_logits"))))
+        .where(F.isnotnull("probability"))
     )
 
 
@@ -199,24 +301,19 @@ def scan(
 ) -> DataFrame:
     """For every row: `doc_id`, its sorted licence `families`, and the `notices` that they were read from.
 
-    Paragraphs lie between matches of `separator`; use a blank line for hard-wrapped text. A notice has its `paragraph`
-    number from 0, its `family`, that one's `probability`, and its `similarity`: the share of the closest template that
-    it holds. A text without a confirmed notice, null and empty ones included, has empty lists. Repeated rows and null
-    ids are scanned like any other, and of equally likely families the first is taken.
+    Lines lie between matches of `separator`. Each is scored, and so are all between two blank ones together, which
+    finds hard-wrapped notices. Either may hold several families. A notice has as its `paragraph` the number from 0 of
+    its line, or of the first of the joined lines; its `family`; that one's `probability`; and its `similarity`: the
+    share of the closest template that it holds. A text without a confirmed notice, null and empty ones included, has
+    empty lists. Repeated rows and null ids are scanned like any other.
     """
-    paragraphs = docs.select(document_key(), F.split(whole_text(), separator).alias("paragraphs")).select(
-        "doc", F.posexplode_outer("paragraphs").alias("number", "paragraph")
-    )
-    family = F.lit(list(model.families))[(F.array_position("logits", F.array_max("logits")) - 1).cast("int")]
-    owners = F.lit(list(model.template_families))
-    own_overlaps = F.zip_with("overlaps", owners, lambda overlap, owner: F.when(owner == F.col("family"), overlap))
+    scores = _scores(_paragraphs(docs, separator), _PARAGRAPH_KEYS, model)
+    in_a_line = F.bool_or(~F.col("is_joined")).over(Window.partitionBy("doc", "block", "family"))
     notices = (
-        _scores(paragraphs, ["doc", "number"], model)
-        .withColumn("family", family)
-        .where(F.col("family") != UNKNOWN)
-        .withColumn("probability", F.array_max(_softmax(F.col("logits"), F.lit(model.temperature))))
-        .withColumn("similarity", F.round(F.array_max(own_overlaps), 6))
-        .where((F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
+        _notices(scores, model, min_probability, min_similarity)
+        .repartition("doc")
+        .withColumn("in_a_line", in_a_line)
+        .where(~(F.col("is_joined") & F.col("in_a_line")))
     )
     notice = F.struct(F.col("number").alias("paragraph"), "family", "probability", "similarity")
     by_document = notices.groupBy("doc").agg(F.sort_array(F.collect_list(notice)).alias("notices"))

@@ -1,5 +1,8 @@
 """The licence classifier on wording that it was not trained on."""
 
+import textwrap
+from itertools import combinations
+
 import pytest
 
 from shelfline.llm import licenses
@@ -46,6 +49,31 @@ def test_notices_are_told_from_each_other_and_from_near_misses(spark, model):
     assert_stays_in_the_jvm(found)
 
 
+def test_hard_wrapped_notices_are_found_once(spark, model):
+    header = (
+        "MIT License\n\n"
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n'
+        "in the Software without restriction, including without limitation the rights"
+    )
+    cases = [(header, "MIT"), (textwrap.indent(header, " * ", lambda _: True), "MIT")]
+    cases += [(f"Hello.\n\n{textwrap.fill(TEMPLATES[name][-1], 40)}", name) for name in ("BSD", "ISC", "GPL", "LGPL")]
+    found = licenses.scan(documents(spark, enumerate(text for text, _ in cases)), model).collect()
+    notices = [(row.doc_id, one.paragraph, one.family) for row in found for one in row.notices]
+    assert_same_rows(notices, [(number, 2, family) for number, (_, family) in enumerate(cases)])
+
+
+def test_every_notice_of_a_line_is_found(spark, model):
+    names = sorted(["MIT", "Apache", "BSD", "ISC", "GPL", "MPL", "CC-BY-NC", "public-domain", "proprietary"])
+    groups = [*combinations(names, 2), ("Apache", "MIT", "proprietary"), ("GPL", "LGPL")]
+    cases = {" ".join(TEMPLATES[name][0] for name in group): group for group in groups}
+    # Made up for the test.
+    cases["Released under the MIT License or the Apache License, Version 2.0."] = ("Apache", "MIT")
+    cases["Released under the Apache License, Version 2.0."] = ("Apache",)
+    found = licenses.scan(documents(spark, enumerate(cases)), model)
+    assert_same_rows(families(found), list(enumerate(cases.values())))
+
+
 def test_most_weights_are_zero(model):
     weights = [weight for row in model.features.collect() for weight in row.weights]
     assert weights.count(0) > len(weights) / 2
